@@ -2,9 +2,17 @@
 
 The rows carry their curve's pillar times in the array ``days``, and a time ``t``. A pillar's place
 in that array is its ``node``; a ``segment`` runs from the node of that number to the next. The log
-discount factor is a weighted sum over at most four nodes, so all of this is plain arithmetic.
+discount factor is a weighted sum over at most four nodes.
+
+With ``u`` the fraction of the segment that has passed, the linear method weighs its ends by
+``1 - u`` and ``u``. A quadratic through one more pillar is that straight line plus a bend: the
+distance of the outer pillar from the line, times ``u * (u - 1) / (gap * (gap + 1))``, where the
+outer pillar lies ``gap`` segment lengths away. The averaged-quadratic method fades from the bend on
+the left to the bend on the right. The first segment is straight, and the last has only a left bend.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +21,18 @@ LINEAR, AVGQUAD = METHODS = ("linear", "avgquad")
 # Times this close, in days, count as equal.
 TIME_TOLERANCE = 1e-9
 
-# Each method's weight columns, by their node's offset from the segment's start.
+# What to interpolate: for each output name, an array with one value per node, and a method.
+Interpolants = Mapping[str, tuple[str, str]]
+
+# Each method's weights, by their node's offset from the segment's start.
 _WEIGHTS = {
-    LINEAR: {0: "(1 - u)", 1: "u"},
-    AVGQUAD: {-1: "w_before", 0: "w_start", 1: "w_end", 2: "w_after"},
+    LINEAR: {0: "1 - u", 1: "u"},
+    AVGQUAD: {
+        -1: "w_before",
+        0: "1 - u - w_before * (1 + gap_before) + w_after * gap_after",
+        1: "u + w_before * gap_before - w_after * (1 + gap_after)",
+        2: "w_after",
+    },
 }
 
 
@@ -33,58 +49,57 @@ def segment_of(time: str) -> Column:
     return F.expr(f"greatest(size(filter(days, day -> day + {TIME_TOLERANCE} < {time})) - 1, 0)")
 
 
-def with_weights(rows: DataFrame) -> DataFrame:
-    """Add both methods' weights at ``t``, which lies the fraction ``u`` along its ``segment``.
-
-    A quadratic through three pillars is the straight line plus a bend, in which the outer pillar
-    weighs ``u * (u - 1) / (gap * (gap + 1))``, its gap being measured in segment lengths. The
-    averaged-quadratic method fades from the bend on the left to the bend on the right. The first
-    segment is straight, and the last takes the left bend alone. The inner weights follow from
-    reproducing straight lines exactly.
-    """
-    start, end = "days[segment]", "get(days, segment + 1)"
-    return (
-        rows.selectExpr(
-            "*",
-            f"CASE WHEN size(days) = 1 OR t - {start} <= {TIME_TOLERANCE} THEN 0"
-            f" WHEN {end} - t <= {TIME_TOLERANCE} THEN 1"
-            f" ELSE (t - {start}) / ({end} - {start}) END AS u",
-            f"({start} - get(days, segment - 1)) / ({end} - {start}) AS gap_before",
-            f"if(segment > 0, (get(days, segment + 2) - {end}) / ({end} - {start}), null) AS gap_after",
-        )
-        .selectExpr(
-            "*",
-            "coalesce(if(gap_after IS NULL, 1, 1 - u) * u * (u - 1)"
-            " / (gap_before * (gap_before + 1)), 0) AS w_before",
-            "coalesce(u * u * (u - 1) / (gap_after * (gap_after + 1)), 0) AS w_after",
-        )
-        .selectExpr(
-            "*",
-            "1 - u - w_before * (1 + nvl(gap_before, 0)) + w_after * nvl(gap_after, 0) AS w_start",
-            "u + w_before * nvl(gap_before, 0) - w_after * (1 + nvl(gap_after, 0)) AS w_end",
-        )
+def with_shape(rows: DataFrame, interpolants: Interpolants) -> DataFrame:
+    """Add all that is the same for every time in the row's ``segment``, for :func:`with_values`."""
+    shape = {
+        "start_day": "nvl(double(days[segment]), 0)",
+        "span": "nvl(double(get(days, segment + 1) - days[segment]), double('inf'))",
+        "gap_before": "nvl(double(days[segment] - get(days, segment - 1)), 0)",
+        "gap_after": "nvl(sign(segment) * (get(days, segment + 2) - get(days, segment + 1)), 0)",
+    }
+    relative = {gap: f"nvl({gap} / span, 0)" for gap in ("gap_before", "gap_after")}
+    bends = {
+        f"reach_{side}": f"nvl(try_divide(1, gap_{side} * (gap_{side} + 1)), 0)"
+        for side in ("before", "after")
+    }
+    for name, (values, method) in interpolants.items():
+        start, rise = f"{name}_start", f"{name}_rise"
+        shape[start] = f"get({values}, segment)"
+        shape[rise] = f"nvl(get({values}, segment + 1) - get({values}, segment), 0)"
+        if method == AVGQUAD:
+            before, after = (f"get({values}, segment + {offset}) - {start}" for offset in (-1, 2))
+            bends[f"{name}_before"] = f"nvl({before} + {rise} * gap_before, 0)"
+            bends[f"{name}_after"] = f"nvl({after} - {rise} * (1 + gap_after), 0)"
+    for columns in (shape, relative, bends):
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return rows
+
+
+def with_values(shaped: DataFrame, interpolants: Interpolants) -> DataFrame:
+    """Add each interpolant's value at ``t``, null if its array is, and the weights behind them."""
+    passed = (
+        f"CASE WHEN t - start_day <= {TIME_TOLERANCE} THEN 0"
+        f" WHEN start_day + span - t <= {TIME_TOLERANCE} THEN 1"
+        " ELSE nvl((t - start_day) / span, 0) END AS u"
     )
-
-
-def interpolate(values: str, method: str) -> Column:
-    """The weighted sum of an array that holds one value per node; null if the array is."""
-    terms = (
-        f"{weight} * nvl(get({values}, segment + {offset}), 0)"
-        for offset, weight in _WEIGHTS[method].items()
+    outer_weights = (
+        "(1 - sign(gap_after) * u) * u * (u - 1) * reach_before AS w_before",
+        "u * u * (u - 1) * reach_after AS w_after",
     )
-    return F.expr(f"if({values} IS NULL, null, {' + '.join(terms)})")
+    values = []
+    for name, (_, method) in interpolants.items():
+        bend = f" + w_before * {name}_before + w_after * {name}_after" if method == AVGQUAD else ""
+        values.append(f"{name}_start + (u * {name}_rise{bend}) AS {name}")
+    return shaped.selectExpr("*", passed).selectExpr("*", *outer_weights).selectExpr("*", *values)
 
 
-def with_nodes(weighted: DataFrame) -> DataFrame:
+def with_nodes(valued: DataFrame) -> DataFrame:
     """One row per ``node`` that weighs on a time, with one weight column per method, null if zero."""
-
-    def weight(method: str, offset: int) -> str:
-        sql = _WEIGHTS[method].get(offset, "0D")
-        return f"if({sql} <> 0, {sql}, null) AS {method}"
-
     nodes = ", ".join(
-        f"struct(segment + {offset} AS node, {', '.join(weight(m, offset) for m in METHODS)})"
+        f"struct(segment + {offset} AS node, "
+        + ", ".join(f"{_WEIGHTS[method].get(offset, '0D')} AS {method}" for method in METHODS)
+        + ")"
         for offset in _WEIGHTS[AVGQUAD]
     )
-    rows = weighted.selectExpr("*", f"inline(array({nodes}))")
-    return rows.where(F.coalesce(*METHODS).isNotNull())
+    rows = valued.selectExpr("*", f"inline(array({nodes}))").where(f"{LINEAR} <> 0 OR {AVGQUAD} <> 0")
+    return rows.withColumns({method: F.expr(f"nullif({method}, 0)") for method in METHODS})

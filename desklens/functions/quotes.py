@@ -61,11 +61,6 @@ def pressure(inventory: Column, dead_zone: Column | float) -> Column:
     return F.tanh(F.signum(inventory) * excess / INVENTORY_SCALE)
 
 
-def inventory_at(share: Column, dead_zone: Column | float) -> Column:
-    """The inverse of :func:`pressure`; infinite where no position is enough."""
-    return F.signum(share) * dead_zone + INVENTORY_SCALE * F.atanh(clip(share, -1.0, 1.0))
-
-
 def bid_and_ask(half_spread: Column, shift: Column, sigma: Column) -> dict[str, Column]:
     return {
         "delta_bid": bounded(half_spread + shift, sigma),
@@ -79,11 +74,11 @@ def fill_chance(delta: Column) -> Column:
     return F.nanvl(chance, F.lit(0.0))
 
 
-def fill_draw() -> Column:
-    """A uniform number in [0, 1) that depends only on ``scenario_id`` and ``trade_id``.
+def fill_draw(scenario_id: Column) -> Column:
+    """A uniform number in [0, 1) that depends only on the scenario's id and the ``trade_id``.
 
     Strategies therefore meet the same luck, whatever the partitioning and however often a task
     is retried.
     """
-    digest = "md5(concat('fill', string(scenario_id), ':', string(trade_id)))"
-    return F.expr(f"bigint(conv(substr({digest}, 1, 8), 16, 10)) / 4294967296")
+    key = F.concat(F.lit("fill"), scenario_id.cast("string"), F.expr("':' || string(trade_id)"))
+    return F.conv(F.md5(key).substr(1, 8), 16, 10).cast("bigint") / 2**32

@@ -15,21 +15,18 @@ DAYS_PER_YEAR = 360
 
 WHITE_SPACE = " \t\r\n"
 
-_DAY_FIRST_DATE = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+# A day-first date in three parts, or an ISO date whole, or anything else with nothing captured.
+_DATE = r"(?s)\A(?:(\d\d)(-\d\d-)((?!0000)\d{4})|((?!0000)\d{4}-\d\d-\d\d)|.*)\z"
 _TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_TENOR = r"\A(\d{1,5})[DWMYdwmy]\z"
-_FREQUENCY = r"\A(\d{1,5})[Mm]?\z"
+_COUNT_OF = r"\A[ \t\r\n]*+(?=0*+[1-9])(\d{1,5})%s[ \t\r\n]*+\z"
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
 
 
 def read_date(text: Column) -> Column:
     """A real calendar day spelt exactly ``dd-MM-yyyy`` or ``yyyy-MM-dd``."""
-    reordered = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
-    iso = F.when(text.rlike(_DAY_FIRST_DATE), reordered).when(text.rlike(_ISO_DATE), text)
-    return iso.try_cast("date")
+    return F.regexp_replace(text, _DATE, "$3$2$1$4").try_cast("date")
 
 
 def read_seconds(text: Column) -> Column:
@@ -69,20 +66,23 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def tenor_days(text: Column) -> Column:
     """Days in a tenor such as ``2w`` or ``25Y``."""
-    tenor = strip(text)
-    unit = F.upper(tenor.substr(-1, 1))
-    unit_days = F.create_map(*(F.lit(part) for entry in TENOR_UNIT_DAYS.items() for part in entry))
-    return _positive_count(tenor, _TENOR) * unit_days[unit]
+    unit_days = F.coalesce(
+        *(
+            F.when(text.contains(unit) | text.contains(unit.lower()), days)
+            for unit, days in TENOR_UNIT_DAYS.items()
+        )
+    )
+    return _positive_count(text, "[DWMYdwmy]") * unit_days
 
 
 def frequency_days(text: Column) -> Column:
     """Days between payments for a frequency in months, such as ``6m`` or ``3``."""
-    return _positive_count(strip(text), _FREQUENCY) * TENOR_UNIT_DAYS["M"]
+    return _positive_count(text, "[Mm]?") * TENOR_UNIT_DAYS["M"]
 
 
-def _positive_count(text: Column, pattern: str) -> Column:
-    digits = F.ltrim(F.regexp_extract(text, pattern, 1), F.lit("0"))
-    return digits.try_cast("int")
+def _positive_count(text: Column, unit: str) -> Column:
+    """One to five digits above zero, directly before ``unit``; white space may surround both."""
+    return F.regexp_extract(text, _COUNT_OF % unit, 1).try_cast("int")
 
 
 def csv_fields(line: Column) -> Column:

@@ -4,9 +4,10 @@ History frames count trades rather than time, leave out the trade itself, and ne
 instrument or a date.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each, with_horizons
@@ -50,6 +51,18 @@ HORIZON_SCALED = {
     "side_flow_50_x_tau": "side_signed_flow_50",
 }
 
+# Frames are assembled from chunks of this many trades.
+_CHUNK = math.gcd(*FRAME_MIN_VALUES)
+_CHUNK_TOTALS = {
+    "flows": {"sum": "sum(side * log1p(volume))"},
+    "spreads": {"count": "count(spread)", "sum": "sum(spread)"},
+    "steps": {
+        "count": "count(m0_change_1)",
+        "mean": "avg(m0_change_1)",
+        "variance": "var_pop(m0_change_1)",
+    },
+}
+
 # The oldest step in the longest frame needs the mid of one trade more.
 _HISTORY_DEPTH = max(*MOMENTUM_LAGS, max(FRAME_MIN_VALUES) + 1)
 
@@ -131,24 +144,51 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str], accuracy: int =
 
 
 def _history(rows: DataFrame, series: WindowSpec) -> DataFrame:
-    side, mid, spread = F.col("side"), F.col("m0"), F.col("spread")
-    features = {}
-    for lag in MOMENTUM_LAGS:
-        features[f"m0_change_{lag}"] = mid - F.lag(mid, lag).over(series)
-    for length, fewest in FRAME_MIN_VALUES.items():
-        frame = series.rowsBetween(-length, -1)
-        features[f"signed_flow_{length}"] = F.sum("_flow").over(frame)
-        features[f"m0_volatility_{length}"] = F.when(
-            F.count("_step").over(frame) >= fewest, F.stddev_samp("_step").over(frame)
-        )
-        features[f"spread_roll_mean_{length}"] = F.when(
-            F.count(spread).over(frame) >= fewest, F.avg(spread).over(frame)
-        )
-
-    relative = {f"side_m0_change_{lag}": side * F.col(f"m0_change_{lag}") for lag in MOMENTUM_LAGS}
-    for length in FRAME_MIN_VALUES:
-        relative[f"side_signed_flow_{length}"] = side * F.col(f"signed_flow_{length}")
-        relative[f"spread_ratio_{length}"] = F.try_divide(spread, f"spread_roll_mean_{length}")
+    """Add the ``HISTORY`` features.
 
-    inputs = {"_step": mid - F.lag(mid).over(series), "_flow": side * F.log1p("volume")}
-    return rows.withColumns(inputs).withColumns(features).withColumns(relative).drop(*inputs)
+    Spark adds a sliding frame up afresh for every row. So only one short chunk slides, and a frame
+    merges that chunk's totals with those that earlier rows hold already.
+    """
+    mid, chunk = F.col("m0"), series.rowsBetween(-_CHUNK, -1)
+
+    def total(aggregate: str) -> Column:
+        return F.expr(aggregate).over(chunk).cast("double")
+
+    changes = {f"m0_change_{lag}": mid - F.lag(mid, lag).over(series) for lag in (1, *MOMENTUM_LAGS)}
+    latest = {
+        f"{name}_0": F.struct(*(total(sql).alias(part) for part, sql in parts.items()))
+        for name, parts in _CHUNK_TOTALS.items()
+    }
+    earlier = {
+        f"{name}_{age}": F.lag(f"{name}_0", age * _CHUNK).over(series)
+        for name in _CHUNK_TOTALS
+        for age in range(1, max(FRAME_MIN_VALUES) // _CHUNK)
+    }
+    frames = [f"side * m0_change_{lag} AS side_m0_change_{lag}" for lag in MOMENTUM_LAGS]
+    for length, fewest in FRAME_MIN_VALUES.items():
+        frames += _frame_features(length, fewest)
+    chunks = rows.withColumns(changes).withColumns(latest).withColumns(earlier)
+    return chunks.selectExpr("*", *frames).select(*rows.columns, *HISTORY)
+
+
+def _frame_features(length: int, fewest: int) -> list[str]:
+    """SQL for one frame's features. Variances merge about their means, so nothing cancels."""
+    ages = range(length // _CHUNK)
+
+    def merged(term: str) -> str:
+        return f"({' + '.join(f'nvl({term.format(age)}, 0)' for age in ages)})"
+
+    steps, drift, spreads = (f"{name}_in_{length}" for name in ("steps", "drift", "spreads"))
+    flow, mean_spread = f"signed_flow_{length}", f"spread_roll_mean_{length}"
+    squares = merged(f"steps_{{0}}.count * (steps_{{0}}.variance + pow(steps_{{0}}.mean - {drift}, 2))")
+    any_flow = f"coalesce({', '.join(f'flows_{age}.sum' for age in ages)})"
+    return [
+        f"{merged('steps_{}.count')} AS {steps}",
+        f"try_divide({merged('steps_{0}.count * steps_{0}.mean')}, {steps}) AS {drift}",
+        f"if({steps} < {fewest}, null, sqrt({squares} / ({steps} - 1))) AS m0_volatility_{length}",
+        f"if({any_flow} IS NULL, null, {merged('flows_{}.sum')}) AS {flow}",
+        f"side * {flow} AS side_{flow}",
+        f"{merged('spreads_{}.count')} AS {spreads}",
+        f"if({spreads} < {fewest}, null, {merged('spreads_{}.sum')} / {spreads}) AS {mean_spread}",
+        f"try_divide(spread, {mean_spread}) AS spread_ratio_{length}",
+    ]

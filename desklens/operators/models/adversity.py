@@ -33,11 +33,10 @@ from desklens.operators.models.requests import RequestDefaults
 from desklens.operators.models.trees import (
     BOOSTED,
     KINDS,
-    MODEL_CLASSES,
     Classifier,
     TreeSettings,
     fit_classifiers,
-    with_probabilities,
+    predict,
 )
 from desklens.operators.scale.concurrency import for_each, together
 from desklens.sources.filesystem import child, exists, list_names, read_json, write_json
@@ -83,14 +82,19 @@ class AdversityModels:
         encoder = Encoder.fit(train, home, settings.min_leaf_rows)
         fitted, defaults = together(
             spark,
-            lambda: fit_classifiers(encoder.prepare(train), encoder, wanted, settings),
+            lambda: fit_classifiers(train, encoder, wanted, settings),
             lambda: RequestDefaults.fit(train, encoder.filler.medians),
         )
         candidates = _compare(only(table, VALIDATION), encoder, fitted)
-        kept = {tau: fitted[tau, kind] for tau, kind in _chosen(candidates).items()}
-
-        for_each(spark, lambda tau: kept[tau].save(child(home, f"horizon-{tau}")), kept)
-        manifest = {"settings": asdict(settings), "defaults": defaults.values, "candidates": candidates}
+        kinds = _chosen(candidates)
+        kept = {each.tau: each for each in fitted if each.kind == kinds[each.tau]}
+
+        for_each(spark, lambda tau: kept[tau].model.save(child(home, f"horizon-{tau}")), kept)
+        manifest = {
+            "settings": asdict(settings),
+            "defaults": defaults.values,
+            "candidates": candidates,
+        }
         write_json(spark, child(home, _MANIFEST), manifest)
         return cls(encoder, defaults, kept, candidates)
 
@@ -114,7 +118,7 @@ class AdversityModels:
         kinds = _chosen(manifest["candidates"])
 
         def load_classifier(tau: int) -> Classifier:
-            return MODEL_CLASSES[kinds[tau]].load(child(home, f"horizon-{tau}"))
+            return Classifier.load(tau, kinds[tau], child(home, f"horizon-{tau}"))
 
         encoder, classifiers = together(
             spark,
@@ -126,8 +130,9 @@ class AdversityModels:
 
     def score_trades(self, table: DataFrame) -> DataFrame:
         """One row per trade of :func:`labelled_features` and horizon, with its outcome and score."""
-        scored = self._with_probabilities(table, "trade_id")
         keep = ["trade_id", "split", "client"]
+        outcomes = [f"{name}_{tau}" for name in ("adverse", "pnl") for tau in HORIZONS]
+        scored = self._predict(table, [*keep, *outcomes])
         rows = unfold_horizons(scored, keep, "adverse", "pnl", "probability")
         return rows.select("trade_id", "tau", "split", "client", "adverse", "pnl", "probability")
 
@@ -135,14 +140,14 @@ class AdversityModels:
         """Complete prospective trades and score each on its own, at its own horizon."""
         completed = standalone_features(self.defaults.complete(requests))
         probability = f"if(status = 'ok', {at_horizon('probability_')}, null) AS probability"
-        scored = self._with_probabilities(completed, "request_id")
+        scored = self._predict(completed, ["request_id", "tau", "status"], "request_id")
         return scored.selectExpr("request_id", "tau", "status", probability)
 
     def score_alone(self, trades: DataFrame, tau: int, name: str) -> DataFrame:
         """Add ``name`` to stamped trades: their probability without history, null if untimed."""
         originals = trades.withColumn("original", F.struct(*trades.columns))
-        scored = self._with_probabilities(standalone_features(originals), "trade_id")
-        return scored.select("original.*", F.when(is_timed(), F.col(f"probability_{tau}")).alias(name))
+        scored = self._predict(standalone_features(originals), ["original", is_timed().alias("timed")])
+        return scored.selectExpr("original.*", f"if(timed, probability_{tau}, null) AS {name}")
 
     def quality(self, scores: DataFrame) -> DataFrame:
         """The metrics of :meth:`score_trades` per split and horizon."""
@@ -170,9 +175,9 @@ class AdversityModels:
         ranking = Window.partitionBy("tau").orderBy(F.desc("importance"), "feature")
         return rows.withColumn("importance_rank", F.row_number().over(ranking))
 
-    def _with_probabilities(self, table: DataFrame, id_column: str) -> DataFrame:
-        columns = {f"probability_{tau}": (tau, model) for tau, model in self.classifiers.items()}
-        return with_probabilities(self.encoder.prepare(table, id_column), self.encoder, columns)
+    def _predict(self, table: DataFrame, keep: list, id_column: str = "trade_id") -> DataFrame:
+        by_name = {f"probability_{tau}": each for tau, each in self.classifiers.items()}
+        return predict(table, self.encoder, by_name, keep, id_column)
 
 
 def with_model_alpha(trades: DataFrame, models: AdversityModels | None) -> DataFrame:
@@ -186,14 +191,18 @@ def with_model_alpha(trades: DataFrame, models: AdversityModels | None) -> DataF
 
 
 def fit_and_score(
-    train: DataFrame, rows: DataFrame, kind: str, tau: int, settings: TreeSettings = TreeSettings()
+    train: DataFrame,
+    rows: DataFrame,
+    kind: str,
+    tau: int,
+    keep: Sequence[str],
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Fit one classifier on ``train``, and add its ``probability`` and ``adverse`` to ``rows``."""
-    candidate = (require_horizon(tau), kind)
+    """Fit one classifier on ``train``; return ``keep``, ``adverse`` and ``probability`` of ``rows``."""
+    label = F.col(f"adverse_{require_horizon(tau)}").alias("adverse")
     encoder = Encoder.fit(train, new_folder(train.sparkSession, "encoder"), settings.min_leaf_rows)
-    classifier = fit_classifiers(encoder.prepare(train), encoder, [candidate], settings)[candidate]
-    scored = with_probabilities(encoder.prepare(rows), encoder, {"score": (tau, classifier)})
-    return scored.withColumnsRenamed({f"adverse_{tau}": "adverse", "score": "probability"})
+    (classifier,) = fit_classifiers(train, encoder, [(tau, kind)], settings)
+    return predict(rows, encoder, {"probability": classifier}, [*keep, label])
 
 
 def walk_forward_scores(
@@ -213,10 +222,12 @@ def walk_forward_scores(
     def score_week(monday: date) -> DataFrame:
         earlier = sum(count for start, count in weekly_trades.items() if start < monday)
         train, rows = table.where(week < monday), table.where(week == monday)
-        return materialize(report(fit_and_score(train, rows, BOOSTED, tau, settings), earlier))
+        scored = fit_and_score(train, rows, BOOSTED, tau, ["trade_id", "week_start"], settings)
+        return materialize(report(scored, earlier))
 
-    no_rows = report(table.limit(0).withColumns({"adverse": F.lit(0), "probability": F.lit(0.0)}), 0)
-    return union_all([no_rows, *for_each(spark, score_week, sorted(weekly_trades)[1:]).values()])
+    if len(weekly_trades) < 2:
+        return report(table.limit(0).selectExpr("*", "0 AS adverse", "0D AS probability"), 0)
+    return union_all(for_each(spark, score_week, sorted(weekly_trades)[1:]).values())
 
 
 def _baseline(encoder: Encoder) -> Column:
@@ -226,22 +237,15 @@ def _baseline(encoder: Encoder) -> Column:
     return log_loss(share).alias("baseline_log_loss")
 
 
-def _compare(
-    validation: DataFrame, encoder: Encoder, fitted: dict[tuple[int, str], Classifier]
-) -> list[dict]:
+def _compare(validation: DataFrame, encoder: Encoder, fitted: list[Classifier]) -> list[dict]:
     """Each candidate's validation metrics. The lower log loss is chosen; boosting wins a tie."""
-    columns = {f"{kind}_{tau}": (tau, model) for (tau, kind), model in fitted.items()}
-    scores = with_probabilities(encoder.prepare(validation), encoder, columns).select(
-        one_row_each(
-            {
-                "tau": tau,
-                "model": kind,
-                "adverse": F.col(f"adverse_{tau}"),
-                "probability": F.col(f"{kind}_{tau}"),
-            }
-            for tau, kind in fitted
-        )
+    by_name = {f"{each.kind}_{each.tau}": each for each in fitted}
+    outcomes = one_row_each(
+        {"tau": tau, "model": kind, "adverse": F.col(f"adverse_{tau}"), "probability": F.col(name)}
+        for name, (tau, kind, _) in by_name.items()
     )
+    labels = [f"adverse_{tau}" for tau in HORIZONS]
+    scores = predict(validation, encoder, by_name, labels).select(outcomes)
     ranking = Window.partitionBy("tau").orderBy("log_loss", F.col("model") != BOOSTED)
     candidates = classification_metrics(scores, ["tau", "model"], _baseline(encoder)).select(
         "tau",

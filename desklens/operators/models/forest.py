@@ -1,0 +1,48 @@
+"""MLlib's random forest, with a lighter Python handle and a way to pool forests."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import SparkSession
+
+
+class Forest(RandomForestClassificationModel):
+    """A fitted forest.
+
+    PySpark's own class wraps each tree in a Python object as soon as it is created, which takes
+    seconds for 250 trees. As a plain property, ``trees`` is built only when it is asked for.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> "Forest":
+        return cls._wrap(_jvm_package().RandomForestClassificationModel.load(path))
+
+    @classmethod
+    def pooled(cls, forests: Sequence["Forest"]) -> "Forest":
+        """One forest with the trees of all, which must share their features and classes."""
+        first, package = forests[0], _jvm_package()
+        trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+        array = cls._new_java_array(trees, package.DecisionTreeClassificationModel)
+        model = package.RandomForestClassificationModel(
+            first.uid, array, first.numFeatures, first.numClasses
+        )
+        return cls._wrap(model.set(model.numTrees(), len(trees)))
+
+    @classmethod
+    def _wrap(cls, java_model) -> "Forest":
+        forest = cls(java_model)
+        forest._transfer_params_from_java()
+        return forest
+
+
+class ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return Forest(java_model)
+
+
+def _jvm_package():
+    return SparkSession.active()._jvm.org.apache.spark.ml.classification

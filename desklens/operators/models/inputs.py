@@ -1,6 +1,5 @@
 """The classifiers' input: the client and 47 numeric features, with gaps filled from training."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -156,16 +155,15 @@ class ClientVocabulary:
         A larger vocabulary is written as the digits of the index, with one indicator per digit
         value. Every client keeps its own pattern, so none is dropped or merged.
         """
-        for digits in count(1):
-            base = math.ceil(self.width ** (1 / digits))
-            if base**digits >= self.width and (base * digits <= max_indicators or base <= 2):
-                break
-        one_hots = []
-        for place in range(digits):
-            digit = f"int(hot_index div {max(base, 1) ** place} % {max(base, 1)})"
-            hot = f"array_insert(array_repeat(0D, {base - 1}), {digit} + 1, 1D)"
-            one_hots.append(F.expr(f"if(hot_index IS NULL, array_repeat(0D, {base}), {hot})"))
-        return F.concat(*one_hots)
+        digits, base = 1, max(self.width, 1)
+        while digits * base > max_indicators and base > 2:
+            digits += 1
+            base = next(size for size in count(2) if size**digits >= self.width)
+        one_hots = (
+            f"transform(sequence(0, {base - 1}), value -> double(value <=> {digit}))"
+            for digit in (f"hot_index div {base**place} % {base}" for place in range(digits))
+        )
+        return F.expr(f"concat({', '.join(one_hots)})")
 
 
 @dataclass(frozen=True)

@@ -3,29 +3,26 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.functions.markouts import clip_probability
+from desklens.functions.markouts import HORIZONS, LATER_MIDS, clip_probability
+from desklens.operators.models.forest import Forest, ForestLearner
 from desklens.operators.models.inputs import Encoder
-from desklens.operators.scale.balance import task_count
+from desklens.operators.scale.balance import spread, task_count
 from desklens.operators.scale.concurrency import for_each
 
 # The candidates, in order of preference on a tie.
 BOOSTED, RANDOM = KINDS = ("boosted", "random")
-MODEL_CLASSES = {BOOSTED: GBTClassificationModel, RANDOM: RandomForestClassificationModel}
 
-Classifier = GBTClassificationModel | RandomForestClassificationModel
-
-_MIN_ROWS_PER_TASK = 2500
+# Below these sizes a task costs more than its rows do. A forest does far more work per row.
+_MIN_TASK_ROWS = {BOOSTED: 20_000, RANDOM: 2_500}
+_SHARD_SCALE = 10_000
+_NOT_LEARNED = ("client", "instrument", *LATER_MIDS, *(f"pnl_{tau}" for tau in HORIZONS))
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -44,55 +41,95 @@ class TreeSettings:
     forest_depth: int = 14
     forest_leaf_rows: int = 150
     forest_bins: int = 16
+    max_forest_shards: int = 25
     seed: int = 42
 
     @property
     def min_leaf_rows(self) -> int:
         return min(self.boosted_leaf_rows, self.forest_leaf_rows)
 
+    def forest_shards(self, row_count: int) -> int:
+        """Into how many disjoint shards a forest's rows and trees are dealt.
+
+        Growing every tree on every row costs rows times trees. With shards every row is still
+        learned from, by its shard's trees. Their number follows the square root of the rows, so
+        that more data gives both larger trees and a larger saving. ``max_forest_shards=1`` lets
+        every tree see every row.
+        """
+        balanced = round(math.sqrt(row_count / _SHARD_SCALE))
+        return max(1, min(balanced, self.max_forest_shards, self.forest_trees))
+
+
+class Classifier(NamedTuple):
+    """A fitted model of one kind for one horizon."""
+
+    tau: int
+    kind: str
+    model: GBTClassificationModel | Forest
+
+    @classmethod
+    def of(cls, tau: int, kind: str, model: GBTClassificationModel | Forest) -> "Classifier":
+        """Give the model columns of its own, so that several can be applied in one pass."""
+        model.setFeaturesCol(f"features_{tau}").setProbabilityCol(f"{kind}_classes_{tau}")
+        return cls(tau, kind, model.setPredictionCol("").setRawPredictionCol(""))
+
+    @classmethod
+    def load(cls, tau: int, kind: str, path: str) -> "Classifier":
+        return cls.of(tau, kind, (GBTClassificationModel if kind == BOOSTED else Forest).load(path))
+
 
 def fit_classifiers(
     train: DataFrame, encoder: Encoder, wanted: Sequence[tuple[int, str]], settings: TreeSettings
-) -> dict[tuple[int, str], Classifier]:
-    """Fit one classifier per ``(tau, kind)`` on prepared train rows.
+) -> list[Classifier]:
+    """Fit one classifier per ``(tau, kind)``, side by side, on train rows with their outcomes.
 
-    The rows are dealt and ordered by id, so a fit doesn't depend on how the tape was stored.
-    Boosting sets a share of them aside by hash, and stops at the first round that doesn't
-    lower their loss.
+    The rows are dealt and ordered by their values, so a fit doesn't depend on how the tape was
+    stored. Keeping a client's rows together also lets successive rows take the same tree paths.
     """
     spark = train.sparkSession
-    draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(10_000)) / 10_000
-    train = train.withColumn("held_out", draw < settings.holdout_share)
+    draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**30)) / 2**30
+    train = train.withColumns({"draw": draw, "held_out": draw < settings.holdout_share})
     row_count, held_out = train.agg(F.count("*"), F.count_if("held_out")).first()
-    tasks = min(task_count(spark), math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    dealt = train.repartition(tasks, "trade_id").sortWithinPartitions("trade_id").persist()
+    tasks = {
+        kind: min(task_count(spark), math.ceil(row_count / rows))
+        for kind, rows in _MIN_TASK_ROWS.items()
+    }
+    dealt = encoder.prepare(train).repartition(max(tasks.values()), "trade_id")
+    dealt = dealt.sortWithinPartitions("client", "side", "trade_id").drop(*_NOT_LEARNED).checkpoint()
 
     def fit(candidate: tuple[int, str]) -> Classifier:
         tau, kind = candidate
         label = F.col(f"adverse_{tau}").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = dealt.select(encoder.vector(tau).alias("features"), label, "held_out")
-        can_stop_early = 0 < held_out < row_count
-        learner = _boosting(settings, can_stop_early) if kind == BOOSTED else _forest(settings)
-        return learner.fit(rows).setPredictionCol("").setRawPredictionCol("")
-
-    try:
-        return for_each(spark, fit, wanted)
-    finally:
-        dealt.unpersist()
-
-
-def with_probabilities(
-    prepared: DataFrame, encoder: Encoder, columns: Mapping[str, tuple[int, Classifier]]
+        rows = dealt.select(encoder.vector(tau).alias("features"), label, "draw", "held_out")
+        if kind == BOOSTED:
+            model = _boost(rows.coalesce(tasks[kind]), settings, 0 < held_out < row_count)
+        else:
+            model = _grow_forest(rows, settings, settings.forest_shards(row_count), tasks[kind])
+        return Classifier.of(tau, kind, model)
+
+    return list(for_each(spark, fit, wanted).values())
+
+
+def predict(
+    table: DataFrame,
+    encoder: Encoder,
+    classifiers: Mapping[str, Classifier],
+    keep: Sequence[str | Column],
+    id_column: str = "trade_id",
 ) -> DataFrame:
-    """Add one clipped adverse probability per ``column: (tau, classifier)``, in a single pass."""
-    for name, (tau, classifier) in columns.items():
-        scored = classifier.transform(prepared.withColumn("features", encoder.vector(tau)))
-        probability = clip_probability(vector_to_array("probability")[1])
-        prepared = scored.withColumn(name, probability).drop("features", "probability")
-    return prepared
-
-
-def _boosting(settings: TreeSettings, can_stop_early: bool) -> GBTClassifier:
+    """The ``keep`` columns of a feature table, and each classifier's clipped probability by name."""
+    horizons = {classifier.tau for classifier in classifiers.values()}
+    vectors = (encoder.vector(tau).alias(f"features_{tau}") for tau in horizons)
+    rows = encoder.prepare(spread(table, id_column), id_column).select(*keep, *vectors)
+    columns = rows.columns[: len(keep)]
+    for name, (_, _, model) in classifiers.items():
+        rows = model.transform(rows)
+        columns.append(clip_probability(vector_to_array(model.getProbabilityCol())[1]).alias(name))
+    return rows.select(*columns)
+
+
+def _boost(rows: DataFrame, settings: TreeSettings, has_holdout: bool) -> GBTClassificationModel:
+    """Add trees until one no longer lowers the loss of the held-out rows."""
     learner = GBTClassifier(
         stepSize=settings.learning_rate,
         maxIter=settings.max_rounds,
@@ -102,18 +139,25 @@ def _boosting(settings: TreeSettings, can_stop_early: bool) -> GBTClassifier:
         validationTol=settings.min_improvement,
         seed=settings.seed,
     )
-    # With too few rows to hold any out, nothing speaks for a second round.
-    return learner.setValidationIndicatorCol("held_out") if can_stop_early else learner.setMaxIter(1)
-
-
-def _forest(settings: TreeSettings) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_depth,
-        maxBins=settings.forest_bins,
-        minInstancesPerNode=settings.forest_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        bootstrap=False,
-        cacheNodeIds=True,
-        seed=settings.seed,
-    )
+    if not has_holdout:
+        return learner.setMaxIter(1).fit(rows)
+    return learner.setValidationIndicatorCol("held_out").fit(rows)
+
+
+def _grow_forest(rows: DataFrame, settings: TreeSettings, shards: int, tasks: int) -> Forest:
+    def grow(shard: int) -> Forest:
+        learner = ForestLearner(
+            numTrees=len(range(shard, settings.forest_trees, shards)),
+            maxDepth=settings.forest_depth,
+            maxBins=settings.forest_bins,
+            minInstancesPerNode=settings.forest_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            bootstrap=False,
+            cacheNodeIds=True,
+            seed=settings.seed + shard,
+        )
+        own_rows = rows.where(F.floor(F.col("draw") * shards) == shard)
+        return learner.fit(own_rows.coalesce(math.ceil(tasks / shards)))
+
+    forests = list(for_each(rows.sparkSession, grow, range(shards)).values())
+    return forests[0] if shards == 1 else Forest.pooled(forests)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each
-from desklens.functions.interpolation import LINEAR, interpolate
+from desklens.functions.interpolation import LINEAR
 from desklens.functions.numbers import tie_key
-from desklens.operators.rates.bootstrap import VARIANTS, calibrate, first_order_move
+from desklens.operators.rates.bootstrap import VARIANTS, calibrate
 from desklens.operators.rates.curve_batches import Calibration
 from desklens.operators.rates.curves import assemble_curves
 from desklens.operators.rates.risk import quote_risks
 from desklens.operators.rates.swaps import (
+    cash_flow,
+    interpolate_payments,
     present_value,
     priceable,
-    sum_legs,
-    value_change,
     variant_legs,
 )
 from desklens.operators.scale.lookup import Lookup
@@ -63,16 +63,12 @@ def calibrate_moves(curves: DataFrame, moves: Sequence[str]) -> DataFrame:
     the first-order change in the log discount factors, from the base curve's Jacobian.
     """
     solved = calibrate(
-        curves.where("status = 'ok'"),
-        Calibration("base", quadratic=False, jacobian=True),
+        curves.where("status = 'ok'").drop("cash_pct", "cash_log_df"),
+        Calibration("base", quadratic=False, moves=tuple(moves)),
         *(Calibration(move, quadratic=False, quotes=f"{move}_pct") for move in moves),
     )
-    estimates = [
-        first_order_move("base", f"{move}_pct[quote] - swap_pct[quote]").alias(f"{move}_estimate")
-        for move in moves
-    ]
-    parts = [f"{move}_{part}" for move in moves for part in ("log_df", "failure")]
-    return solved.select("curve_id", "status", "days", "base_log_df", *parts, *estimates)
+    parts = [f"{move}_{part}" for move in moves for part in ("log_df", "estimate", "failure")]
+    return solved.select("curve_id", "status", "days", "base_log_df", *parts)
 
 
 def revalue_books(terms: DataFrame, curves: Lookup, moves: Sequence[str]) -> DataFrame:
@@ -81,23 +77,26 @@ def revalue_books(terms: DataFrame, curves: Lookup, moves: Sequence[str]) -> Dat
     A swap counts if it can be priced both before and after. The estimate equals the sum of quote
     risks times quote moves, but costs one pass over the payments instead of one per quote.
     """
-    factors = {"base": F.exp(interpolate("base_log_df", LINEAR))}
-    for move in moves:
-        factors[move] = F.exp(interpolate(f"{move}_log_df", LINEAR))
-        factors[f"{move}_change"] = factors["base"] * interpolate(f"{move}_estimate", LINEAR)
-    legs = sum_legs(priceable(terms, curves), ["swap_id", "book", "notional", "fixed_rate"], factors)
+    logarithms = {name: (f"{name}_log_df", LINEAR) for name in ("base", *moves)}
+    changes = {f"{move}_change": (f"{move}_estimate", LINEAR) for move in moves}
+    payments = (
+        interpolate_payments(priceable(terms, curves), logarithms | changes)
+        .withColumns({"paid": cash_flow(), "last": F.expr("t = maturity_days")})
+        .withColumns({name: F.expr(f"paid * exp({name})") for name in logarithms})
+    )
+    solved = (F.isnotnull(name).alias(f"{name}_solved") for name in logarithms)
+    groups = payments.groupBy("book", *solved).agg(
+        F.expr("count_if(last) AS swap_count"),
+        *(F.expr(f"sum({name} + if(last, notional, 0)) AS {name}") for name in logarithms),
+        *(F.expr(f"sum(base * {name}) AS {name}") for name in changes),
+    )
     values = one_row_each(
-        {
-            "move": move,
-            "before": present_value("base"),
-            "after": present_value(move),
-            "estimate": value_change(f"{move}_change"),
-        }
-        for move in moves
+        {"move": move, "before": F.col("base"), "after": F.col(move), "estimate": F.col(change)}
+        for move, change in zip(moves, changes)
     )
-    priced = legs.select("book", values).dropna(subset=["before", "after"])
-    sums = (F.sum(name).alias(name) for name in ("before", "after", "estimate"))
-    return priced.groupBy("book", "move").agg(F.count("*").alias("swap_count"), *sums)
+    priced = groups.select("book", "swap_count", values).dropna(subset=["before", "after"])
+    sums = (F.sum(name).alias(name) for name in ("swap_count", "before", "after", "estimate"))
+    return priced.groupBy("book", "move").agg(*sums)
 
 
 def broken_by_moves(curves: DataFrame, moves: Sequence[str]) -> DataFrame:

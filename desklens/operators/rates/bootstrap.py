@@ -34,6 +34,7 @@ def calibrate(curves: DataFrame, *calibrations: Calibration) -> DataFrame:
 
     For a valid curve that fails, ``<name>_failure`` holds the first failing pillar and the reason.
     """
+    curves = curves.drop("pillars")  # Counting them would cost a shuffle.
     outputs = [name for calibration in calibrations for name in calibration.outputs]
     added = [StructField(name, ArrayType(DoubleType())) for name in outputs]
     solved = (
@@ -65,16 +66,6 @@ def jacobian_entry(jacobian: str, node: str, quote: str) -> str:
     return f"{jacobian}[int({node} * ({node} + 1L) div 2) + {quote}]"
 
 
-def first_order_move(name: str, quote_move: str) -> Column:
-    """How a calibration's log discount factors move, to first order, when its quotes do.
-
-    ``quote_move`` is SQL for the move of node ``quote``, in percentage points.
-    """
-    term = f"{jacobian_entry(f'{name}_jacobian', 'node', 'quote')} * ({quote_move}) / 100"
-    moved = f"aggregate(sequence(0, node), 0D, (total, quote) -> total + {term})"
-    return F.expr(f"transform({name}_log_df, (log_df, node) -> {moved})")
-
-
 def by_method(solved: DataFrame, *parts: str) -> DataFrame:
     """One row per bootstrapped curve and ``method``, with that method's ``parts``."""
     methods = (

@@ -21,19 +21,22 @@ class Calibration(NamedTuple):
 
     It adds ``<name>_log_df``, in which NaN marks a pillar that could not be solved. On request it
     adds ``<name>_refit`` likewise, and ``<name>_jacobian``: the derivatives of the log discount
-    factors by the decimal rates, as a lower triangle in row order.
+    factors by the decimal rates, as a lower triangle in row order. For each of ``moves`` it adds
+    ``<move>_estimate``: their first-order change if the quotes became ``<move>_pct``.
     """
 
     name: str
     quadratic: bool
     quotes: str = "swap_pct"
-    jacobian: bool = False
     refit: bool = False
+    jacobian: bool = False
+    moves: tuple[str, ...] = ()
 
     @property
     def outputs(self) -> list[str]:
-        wanted = {"log_df": True, "jacobian": self.jacobian, "refit": self.refit}
-        return [f"{self.name}_{part}" for part, is_wanted in wanted.items() if is_wanted]
+        wanted = {"log_df": True, "refit": self.refit, "jacobian": self.jacobian}
+        own = [f"{self.name}_{part}" for part, is_wanted in wanted.items() if is_wanted]
+        return own + [f"{move}_estimate" for move in self.moves]
 
 
 def solve_batches(
@@ -43,11 +46,11 @@ def solve_batches(
         rows, parts = [], defaultdict(list)
         for days, members in _same_days(batch["days"]):
             rows.append(members)
+            curves = batch.take(members)
             for calibration in calibrations:
-                quotes = batch[calibration.quotes].take(members).flatten()
-                rates = quotes.to_numpy(zero_copy_only=False).reshape(len(members), len(days)) / 100
                 with np.errstate(all="ignore"):
-                    for name, values in zip(calibration.outputs, _solve(calibration, days, rates)):
+                    results = _solve(calibration, days, curves)
+                    for name, values in zip(calibration.outputs, results):
                         parts[name].append(_as_lists(values))
         if rows:
             batch = batch.take(np.concatenate(rows))
@@ -71,15 +74,25 @@ def _same_days(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield days, np.array(members[first : first + size])
 
 
-def _solve(calibration: Calibration, days: np.ndarray, rates: np.ndarray) -> Iterator[np.ndarray]:
+def _solve(calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch) -> Iterator:
+    """The arrays of ``calibration.outputs``, in that order."""
+
+    def rates_in(column: str) -> np.ndarray:
+        percent = curves[column].flatten().to_numpy(zero_copy_only=False)
+        return percent.reshape(len(curves), len(days)) / 100
+
+    rates = rates_in(calibration.quotes)
     log_df = par_equations.bootstrap(days, rates, calibration.quadratic)
     yield log_df
-    if calibration.jacobian:
-        pillars, quotes = np.tril_indices(len(days))
-        jacobian = par_equations.log_jacobian(days, rates, log_df, calibration.quadratic)
-        yield jacobian[:, pillars, quotes]
     if calibration.refit:
         yield par_equations.refit(days, rates, log_df, calibration.quadratic)
+    if calibration.jacobian or calibration.moves:
+        jacobian = par_equations.log_jacobian(days, rates, log_df, calibration.quadratic)
+        if calibration.jacobian:
+            pillars, quotes = np.tril_indices(len(days))
+            yield jacobian[:, pillars, quotes]
+        for move in calibration.moves:
+            yield np.einsum("cjk,ck->cj", jacobian, rates_in(f"{move}_pct") - rates)
 
 
 def _as_lists(values: np.ndarray) -> pa.ListArray:

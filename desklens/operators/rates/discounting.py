@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from desklens.functions.frames import one_row_each
 from desklens.functions.interpolation import (
     METHODS,
-    interpolate,
+    Interpolants,
     outside_curve,
     segment_of,
     with_nodes,
-    with_weights,
+    with_shape,
+    with_values,
 )
 from desklens.functions.numbers import finite
 from desklens.operators.rates.bootstrap import VARIANTS, bootstrap
@@ -44,8 +45,8 @@ def coverage_status(first_time: str, last_time: str) -> Column:
 
 
 def variant_discount_factors() -> dict[str, Column]:
-    """Each variant's discount factor on rows that have interpolation weights."""
-    return {name: F.exp(interpolate(*variant)) for name, variant in VARIANTS.items()}
+    """Each variant's discount factor, from the interpolated logarithm of the same name."""
+    return {name: F.exp(name) for name in VARIANTS}
 
 
 def locate(requests: DataFrame, curves: Lookup) -> DataFrame:
@@ -72,7 +73,7 @@ def segment_pillars(located: DataFrame) -> DataFrame:
 def pillar_weights(located: DataFrame) -> DataFrame:
     """One row per answerable request, method and pillar with a non-zero weight."""
     methods = one_row_each({"method": method, "weight": F.col(method)} for method in METHODS)
-    nodes = with_nodes(with_weights(located.where("status = 'ok'"))).select("*", methods)
+    nodes = with_nodes(_interpolate(located.where("status = 'ok'"), {})).select("*", methods)
     return nodes.where("weight IS NOT NULL").selectExpr(
         "request_id", "method", "pillar_ids[node] AS pillar", "weight"
     )
@@ -82,15 +83,20 @@ def discount_factors(located: DataFrame) -> DataFrame:
     """Each request's status and its discount factor on the four variants."""
     answerable = F.col("status") == "ok"
     values = (F.when(answerable, df).alias(name) for name, df in variant_discount_factors().items())
-    return with_weights(located).select("request_id", "status", *values)
+    return _interpolate(located, VARIANTS).select("request_id", "status", *values)
 
 
 def discount_sensitivities(located: DataFrame) -> DataFrame:
     """The derivative of each requested discount factor by the pillars' discount factors."""
-    weighted = with_weights(located.where("status = 'ok'")).withColumns(variant_discount_factors())
+    logarithms = _interpolate(located.where("status = 'ok'"), VARIANTS)
+    weighted = logarithms.withColumns(variant_discount_factors())
     variants = one_row_each(
         {"variant": name, "sensitivity": F.expr(f"{name} * {method} / exp({log_df}[node])")}
         for name, (log_df, method) in VARIANTS.items()
     )
     rows = with_nodes(weighted).select("*", variants).where("sensitivity IS NOT NULL")
     return rows.selectExpr("request_id", "variant", "pillar_ids[node] AS pillar", "sensitivity")
+
+
+def _interpolate(located: DataFrame, interpolants: Interpolants) -> DataFrame:
+    return with_values(with_shape(located, interpolants), interpolants)

@@ -13,8 +13,7 @@ from desklens.functions.frames import one_row_each
 from desklens.functions.interpolation import with_nodes
 from desklens.functions.text import DAYS_PER_YEAR
 from desklens.operators.rates.bootstrap import VARIANTS, jacobian_entry
-from desklens.operators.rates.discounting import variant_discount_factors
-from desklens.operators.rates.swaps import priceable, weighted_payments
+from desklens.operators.rates.swaps import cash_flow, discount_payments, priceable
 from desklens.operators.scale.lookup import Lookup
 
 
@@ -50,9 +49,9 @@ def by_variant(rows: DataFrame, value: str) -> DataFrame:
 
 def _exposures(terms: DataFrame, curves: Lookup, keep: Sequence[str]) -> DataFrame:
     """Per swap and node, each variant's derivative by the log discount factor, beside the curve."""
-    paid = F.expr("-notional * (fixed_rate * accrual + if(t = maturity_days, 1, 0))")
-    values = {name: paid * df for name, df in variant_discount_factors().items()}
-    nodes = with_nodes(weighted_payments(priceable(terms, curves)).withColumns(values))
+    paid = cash_flow()
+    values = {name: paid * F.col(name) for name in VARIANTS}
+    nodes = with_nodes(discount_payments(priceable(terms, curves)).withColumns(values))
     sums = (F.expr(f"sum({name} * {method}) AS {name}") for name, (_, method) in VARIANTS.items())
     exposures = nodes.groupBy("swap_id", "curve_id", *keep, "node").agg(*sums)
     return curves.attach(exposures, ["curve_id"], "swap_id", "inner")

@@ -5,13 +5,19 @@ its frequency. A swap meets its curve once and is then expanded into payments in
 payments are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import derive_once, null_non_finite, one_row_each
-from desklens.functions.interpolation import METHODS, interpolate, segment_of, with_weights
+from desklens.functions.interpolation import (
+    METHODS,
+    Interpolants,
+    segment_of,
+    with_shape,
+    with_values,
+)
 from desklens.functions.text import DAYS_PER_YEAR, frequency_days, tenor_days
 from desklens.operators.rates.bootstrap import VARIANTS
 from desklens.operators.rates.discounting import coverage_status, variant_discount_factors
@@ -65,8 +71,8 @@ def payment_schedules(terms: DataFrame) -> DataFrame:
     return payments.selectExpr("swap_id", "payment_no", "t AS t_days", "accrual", amount)
 
 
-def weighted_payments(swaps: DataFrame) -> DataFrame:
-    """One row per payment of swaps that carry their curve, with its interpolation weights.
+def interpolate_payments(swaps: DataFrame, interpolants: Interpolants) -> DataFrame:
+    """One row per payment of swaps that carry their curve, with the interpolants' values there.
 
     The payments of each segment follow from its ends by division, so no payment is searched for.
     """
@@ -77,28 +83,33 @@ def weighted_payments(swaps: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, last_segment)) AS segment")
         .where(f"{first} <= {last}")
     )
-    return with_weights(_with_payments(segments, first, last))
+    return with_values(_with_payments(with_shape(segments, interpolants), first, last), interpolants)
 
 
-def sum_legs(swaps: DataFrame, keys: Sequence[str], factors: Mapping[str, Column]) -> DataFrame:
-    """Per swap and factor: ``<name>_annuity``, its sum weighted by accrual, and ``<name>_final``."""
+def discount_payments(swaps: DataFrame) -> DataFrame:
+    """One row per payment, with its discount factor on each variant."""
+    return interpolate_payments(swaps, VARIANTS).withColumns(variant_discount_factors())
+
+
+def cash_flow() -> Column:
+    """A payment's amount, such that the swap is worth its notional plus the discounted amounts."""
+    return F.expr("-notional * (fixed_rate * accrual + if(t = maturity_days, 1, 0))")
+
+
+def sum_legs(swaps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per swap: ``<variant>_annuity`` of the fixed leg, and the last factor ``<variant>_final``."""
     sums = []
-    for name in factors:
+    for name in VARIANTS:
         sums.append(F.expr(f"sum(accrual * {name}) AS {name}_annuity"))
         sums.append(F.expr(f"sum(if(t = maturity_days, {name}, null)) AS {name}_final"))
-    return weighted_payments(swaps).withColumns(dict(factors)).groupBy(*keys).agg(*sums)
+    return discount_payments(swaps).groupBy(*keys).agg(*sums)
 
 
 def present_value(name: str) -> Column:
-    """The swap's value from the :func:`sum_legs` of the discount factor ``name``."""
+    """The swap's value on the variant ``name``, from its :func:`sum_legs`."""
     return F.expr(f"notional * (1 - {name}_final - fixed_rate * {name}_annuity)")
 
 
-def value_change(name: str) -> Column:
-    """The change in the swap's value from the :func:`sum_legs` of a change in discount factors."""
-    return F.expr(f"-notional * ({name}_final + fixed_rate * {name}_annuity)")
-
-
 def par_rate_pct(name: str) -> Column:
     """The fixed rate at which the swap would be worth nothing."""
     return F.expr(f"try_divide(100 * (1 - {name}_final), {name}_annuity)")
@@ -106,7 +117,7 @@ def par_rate_pct(name: str) -> Column:
 
 def variant_legs(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`sum_legs` of :func:`priceable` swaps on all four variants, side by side."""
-    return sum_legs(swaps, ["swap_id", "notional", "fixed_rate", *keep], variant_discount_factors())
+    return sum_legs(swaps, ["swap_id", "notional", "fixed_rate", *keep])
 
 
 def valuations(swaps: DataFrame) -> DataFrame:
@@ -145,9 +156,10 @@ def reprice_quotes(solved: DataFrame) -> DataFrame:
             f"{PERIOD_DAYS} AS fixed_days",
         )
     )
-    factors = {method: F.exp(interpolate(*VARIANTS[f"swap_{method}"])) for method in METHODS}
-    legs = sum_legs(quoted, ["curve_id", "pillar", "quoted_rate_pct"], factors)
-    methods = one_row_each({"method": m, "implied_rate_pct": par_rate_pct(m)} for m in METHODS)
+    legs = sum_legs(quoted, ["curve_id", "pillar", "quoted_rate_pct"])
+    methods = one_row_each(
+        {"method": method, "implied_rate_pct": par_rate_pct(f"swap_{method}")} for method in METHODS
+    )
     off_quote = f"abs(implied_rate_pct - quoted_rate_pct) > {REPRICING_TOLERANCE_PCT} AS off_quote"
     return (
         legs.select("*", methods)

@@ -1,6 +1,5 @@
 """Joining a large table to a per-key table whose size grows with the data."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,13 +11,18 @@ from desklens.operators.scale.balance import hot_group_rows
 from desklens.sources.filesystem import size_in_bytes
 from desklens.sources.workspace import materialize, new_folder
 
+# The largest table that is broadcast. It may exceed Spark's own threshold because the size is
+# measured rather than estimated. Turning Spark's broadcasts off turns these off too.
+BROADCAST_BYTES_SETTING = "spark.desklens.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of known size.
 
-    It is broadcast when it fits ``spark.sql.autoBroadcastJoinThreshold``, so the large side is
-    not shuffled at all. Otherwise both sides are shuffled, with the hot keys salted.
+    It is broadcast when it fits the limit, so the large side is not shuffled at all.
+    Otherwise both sides are shuffled, with the hot keys salted.
     """
 
     rows: DataFrame
@@ -55,9 +59,9 @@ class Lookup:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _salted_join(

@@ -1,7 +1,6 @@
 """Keeping stored curve quotes current under partial, late and repeated ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from desklens.operators.rates.ticks import (
     QUOTE_KEYS,
@@ -26,8 +25,9 @@ class StoredQuotes:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = columns_ddl({**SCHEMAS["curve_quotes"], **TICK_HISTORY})
         self.table = KeyedTable(spark, child(folder, "quotes"), schema, QUOTE_KEYS)
-        log_schema = columns_ddl({**SCHEMAS["quote_ticks"], "outcome": "string"})
-        self.log = AppendTable(spark, child(folder, "ticks"), log_schema, ["outcome"])
+        schema = columns_ddl(SCHEMAS["quote_ticks"])
+        self.log = AppendTable(spark, child(folder, "ticks"), schema)
+        self.unknown = AppendTable(spark, child(folder, "unknown_ticks"), schema)
 
     def seed(self, quotes: DataFrame) -> None:
         """Store the opening quotes, unless some are stored already."""
@@ -39,11 +39,11 @@ class StoredQuotes:
         if version in self.table.versions():
             return
         quotes = self.table.read()
-        known = Lookup.store(quotes.select(*QUOTE_KEYS, F.lit("applied").alias("outcome")))
-        new = self.log.unseen(distinct_ticks(ticks), "tick_id", before=version)
-        marked = known.attach(new, QUOTE_KEYS, "tick_id").fillna({"outcome": "unknown_quote"})
-        applied = self.log.append(version, marked).where("outcome = 'applied'")
-        self.table.commit(version, apply_ticks(quotes, applied, "inner"))
+        new = self.log.append(version, self.log.unseen(distinct_ticks(ticks), "tick_id", version))
+        unquoted = new.select(*QUOTE_KEYS).distinct().join(quotes, list(QUOTE_KEYS), "left")
+        unquoted = Lookup.store(unquoted.where("ticks IS NULL").select(*QUOTE_KEYS))
+        self.unknown.append(version, unquoted.attach(new, QUOTE_KEYS, "tick_id", "inner"))
+        self.table.commit(version, apply_ticks(quotes, new, "inner"))
 
     def quotes(self) -> DataFrame:
         """The current quotes, with how many ``ticks`` carried a rate and when the latest was."""
@@ -51,5 +51,4 @@ class StoredQuotes:
 
     def unknown_ticks(self) -> DataFrame:
         """The ticks that were set aside because no quote has their curve and pillar."""
-        logged = self.log.read(before=self.table.next_version())
-        return logged.where("outcome = 'unknown_quote'").drop("outcome")
+        return self.unknown.read(before=self.table.next_version())

@@ -12,7 +12,7 @@ from desklens.operators.models import metrics
 from desklens.operators.models.inputs import ClientVocabulary, FeatureFiller, split_features
 from desklens.operators.models.requests import RequestDefaults
 from desklens.sources.tables import read_table
-from desklens.sources.workspace import new_folder
+from desklens.sources.workspace import materialize, new_folder
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,8 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prospective trades with their gaps filled by defaults from the train dates."""
-    defaults = RequestDefaults.fit(split_trades(read_table(spark, data_dir, "trades"), TRAIN))
+    train = split_trades(read_table(spark, data_dir, "trades"), TRAIN)
+    defaults = RequestDefaults.fit(materialize(train.select("trade_day", "client", *features.MARKET)))
     completed = defaults.complete(read_table(spark, data_dir, "score_requests"))
     return completed.select("request_id", "tau", "ts", "client", "side", *features.MARKET, "status")
 

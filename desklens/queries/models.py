@@ -101,5 +101,5 @@ def trade_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_model_scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     table = labelled_features(read_table(spark, data_dir, "trades"), [TRAIN])
-    scores = adversity.fit_and_score(only(table, TRAIN), table, kind, LONGEST_HORIZON)
-    return scores.select("trade_id", "split", "adverse", "probability")
+    keep = ["trade_id", "split"]
+    return adversity.fit_and_score(only(table, TRAIN), table, kind, LONGEST_HORIZON, keep)

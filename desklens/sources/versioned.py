@@ -48,7 +48,7 @@ class KeyedTable:
 
     A version holds the new rows of the keys that it touches, and counts once its commit marker
     exists. Reading lays these over the last snapshot, which is renewed every ``compact_every``
-    versions. Keys must not be null. Rows for which the SQL ``removed`` holds delete their key.
+    versions. Null is a key like any other. Rows for which the SQL ``removed`` holds delete their key.
     """
 
     spark: SparkSession
@@ -89,7 +89,8 @@ class KeyedTable:
             changed, keys = self._scan("changes", *later), list(self.keys)
             newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
             current = changed.groupBy(*keys).agg(newest).select("row.*") if later[1:] else changed
-            rows = current.unionByName(rows.join(changed.select(*keys), keys, "anti"))
+            same_key = [rows[key].eqNullSafe(changed[key]) for key in keys]
+            rows = current.unionByName(rows.join(changed, same_key, "anti"))
         return rows.where(f"NOT ({self.removed})")
 
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:

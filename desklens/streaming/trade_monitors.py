@@ -89,20 +89,16 @@ class ResendFilter(_Monitor):
     """
 
     schema = (
-        "content string, trade_id bigint, copies bigint, first_received_at timestamp_ntz,"
+        "trade_id bigint, copies bigint, first_received_at timestamp_ntz,"
         f" last_received_at timestamp_ntz, {columns_ddl(TRADE_FIELDS)}"
     )
-    keys = ("content",)
+    keys = tuple(TRADE_FIELDS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         copies = null_non_finite(stream).groupBy(*TRADE_FIELDS)
-        trades = copies.agg(
+        return copies.agg(
             F.min("trade_id").alias("trade_id"),
             F.count("*").alias("copies"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        return trades.withColumn("content", F.sha2(F.to_json(F.struct(*TRADE_FIELDS)), 256))
-
-    def result(self) -> DataFrame:
-        return super().result().drop("content")
