@@ -12,6 +12,11 @@ from desklens.operators.flow.tape import timed_trades
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 ALL = "all"
 
+# SQL for the order of the dates. Sorting day-first text mixes the months, so it lets a model learn
+# from the future; it is here to reproduce studies that were split that way.
+CALENDAR_ORDER = "trade_day"
+TEXT_ORDER = "date_format(trade_day, 'dd-MM-yyyy')"
+
 
 def split_name(text: str) -> str:
     """The split that a user means: ``train``, ``validation`` or ``val``, ``test`` or ``all``."""
@@ -21,12 +26,12 @@ def split_name(text: str) -> str:
     return name
 
 
-def split_dates(timed: DataFrame) -> DataFrame:
+def split_dates(timed: DataFrame, order: str = CALENDAR_ORDER) -> DataFrame:
     """One row per trading date, with its rank, split and number of trades.
 
     The single window partition holds one row per date, which the calendar bounds.
     """
-    in_order = Window.orderBy("trade_day")
+    in_order = Window.orderBy(F.expr(order))
     every_date = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, dates = F.row_number().over(in_order), F.count("*").over(every_date)
     split = F.when(5 * rank <= 3 * dates, TRAIN).when(5 * rank <= 4 * dates, VALIDATION)
@@ -43,19 +48,21 @@ class DateSplit:
     Applying them is a comparison with constants, which needs no join and prunes date partitions.
     """
 
-    periods: dict[str, tuple[date, date]]
+    periods: dict[str, tuple[date, date] | tuple[str, str]]
+    order: str = CALENDAR_ORDER
 
     @classmethod
-    def of(cls, timed: DataFrame) -> "DateSplit":
-        bounds = split_dates(timed).groupBy("split").agg(F.min("trade_day"), F.max("trade_day"))
-        return cls({split: (first, last) for split, first, last in bounds.collect()})
+    def of(cls, timed: DataFrame, order: str = CALENDAR_ORDER) -> "DateSplit":
+        dates, key = split_dates(timed, order), F.expr(order)
+        bounds = dates.groupBy("split").agg(F.min(key), F.max(key)).collect()
+        return cls({split: (first, last) for split, first, last in bounds}, order)
 
     def holds(self, *splits: str) -> Column:
         """Whether a timed trade belongs to one of the splits."""
         inside = F.lit(ALL in splits)
         for split in splits:
             if split in self.periods:
-                inside |= F.col("trade_day").between(*self.periods[split])
+                inside |= F.expr(self.order).between(*self.periods[split])
         return inside
 
     def assign(self, timed: DataFrame, *splits: str) -> DataFrame:

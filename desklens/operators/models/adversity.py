@@ -165,7 +165,7 @@ class AdversityModels:
         kinds, numeric = _chosen(self.candidates), len(NUMERIC_FEATURES)
         horizons = []
         for tau, classifier in self.classifiers.items():
-            shares = classifier.featureImportances.toArray().tolist()
+            shares = classifier.model.featureImportances.toArray().tolist()
             shares[numeric:] = [float(sum(shares[numeric:]))]
             horizons.append({"tau": tau, "model": kinds[tau], "shares": shares})
         by_name = F.map_from_arrays(F.lit([*NUMERIC_FEATURES, "client"]), "shares")

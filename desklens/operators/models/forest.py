@@ -1,12 +1,17 @@
-"""MLlib's random forest, with a lighter Python handle and a way to pool forests."""
+"""MLlib's random forest, with a lighter Python handle and a way to pool forests.
+
+It is the regression forest, fitted to labels of 0 and 1. There variance picks the same splits as
+Gini impurity, and a leaf's mean is its adverse share. MLlib's classification forest would merge
+all sibling leaves that lie on the same side of one half, and so blur the probabilities.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import SparkSession
 
 
-class Forest(RandomForestClassificationModel):
+class Forest(RandomForestRegressionModel):
     """A fitted forest.
 
     PySpark's own class wraps each tree in a Python object as soon as it is created, which takes
@@ -19,17 +24,15 @@ class Forest(RandomForestClassificationModel):
 
     @classmethod
     def load(cls, path: str) -> "Forest":
-        return cls._wrap(_jvm_package().RandomForestClassificationModel.load(path))
+        return cls._wrap(_jvm_package().RandomForestRegressionModel.load(path))
 
     @classmethod
     def pooled(cls, forests: Sequence["Forest"]) -> "Forest":
-        """One forest with the trees of all, which must share their features and classes."""
+        """One forest with the trees of all, which must share their features."""
         first, package = forests[0], _jvm_package()
         trees = [tree for forest in forests for tree in forest._java_obj.trees()]
-        array = cls._new_java_array(trees, package.DecisionTreeClassificationModel)
-        model = package.RandomForestClassificationModel(
-            first.uid, array, first.numFeatures, first.numClasses
-        )
+        array = cls._new_java_array(trees, package.DecisionTreeRegressionModel)
+        model = package.RandomForestRegressionModel(first.uid, array, first.numFeatures)
         return cls._wrap(model.set(model.numTrees(), len(trees)))
 
     @classmethod
@@ -39,10 +42,10 @@ class Forest(RandomForestClassificationModel):
         return forest
 
 
-class ForestLearner(RandomForestClassifier):
+class ForestLearner(RandomForestRegressor):
     def _create_model(self, java_model) -> Forest:
         return Forest(java_model)
 
 
 def _jvm_package():
-    return SparkSession.active()._jvm.org.apache.spark.ml.classification
+    return SparkSession.active()._jvm.org.apache.spark.ml.regression

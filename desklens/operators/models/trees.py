@@ -70,13 +70,24 @@ class Classifier(NamedTuple):
     @classmethod
     def of(cls, tau: int, kind: str, model: GBTClassificationModel | Forest) -> "Classifier":
         """Give the model columns of its own, so that several can be applied in one pass."""
-        model.setFeaturesCol(f"features_{tau}").setProbabilityCol(f"{kind}_classes_{tau}")
-        return cls(tau, kind, model.setPredictionCol("").setRawPredictionCol(""))
+        model.setFeaturesCol(f"features_{tau}")
+        output = f"{kind}_output_{tau}"
+        if kind == BOOSTED:
+            model.setProbabilityCol(output).setPredictionCol("").setRawPredictionCol("")
+        else:
+            model.setPredictionCol(output)
+        return cls(tau, kind, model)
 
     @classmethod
     def load(cls, tau: int, kind: str, path: str) -> "Classifier":
         return cls.of(tau, kind, (GBTClassificationModel if kind == BOOSTED else Forest).load(path))
 
+    def probability(self) -> Column:
+        """The clipped adverse probability, on rows that the model has transformed."""
+        if self.kind == BOOSTED:
+            return clip_probability(vector_to_array(self.model.getProbabilityCol())[1])
+        return clip_probability(F.col(self.model.getPredictionCol()))
+
 
 def fit_classifiers(
     train: DataFrame, encoder: Encoder, wanted: Sequence[tuple[int, str]], settings: TreeSettings
@@ -122,9 +133,9 @@ def predict(
     vectors = (encoder.vector(tau).alias(f"features_{tau}") for tau in horizons)
     rows = encoder.prepare(spread(table, id_column), id_column).select(*keep, *vectors)
     columns = rows.columns[: len(keep)]
-    for name, (_, _, model) in classifiers.items():
-        rows = model.transform(rows)
-        columns.append(clip_probability(vector_to_array(model.getProbabilityCol())[1]).alias(name))
+    for name, classifier in classifiers.items():
+        rows = classifier.model.transform(rows)
+        columns.append(classifier.probability().alias(name))
     return rows.select(*columns)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -14,7 +15,8 @@ _MAX_JOBS = 12
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run the steps at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

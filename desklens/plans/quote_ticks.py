@@ -11,7 +11,7 @@ from desklens.operators.rates.ticks import (
 )
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.filesystem import child
-from desklens.sources.tables import SCHEMAS, columns_ddl
+from desklens.sources.tables import SCHEMAS, Source, columns_ddl, open_table
 from desklens.sources.versioned import AppendTable, KeyedTable
 
 
@@ -52,3 +52,11 @@ class StoredQuotes:
     def unknown_ticks(self) -> DataFrame:
         """The ticks that were set aside because no quote has their curve and pillar."""
         return self.unknown.read(before=self.table.next_version())
+
+
+def upsert_ticks(spark: SparkSession, quotes: Source, ticks: Source, output_dir: str) -> DataFrame:
+    """Apply ticks to the folder's stored quotes, which start as ``quotes``, and return them."""
+    stored = StoredQuotes(spark, output_dir)
+    stored.seed(open_table(spark, quotes, "curve_quotes"))
+    stored.apply(open_table(spark, ticks, "quote_ticks"))
+    return stored.quotes()

@@ -8,8 +8,8 @@ from desklens.functions.markouts import HORIZONS, is_adverse, pnl
 from desklens.operators.flow.clients import client_trades
 from desklens.operators.scale.concurrency import together
 from desklens.sources.filesystem import child
-from desklens.sources.tables import SCHEMAS, TRADE_FIELDS, columns_ddl
-from desklens.sources.tape import TAPE_COLUMNS
+from desklens.sources.tables import SCHEMAS, TRADE_FIELDS, Source, columns_ddl, open_table
+from desklens.sources.tape import TAPE_COLUMNS, open_tape
 from desklens.sources.versioned import KeyedTable
 from desklens.sources.workspace import materialize
 
@@ -115,6 +115,25 @@ class ClientTotals:
         return stored.unionByName(moves).groupBy("client", "tau").agg(*sums)
 
 
+def merge_changes(spark: SparkSession, tape: Source, changes: Source, output_dir: str) -> DataFrame:
+    """Merge changes into the folder's stored tape, which starts as ``tape``, and return its trades."""
+    stored = StoredTape(spark, output_dir)
+    stored.seed(open_tape(spark, tape))
+    stored.apply(open_table(spark, changes, "trade_changes"))
+    return stored.trades()
+
+
+def refresh_totals(spark: SparkSession, tape: Source, changes: Source, output_dir: str) -> DataFrame:
+    """Merge changes into the folder's stored tape, and bring its client totals up to date."""
+    stored = StoredTape(spark, output_dir)
+    stored.seed(open_tape(spark, tape))
+    totals = ClientTotals(stored, output_dir)
+    totals.refresh()
+    stored.apply(open_table(spark, changes, "trade_changes"))
+    totals.refresh()
+    return totals.totals()
+
+
 def _signed_totals(trades: DataFrame) -> DataFrame:
     """The totals of trades that each count ``sign`` times."""
     rows = client_trades(trades).select(

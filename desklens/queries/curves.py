@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.operators.rates import curves, discounting
-from desklens.operators.rates.bootstrap import bootstrap, swap_jacobians
+from desklens.operators.rates.bootstrap import bootstrap, swap_failures, swap_jacobians
 from desklens.operators.rates.discounting import curve_spans, pricing_curves
 from desklens.operators.rates.swaps import reprice_quotes
 from desklens.operators.scale.lookup import Lookup
 from desklens.plans.curve_building import build_swap_curves, check_curves, refit_swap_curves
 from desklens.plans.loading import ingest_rate_files
-from desklens.plans.quote_ticks import StoredQuotes
+from desklens.plans.quote_ticks import upsert_ticks
 from desklens.sources.tables import read_table
 from desklens.sources.workspace import new_folder
 
@@ -36,10 +36,8 @@ def validate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_tick_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quotes after the day's ticks."""
-    stored = StoredQuotes(spark, new_folder(spark, "quotes"))
-    stored.seed(_quotes(spark, data_dir))
-    stored.apply(read_table(spark, data_dir, "quote_ticks"))
-    return stored.quotes()
+    ticks = read_table(spark, data_dir, "quote_ticks")
+    return upsert_ticks(spark, _quotes(spark, data_dir), ticks, new_folder(spark, "quotes"))
 
 
 def cash_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +50,11 @@ def swap_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_swap_curves(spark, _quotes(spark, data_dir), new_folder(spark, "swap-curves"))
 
 
+def swap_curve_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid curves that a method cannot bootstrap, with the first failing pillar and why."""
+    return swap_failures(bootstrap(read_curves(spark, data_dir)))
+
+
 def swap_jacobian(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derivative of every bootstrapped discount factor by every quote up to its own."""
     return swap_jacobians(bootstrap(read_curves(spark, data_dir), jacobian=True))

@@ -244,6 +244,15 @@ SELECT curve_id, pillar, t_days, df, ln(df) AS log_df, -t_days / 360 * df * df A
 
 SWAP_CURVES = swap_curves_of("curve_quotes")
 
+SWAP_CURVE_FAILURES = f"""
+{CURVE_TABLES}
+SELECT curve_id, method, pillar_ids[j] AS pillar,
+    CASE WHEN t_days < 180 THEN 'discount_factor_not_positive'
+        WHEN NOT covered THEN 'payment_before_first_pillar' ELSE 'no_root' END AS reason
+FROM (SELECT curve_id, method, max(j) + 1 AS j FROM solving GROUP BY curve_id, method)
+JOIN equations USING (curve_id, method, j) JOIN curves USING (curve_id)
+"""
+
 SWAP_JACOBIAN = f"""
 {CURVE_TABLES}
 SELECT curve_id, variant[6:] AS method, pillar_ids[node] AS pillar,

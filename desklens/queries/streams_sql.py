@@ -50,3 +50,5 @@ FROM (
         if(theta_star IS NULL, 'shared', 'client') AS rule
     FROM ({CLEAN_TRADES}) LEFT JOIN (FROM ({CLIENT_THRESHOLDS}) WHERE tau = 30) USING (client))
 """
+
+STREAM_CURVE_RECALIBRATION = swap_curves_of(f"({QUOTE_TICK_UPSERT})")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from desklens.operators.flow import splits, tape
 from desklens.operators.flow.clients import busiest_client
 from desklens.plans.loading import ingest_trade_files, load_tape
-from desklens.plans.tape_changes import ClientTotals, StoredTape
+from desklens.plans.tape_changes import merge_changes, refresh_totals
 from desklens.sources.tables import read_table
 from desklens.sources.trade_files import audit
 from desklens.sources.workspace import new_folder
@@ -30,22 +30,12 @@ def trade_tape_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tape after all bookings, amendments and cancellations."""
-    stored = StoredTape(spark, new_folder(spark, "merged-tape"))
-    stored.seed(read_table(spark, data_dir, "trades"))
-    stored.apply(read_table(spark, data_dir, "trade_changes"))
-    return stored.trades()
+    return merge_changes(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "merged-tape"))
 
 
 def client_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client totals of the original tape, brought up to date from the changes alone."""
-    folder = new_folder(spark, "client-totals")
-    stored = StoredTape(spark, folder)
-    stored.seed(read_table(spark, data_dir, "trades"))
-    totals = ClientTotals(stored, folder)
-    totals.refresh()
-    stored.apply(read_table(spark, data_dir, "trade_changes"))
-    totals.refresh()
-    return totals.totals()
+    return refresh_totals(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "totals"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +48,17 @@ def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_dates(tape.timed_trades(read_table(spark, data_dir, "trades")))
 
 
+def date_split_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split that results when day-first dates are sorted as text, for comparing old studies."""
+    timed = tape.timed_trades(read_table(spark, data_dir, "trades"))
+    return splits.split_dates(timed, splits.TEXT_ORDER)
+
+
 def trade_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest client's validation trades, with the mid at horizon 20."""
     trades = read_table(spark, data_dir, "trades")
     return splits.trade_slice(trades, busiest_client(trades), tau=20, split="val")
+
+
+def _tape_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "trade_changes")

@@ -100,16 +100,23 @@ TIMED_TRADES = f"SELECT * FROM ({STAMPED_TRADES}) WHERE ts IS NOT NULL"
 
 SERIES_WINDOW = "series AS (PARTITION BY instrument, trade_day ORDER BY ts, trade_id)"
 
-DATE_SPLIT = f"""
-SELECT trade_day, date_rank::INT AS date_rank,
-    CASE WHEN date_rank <= 3 * n // 5 THEN 'train'
-        WHEN date_rank <= 4 * n // 5 THEN 'validation' ELSE 'test' END AS split,
-    trades
-FROM (
-    SELECT trade_day, count(*) AS trades, row_number() OVER (ORDER BY trade_day) AS date_rank,
-        count(*) OVER () AS n
-    FROM ({TIMED_TRADES}) GROUP BY trade_day)
-"""
+
+def _split_by(order: str) -> str:
+    return f"""
+    SELECT trade_day, date_rank::INT AS date_rank,
+        CASE WHEN date_rank <= 3 * n // 5 THEN 'train'
+            WHEN date_rank <= 4 * n // 5 THEN 'validation' ELSE 'test' END AS split,
+        trades
+    FROM (
+        SELECT trade_day, count(*) AS trades, row_number() OVER (ORDER BY {order}) AS date_rank,
+            count(*) OVER () AS n
+        FROM ({TIMED_TRADES}) GROUP BY trade_day)
+    """
+
+
+DATE_SPLIT = _split_by("trade_day")
+
+DATE_SPLIT_TEXT_ORDER = _split_by("strftime(trade_day, '%d-%m-%Y')")
 
 SPLIT_TRADES = f"SELECT t.*, split FROM ({TIMED_TRADES}) t JOIN ({DATE_SPLIT}) USING (trade_day)"
 

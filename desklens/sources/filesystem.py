@@ -48,6 +48,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Publish a new small JSON file. It appears under its name only once it is whole."""
     store, location = _locate(spark, path)

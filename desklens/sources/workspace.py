@@ -5,13 +5,18 @@ of any executor, and unlike an RDD checkpoint it keeps column pruning and true s
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from desklens.sources.filesystem import child, unique_name
+from desklens.sources.filesystem import child, remove_folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -29,7 +34,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return child(shared_folder(spark), unique_name(purpose))
+    path = child(shared_folder(spark), unique_name(purpose))
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`new_folder` named inside, and no others.
+
+    DataFrames built inside may read them, so write or collect their results before leaving.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from desklens.sources.filesystem import child
+from desklens.sources.workspace import scratch_scope
 
 
 class StreamingJob(ABC):
@@ -35,7 +36,7 @@ class StreamingJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "_checkpoint"))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -44,3 +45,7 @@ class StreamingJob(ABC):
         """Take in everything that has arrived, stop, and return the :meth:`result`."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            self.write_batch(rows, batch)

@@ -172,7 +172,7 @@ def _time_request(dice: _Dice, request_id: int) -> tuple:
 
 
 def _files(bodies: list[str], dice: _Dice) -> list[dict]:
-    bodies = [*bodies, *bodies[:10], *[bodies[0]] * 20, None, None, "", "﻿", "\n"]
+    bodies = [*bodies, *bodies[:10], *[bodies[0]] * 20, None, None, "", "\ufeff", "\n"]
     return [
         {
             "file_id": file_id,
@@ -187,7 +187,7 @@ def _files(bodies: list[str], dice: _Dice) -> list[dict]:
 
 def _joined(dice: _Dice, lines: list[str]) -> str:
     ending = dice.choice(["\n", "\r\n"])
-    return dice.choice(["", "﻿"]) + ending.join(lines) + dice.choice(["", ending, "\r"])
+    return dice.choice(["", "\ufeff"]) + ending.join(lines) + dice.choice(["", ending, "\r"])
 
 
 def _trade_file(dice: _Dice) -> str:

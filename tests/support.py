@@ -1,8 +1,10 @@
 """Comparing results, and building small tables by hand."""
 
+import csv
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from desklens.functions.markouts import LATER_MIDS
+from desklens.sources.filesystem import write_json
 from desklens.sources.tables import SCHEMAS, columns_ddl, table_path
 
 
@@ -69,6 +72,20 @@ def records(rows: DataFrame, *key: str) -> dict:
     return {tuple(row[name] for name in key): row for row in rows.collect()}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def report_lines(folder: str, name: str) -> list[list[str]]:
+    """A CSV report's header and rows, in file order."""
+    lines = []
+    for part in sorted(Path(folder, name).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            header, *rows = csv.reader(text)
+        lines += rows if lines else [header, *rows]
+    return lines
+
+
 def trade(trade_id: int, later_mid: float | None = 100.0, **fields) -> dict:
     """An ordinary trade, with any fields replaced."""
     return {
@@ -104,6 +121,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_commit(table: str):
+    """Crash after a keyed table has written a version's rows, but before it commits them."""
+
+    def write_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if f"/{table}/_commits/" in path:
+            raise Stop(path)
+        write_json(spark, path, content)
+
+    return patch("desklens.sources.versioned.write_json", write_or_stop)
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

@@ -14,7 +14,8 @@ def _restated_queries() -> dict:
     for area in AREAS:
         queries, sql = (import_module(f"desklens.queries.{area}{end}") for end in ("", "_sql"))
         for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
+            is_query = getattr(query, "__module__", None) == queries.__name__ and name[0] != "_"
+            if is_query and hasattr(sql, name.upper()):
                 pairs[name] = query, getattr(sql, name.upper())
     return pairs
 
