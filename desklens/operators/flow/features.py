@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each, with_horizons
 from desklens.functions.markouts import LONGEST_HORIZON
-from desklens.operators.scale.series import Series
+from desklens.operators.scale.series import SERIES_KEYS, SERIES_ORDER, Series
 
 # How many trades back the mid is compared.
 MOMENTUM_LAGS = (10, 20, 50)
@@ -98,6 +98,11 @@ def with_price_volume(trades: DataFrame) -> DataFrame:
     )
 
 
+def history_inputs(timed: DataFrame) -> DataFrame:
+    """Just the columns that history is made from. A long series is stored with all that it has."""
+    return timed.select(*SERIES_KEYS, *SERIES_ORDER, "side", *MARKET)
+
+
 def with_history(timed: DataFrame) -> DataFrame:
     """Add momentum, volatility, signed flow and spread over the series' earlier trades.
 
@@ -119,7 +124,7 @@ def horizon_scaling(tau: int | None = None) -> dict[str, str]:
 
 def horizon_features(timed: DataFrame) -> DataFrame:
     """One row per trade and horizon, with size, spread, momentum and flow scaled by the horizon."""
-    rows = with_horizons(with_price_volume(with_history(timed)))
+    rows = with_horizons(with_price_volume(with_history(history_inputs(timed))))
     return rows.withColumns({name: F.expr(sql) for name, sql in horizon_scaling().items()})
 
 

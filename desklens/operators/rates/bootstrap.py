@@ -1,7 +1,7 @@
 """Swap curves: discount factors bootstrapped from par swap quotes.
 
-Pillars depend on one another within a curve, and curves don't. Spark spreads the curves over its
-tasks, and each task solves a batch of them at a time. All later pricing stays in the JVM.
+Pillars depend on one another within a curve, and curves don't. The shuffle that assembles the curves
+also spreads them, and each task solves those with equal pillar times together. All later pricing stays in the JVM.
 """
 
 from functools import partial
@@ -9,14 +9,13 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from desklens.functions.frames import one_row_each
 from desklens.functions.interpolation import AVGQUAD, METHODS
 from desklens.operators.rates import curve_batches, par_equations
 from desklens.operators.rates.curve_batches import Calibration
 from desklens.operators.rates.par_equations import PERIOD_DAYS
-from desklens.operators.scale.balance import spread
+from desklens.sources.tables import columns_ddl
 
 # The four curve variants: the array that holds each one's log discount factors, and its method.
 VARIANTS = {
@@ -35,24 +34,12 @@ def calibrate(curves: DataFrame, *calibrations: Calibration) -> DataFrame:
     For a valid curve that fails, ``<name>_failure`` holds the first failing pillar and the reason.
     """
     curves = curves.drop("pillars")  # Counting them would cost a shuffle.
-    outputs = [name for calibration in calibrations for name in calibration.outputs]
-    added = [StructField(name, ArrayType(DoubleType())) for name in outputs]
-    solved = (
-        spread(curves, "curve_id")
-        .sortWithinPartitions(F.xxhash64("days"))
-        .mapInArrow(
-            partial(curve_batches.solve_batches, calibrations=calibrations),
-            StructType([*curves.schema, *added]),
-        )
+    added = (columns_ddl(calibration.outputs) for calibration in calibrations)
+    solved = curves.sortWithinPartitions(F.xxhash64("days")).mapInArrow(
+        partial(curve_batches.solve_batches, calibrations=calibrations),
+        ", ".join([curves.schema.toDDL(), *added]),
     )
-    cleaned = {}
-    for calibration in calibrations:
-        log_df = f"{calibration.name}_log_df"
-        cleaned[f"{calibration.name}_failure"] = _failure(log_df)
-        for name in calibration.outputs:
-            decisive = name if name.endswith("_refit") else log_df
-            cleaned[name] = F.expr(f"if(array_max({decisive}) < double('nan'), {name}, null)")
-    return solved.withColumns(cleaned)
+    return solved.select("*", *(_failure(calibration.name) for calibration in calibrations))
 
 
 def bootstrap(curves: DataFrame, jacobian: bool = False) -> DataFrame:
@@ -118,12 +105,12 @@ def refit_nodes(curves: DataFrame) -> DataFrame:
     )
 
 
-def _failure(log_df: str) -> Column:
-    node = f"int(array_position({log_df}, double('nan'))) - 1"
+def _failure(name: str) -> Column:
+    node = f"{name}_failed_node"
     reason = (
-        f"CASE WHEN get(days, {node}) < {PERIOD_DAYS} THEN 'discount_factor_not_positive'"
-        f" WHEN {node} > 0 AND get(days, 0) > {PERIOD_DAYS} THEN 'payment_before_first_pillar'"
+        f"CASE WHEN days[{node}] < {PERIOD_DAYS} THEN 'discount_factor_not_positive'"
+        f" WHEN {node} > 0 AND days[0] > {PERIOD_DAYS} THEN 'payment_before_first_pillar'"
         " ELSE 'no_root' END"
     )
-    failure = f"struct(get(pillar_ids, {node}) AS pillar, {reason} AS reason)"
-    return F.expr(f"if({node} >= 0, {failure}, null)")
+    failure = f"struct(pillar_ids[{node}] AS pillar, {reason} AS reason)"
+    return F.expr(f"if({node} IS NULL, null, {failure}) AS {name}_failure")

@@ -19,10 +19,10 @@ _GROUP_CELLS = 2_000_000
 class Calibration(NamedTuple):
     """One swap curve to solve for every row, from the array column ``quotes``, in percent.
 
-    It adds ``<name>_log_df``, in which NaN marks a pillar that could not be solved. On request it
-    adds ``<name>_refit`` likewise, and ``<name>_jacobian``: the derivatives of the log discount
-    factors by the decimal rates, as a lower triangle in row order. For each of ``moves`` it adds
-    ``<move>_estimate``: their first-order change if the quotes became ``<move>_pct``.
+    It adds ``<name>_log_df``, or else ``<name>_failed_node``, the first without a solution. On
+    request it adds the refitted ``<name>_refit``, and ``<name>_jacobian``: the derivatives of the
+    log discount factors by the decimal rates, as a lower triangle in row order. For each of
+    ``moves`` it adds ``<move>_estimate``: their first-order change under the quotes ``<move>_pct``.
     """
 
     name: str
@@ -33,33 +33,31 @@ class Calibration(NamedTuple):
     moves: tuple[str, ...] = ()
 
     @property
-    def outputs(self) -> list[str]:
+    def outputs(self) -> dict[str, str]:
+        """The added columns in order, with their types."""
         wanted = {"log_df": True, "refit": self.refit, "jacobian": self.jacobian}
-        own = [f"{self.name}_{part}" for part, is_wanted in wanted.items() if is_wanted]
-        return own + [f"{move}_estimate" for move in self.moves]
+        arrays = [f"{self.name}_{part}" for part, is_wanted in wanted.items() if is_wanted]
+        arrays += [f"{move}_estimate" for move in self.moves]
+        return {f"{self.name}_failed_node": "int", **dict.fromkeys(arrays, "array<double>")}
 
 
 def solve_batches(
     batches: Iterator[pa.RecordBatch], calibrations: Sequence[Calibration]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, parts = [], defaultdict(list)
+        groups = []
         for days, members in _same_days(batch["days"]):
-            rows.append(members)
             curves = batch.take(members)
             for calibration in calibrations:
                 with np.errstate(all="ignore"):
-                    results = _solve(calibration, days, curves)
-                    for name, values in zip(calibration.outputs, results):
-                        parts[name].append(_as_lists(values))
-        if rows:
-            batch = batch.take(np.concatenate(rows))
-            for name, arrays in parts.items():
-                batch = batch.append_column(name, pa.concat_arrays(arrays))
-            yield batch
+                    columns = list(_solve(calibration, days, curves))
+                for name, column in zip(calibration.outputs, columns, strict=True):
+                    curves = curves.append_column(name, column)
+            groups.append(curves)
+        yield pa.concat_batches(groups)
 
 
-def _same_days(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _same_days(column: pa.ListArray) -> Iterator[tuple[np.ndarray, list[int]]]:
     """The distinct sets of pillar times in a batch, each with the rows that share it."""
     lengths = column.value_lengths().fill_null(0).to_numpy()
     values, ends = column.flatten().to_numpy().astype(float), np.cumsum(lengths)
@@ -71,11 +69,11 @@ def _same_days(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         cells = 1 + len(days) ** 2 + int(days.max(initial=0)) // par_equations.PERIOD_DAYS
         size = max(1, _GROUP_CELLS // cells)
         for first in range(0, len(members), size):
-            yield days, np.array(members[first : first + size])
+            yield days, members[first : first + size]
 
 
-def _solve(calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch) -> Iterator:
-    """The arrays of ``calibration.outputs``, in that order."""
+def _solve(calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch) -> Iterator[pa.Array]:
+    """The columns of ``calibration.outputs``."""
 
     def rates_in(column: str) -> np.ndarray:
         percent = curves[column].flatten().to_numpy(zero_copy_only=False)
@@ -83,18 +81,22 @@ def _solve(calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch) -
 
     rates = rates_in(calibration.quotes)
     log_df = par_equations.bootstrap(days, rates, calibration.quadratic)
-    yield log_df
+    solved_nodes = np.isfinite(log_df).cumprod(axis=1).sum(axis=1)
+    yield pa.array(solved_nodes, pa.int32(), mask=solved_nodes == len(days))
+    yield _as_lists(log_df)
     if calibration.refit:
-        yield par_equations.refit(days, rates, log_df, calibration.quadratic)
+        yield _as_lists(par_equations.refit(days, rates, log_df, calibration.quadratic))
     if calibration.jacobian or calibration.moves:
         jacobian = par_equations.log_jacobian(days, rates, log_df, calibration.quadratic)
         if calibration.jacobian:
             pillars, quotes = np.tril_indices(len(days))
-            yield jacobian[:, pillars, quotes]
+            yield _as_lists(jacobian[:, pillars, quotes])
         for move in calibration.moves:
-            yield np.einsum("cjk,ck->cj", jacobian, rates_in(f"{move}_pct") - rates)
+            yield _as_lists(np.einsum("cjk,ck->cj", jacobian, rates_in(f"{move}_pct") - rates))
 
 
 def _as_lists(values: np.ndarray) -> pa.ListArray:
+    """One list per row; null where the row is empty or holds a NaN."""
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel())
+    unusable = np.isnan(values).any(axis=1) | (values.shape[1] == 0)
+    return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(unusable))

@@ -49,7 +49,7 @@ def by_variant(rows: DataFrame, value: str) -> DataFrame:
 
 def _exposures(terms: DataFrame, curves: Lookup, keep: Sequence[str]) -> DataFrame:
     """Per swap and node, each variant's derivative by the log discount factor, beside the curve."""
-    paid = cash_flow()
+    curves, paid = curves.balanced_for(terms, ["curve_id"]), cash_flow()
     values = {name: paid * F.col(name) for name in VARIANTS}
     nodes = with_nodes(discount_payments(priceable(terms, curves)).withColumns(values))
     sums = (F.expr(f"sum({name} * {method}) AS {name}") for name, (_, method) in VARIANTS.items())

@@ -1,12 +1,23 @@
-"""How much work one task should get."""
+"""How much work one task should get, and which groups exceed it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Groups up to this many rows are never split, however small the table.
 MIN_HOT_ROWS_SETTING = "spark.desklens.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
 
+class HotGroups(NamedTuple):
+    """The groups whose ``size`` is above ``limit``; ``rows`` is None if there are none."""
+
+    limit: int
+    rows: DataFrame | None
+
+
 def task_count(spark: SparkSession) -> int:
     """The tasks in a full-width stage: one per shuffle partition, and at least one per core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -17,12 +28,22 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def hot_group_rows(spark: SparkSession, total_rows: int) -> int:
-    """The size above which a group is split: half of one task's fair share of the rows.
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> HotGroups:
+    """The groups that hold more than half of a task's fair share of the rows, with any ``measures``.
 
-    At most ``2 * task_count`` groups can be larger, so their keys are safe to broadcast.
+    There can be at most two of them per task, so they are safe to fetch and to broadcast.
     """
-    return max(min_hot_rows(spark), total_rows // (2 * task_count(spark)))
+    spark = rows.sparkSession
+    most = 2 * task_count(spark)
+    sizes = rows.groupingSets([list(keys), []], *keys).agg(
+        F.count("*").alias("size"), (F.grouping_id() > 0).alias("is_total"), *measures
+    )
+    large = sizes.where(F.col("size") > min_hot_rows(spark))
+    largest = large.orderBy(F.desc("is_total"), F.desc("size")).limit(1 + most).toArrow()
+    total, *group_sizes = largest["size"].to_pylist() or [0]
+    limit = max(min_hot_rows(spark), total // most)
+    hot = largest.slice(1, sum(size > limit for size in group_sizes)).drop_columns("is_total")
+    return HotGroups(limit, F.broadcast(spark.createDataFrame(hot)) if len(hot) else None)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -7,26 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from desklens.operators.scale.balance import hot_group_rows
+from desklens.operators.scale.balance import HotGroups, find_hot_groups
 from desklens.sources.filesystem import size_in_bytes
-from desklens.sources.workspace import materialize, new_folder
+from desklens.sources.workspace import new_folder
 
 # The largest table that is broadcast. It may exceed Spark's own threshold because the size is
 # measured rather than estimated. Turning Spark's broadcasts off turns these off too.
 BROADCAST_BYTES_SETTING = "spark.desklens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SALTS_PER_SHARE = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of known size.
 
-    It is broadcast when it fits the limit, so the large side is not shuffled at all.
-    Otherwise both sides are shuffled, with the hot keys salted.
+    It is broadcast when it fits the limit, so the large side is not shuffled at all. Otherwise
+    both sides are shuffled, with the hot keys salted.
     """
 
     rows: DataFrame
     stored_bytes: int
+    hot_keys: HotGroups | None = None
 
     @classmethod
     def store(cls, rows: DataFrame, path: str | None = None) -> "Lookup":
@@ -42,46 +45,51 @@ class Lookup:
         reader = spark.read.schema(schema) if schema else spark.read
         return cls(reader.parquet(path), size_in_bytes(spark, path))
 
+    @property
+    def fits_broadcast(self) -> bool:
+        settings = self.rows.sparkSession.conf
+        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        turned_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return self.stored_bytes <= limit and not turned_off
+
     def where(self, condition: Column | str) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
     def select(self, *columns: Column | str) -> "Lookup":
         return replace(self, rows=self.rows.select(*columns))
 
+    def balanced_for(self, facts: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Find the hot keys once, for several joins to ``facts`` or to rows derived from them."""
+        if self.fits_broadcast or self.hot_keys is not None:
+            return self
+        return replace(self, hot_keys=find_hot_groups(_with_key_hash(facts, keys), ["_key"]))
+
     def attach(
         self, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
     ) -> DataFrame:
-        """Join ``facts`` to this table. ``spread_by`` tells the facts of one key apart."""
+        """Join ``facts`` to this table. ``spread_by`` tells the facts of one key apart.
+
+        In a shuffled join, each hot key's facts are dealt over as many salts as it needs, and only
+        its own table rows are copied. A null key can be hot too.
+        """
         keys = list(keys)
-        if self.stored_bytes <= _broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
-        return _salted_join(facts, self.rows, keys, spread_by, how)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        limit, hot = self.balanced_for(facts, keys).hot_keys
+        if hot is None:
+            return facts.join(self.rows, keys, how)
 
+        hot = hot.select("_key", F.ceil(_SALTS_PER_SHARE * F.col("size") / limit).alias("_salts"))
+        salts = F.coalesce("_salts", F.lit(1))
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str
-) -> DataFrame:
-    """Deal each hot key's facts over as many salts as it needs, and copy only its table rows."""
-    sizes = materialize(facts.groupBy(F.xxhash64(*keys).alias("_key")).count())
-    total_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = hot_group_rows(facts.sparkSession, total_rows or 0)
-    if (largest or 0) <= limit:
-        return facts.join(table, keys, how)
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            marked = _with_key_hash(rows, keys).join(hot, "_key", "left")
+            return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    size = F.col("count")
-    hot = sizes.where(size > limit).select("_key", F.ceil(4 * size / limit).alias("_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
+        dealt = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
+        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    dealt = salted(facts, F.pmod(F.xxhash64(spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_key", F.xxhash64(*keys))

@@ -11,10 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from desklens.operators.scale.balance import hot_group_rows
+from desklens.operators.scale.balance import find_hot_groups
 from desklens.operators.scale.lookup import Lookup
 from desklens.operators.scale.numbering import number_rows
-from desklens.sources.workspace import materialize
 
 SERIES_KEYS = ("instrument", "trade_day")
 SERIES_ORDER = ("seconds", "trade_id")
@@ -26,8 +25,9 @@ _BLOCKS_PER_SHARE = 8
 class Series:
     """Timed trades, ready for ordered windows.
 
-    If any series was cut, ``block_rows`` is set and the rows carry ``block`` and ``place``: the
-    position in the series, from 1. Series left whole have block 0 and a null place.
+    If any series was cut, ``block_rows`` is set, and the rows say whether theirs was in ``cut``.
+    They then carry their ``block`` and their ``place`` in the series, from 1. Series left whole
+    have block 0 and a null place.
     """
 
     rows: DataFrame
@@ -39,23 +39,18 @@ class Series:
         """Measure the series and cut the long ones. If ``columns`` are named, others are dropped."""
         if columns:
             timed = timed.select(*SERIES_KEYS, *SERIES_ORDER, *columns)
-        sizes = timed.groupBy(*SERIES_KEYS).agg(
-            F.count("*").alias("trades"),
-            F.min("seconds").alias("first_second"),
-            F.max("seconds").alias("last_second"),
-        )
-        total_rows, longest = sizes.agg(F.sum("trades"), F.max("trades")).first()
-        limit = hot_group_rows(timed.sparkSession, total_rows or 0)
-        if (longest or 0) <= limit:
+        spans = (F.min("seconds").alias("first_second"), F.max("seconds").alias("last_second"))
+        limit, hot = find_hot_groups(timed, SERIES_KEYS, *spans)
+        if hot is None:
             return cls(timed)
 
-        spans = materialize(sizes.where(F.col("trades") > limit).drop("trades"))
-        keys, long_keys = list(SERIES_KEYS), F.broadcast(spans.select(*SERIES_KEYS))
-        block_rows = max(1, limit // _BLOCKS_PER_SHARE)
-        long = number_rows(timed.join(long_keys, keys, "semi"), keys, SERIES_ORDER, "place")
-        long = long.withColumn("block", F.expr(f"(place - 1) div {block_rows}"))
-        short = timed.join(long_keys, keys, "anti").withColumn("block", F.lit(0))
-        return cls(long.unionByName(short, allowMissingColumns=True), block_rows, spans)
+        keys, block_rows = list(SERIES_KEYS), max(1, limit // _BLOCKS_PER_SHARE)
+        # Unlike the join, this filter reaches the scan, before any date is parsed.
+        busy = F.col("instrument").isin(list({row.instrument for row in hot.collect()}))
+        long = number_rows(timed.where(busy).join(hot, keys, "semi"), keys, SERIES_ORDER, "place")
+        long = long.selectExpr("*", "true AS cut", f"(place - 1) div {block_rows} AS block")
+        short = timed.join(hot, keys, "anti").selectExpr("*", "false AS cut", "0L AS block")
+        return cls(long.unionByName(short, allowMissingColumns=True), block_rows, hot.drop("size"))
 
     @property
     def is_cut(self) -> bool:
@@ -63,16 +58,11 @@ class Series:
 
     @property
     def block_keys(self) -> list[str]:
-        return [*SERIES_KEYS, "block"] if self.is_cut else list(SERIES_KEYS)
+        return [*SERIES_KEYS, "cut", "block"] if self.is_cut else list(SERIES_KEYS)
 
     def with_rows(self, rows: DataFrame) -> "Series":
         return replace(self, rows=rows)
 
-    def select(self, *columns: Column | str) -> "Series":
-        """Keep the given columns and those that place a trade in its series."""
-        layout = [*self.block_keys, *SERIES_ORDER, *(["place"] if self.is_cut else [])]
-        return self.with_rows(self.rows.select(*layout, *columns))
-
     def look_back(
         self, depth: int, derive: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> "Series":
@@ -89,6 +79,11 @@ class Series:
         derived = derive(lent, self.window())
         return self.with_rows(derived.where("block = _home").drop("_home"))
 
+    def ranged_by_date(self) -> "Series":
+        """Shuffle the blocks in date order, so that each task later writes few date partitions."""
+        others = (key for key in self.block_keys if key != "trade_day")
+        return self.with_rows(self.rows.repartitionByRange("trade_day", *others))
+
     def numbered(self, name: str) -> "Series":
         """Add each trade's position in its series, from 1."""
         position = F.row_number().over(self.window()).cast("bigint")
@@ -105,7 +100,7 @@ class Series:
         }
         rows = self.rows
         if self.is_cut:
-            rows = rows.join(F.broadcast(self.cut_spans), list(SERIES_KEYS), "left")
+            rows = rows.join(self.cut_spans, list(SERIES_KEYS), "left")
             span = {name: F.coalesce(name, in_block) for name, in_block in span.items()}
         return self.with_rows(rows.withColumns(span))
 
@@ -116,7 +111,7 @@ class Series:
             return self.with_rows(self.rows.withColumn(name, F.sum(value).over(so_far)))
 
         keys = [*self.block_keys, *by]
-        blocks = self.rows.where("place IS NOT NULL").groupBy(*keys).agg(F.sum(value).alias("sum"))
+        blocks = self.rows.where("cut").groupBy(*keys).agg(F.sum(value).alias("sum"))
         earlier = Window.partitionBy(*SERIES_KEYS, *by).orderBy("block")
         carried = F.sum("sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         carries = Lookup.store(blocks.select(*keys, carried.alias("_carried")))
@@ -126,7 +121,7 @@ class Series:
 
     def trades(self) -> DataFrame:
         """The rows without the columns that describe the cut."""
-        return self.rows.drop("block", "place") if self.is_cut else self.rows
+        return self.rows.drop("cut", "block", "place") if self.is_cut else self.rows
 
     def window(self, *extra_keys: str) -> WindowSpec:
         """One block's trades in order."""

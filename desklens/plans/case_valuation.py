@@ -18,12 +18,11 @@ from desklens.operators.rates.swaps import (
     priceable,
     variant_legs,
 )
-from desklens.operators.scale.balance import spread
-from desklens.operators.scale.concurrency import for_each
+from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.filesystem import child
 from desklens.sources.rate_files import SWAP_TERMS, open_rate_files, read_cases
 from desklens.sources.tables import Source, publish_table
+from desklens.sources.text_files import is_table, write_text_files
 from desklens.sources.workspace import materialize
 
 _REPORT_DIGITS = 12
@@ -33,9 +32,12 @@ _CASE_COLUMNS = ("file_name", "query_days", *SWAP_TERMS)
 def value_cases(spark: SparkSession, files: Source, output_dir: str) -> DataFrame:
     """Price every pricing file's swap on its own quotes, and return the lines of all reports.
 
-    A report has one column per curve variant. Its lines are the discount factor at the query time,
-    the value, the par rate, and the risk of each quote. It is written as headerless CSV to
-    ``reports/file_id=<id>``; ``valued_files`` names the files and ``report_lines`` holds all lines.
+    A report is headerless CSV with one column per curve variant. Its lines are the discount factor
+    at the query time, the value, the par rate, and the risk of each quote. Reports go out the way
+    that the files came in, so that a huge table never turns into a flood of small files: a folder
+    gives one CSV file each under ``reports/file_name=<name>``, and a table gives the table
+    ``reports`` with each one's text as ``body``.
+
     A file that can't be read or priced goes to ``failed_files``, and affects no other.
     """
     cases = materialize(read_cases(open_rate_files(spark, files)))
@@ -44,14 +46,17 @@ def value_cases(spark: SparkSession, files: Source, output_dir: str) -> DataFram
     judged = solved.rows.withColumnRenamed("curve_id", "file_id").withColumn("reason", _obstacle())
     verdicts = union_all(rows.select("file_id", "file_name", "reason") for rows in (cases, judged))
     good = judged.where("reason IS NULL")
-    tables = {
-        "report_lines": _report_lines(good, curves),
-        "valued_files": good.select("file_id", "file_name"),
-        "failed_files": verdicts.where("reason IS NOT NULL"),
-    }
-    published = for_each(spark, lambda name: publish_table(tables[name], output_dir, name), tables)
-    _write_reports(published["report_lines"], child(output_dir, "reports"))
-    return published["report_lines"]
+    lines, _ = together(
+        spark,
+        lambda: publish_table(_report_lines(good, curves), output_dir, "report_lines"),
+        lambda: publish_table(verdicts.where("reason IS NOT NULL"), output_dir, "failed_files"),
+    )
+    reports = good.select("file_id", "file_name").join(_report_texts(lines), "file_id")
+    if is_table(spark, files):
+        publish_table(reports, output_dir, "reports")
+    else:
+        write_text_files(reports, output_dir, "reports")
+    return lines
 
 
 def _case_curves(cases: DataFrame) -> DataFrame:
@@ -84,6 +89,7 @@ def _report_lines(cases: DataFrame, curves: Lookup) -> DataFrame:
     requests = cases.selectExpr("file_id AS request_id", "file_id AS curve_id", "query_days AS t_days")
     swaps = cases.selectExpr("file_id AS swap_id", "file_id AS curve_id", *SWAP_TERMS)
     swaps = swaps.withColumn("notional", F.lit(DEFAULT_NOTIONAL))
+    curves = curves.balanced_for(swaps, ["curve_id"])
     prices = one_row_each(
         {"line_no": line_no, "item": item, **{name: price(name) for name in VARIANTS}}
         for line_no, item, price in ((2, "pv", present_value), (3, "par_rate_pct", par_rate_pct))
@@ -98,8 +104,8 @@ def _report_lines(cases: DataFrame, curves: Lookup) -> DataFrame:
     return union_all([factor_lines, price_lines, risk_lines])
 
 
-def _write_reports(lines: DataFrame, path: str) -> None:
-    cells = (significant_digits(F.col(name), _REPORT_DIGITS).alias(name) for name in VARIANTS)
-    ordered = spread(lines, "file_id").sortWithinPartitions("file_id", "line_no")
-    writer = ordered.select("file_id", *cells).write.partitionBy("file_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(path)
+def _report_texts(lines: DataFrame) -> DataFrame:
+    cells = (significant_digits(F.col(name), _REPORT_DIGITS) for name in VARIANTS)
+    numbered = F.struct("line_no", F.concat_ws(",", *cells).alias("text"))
+    body = F.array_join(F.sort_array(F.collect_list(numbered))["text"], "\n")
+    return lines.groupBy("file_id").agg(body.alias("body"))

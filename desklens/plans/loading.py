@@ -24,9 +24,9 @@ def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
     """
     trades = open_tape(spark, tape)
     timed = stamp(trades).where(is_timed())
-    ordered = Series.of(timed).numbered("seq").trades().drop("seconds")
-    writer = ordered.hint("rebalance", "trade_day").write.partitionBy("trade_day")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ordered = Series.of(timed).ranged_by_date().numbered("seq").trades().drop("seconds")
+    writer = ordered.write.partitionBy("trade_day").mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
 
     untimed = KeyedTable(
         spark,

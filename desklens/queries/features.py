@@ -86,8 +86,9 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the train medians of the market and history features."""
-    train = features.with_history(split_trades(read_table(spark, data_dir, "trades"), TRAIN))
-    return features.approximate_medians(train, (*features.MARKET, *features.HISTORY))
+    train = features.history_inputs(split_trades(read_table(spark, data_dir, "trades"), TRAIN))
+    names = (*features.MARKET, *features.HISTORY)
+    return features.approximate_medians(features.with_history(train), names)
 
 
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +112,5 @@ def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
-    return features.with_history(_timed(spark, data_dir)).select("trade_id", *names)
+    timed = features.history_inputs(_timed(spark, data_dir))
+    return features.with_history(timed).select("trade_id", *names)

@@ -23,7 +23,7 @@ from desklens.functions.text import (
 )
 from desklens.operators.scale.balance import spread
 from desklens.sources.tables import Source, open_table
-from desklens.sources.text_files import holds_parquet, read_bodies
+from desklens.sources.text_files import is_table, read_bodies
 
 SWAP_TERMS = ("fixed_rate", "maturity_days", "fixed_days", "float_days")
 
@@ -42,7 +42,7 @@ _FAULTS = {
 
 def open_rate_files(spark: SparkSession, source: Source) -> DataFrame:
     """A table of file bodies, given as such or as a folder of files."""
-    if isinstance(source, DataFrame) or holds_parquet(spark, source):
+    if is_table(spark, source):
         return open_table(spark, source, "rate_files")
     return read_bodies(spark, source)
 

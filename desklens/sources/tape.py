@@ -7,7 +7,7 @@ from desklens.functions.frames import require_columns
 from desklens.operators.scale.numbering import number_pieces, number_rows
 from desklens.sources.reports import CSV_DIALECT
 from desklens.sources.tables import TRADE_FIELDS, Source, conform
-from desklens.sources.text_files import file_name, folder_reader, holds_parquet
+from desklens.sources.text_files import file_name, folder_reader, is_table
 from desklens.sources.trade_files import HEADER_NAMES, folder_instrument
 
 TAPE_COLUMNS = {"trade_id": "bigint", **TRADE_FIELDS}
@@ -19,9 +19,9 @@ def open_tape(spark: SparkSession, source: Source) -> DataFrame:
     Fails, naming them, if required columns are absent. The table that the file ingest writes is a
     tape too.
     """
+    if not is_table(spark, source):
+        return read_csv_tape(spark, source)
     if not isinstance(source, DataFrame):
-        if not holds_parquet(spark, source):
-            return read_csv_tape(spark, source)
         source = spark.read.parquet(str(source))
     if "trade_id" not in source.columns and {"file_id", "line_no", "ts"} <= set(source.columns):
         source = _from_ingested_lines(source)

@@ -1,19 +1,22 @@
-"""Folders of text files as tables."""
+"""Folders of text files as tables, and back."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.operators.scale.numbering import number_pieces
-from desklens.sources.filesystem import qualified
+from desklens.sources.filesystem import child, qualified
+from desklens.sources.tables import Source
 
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a Parquet table rather than text files, judging by one file's name."""
-    listing = folder_reader(spark).format("binaryFile").load(str(path))
+def is_table(spark: SparkSession, source: Source) -> bool:
+    """Whether a source is a table rather than text files. A path is judged by one file's name."""
+    if isinstance(source, DataFrame):
+        return True
+    listing = folder_reader(spark).format("binaryFile").load(str(source))
     return any(row.path.endswith(".parquet") for row in listing.select("path").take(1))
 
 
@@ -50,3 +53,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     numbered = number_pieces(splits, ["file_name"], ["offset"], "line_no")
     return numbered.select(file_id().alias("file_id"), "file_name", "line_no", "line")
+
+
+def write_text_files(files: DataFrame, folder: str, name: str) -> None:
+    """Write each row's ``body`` to its own ``<name>/file_name=...``, in place of an earlier run's."""
+    writer = files.select("file_name", "body").write.partitionBy("file_name").mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").text(child(folder, name))

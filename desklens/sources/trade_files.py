@@ -24,7 +24,7 @@ from desklens.functions.text import (
 from desklens.operators.scale.balance import spread
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.tables import Source, open_table
-from desklens.sources.text_files import holds_parquet, read_lines
+from desklens.sources.text_files import is_table, read_lines
 
 # The required header names, and the tape's column for each.
 HEADER_NAMES = {
@@ -80,7 +80,7 @@ class TradeFiles:
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> "TradeFiles":
         """From a table of file bodies, or a folder with one subfolder of files per instrument."""
-        if isinstance(source, DataFrame) or holds_parquet(spark, source):
+        if is_table(spark, source):
             return cls.from_table(open_table(spark, source, "trade_files"))
         return cls.from_folder(spark, source)
 

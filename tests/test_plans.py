@@ -20,7 +20,7 @@ BUDGETS = {
     quoting.baseline_replay: (1, 0),
     quoting.inventory_replay: (1, 1),
     quoting.daily_pnl: (2, 1),
-    curves.swap_jacobian: (3, 1),
+    curves.swap_jacobian: (2, 1),
     curves.discount_factors: (1, 0),
     swaps.payment_schedules: (0, 0),
     swaps.swap_quote_risk: (1, 0),

@@ -185,6 +185,10 @@ def test_pricing_files_are_ingested_and_reported_one_by_one(spark, tmp_path, fol
     failed = _listed(spark, folder, "failed_files", "file_name", "reason")
     assert failed == [(name, name) for name in sorted({**unreadable, **unpriceable})]
     assert [line.item for line in lines] == ["df", "pv", "par_rate_pct", "risk", "risk", "risk"]
-    (report,) = Path(folder, "reports").glob(f"file_id={lines[0].file_id}/*.csv")
+    (report,) = Path(folder, "reports").glob("file_name=good one/part-*")
     expected = [",".join(f"{line[name]:.12g}" for name in VARIANTS) for line in lines]
     assert report.read_text().splitlines() == expected
+
+    value_cases(spark, frame(spark, "rate_files", [(1, "a", good), (2, "again", good)]), folder)
+    bodies = _listed(spark, folder, "reports", "file_id", "body")
+    assert bodies == [(1, "\n".join(expected)), (2, "\n".join(expected))]
