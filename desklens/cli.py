@@ -1,4 +1,4 @@
-"""Run the batch jobs from the command line: ``python -m desklens <job> --help``."""
+"""Run the jobs from the command line: ``python -m desklens <job> --help``."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from desklens.plans import (
 from desklens.session import build_session
 from desklens.sources.tables import Source
 from desklens.sources.workspace import scratch_scope
+from desklens.streaming import jobs as streams
 
 JOBS = (
     loading.ingest_trade_files,
@@ -42,6 +43,14 @@ JOBS = (
     book_pricing.value_swaps,
     book_pricing.shock_books,
     case_valuation.value_cases,
+    streams.watch_trade_files,
+    streams.watch_adversity,
+    streams.watch_flow,
+    streams.watch_resends,
+    streams.watch_quotes,
+    streams.watch_externalization,
+    streams.watch_requests,
+    streams.watch_ticks,
 )
 
 # How each kind of job parameter is read. Parameters of other kinds keep their defaults.
@@ -50,13 +59,12 @@ _OPTIONS = {Source: {}, str: {}, str | None: {}, Sequence[int]: {"type": int, "n
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="desklens", description="Run one of the batch jobs.")
+    parser = argparse.ArgumentParser(prog="desklens", description="Run a batch or streaming job.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        title, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
+        command = commands.add_parser(title, help=summary, description=description)
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation in _OPTIONS:

@@ -94,12 +94,15 @@ def with_values(shaped: DataFrame, interpolants: Interpolants) -> DataFrame:
 
 
 def with_nodes(valued: DataFrame) -> DataFrame:
-    """One row per ``node`` that weighs on a time, with one weight column per method, null if zero."""
+    """One row per ``node`` that weighs on a time, with each method's weight, null if zero."""
     nodes = ", ".join(
         f"struct(segment + {offset} AS node, "
         + ", ".join(f"{_WEIGHTS[method].get(offset, '0D')} AS {method}" for method in METHODS)
         + ")"
         for offset in _WEIGHTS[AVGQUAD]
     )
-    rows = valued.selectExpr("*", f"inline(array({nodes}))").where(f"{LINEAR} <> 0 OR {AVGQUAD} <> 0")
-    return rows.withColumns({method: F.expr(f"nullif({method}, 0)") for method in METHODS})
+    return (
+        valued.selectExpr("*", f"inline(array({nodes}))")
+        .where(f"{LINEAR} <> 0 OR {AVGQUAD} <> 0")
+        .withColumns({method: F.expr(f"nullif({method}, 0)") for method in METHODS})
+    )

@@ -39,7 +39,7 @@ class QuoteRule:
         return sigma * (1 + F.greatest(alpha - NEUTRAL_ALPHA, F.lit(0.0)))
 
     def max_shift(self, sigma: Column, eta: Column) -> Column:
-        """How far a very large position moves both quotes at the elapsed share ``eta`` of the day."""
+        """How far a huge position moves both quotes at the elapsed share ``eta`` of the day."""
         return self.skew * sigma * (1 + CLOSING_WEIGHT * eta * eta)
 
 
@@ -69,7 +69,7 @@ def bid_and_ask(half_spread: Column, shift: Column, sigma: Column) -> dict[str,
 
 
 def fill_chance(delta: Column) -> Column:
-    """The chance that a quote is hit, from the row's ``lam``, ``gamma`` and ``sigma``; not clipped."""
+    """The unclipped chance of a fill, from the row's ``lam``, ``gamma`` and ``sigma``."""
     chance = F.col("lam") * F.exp(-F.col("gamma") * delta / F.col("sigma"))
     return F.nanvl(chance, F.lit(0.0))
 

@@ -5,7 +5,7 @@ instrument or a date.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from desklens.functions.frames import one_row_each, with_horizons
 from desklens.functions.markouts import LONGEST_HORIZON
 from desklens.operators.scale.series import SERIES_KEYS, SERIES_ORDER, Series
 
+
+def _names(stems: Sequence[str], lengths: Iterable[int]) -> tuple[str, ...]:
+    return tuple(f"{stem}_{length}" for stem in stems for length in lengths)
+
+
 # How many trades back the mid is compared.
 MOMENTUM_LAGS = (10, 20, 50)
 # Rolling frame lengths in trades, and the fewest values for a mean or deviation over each.
@@ -33,14 +38,10 @@ PRICE_VOLUME = (
     "log_volume",
     "side_x_volume",
 )
-MOMENTUM = tuple(f"{name}_{lag}" for name in ("m0_change", "side_m0_change") for lag in MOMENTUM_LAGS)
-VOLATILITY = tuple(f"m0_volatility_{length}" for length in FRAME_MIN_VALUES)
-SIGNED_FLOW = tuple(
-    f"{name}_{length}" for name in ("signed_flow", "side_signed_flow") for length in FRAME_MIN_VALUES
-)
-ROLLING_SPREAD = tuple(
-    f"{name}_{length}" for name in ("spread_roll_mean", "spread_ratio") for length in FRAME_MIN_VALUES
-)
+MOMENTUM = _names(["m0_change", "side_m0_change"], MOMENTUM_LAGS)
+VOLATILITY = _names(["m0_volatility"], FRAME_MIN_VALUES)
+SIGNED_FLOW = _names(["signed_flow", "side_signed_flow"], FRAME_MIN_VALUES)
+ROLLING_SPREAD = _names(["spread_roll_mean", "spread_ratio"], FRAME_MIN_VALUES)
 HISTORY = (*MOMENTUM, *VOLATILITY, *SIGNED_FLOW, *ROLLING_SPREAD)
 
 # Features that are scaled by the horizon, and the feature of the trade that each one scales.
@@ -159,7 +160,8 @@ def _history(rows: DataFrame, series: WindowSpec) -> DataFrame:
     def total(aggregate: str) -> Column:
         return F.expr(aggregate).over(chunk).cast("double")
 
-    changes = {f"m0_change_{lag}": mid - F.lag(mid, lag).over(series) for lag in (1, *MOMENTUM_LAGS)}
+    lags = (1, *MOMENTUM_LAGS)
+    changes = {f"m0_change_{lag}": mid - F.lag(mid, lag).over(series) for lag in lags}
     latest = {
         f"{name}_0": F.struct(*(total(sql).alias(part) for part, sql in parts.items()))
         for name, parts in _CHUNK_TOTALS.items()
@@ -185,7 +187,8 @@ def _frame_features(length: int, fewest: int) -> list[str]:
 
     steps, drift, spreads = (f"{name}_in_{length}" for name in ("steps", "drift", "spreads"))
     flow, mean_spread = f"signed_flow_{length}", f"spread_roll_mean_{length}"
-    squares = merged(f"steps_{{0}}.count * (steps_{{0}}.variance + pow(steps_{{0}}.mean - {drift}, 2))")
+    offset = "steps_{0}.mean - " + drift
+    squares = merged("steps_{0}.count * (steps_{0}.variance + pow(" + offset + ", 2))")
     any_flow = f"coalesce({', '.join(f'flows_{age}.sum' for age in ages)})"
     return [
         f"{merged('steps_{}.count')} AS {steps}",

@@ -74,7 +74,7 @@ class AdversityModels:
         horizons: Sequence[int] = HORIZONS,
         settings: TreeSettings = TreeSettings(),
     ) -> "AdversityModels":
-        """Fit both kinds per horizon on :func:`labelled_features`, and keep the better as fitted."""
+        """Fit both kinds per horizon on :func:`labelled_features`, and keep the better."""
         spark = table.sparkSession
         wanted = list(product(map(require_horizon, horizons), KINDS))
         home = child(folder, f"generation-{time.time_ns()}")
@@ -129,7 +129,7 @@ class AdversityModels:
         return cls(encoder, defaults, classifiers, manifest["candidates"])
 
     def score_trades(self, table: DataFrame) -> DataFrame:
-        """One row per trade of :func:`labelled_features` and horizon, with its outcome and score."""
+        """One row per trade of :func:`labelled_features` and horizon, with outcome and score."""
         keep = ["trade_id", "split", "client"]
         outcomes = [f"{name}_{tau}" for name in ("adverse", "pnl") for tau in HORIZONS]
         scored = self._predict(table, [*keep, *outcomes])
@@ -146,7 +146,8 @@ class AdversityModels:
     def score_alone(self, trades: DataFrame, tau: int, name: str) -> DataFrame:
         """Add ``name`` to stamped trades: their probability without history, null if untimed."""
         originals = trades.withColumn("original", F.struct(*trades.columns))
-        scored = self._predict(standalone_features(originals), ["original", is_timed().alias("timed")])
+        keep = ["original", is_timed().alias("timed")]
+        scored = self._predict(standalone_features(originals), keep)
         return scored.selectExpr("original.*", f"if(timed, probability_{tau}, null) AS {name}")
 
     def quality(self, scores: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ class AdversityModels:
 
     def selection(self, spark: SparkSession) -> DataFrame:
         """Both candidates' validation metrics per horizon, and which one was chosen."""
-        return constant_rows(spark, self.candidates).withColumn("val_trades", F.expr("bigint(val_trades)"))
+        rows = constant_rows(spark, self.candidates)
+        return rows.withColumn("val_trades", F.col("val_trades").cast("bigint"))
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the impurity that a horizon's classifier removes, ranked.
@@ -198,7 +200,7 @@ def fit_and_score(
     keep: Sequence[str],
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Fit one classifier on ``train``; return ``keep``, ``adverse`` and ``probability`` of ``rows``."""
+    """``keep``, ``adverse`` and ``probability`` of ``rows``, by a model fitted on ``train``."""
     label = F.col(f"adverse_{require_horizon(tau)}").alias("adverse")
     encoder = Encoder.fit(train, new_folder(train.sparkSession, "encoder"), settings.min_leaf_rows)
     (classifier,) = fit_classifiers(train, encoder, [(tau, kind)], settings)

@@ -50,7 +50,7 @@ def feature_table(timed: DataFrame) -> DataFrame:
 
 
 def split_features(trades: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """A tape's :func:`feature_table` with each trade's split. An empty required split is an error."""
+    """A tape's :func:`feature_table` with the ``split``. An empty required split is an error."""
     timed = timed_trades(trades)
     split, table = together(
         trades.sparkSession, lambda: DateSplit.of(timed), lambda: feature_table(timed)

@@ -29,7 +29,8 @@ def classification_metrics(
     actual = F.col("adverse") == 1
 
     def share_of(rows: Column) -> Column:
-        return F.coalesce(F.try_divide(F.count_if(predicted & actual), F.count_if(rows)), F.lit(0.0))
+        hits = F.count_if(predicted & actual)
+        return F.coalesce(F.try_divide(hits, F.count_if(rows)), F.lit(0.0))
 
     return scores.groupBy(*by).agg(
         F.count("*").alias("trades"),
@@ -51,7 +52,7 @@ def with_horizon_means(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def model_free_scores(trades: DataFrame, rates: AdverseRates) -> DataFrame:
-    """Scores from two yardsticks that need no trees: the train ``rate`` and the spread ``proxy``."""
+    """Two yardsticks that need no trees: the train ``rate`` and the spread ``proxy``."""
     feature = "client_side_tau_adverse_rate"
     rated = rates.attach_one(trades, feature).withColumn("alpha", spread_alpha())
     scorers = [

@@ -105,8 +105,13 @@ def fit_classifiers(
         kind: min(task_count(spark), math.ceil(row_count / rows))
         for kind, rows in _MIN_TASK_ROWS.items()
     }
-    dealt = encoder.prepare(train).repartition(max(tasks.values()), "trade_id")
-    dealt = dealt.sortWithinPartitions("client", "side", "trade_id").drop(*_NOT_LEARNED).checkpoint()
+    dealt = (
+        encoder.prepare(train)
+        .repartition(max(tasks.values()), "trade_id")
+        .sortWithinPartitions("client", "side", "trade_id")
+        .drop(*_NOT_LEARNED)
+        .checkpoint()
+    )
 
     def fit(candidate: tuple[int, str]) -> Classifier:
         tau, kind = candidate
@@ -128,7 +133,7 @@ def predict(
     keep: Sequence[str | Column],
     id_column: str = "trade_id",
 ) -> DataFrame:
-    """The ``keep`` columns of a feature table, and each classifier's clipped probability by name."""
+    """The ``keep`` columns of a feature table, and each classifier's probability by name."""
     horizons = {classifier.tau for classifier in classifiers.values()}
     vectors = (encoder.vector(tau).alias(f"features_{tau}") for tau in horizons)
     rows = encoder.prepare(spread(table, id_column), id_column).select(*keep, *vectors)

@@ -72,7 +72,7 @@ def calibrate_moves(curves: DataFrame, moves: Sequence[str]) -> DataFrame:
 
 
 def revalue_books(terms: DataFrame, curves: Lookup, moves: Sequence[str]) -> DataFrame:
-    """Per book and ``move`` of :func:`calibrate_moves`: its value before and after, and the estimate.
+    """Per book and ``move`` of :func:`calibrate_moves`: ``before``, ``after`` and ``estimate``.
 
     A swap counts if it can be priced both before and after. The estimate equals the sum of quote
     risks times quote moves, but costs one pass over the payments instead of one per quote.
@@ -106,7 +106,9 @@ def broken_by_moves(curves: DataFrame, moves: Sequence[str]) -> DataFrame:
     return rows.where("failure IS NOT NULL").select("curve_id", "move", "failure.*")
 
 
-def explain_pnl(terms: DataFrame, opening_quotes: DataFrame, closing_quotes: DataFrame) -> DataFrame:
+def explain_pnl(
+    terms: DataFrame, opening_quotes: DataFrame, closing_quotes: DataFrame
+) -> DataFrame:
     """Each book's value on the opening and closing quotes, and the change that its risk explains.
 
     Both tables must quote the same pillars and tenors.

@@ -1,7 +1,8 @@
 """Swap curves: discount factors bootstrapped from par swap quotes.
 
-Pillars depend on one another within a curve, and curves don't. The shuffle that assembles the curves
-also spreads them, and each task solves those with equal pillar times together. All later pricing stays in the JVM.
+Pillars depend on one another within a curve, and curves don't. The shuffle that assembles the
+curves also spreads them, and each task solves those with equal pillar times together. All later
+pricing stays in the JVM.
 """
 
 from functools import partial
@@ -66,7 +67,11 @@ def swap_nodes(solved: DataFrame) -> DataFrame:
     """One row per solved curve, method and pillar, with its discount factor."""
     nodes = by_method(solved, "log_df").select("*", F.posexplode("log_df").alias("node", "value"))
     return nodes.selectExpr(
-        "curve_id", "method", "pillar_ids[node] AS pillar", "days[node] AS t_days", "exp(value) AS df"
+        "curve_id",
+        "method",
+        "pillar_ids[node] AS pillar",
+        "days[node] AS t_days",
+        "exp(value) AS df",
     )
 
 

@@ -72,7 +72,9 @@ def _same_days(column: pa.ListArray) -> Iterator[tuple[np.ndarray, list[int]]]:
             yield days, members[first : first + size]
 
 
-def _solve(calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch) -> Iterator[pa.Array]:
+def _solve(
+    calibration: Calibration, days: np.ndarray, curves: pa.RecordBatch
+) -> Iterator[pa.Array]:
     """The columns of ``calibration.outputs``."""
 
     def rates_in(column: str) -> np.ndarray:

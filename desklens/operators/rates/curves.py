@@ -53,7 +53,8 @@ def assemble_curves(quotes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*CURVE_ARRAYS.values()))).alias("quotes"),
         F.expr("int(sum(pillars)) AS pillars"),
         F.expr(
-            "CASE WHEN any(t_days IS NULL) THEN 'bad_tenor' WHEN any(lacks_rate) THEN 'missing_rate'"
+            "CASE WHEN any(t_days IS NULL) THEN 'bad_tenor'"
+            " WHEN any(lacks_rate) THEN 'missing_rate'"
             " WHEN any(repeated) THEN 'not_increasing' END AS fault"
         ),
     )

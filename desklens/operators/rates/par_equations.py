@@ -17,7 +17,7 @@ _TOLERANCE = 1e-12
 
 
 def swap_leg(days: np.ndarray, maturity: float, quadratic: bool) -> tuple[np.ndarray, np.ndarray]:
-    """A quoted swap's accruals, and the weight of each pillar in each payment's log discount factor."""
+    """A quoted swap's accruals, and each pillar's interpolation weight at each payment."""
     times = np.append(np.arange(PERIOD_DAYS, maturity, PERIOD_DAYS), maturity)
     accruals = np.diff(times, prepend=0) / YEAR_DAYS
     if len(days) == 1:
@@ -72,7 +72,7 @@ def bootstrap(days: np.ndarray, rates: np.ndarray, quadratic: bool) -> np.ndarra
 def log_jacobian(
     days: np.ndarray, rates: np.ndarray, log_df: np.ndarray, quadratic: bool
 ) -> np.ndarray:
-    """The derivative of each bootstrapped log discount factor by each rate, by forward substitution."""
+    """Each log discount factor's derivative by each rate, by forward substitution."""
     jacobian = np.zeros((*rates.shape, len(days)))
     for pillar, maturity in enumerate(days):
         known = slice(pillar + 1)

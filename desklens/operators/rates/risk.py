@@ -30,7 +30,8 @@ def quote_risks(terms: DataFrame, curves: Lookup, keep: Sequence[str] = ()) -> D
     There is one row per swap and pillar, zeros included, and one column per variant, null where
     that variant has no solution. ``curves`` must have been bootstrapped with Jacobians.
     """
-    quotes = _exposures(terms, curves, keep).select("*", F.posexplode("days").alias("quote", "t_days"))
+    exposures = _exposures(terms, curves, keep)
+    quotes = exposures.select("*", F.posexplode("days").alias("quote", "t_days"))
     cash_slope = f"if(quote = node, -exp(cash_log_df[node]) * t_days / {DAYS_PER_YEAR}, 0)"
     risks = []
     for name, (log_df, _) in VARIANTS.items():

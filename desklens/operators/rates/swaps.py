@@ -77,13 +77,14 @@ def interpolate_payments(swaps: DataFrame, interpolants: Interpolants) -> DataFr
     The payments of each segment follow from its ends by division, so no payment is searched for.
     """
     first = "if(segment = 0, 1, int(days[segment] div fixed_days) + 1)"
-    last = f"if(segment = last_segment, {_PAYMENT_COUNT}, int(get(days, segment + 1) div fixed_days))"
+    last = f"if(segment = last_segment, {_PAYMENT_COUNT}, int(days[segment + 1] div fixed_days))"
     segments = (
         swaps.withColumn("last_segment", segment_of("maturity_days"))
         .selectExpr("*", "explode(sequence(0, last_segment)) AS segment")
         .where(f"{first} <= {last}")
     )
-    return with_values(_with_payments(with_shape(segments, interpolants), first, last), interpolants)
+    payments = _with_payments(with_shape(segments, interpolants), first, last)
+    return with_values(payments, interpolants)
 
 
 def discount_payments(swaps: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def variant_legs(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def valuations(swaps: DataFrame) -> DataFrame:
-    """One row per :func:`priceable` swap and solved variant, with its annuity, value and par rate."""
+    """One row per :func:`priceable` swap and solved variant: annuity, value and par rate."""
     variants = one_row_each(
         {
             "variant": name,
@@ -135,9 +136,9 @@ def valuations(swaps: DataFrame) -> DataFrame:
 
 
 def unpriced(swaps: DataFrame) -> DataFrame:
-    """One row per swap of :func:`on_curves` and variant that cannot price it, with the ``reason``."""
+    """One row per swap of :func:`on_curves` and variant that cannot price it, and why not."""
     variants = one_row_each(
-        {"variant": name, "solved": F.col(log_df).isNotNull()} for name, (log_df, _) in VARIANTS.items()
+        {"variant": name, "solved": F.isnotnull(log_df)} for name, (log_df, _) in VARIANTS.items()
     )
     rows = swaps.select("swap_id", "status", variants).where("status <> 'ok' OR NOT solved")
     reason = "if(status = 'ok', 'bootstrap_failed', status) AS reason"
@@ -161,10 +162,9 @@ def reprice_quotes(solved: DataFrame) -> DataFrame:
         {"method": method, "implied_rate_pct": par_rate_pct(f"swap_{method}")} for method in METHODS
     )
     off_quote = f"abs(implied_rate_pct - quoted_rate_pct) > {REPRICING_TOLERANCE_PCT} AS off_quote"
-    return (
-        legs.select("*", methods)
-        .where("implied_rate_pct IS NOT NULL")
-        .selectExpr("curve_id", "method", "pillar", "quoted_rate_pct", "implied_rate_pct", off_quote)
+    repriced = legs.select("*", methods).where("implied_rate_pct IS NOT NULL")
+    return repriced.selectExpr(
+        "curve_id", "method", "pillar", "quoted_rate_pct", "implied_rate_pct", off_quote
     )
 
 

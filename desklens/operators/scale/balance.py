@@ -29,7 +29,7 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> HotGroups:
-    """The groups that hold more than half of a task's fair share of the rows, with any ``measures``.
+    """The groups with over half of a task's fair share of the rows, and their ``measures``.
 
     There can be at most two of them per task, so they are safe to fetch and to broadcast.
     """

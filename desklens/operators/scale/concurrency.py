@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that one fills the cores another leaves idle."""
+"""Running independent Spark jobs side by side, so one fills the cores another leaves idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

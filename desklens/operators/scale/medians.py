@@ -39,8 +39,8 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     medians = dict.fromkeys(columns)
     searches, binning = [_Search(column) for column in columns], _LOG_BIN
     while searches:
-        narrowed = []
-        for index, bins in groupby(_middle_bins(rows, searches, binning), key=lambda row: row.search):
+        middle, narrowed = _middle_bins(rows, searches, binning), []
+        for index, bins in groupby(middle, key=lambda row: row.search):
             column, (first, *second) = searches[index].column, bins
             if second:
                 medians[column] = first.high / 2 + second[0].low / 2

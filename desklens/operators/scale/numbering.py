@@ -9,7 +9,9 @@ from desklens.operators.scale.lookup import Lookup
 from desklens.sources.workspace import materialize
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add ``name``: each row's position in its group by ``order``, from 1.
 
     Range partitioning spreads a large group over many tasks, each of which sorts its own piece.

@@ -36,7 +36,7 @@ class Series:
 
     @classmethod
     def of(cls, timed: DataFrame, *columns: Column | str) -> "Series":
-        """Measure the series and cut the long ones. If ``columns`` are named, others are dropped."""
+        """Measure the series and cut the long ones. Naming ``columns`` drops the others."""
         if columns:
             timed = timed.select(*SERIES_KEYS, *SERIES_ORDER, *columns)
         spans = (F.min("seconds").alias("first_second"), F.max("seconds").alias("last_second"))
@@ -92,7 +92,7 @@ class Series:
         return self.with_rows(self.rows.withColumn(name, position))
 
     def with_span(self) -> "Series":
-        """Add ``first_second`` and ``last_second``, the times at which the series starts and ends."""
+        """Add ``first_second`` and ``last_second``, when the series starts and ends."""
         block = self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         span = {
             "first_second": F.min("seconds").over(block),

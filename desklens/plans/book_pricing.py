@@ -24,7 +24,7 @@ STANDARD_SHIFTS_BP = (-100, -25, 25, 100)
 
 
 def check_swaps(spark: SparkSession, swaps: Source, quotes: Source, output_dir: str) -> DataFrame:
-    """Publish and return ``swap_terms`` with their status; the bad ones go to ``rejected_swaps``."""
+    """Publish and return ``swap_terms`` with their status; bad ones go to ``rejected_swaps``."""
     terms, curves = _open(spark, swaps, quotes)
     checked = on_curves(terms, curve_spans(curves)).select("swap_id", *TERMS, "status")
     checked = publish_table(checked, output_dir, "swap_terms")

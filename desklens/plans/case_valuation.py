@@ -86,8 +86,9 @@ def _obstacle() -> Column:
 
 
 def _report_lines(cases: DataFrame, curves: Lookup) -> DataFrame:
-    requests = cases.selectExpr("file_id AS request_id", "file_id AS curve_id", "query_days AS t_days")
-    swaps = cases.selectExpr("file_id AS swap_id", "file_id AS curve_id", *SWAP_TERMS)
+    own_curve = "file_id AS curve_id"
+    requests = cases.selectExpr("file_id AS request_id", own_curve, "query_days AS t_days")
+    swaps = cases.selectExpr("file_id AS swap_id", own_curve, *SWAP_TERMS)
     swaps = swaps.withColumn("notional", F.lit(DEFAULT_NOTIONAL))
     curves = curves.balanced_for(swaps, ["curve_id"])
     prices = one_row_each(
@@ -97,7 +98,8 @@ def _report_lines(cases: DataFrame, curves: Lookup) -> DataFrame:
     factor_lines = discount_factors(locate(requests, curves)).selectExpr(
         "request_id AS file_id", "1 AS line_no", "'df' AS item", *VARIANTS
     )
-    price_lines = variant_legs(priceable(swaps, curves)).select(F.expr("swap_id AS file_id"), prices)
+    legs = variant_legs(priceable(swaps, curves))
+    price_lines = legs.select(F.expr("swap_id AS file_id"), prices)
     risk_lines = quote_risks(swaps, curves).selectExpr(
         "swap_id AS file_id", "pillar + 4 AS line_no", "'risk' AS item", *VARIANTS
     )

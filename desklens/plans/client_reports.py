@@ -16,7 +16,7 @@ def report_adversity(spark: SparkSession, tape: Source, output_dir: str) -> Data
 
 
 def report_client_pnl(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
-    """Publish ``client_pnl``: each client's expected profit per trade and break-even half-spread."""
+    """Publish ``client_pnl``: each client's expected profit and break-even half-spread."""
     return _publish(expected_pnl(open_tape(spark, tape)), output_dir, "client_pnl")
 
 

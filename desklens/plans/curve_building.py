@@ -36,7 +36,7 @@ def build_swap_curves(spark: SparkSession, quotes: Source, output_dir: str) -> D
 
 
 def refit_swap_curves(spark: SparkSession, quotes: Source, output_dir: str) -> DataFrame:
-    """Publish and return ``refitted_curves``, and list those that fail in ``unconverged_curves``."""
+    """Publish and return ``refitted_curves``; those that fail go to ``unconverged_curves``."""
     curves = assemble_curves(open_table(spark, quotes, "curve_quotes"))
     nodes = publish_table(refit_nodes(curves), output_dir, "refitted_curves")
     unconverged = nodes.where("df IS NULL").select("curve_id").distinct()

@@ -16,7 +16,7 @@ from desklens.sources.workspace import materialize
 
 
 def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
-    """Store a tape's timed trades in ``tape``, by ``trade_day``, with ``ts`` and their place ``seq``.
+    """Store a tape's timed trades in ``tape``, by ``trade_day``, with ``ts`` and ``seq``.
 
     Loading a date again replaces that date only. Trades whose date or time is unreadable stay in
     ``untimed_trades`` until a later load corrects them. Returns every stored trade with its
@@ -50,7 +50,7 @@ def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
 def ingest_trade_files(spark: SparkSession, files: Source, output_dir: str) -> DataFrame:
     """Read trade CSV files into the table ``trades``, by ``trade_day``, and return its rows.
 
-    What can't be read goes to ``rejected_files`` and ``rejected_lines``. A rerun replaces all three.
+    What can't be read goes to ``rejected_files`` and ``rejected_lines``. A rerun replaces all.
     """
     checked = TradeFiles.open(spark, files)
     checked = TradeFiles(checked.files, materialize(checked.lines))

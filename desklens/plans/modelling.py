@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
+from desklens.operators.flow.buckets import Buckets
 from desklens.operators.flow.splits import SPLITS, TRAIN, VALIDATION, DateSplit
 from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.operators.flow.thresholds import (
-    Buckets,
     client_thresholds,
     summarize_thresholds,
     validation_curve,
@@ -33,7 +33,7 @@ def load_or_train(
     horizons: Sequence[int] = HORIZONS,
     settings: TreeSettings = TreeSettings(),
 ) -> AdversityModels:
-    """The saved models for the horizons, trained on ``trades`` and saved first if there are none."""
+    """The saved models for the horizons, trained on ``trades`` first if there are none."""
     return AdversityModels.load(trades.sparkSession, models_dir, horizons) or AdversityModels.train(
         labelled_features(trades, (TRAIN, VALIDATION)), models_dir, horizons, settings
     )

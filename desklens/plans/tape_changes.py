@@ -116,14 +116,16 @@ class ClientTotals:
 
 
 def merge_changes(spark: SparkSession, tape: Source, changes: Source, output_dir: str) -> DataFrame:
-    """Merge changes into the folder's stored tape, which starts as ``tape``, and return its trades."""
+    """Merge changes into the folder's stored tape, which starts as ``tape``, and return it."""
     stored = StoredTape(spark, output_dir)
     stored.seed(open_tape(spark, tape))
     stored.apply(open_table(spark, changes, "trade_changes"))
     return stored.trades()
 
 
-def refresh_totals(spark: SparkSession, tape: Source, changes: Source, output_dir: str) -> DataFrame:
+def refresh_totals(
+    spark: SparkSession, tape: Source, changes: Source, output_dir: str
+) -> DataFrame:
     """Merge changes into the folder's stored tape, and bring its client totals up to date."""
     stored = StoredTape(spark, output_dir)
     stored.seed(open_tape(spark, tape))

@@ -41,7 +41,9 @@ SELECT client, COLUMNS('tau_.*'), agg_pnl, delta_star FROM ({client_figures(CLEA
 
 CLIENT_CLASS = f"SELECT client, trades, agg_pnl, client_class FROM ({client_figures(CLEAN_TRADES)})"
 
-_WEEKLY_TRADES = f"SELECT *, date_trunc('week', trade_day)::DATE AS week_start FROM ({TIMED_TRADES})"
+_WEEKLY_TRADES = f"""
+SELECT *, date_trunc('week', trade_day)::DATE AS week_start FROM ({TIMED_TRADES})
+"""
 
 CLIENT_CLASS_DRIFT = f"""
 SELECT client, week_start, trades, agg_pnl, client_class,

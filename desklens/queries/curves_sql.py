@@ -39,7 +39,8 @@ def payments(swaps: str, maturity: str, period: str) -> str:
     SELECT * EXCLUDE (times), (t - if(payment_no = 1, 0, times[payment_no - 1])) / 360 AS accrual
     FROM (
         SELECT *, unnest(times)::INT AS t, generate_subscripts(times, 1)::INT AS payment_no
-        FROM (SELECT *, range({period}, {maturity}, {period}) || [{maturity}] AS times FROM {swaps}))
+        FROM (
+            SELECT *, range({period}, {maturity}, {period}) || [{maturity}] AS times FROM {swaps}))
     """
 
 
@@ -168,7 +169,8 @@ def curve_tables(quotes: str) -> str:
 
 
 def swap_curves_of(quotes: str) -> str:
-    return f"{curve_tables(normalized(quotes))} SELECT curve_id, method, pillar, t_days, df FROM solved"
+    tables = curve_tables(normalized(quotes))
+    return f"{tables} SELECT curve_id, method, pillar, t_days, df FROM solved"
 
 
 NORMALIZE_QUOTES = normalized("curve_quotes")
@@ -239,7 +241,8 @@ LEFT JOIN (
 
 CASH_CURVES = f"""
 {CURVE_TABLES}
-SELECT curve_id, pillar, t_days, df, ln(df) AS log_df, -t_days / 360 * df * df AS ddf_drate FROM cash
+SELECT curve_id, pillar, t_days, df, ln(df) AS log_df, -t_days / 360 * df * df AS ddf_drate
+FROM cash
 """
 
 SWAP_CURVES = swap_curves_of("curve_quotes")

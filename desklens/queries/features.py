@@ -94,7 +94,8 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prospective trades with their gaps filled by defaults from the train dates."""
     train = split_trades(read_table(spark, data_dir, "trades"), TRAIN)
-    defaults = RequestDefaults.fit(materialize(train.select("trade_day", "client", *features.MARKET)))
+    scanned_often = materialize(train.select("trade_day", "client", *features.MARKET))
+    defaults = RequestDefaults.fit(scanned_often)
     completed = defaults.complete(read_table(spark, data_dir, "score_requests"))
     return completed.select("request_id", "tau", "ts", "client", "side", *features.MARKET, "status")
 

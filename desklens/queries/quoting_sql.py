@@ -73,7 +73,8 @@ def _fills(delta: str) -> str:
 def _ledger(rows: str) -> str:
     return f"""
     SELECT strategy, scenario_id, phi, instrument, trade_day, seq, trade_id, delta_bid, delta_ask,
-        filled, if(filled, m0 * (1 - side * if(side = 1, delta_bid, delta_ask)), NULL) AS fill_price,
+        filled,
+        if(filled, m0 * (1 - side * if(side = 1, delta_bid, delta_ask)), NULL) AS fill_price,
         side * volume * (({" + ".join(MIDS)}) / 6 - fill_price) AS pnl, inventory
     FROM ({rows})
     """
@@ -176,7 +177,8 @@ QUOTE_INPUTS = f"SELECT trade_id, sigma, eta, alpha FROM ({_QUOTED_TRADES})"
 
 FILL_PROBABILITY = f"""
 SELECT trade_id, scenario_id, least({_HALF_SPREAD}, 0.005) AS delta,
-    if(lam + gamma IS NULL, NULL, least(greatest(lam * exp(-gamma * delta / sigma), 0), 1)) AS p_fill
+    if(lam + gamma IS NULL, NULL,
+        least(greatest(lam * exp(-gamma * delta / sigma), 0), 1)) AS p_fill
 FROM ({_draws(_STORED_SCENARIOS)})
 """
 
@@ -190,7 +192,9 @@ SELECT scenario_id, trade_id, delta_bid, delta_ask, filled, fill_price, pnl, inv
 FROM ({_skewed_ledger(_STANDARD_SCENARIOS)})
 """
 
-DAILY_PNL = f"SELECT * EXCLUDE (exposure, bids, asks) FROM ({_all_closed_days(_STANDARD_SCENARIOS)})"
+DAILY_PNL = f"""
+SELECT * EXCLUDE (exposure, bids, asks) FROM ({_all_closed_days(_STANDARD_SCENARIOS)})
+"""
 
 PNL_DRAWDOWN = f"""
 SELECT * RENAME (net AS net_pnl),

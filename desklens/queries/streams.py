@@ -1,69 +1,58 @@
 """The streaming jobs, each run until it has taken in its whole table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from desklens.plans.modelling import load_or_train
 from desklens.queries.models import tape_and_models_dir
-from desklens.sources.tables import read_table, stream_table, table_path
+from desklens.sources.tables import table_path
 from desklens.sources.workspace import new_folder
-from desklens.streaming.decisions import Externalization, RequestScoring
-from desklens.streaming.file_ingest import TradeFileIngest
-from desklens.streaming.live_quotes import LiveQuotes
-from desklens.streaming.recalibration import CurveRecalibration
-from desklens.streaming.trade_monitors import ClientAdversity, FlowWindows, ResendFilter
+from desklens.streaming import jobs
 
 
 def stream_trade_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was loaded per instrument and date, each file's content counting once."""
-    job = TradeFileIngest(spark, new_folder(spark, "file-stream"))
-    return job.catch_up(_stream(spark, data_dir, "trade_files"))
+    return _run(jobs.watch_trade_files, spark, data_dir, "trade_files")
 
 
 def stream_client_adversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's running adverse percentage and expected profit per horizon."""
-    job = ClientAdversity(spark, new_folder(spark, "adversity-stream"))
-    return job.catch_up(_stream(spark, data_dir, "trades"))
+    return _run(jobs.watch_adversity, spark, data_dir, "trades")
 
 
 def stream_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's flow, adverse trades and profit per quarter hour."""
-    job = FlowWindows(spark, new_folder(spark, "flow-stream"))
-    return job.catch_up(_stream(spark, data_dir, "trades"))
+    return _run(jobs.watch_flow, spark, data_dir, "trades")
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each real trade once, with how often and when it was sent."""
-    job = ResendFilter(spark, new_folder(spark, "resend-stream"))
-    trades = job.catch_up(_stream(spark, data_dir, "trades"))
+    trades = _run(jobs.watch_resends, spark, data_dir, "trades")
     return trades.select("trade_id", "copies", "first_received_at", "last_received_at")
 
 
 def stream_live_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest position, volatility, bid and ask."""
-    job = LiveQuotes(spark, new_folder(spark, "quote-stream"))
-    return job.catch_up(_stream(spark, data_dir, "trades"))
+    return _run(jobs.watch_quotes, spark, data_dir, "trades")
 
 
 def stream_externalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each arriving trade was kept or passed on, and under which threshold."""
-    tape = read_table(spark, data_dir, "trades")
-    job = Externalization(spark, new_folder(spark, "decision-stream"), tape)
-    return job.catch_up(_stream(spark, data_dir, "trades"))
+    return _run(jobs.watch_externalization, spark, data_dir, "trades", "trades")
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifiers' answer to each arriving request."""
-    models = load_or_train(*tape_and_models_dir(spark, data_dir))
-    job = RequestScoring(spark, new_folder(spark, "request-stream"), models)
-    return job.catch_up(_stream(spark, data_dir, "score_requests"))
+    _, models_dir = tape_and_models_dir(spark, data_dir)
+    tables = ("score_requests", "trades")
+    return _run(jobs.watch_requests, spark, data_dir, *tables, models_dir=models_dir)
 
 
 def stream_curve_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published swap curves once every tick has arrived."""
-    quotes = read_table(spark, data_dir, "curve_quotes")
-    job = CurveRecalibration(spark, new_folder(spark, "curve-stream"), quotes)
-    return job.catch_up(_stream(spark, data_dir, "quote_ticks"))
+    return _run(jobs.watch_ticks, spark, data_dir, "quote_ticks", "curve_quotes")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), table)
+def _run(job: Callable, spark: SparkSession, data_dir: str, *tables: str, **options) -> DataFrame:
+    paths = (table_path(data_dir, table) for table in tables)
+    return job(spark, *paths, new_folder(spark, job.__name__), **options)

@@ -63,11 +63,14 @@ def _swap_tables(quotes: str = NORMALIZE_QUOTES, terms: str = _TERMS) -> str:
 
 def _linear_values(quotes: str, label: str) -> str:
     tables = _swap_tables(normalized(f"({quotes})"))
-    return f"({tables} SELECT {label}, swap_id, pv AS new_pv FROM priced WHERE variant = 'swap_linear')"
+    return f"""(
+    {tables} SELECT {label}, swap_id, pv AS new_pv FROM priced WHERE variant = 'swap_linear')
+    """
 
 
 def _shifted_values(shift_bp: int) -> str:
-    quotes = f"SELECT * REPLACE (swap_rate_pct + {shift_bp} / 100 AS swap_rate_pct) FROM curve_quotes"
+    shifted = f"swap_rate_pct + {shift_bp} / 100 AS swap_rate_pct"
+    quotes = f"SELECT * REPLACE ({shifted}) FROM curve_quotes"
     return _linear_values(quotes, f"{shift_bp} AS shift_bp")
 
 
@@ -108,7 +111,8 @@ SELECT book, shift_bp, count(*) AS swap_count, sum(pv) AS base_pv, sum(new_pv) A
 FROM (
     {_TABLES}
     SELECT swap_id, priced.book, pv, sum(risk) AS total_risk
-    FROM priced JOIN quote_risks USING (swap_id, variant) WHERE variant = 'swap_linear' GROUP BY ALL)
+    FROM priced JOIN quote_risks USING (swap_id, variant)
+    WHERE variant = 'swap_linear' GROUP BY ALL)
 JOIN ({" UNION ALL ".join(map(_shifted_values, (-100, -25, 25, 100)))}) USING (swap_id)
 GROUP BY book, shift_bp
 """

@@ -30,7 +30,7 @@ def trade_tape_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tape after all bookings, amendments and cancellations."""
-    return merge_changes(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "merged-tape"))
+    return merge_changes(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "merged"))
 
 
 def client_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from desklens.operators.flow import thresholds
+from desklens.operators.flow import retuning, thresholds
+from desklens.operators.flow.buckets import Buckets, Grid
 from desklens.operators.flow.splits import SPLITS, TEST, VALIDATION, split_trades
 from desklens.operators.flow.tape import timed_trades
-from desklens.operators.flow.thresholds import Buckets, Grid
 from desklens.sources.tables import read_table
 
 FIXED_THETA = 0.5
@@ -55,7 +55,7 @@ def externalization_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's threshold retuned every morning, and what that day then earns."""
-    return thresholds.walk_forward_thresholds(timed_trades(read_table(spark, data_dir, "trades")))
+    return retuning.walk_forward_thresholds(timed_trades(read_table(spark, data_dir, "trades")))
 
 
 def _buckets(

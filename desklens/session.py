@@ -1,18 +1,38 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time to build wide plans.
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("desklens")
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

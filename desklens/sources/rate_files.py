@@ -48,7 +48,7 @@ def open_rate_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_cases(files: DataFrame) -> DataFrame:
-    """One typed row per file: its ``quotes``, query time and swap, or the ``reason`` to reject it."""
+    """One typed row per file: its ``quotes``, query time and swap, or a ``reason`` to reject."""
     text = F.split(without_byte_order_mark(F.col("body")), "\n")
     lines = F.filter(text, lambda line: line.rlike(r"[^, \t\r]"))
     count_text = _field(F.get("lines", 0), 1)

@@ -93,7 +93,8 @@ def conform(rows: DataFrame, columns: dict[str, str], what: str) -> DataFrame:
     """Check that the columns exist and give them their declared types. Others are kept."""
     present = dict(rows.dtypes)
     require_columns(present, columns, what)
-    casts = {name: F.col(name).cast(kind) for name, kind in columns.items() if present[name] != kind}
+    mistyped = [name for name, kind in columns.items() if present[name] != kind]
+    casts = {name: F.col(name).cast(columns[name]) for name in mistyped}
     return rows.withColumns(casts) if casts else rows
 
 

@@ -34,7 +34,7 @@ def file_id() -> Column:
 
 
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per small file, with ``file_id``, ``file_name`` and ``body``. Empty files are skipped."""
+    """One row per small, non-empty file, with ``file_id``, ``file_name`` and ``body``."""
     files = folder_reader(spark).text(str(folder), wholetext=True)
     named = files.select(file_name(spark, folder).alias("file_name"), F.col("value").alias("body"))
     return named.select(file_id().alias("file_id"), "*")
@@ -56,6 +56,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_text_files(files: DataFrame, folder: str, name: str) -> None:
-    """Write each row's ``body`` to its own ``<name>/file_name=...``, in place of an earlier run's."""
+    """Write each ``body`` to its own ``<name>/file_name=...``, in place of an earlier run's."""
     writer = files.select("file_name", "body").write.partitionBy("file_name").mode("overwrite")
     writer.option("partitionOverwriteMode", "static").text(child(folder, name))

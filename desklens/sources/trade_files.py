@@ -121,9 +121,9 @@ class TradeFiles:
 
 
 def audit(table: DataFrame) -> DataFrame:
-    """Per file of a table: its status, its lines' fate, and the first file with the same content."""
+    """Per file: its status, its lines' fate, and the first file with the same content."""
     checked = TradeFiles.from_table(table)
-    keyed = checked.files.select("file_id", "status", "missing_columns", content_key().alias("content"))
+    keyed = checked.files.withColumn("content", content_key())
     firsts = Lookup.store(keyed.groupBy("content").agg(F.min("file_id").alias("first_file_id")))
     counts = checked.lines.groupBy("file_id").agg(
         F.count("*").alias("lines"), F.count("reason").alias("rejected")
@@ -173,13 +173,14 @@ def _check_lines(lines: DataFrame) -> DataFrame:
         side=read_integer(texts[_SIDE]),
         numbers=F.transform(number_texts, read_number),
     )
+    numbers_read, numbers_given = (F.size(F.array_compact(n)) for n in ("numbers", number_texts))
     reason = (
         F.when(F.col("fields").isNull(), "broken_quoting")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
         .when(F.col("trade_day").isNull(), "bad_date")
         .when(F.col("seconds").isNull(), "bad_time")
         .when(F.col("side").isNull() & texts[_SIDE].isNotNull(), "bad_side")
-        .when(F.size(F.array_compact("numbers")) < F.size(F.array_compact(number_texts)), "bad_number")
+        .when(numbers_read < numbers_given, "bad_number")
     )
     ts = timestamp_of(F.col("trade_day"), F.col("seconds"))
     return typed.withColumns({"reason": reason, "ts": ts, "client": texts[_CLIENT]}).selectExpr(

@@ -48,7 +48,7 @@ class KeyedTable:
 
     A version holds the new rows of the keys that it touches, and counts once its commit marker
     exists. Reading lays these over the last snapshot, which is renewed every ``compact_every``
-    versions. Null is a key like any other. Rows for which the SQL ``removed`` holds delete their key.
+    versions. Null is a key like any other. A row that meets the SQL ``removed`` deletes its key.
     """
 
     spark: SparkSession

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import null_non_finite
 from desklens.functions.markouts import LONGEST_HORIZON, require_horizon, spread_score
+from desklens.operators.flow.buckets import Buckets
 from desklens.operators.flow.splits import VALIDATION, split_trades
-from desklens.operators.flow.thresholds import Buckets, tune
+from desklens.operators.flow.thresholds import tune
 from desklens.operators.models.adversity import AdversityModels
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup

@@ -1,10 +1,12 @@
 """Starting and finishing streaming jobs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from desklens.session import session_settings
 from desklens.sources.filesystem import child
 from desklens.sources.workspace import scratch_scope
 
@@ -14,6 +16,9 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
+    # Session settings for this stream alone. A stream copies the session's when it starts.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
@@ -32,18 +37,19 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or just take what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "_checkpoint"))
             .foreachBatch(self._write_and_tidy)
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(stream.sparkSession, self.settings):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived, stop, and return the :meth:`result`."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """:meth:`start`, wait until the stream ends, and return the :meth:`result`."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:

@@ -85,9 +85,16 @@ class FlowWindows(_Monitor):
 class ResendFilter(_Monitor):
     """One full row per real trade: rows that differ only in id and time of arrival are copies.
 
-    Its state has a row per trade, so run it with the RocksDB state store on a large tape.
+    Its state has a row per trade, so it is kept in RocksDB rather than on the executors' heaps.
     """
 
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
     schema = (
         "trade_id bigint, copies bigint, first_received_at timestamp_ntz,"
         f" last_received_at timestamp_ntz, {columns_ddl(TRADE_FIELDS)}"

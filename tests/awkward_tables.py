@@ -16,6 +16,7 @@ from desklens.sources.trade_files import HEADER_NAMES
 from tests.support import arrow_table
 
 MISSING = [None, math.nan, math.inf, -math.inf]
+ODD_VOLUMES = [*MISSING, 0.0, -0.0, -1.0, -7.0, 0.25]
 CLIENTS = ["A", "a", "A ", "", None, "é", "é", "Ａ", "\U0001f600", 'x,"y"', "two\nlines"]
 BAD_DATES = [None, "", "29-02-2026", "2026-3-09", " 09-03-2026", "09-03-2026\n", "２０２６-03-09"]
 BAD_TIMES = [None, "", "24:00:00", "9:00:00", "09:00:60", "09:00:00 ", "09:00:00.5"]
@@ -28,6 +29,7 @@ GRIDS = [
     ["3Y"],
     ["1M"],
 ]
+MATURITIES = ["10D", "400D", "6M", "18m", "3Y", "7Y", "27Y", "30Y"]
 BAD_TENORS = [None, "", "M", "0D", "1.5Y", "6 M", "000001D", "-1Y", "６M", "12M", "1Y"]
 BAD_NUMBERS = ["", "NaN", "inf", "1e999", "1d", "0x10", " 1", "1.2.3", "--1", ".", "٣"]
 START = datetime(2026, 3, 2)
@@ -59,7 +61,8 @@ def awkward_rows(seed: int) -> dict[str, list]:
     quotes = [quote for curve in range(40) for quote in _curve(dice, curve)]
     return {
         "trades": [
-            {"trade_id": id_, **trade, "received_at": dice.moment()} for id_, trade in zip(ids, fields)
+            {"trade_id": id_, **trade, "received_at": dice.moment()}
+            for id_, trade in zip(ids, fields)
         ],
         "trade_changes": dice.with_repeats([_change(dice, id_, ids[:60]) for id_ in range(200)]),
         "trade_files": _files([_trade_file(dice) for _ in range(60)], dice),
@@ -84,7 +87,8 @@ def awkward_rows(seed: int) -> dict[str, list]:
 def _trade_fields(dice: _Dice) -> dict:
     hot = dice.random() < 0.4
     day = date(2026, 3, 18) if hot else date(2026, 2, 24) + timedelta(days=2 * dice.randrange(13))
-    clock = f"{dice.choice([0, 2, 9, 23]):02}:{dice.choice([0, 14, 15, 59]):02}:{dice.choice([0, 59]):02}"
+    parts = ([0, 2, 9, 23], [0, 14, 15, 59], [0, 59])
+    clock = ":".join(f"{dice.choice(values):02}" for values in parts)
     mid, side = 100 + dice.randrange(-20, 21) / 256, dice.choice([1, -1])
     spread = dice.randrange(1, 16) / 256
     return {
@@ -93,7 +97,7 @@ def _trade_fields(dice: _Dice) -> dict:
         "trade_time": dice.mostly(clock, BAD_TIMES),
         "client": dice.mostly("Big", [*CLIENTS, f"only on {day}"], 0.6),
         "side": dice.mostly(side, [None, 0, 2]),
-        "volume": dice.mostly(float(dice.randrange(1, 400)), [*MISSING, 0.0, -0.0, -1.0, -7.0, 0.25]),
+        "volume": dice.mostly(float(dice.randrange(1, 400)), ODD_VOLUMES),
         "trade_price": dice.mostly(mid - side * spread / 2, MISSING),
         "m0": dice.mostly(mid, [*MISSING, 0.0, -1.0], 0.02),
         "spread": dice.mostly(spread, [*MISSING, 0.0, -spread]),
@@ -159,14 +163,15 @@ def _swap(dice: _Dice, swap_id: int) -> tuple:
         dice.mostly("main", [None, "", "Main", "rare"], 0.6),
         dice.mostly(dice.uniform(-500, 500), [*MISSING, 0.0]),
         dice.mostly(dice.uniform(0, 7), [*MISSING, 0.0, -1.0]),
-        dice.mostly(dice.choice(["10D", "400D", "6M", "18m", "3Y", "7Y", "27Y", "30Y"]), BAD_TENORS),
+        dice.mostly(dice.choice(MATURITIES), BAD_TENORS),
         frequency(),
         frequency(),
     )
 
 
 def _time_request(dice: _Dice, request_id: int) -> tuple:
-    beside = dice.choice([1, 30, 180, 360, 540, 10800]) + dice.choice([0, 5e-10, -5e-10, 1e-7, -1e-7])
+    pillar = dice.choice([1, 30, 180, 360, 540, 10800])
+    beside = pillar + dice.choice([0, 5e-10, -5e-10, 1e-7, -1e-7])
     time = dice.choice([beside, dice.uniform(-5, 600), dice.uniform(0, 11000)])
     return request_id, _curve_id(dice), dice.mostly(time, MISSING)
 
@@ -203,7 +208,8 @@ def _trade_file(dice: _Dice) -> str:
             "Side": ("1", ["-1", "+1", "", "007", "1.0", "2147483648", "-2147483648"]),
         }
         usual = dice.choice(["100.5", "1e2", ".5", "-3.", "+2.5E-1"])
-        text = dice.mostly(*choices.get(name, (usual, BAD_NUMBERS)), 0.3 if name in choices else 0.02)
+        dirt = 0.3 if name in choices else 0.02
+        text = dice.mostly(*choices.get(name, (usual, BAD_NUMBERS)), dirt)
         return f'"{text}"' if '"' not in text and dice.random() < 0.05 else text
 
     lines = [",".join(dice.mostly(name, [f'"{name}"']) for name in names)]
@@ -215,7 +221,8 @@ def _trade_file(dice: _Dice) -> str:
 
 def _rate_file(dice: _Dice) -> str:
     quotes = _curve(dice, dice.randrange(20))
-    count = dice.mostly(str(len(quotes)), ["0", "+3", "99999999999", "2147483647", f"00{len(quotes)}"])
+    odd_counts = ["0", "+3", "99999999999", "2147483647", f"00{len(quotes)}"]
+    count = dice.mostly(str(len(quotes)), odd_counts)
     swap = [dice.mostly("4.25", BAD_NUMBERS), dice.choice(["6M", "400d", "3Y"]), "6m", "3"]
     rows = [
         [count],

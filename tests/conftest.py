@@ -5,9 +5,8 @@ import pytest
 
 from desklens.operators.scale.balance import MIN_HOT_ROWS_SETTING
 from desklens.operators.scale.lookup import BROADCAST_BYTES_SETTING
-from desklens.session import build_session
+from desklens.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -14,7 +14,11 @@ from tests.support import Stop
 
 
 def run_with_a_crash(
-    spark: SparkSession, make_job: Callable[[], StreamingJob], data_dir: str, table: str, inbox: Path
+    spark: SparkSession,
+    make_job: Callable[[], StreamingJob],
+    data_dir: str,
+    table: str,
+    inbox: Path,
 ) -> DataFrame:
     """Deliver a table in three files. The second batch is written, but fails before it counts."""
     rows = pq.read_table(table_path(data_dir, table))
@@ -35,5 +39,5 @@ def run_with_a_crash(
     crashing.write_batch = write_then_crash
     deliver(2)
     with pytest.raises(StreamingQueryException, match="lost after writing"):
-        crashing.catch_up(deliver(0))
-    return make_job().catch_up(deliver(1))
+        crashing.run(deliver(0))
+    return make_job().run(deliver(1))

@@ -1,7 +1,6 @@
 """Comparing results, and building small tables by hand."""
 
 import csv
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -105,22 +104,6 @@ def trade(trade_id: int, later_mid: float | None = 100.0, **fields) -> dict:
     }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands in for a crash."""
 

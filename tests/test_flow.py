@@ -10,8 +10,8 @@ from pytest import approx
 
 from desklens.operators.flow import clients, features, splits, thresholds
 from desklens.operators.flow.adverse_rates import adverse_counts, rate_table
+from desklens.operators.flow.buckets import Buckets, Grid
 from desklens.operators.flow.tape import timed_trades, trade_markouts
-from desklens.operators.flow.thresholds import Buckets, Grid
 from desklens.operators.models.metrics import classification_metrics
 from desklens.queries.clients import approx_markout_quantiles
 from desklens.queries.features import approx_feature_medians
@@ -54,9 +54,9 @@ def test_dates_are_split_by_calendar_unless_text_order_is_asked_for(spark):
 
 
 def test_a_slice_takes_split_names_in_any_case_and_rejects_others(spark):
-    trades = frame(spark, "trades", [trade(day, trade_date=f"0{day}-01-2026") for day in range(1, 6)])
-    expected = {"Train": {1, 2, 3}, "VAL": {4}, "validation": {4}, "test": {5}, "All": {1, 2, 3, 4, 5}}
-    for name, ids in expected.items():
+    trades = frame(spark, "trades", [trade(n, trade_date=f"0{n}-01-2026") for n in range(1, 6)])
+    expected = {"Train": {1, 2, 3}, "VAL": {4}, "validation": {4}, "test": {5}}
+    for name, ids in {**expected, "All": {1, 2, 3, 4, 5}}.items():
         assert set(records(splits.trade_slice(trades, "A", 10, name), "trade_id")) == ids
     with pytest.raises(ValueError, match="unknown split"):
         splits.trade_slice(trades, "A", 10, "holdout")
@@ -84,8 +84,8 @@ def test_later_trades_never_change_the_history_of_earlier_ones(spark, small_tabl
 def test_held_out_labels_never_reach_the_adverse_rates(spark, small_tables):
     trades = splits.split_trades(read_table(spark, small_tables, "trades"))
     altered = trades.withColumn("m30", F.expr("if(split = 'train', m30, -m30)")).drop("split")
-    tables = (rate_table(adverse_counts(splits.split_trades(t, "train"))) for t in (trades, altered))
-    assert_same_rows(*tables)
+    trains = (splits.split_trades(tape, splits.TRAIN) for tape in (trades, altered))
+    assert_same_rows(*(rate_table(adverse_counts(train)) for train in trains))
 
 
 def test_undefined_precision_and_recall_are_zero(spark):

@@ -39,7 +39,8 @@ def test_repeating_a_batch_replaces_it(spark, folder):
 
 
 def test_tape_and_totals_survive_reordering_repeats_and_a_stop(spark, awkward_tables, folder):
-    trades, changes = (read_table(spark, awkward_tables, name) for name in ("trades", "trade_changes"))
+    trades = read_table(spark, awkward_tables, "trades")
+    changes = read_table(spark, awkward_tables, "trade_changes")
     first, second, third = (changes.where(batch.format("changed_at")) for batch in BATCHES)
     refresh_totals(spark, trades, first, folder)
     with stop_at_commit("client_totals"), pytest.raises(Stop):
@@ -65,7 +66,8 @@ def test_taking_back_a_huge_trade_leaves_no_trace_and_empty_clients_go(spark, fo
 
 
 def test_quotes_survive_reordering_repeats_and_a_stop(spark, awkward_tables, folder):
-    quotes, ticks = (read_table(spark, awkward_tables, name) for name in ("curve_quotes", "quote_ticks"))
+    quotes = read_table(spark, awkward_tables, "curve_quotes")
+    ticks = read_table(spark, awkward_tables, "quote_ticks")
     first, second, third = (ticks.where(batch.format("quoted_at")) for batch in BATCHES)
     upsert_ticks(spark, quotes, first, folder)
     with stop_at_commit("quotes"), pytest.raises(Stop):

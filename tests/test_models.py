@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from desklens.functions.markouts import HORIZONS, LATER_MIDS
+from desklens.operators.flow.features import MARKET
 from desklens.operators.flow.splits import TRAIN, only, split_trades
 from desklens.operators.flow.tape import timed_trades
 from desklens.operators.models import adversity
@@ -56,7 +57,7 @@ def _report(folder: str, name: str) -> list[dict]:
 
 
 def _with_reversed_outcomes(trades, condition: str):
-    mirrored = {mid: F.expr(f"if({condition}, 2 * trade_price - {mid}, {mid})") for mid in LATER_MIDS}
+    mirrored = {m: F.expr(f"if({condition}, 2 * trade_price - {m}, {m})") for m in LATER_MIDS}
     return split_trades(trades).withColumns(mirrored).select(*trades.columns).repartition(5)
 
 
@@ -137,7 +138,7 @@ def test_a_restarted_request_stream_answers_like_the_batch(spark, tables, awkwar
 def test_model_alpha_scores_each_trade_as_a_request_would_be(spark, tables):
     trades, models_dir = queries.tape_and_models_dir(spark, tables)
     alphas = queries.model_alpha(spark, tables)
-    whole = timed_trades(trades).dropna(subset=["client", "side", "volume", "trade_price", "m0", "spread"])
+    whole = timed_trades(trades).dropna(subset=["client", "side", *MARKET])
     requests = whole.drop("trade_day", "ts", "seconds").selectExpr(
         "*", "trade_id AS request_id", "20 AS tau", "20 AS horizon"
     )
@@ -158,7 +159,8 @@ def test_the_model_backtest_can_be_reproduced_from_its_alphas(spark, tables, fol
     replayed = compare_strategies(timed_trades(trades).join(alphas, "trade_id"))
     assert_same_rows(summary.drop("split"), replayed)
 
-    ours, proxy = (records(rows, "strategy") for rows in (summary, backtest_strategies(spark, trades, folder)))
+    ours = records(summary, "strategy")
+    proxy = records(backtest_strategies(spark, trades, folder), "strategy")
     assert ours["fixed"][2:] == approx(proxy["fixed"][2:])
     assert ours["vol_alpha"].average_delta_bid != approx(proxy["vol_alpha"].average_delta_bid)
 
@@ -207,12 +209,14 @@ def test_walk_forward_learns_from_earlier_weeks_only(spark, awkward_tables):
     trades = read_table(spark, awkward_tables, "trades")
     altered = _with_reversed_outcomes(trades, "trade_day >= '2026-03-09'")
     before, after = (
-        records(adversity.walk_forward_scores(tape, 30, FEW_TREES), "trade_id") for tape in (trades, altered)
+        records(adversity.walk_forward_scores(tape, 30, FEW_TREES), "trade_id")
+        for tape in (trades, altered)
     )
-    moved = {str(row.week_start) for id_, row in before.items() if row.probability != after[id_].probability}
-    assert moved == {"2026-03-16"}
+    moved = [row for id_, row in before.items() if row.probability != after[id_].probability]
+    assert {str(row.week_start) for row in moved} == {"2026-03-16"}
     days = [row.trade_day for row in timed_trades(trades).collect()]
-    assert all(row.train_trades == sum(day < row.week_start for day in days) for row in before.values())
+    for row in before.values():
+        assert row.train_trades == sum(day < row.week_start for day in days)
     assert len(before) == sum(str(day) >= "2026-03-02" for day in days)
 
 
@@ -223,7 +227,8 @@ def test_the_feature_vector_holds_the_imputed_features(spark, awkward_tables, fo
     matrix = Encoder.load(spark, folder).filler.matrix(table).where("tau = 10").collect()
     assert len(NUMERIC_FEATURES) == 47
     for row in matrix:
-        assert vectors[row.trade_id][:47].tolist() == [row[name] or 0.0 for name in NUMERIC_FEATURES]
+        expected = [row[name] or 0.0 for name in NUMERIC_FEATURES]
+        assert vectors[row.trade_id][:47].tolist() == expected
 
 
 def test_a_large_vocabulary_keeps_every_client_distinct_in_few_indicators(spark):
@@ -242,7 +247,8 @@ def test_a_sharded_forest_has_all_its_trees_and_survives_saving(spark, awkward_t
     forest.model.save(str(tmp_path / "forest"))
     reloaded = Classifier.load(5, RANDOM, str(tmp_path / "forest"))
     assert len(reloaded.model.trees) == FEW_TREES.forest_trees
-    assert_same_rows(*(predict(table, encoder, {"p": each}, ["trade_id"]) for each in (forest, reloaded)))
+    scores = (predict(table, encoder, {"p": each}, ["trade_id"]) for each in (forest, reloaded))
+    assert_same_rows(*scores)
 
 
 def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, awkward_tables, folder):

@@ -15,8 +15,9 @@ from desklens.operators.quoting.replay import replay
 from desklens.operators.quoting.scenarios import Scenario, scenario_pages
 from desklens.operators.quoting.states import skewed_quotes, symmetric_quotes
 from desklens.queries import quoting, quoting_sql
+from desklens.session import session_settings
 from desklens.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_views, frame, records, session_settings, trade
+from tests.support import assert_same_rows, duckdb_views, frame, records, trade
 
 
 def test_worked_quotes(spark):
@@ -55,7 +56,7 @@ def test_symmetric_rules_replay_alike_with_and_without_feedback(spark, awkward_t
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_relay_of_many_legs_and_batches_gives_the_exact_ledger(spark, awkward_tables, monkeypatch):
+def test_a_relay_of_many_legs_and_batches_is_exact(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(inventory, "LEG_LENGTH", 8)
     expected = duckdb_views(awkward_tables).sql(quoting_sql.INVENTORY_REPLAY).to_arrow_table()
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
@@ -69,8 +70,9 @@ def test_drawdown_ignores_a_loss_on_the_first_date(spark):
         trade(day, fill_price + result, volume=1.0, trade_date=f"0{day}-01-2026")
         for day, result in enumerate([-5, 2, -1], start=1)
     ]
-    ledger = replay(quote_inputs(timed_trades(frame(spark, "trades", trades))), BASELINES[:1], sure_fill)
-    last = records(backtest.equity_curves(backtest.close_days(ledger)), "trade_day")[date(2026, 1, 3)]
+    inputs = quote_inputs(timed_trades(frame(spark, "trades", trades)))
+    days = backtest.close_days(replay(inputs, BASELINES[:1], sure_fill))
+    last = records(backtest.equity_curves(days), "trade_day")[date(2026, 1, 3)]
     assert (last.cumulative_pnl, last.max_drawdown) == approx((-4, 1))
 
 

@@ -54,7 +54,8 @@ def test_worked_discount_factors(spark):
 
 
 def test_worked_averaged_quadratic_weights(spark):
-    located = _located(spark, _curve(0, ["1M", "2M", "3M", "4M"], [1.0] * 4, [1.0] * 4), [45, 75, 105])
+    quotes = _curve(0, ["1M", "2M", "3M", "4M"], [1.0] * 4, [1.0] * 4)
+    located = _located(spark, quotes, [45, 75, 105])
     rows = discounting.pillar_weights(located).where("method = 'avgquad'").collect()
     assert {(row.request_id, row.pillar): 16 * row.weight for row in rows} == {
         **{(45, 0): 8, (45, 1): 8},

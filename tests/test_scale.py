@@ -14,8 +14,9 @@ from desklens.operators.scale.lookup import Lookup
 from desklens.operators.scale.medians import exact_medians
 from desklens.operators.scale.numbering import number_rows
 from desklens.operators.scale.series import Series
+from desklens.session import session_settings
 from desklens.sources.workspace import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, frame, physical_plan, session_settings, trade
+from tests.support import assert_same_rows, frame, physical_plan, trade
 
 UNMERGED_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -12,19 +12,12 @@ from desklens.plans.backtesting import backtest_strategies
 from desklens.plans.case_valuation import value_cases
 from desklens.plans.client_reports import report_adversity, report_client_pnl
 from desklens.plans.loading import ingest_rate_files, ingest_trade_files, load_tape
+from desklens.session import session_settings
 from desklens.sources.reports import read_report
-from desklens.sources.tables import read_table, table_path
+from desklens.sources.tables import table_path
 from desklens.sources.tape import fingerprint, open_tape
 from desklens.sources.trade_files import HEADER_NAMES
-from tests.support import (
-    assert_same_rows,
-    frame,
-    physical_plan,
-    records,
-    report_lines,
-    session_settings,
-    trade,
-)
+from tests.support import assert_same_rows, frame, physical_plan, report_lines, trade
 
 HEADER = ",".join(HEADER_NAMES)
 CASE = "3\n3M,5,4\n1Y,5,4.1\n5Y,5.2,4.3\n200\n4.5,2Y,6m,3m\n"
@@ -55,7 +48,8 @@ def test_a_csv_tape_is_numbered_in_file_order_across_splits(spark, tmp_path):
 
 
 def test_absent_columns_are_named(spark, tmp_path, folder):
-    path = _write(tmp_path / "in", {"tape.csv": HEADER.replace("Spread", "spread").replace(",M30", "")})
+    header = HEADER.replace("Spread", "spread").replace(",M30", "")
+    path = _write(tmp_path / "in", {"tape.csv": header})
     with pytest.raises(ValueError, match="lacks required columns: Spread, M30"):
         report_adversity(spark, path, folder)
     with pytest.raises(ValueError, match="lacks required columns: side, m5"):
@@ -65,8 +59,8 @@ def test_absent_columns_are_named(spark, tmp_path, folder):
 def test_client_reports_are_sorted_keep_names_exactly_and_are_replaced(spark, folder):
     names = ["b", " a", "", 'q"uote, comma', "two\nlines", "B "]
     report_client_pnl(spark, frame(spark, "trades", [trade(1, client="earlier run")]), folder)
-    trades = frame(spark, "trades", [trade(id_, client=name) for id_, name in enumerate([*names, None])])
-    report_client_pnl(spark, trades, folder)
+    trades = [trade(id_, client=name) for id_, name in enumerate([*names, None])]
+    report_client_pnl(spark, frame(spark, "trades", trades), folder)
 
     header, *rows = report_lines(folder, "client_pnl")
     assert header == ["client", *(f"tau={tau}" for tau in range(5, 31, 5)), "agg_pnl", "delta_star"]
@@ -91,10 +85,10 @@ def test_every_job_has_help(capsys):
 
 def test_a_folder_of_trade_files_is_ingested_once_with_rejects_aside(spark, tmp_path, folder):
     bad = [_line('"open'), _line() + ",extra", _line(day="31-02-2026"), _line(volume="ten")]
-    reversed_columns = (",".join(line.split(",")[::-1]) for line in (HEADER, _line("C", "2026-01-06")))
+    backwards = (",".join(line.split(",")[::-1]) for line in (HEADER, _line("C", "2026-01-06")))
     files = {
         "X/a b+c%.csv": "\r\n".join(["\ufeff" + HEADER, _line(), "", *bad, _line("B")]),
-        "Y/shuffled.csv": "\n".join(reversed_columns),
+        "Y/shuffled.csv": "\n".join(backwards),
         "Y/short.csv": "\n".join([HEADER.replace("time", "Time"), _line()]),
     }
     path = _write(tmp_path / "drop é", files)
@@ -114,8 +108,9 @@ def test_a_folder_of_trade_files_is_ingested_once_with_rejects_aside(spark, tmp_
 
 def test_loading_a_date_again_replaces_that_date_only(spark, folder):
     tuesday = "06-01-2026"
-    first = [trade(1), trade(2, trade_date=tuesday), trade(3, trade_date=tuesday, trade_time="noon")]
-    load_tape(spark, frame(spark, "trades", [*first, trade(4, trade_date=None)]), folder)
+    timed = [trade(1), trade(2, trade_date=tuesday)]
+    untimed = [trade(3, trade_date=tuesday, trade_time="noon"), trade(4, trade_date=None)]
+    load_tape(spark, frame(spark, "trades", timed + untimed), folder)
     again = frame(spark, "trades", [trade(id_, trade_date=tuesday) for id_ in (3, 5)])
     stored = load_tape(spark, again, folder).select("trade_id", "status", "ts", "seq")
     assert sorted(stored.collect()) == [
@@ -135,7 +130,8 @@ def test_a_stored_tape_backtests_like_the_raw_one_and_prunes_dates(spark, small_
         *([name, "validation"] for name in ("fixed", "inventory_skew", "vol_alpha")),
     ]
     assert _listed(spark, folder, "untimed_trades", "reason")
-    assert "PartitionFilters: []" not in physical_plan(split_trades(open_tape(spark, stored), "test"))
+    test_dates = split_trades(open_tape(spark, stored), "test")
+    assert "PartitionFilters: []" not in physical_plan(test_dates)
 
 
 def test_an_unknown_or_empty_split_stops_the_backtest(spark, folder):

@@ -40,6 +40,6 @@ def test_curves_catch_up_after_a_stop_between_quotes_and_curves(spark, awkward_t
     job = CurveRecalibration(spark, folder, read_table(spark, awkward_tables, "curve_quotes"))
     ticks = stream_table(spark, table_path(awkward_tables, "quote_ticks"), "quote_ticks")
     with stop_at_commit("curves"), pytest.raises(StreamingQueryException):
-        job.catch_up(ticks)
+        job.run(ticks)
     expected = duckdb_views(awkward_tables).sql(sql.STREAM_CURVE_RECALIBRATION).to_arrow_table()
-    assert_same_rows(job.catch_up(ticks), expected)
+    assert_same_rows(job.run(ticks), expected)

@@ -1,4 +1,3 @@
-import math
 from datetime import date
 
 import pytest
@@ -16,7 +15,10 @@ CASES = {
             "2026-01-05": date(2026, 1, 5),
             "29-02-2024": date(2024, 2, 29),
         },
-        ["29-02-2026", "01-19-2026", "5-1-2026", "2026-01", "2026-01-05 ", "05-01-2026\n", "0000-01-01"],
+        [
+            *("29-02-2026", "01-19-2026", "0000-01-01"),
+            *("5-1-2026", "2026-01", "2026-01-05 ", "05-01-2026\n"),
+        ],
     ),
     text.read_seconds: (
         {"00:00:00": 0, "09:30:07": 34207, "23:59:59": 86399},
@@ -27,7 +29,10 @@ CASES = {
         ["M", "5X", "1.5Y", "0D", "00000D", "6 M", "-1Y", "100000D", "６M", "6", "6M\xa0"],
     ),
     text.frequency_days: ({"6m": 180, "3": 90, " 12M ": 360}, ["0m", "1Y", "m", "-3m", "6mm"]),
-    text.read_integer: ({"+1": 1, "-007": -7, "2147483647": 2**31 - 1}, ["1.0", " 1", "2147483648"]),
+    text.read_integer: (
+        {"+1": 1, "-007": -7, "2147483647": 2**31 - 1},
+        ["1.0", " 1", "2147483648"],
+    ),
     text.read_number: (
         {"1": 1.0, "-.5": -0.5, "3.": 3.0, "+2.5E-1": 0.25},
         ["NaN", "Infinity", "1e999", "1d", "0x10", ".", "1e", " 1", "1,0"],
@@ -65,6 +70,6 @@ def test_csv_fields_follow_the_quoting_rules(spark):
 
 
 def test_significant_digits_match_printf(spark):
-    values = [0.0, 1.0, 100.0, -18.05769434951234, 0.0004131611645, 1.5e-7, 1e11, 1e15, math.pi * 1e20]
-    formatted = _apply(spark, lambda value: significant_digits(value, 12), [*values, -0.0], "double")
+    values = [0.0, 1.0, 100.0, -18.05769434951234, 0.0004131611645, 1.5e-7, 1e11, 1e15, 3.14e20]
+    formatted = _apply(spark, lambda x: significant_digits(x, 12), [*values, -0.0], "double")
     assert formatted == [f"{value:.12g}" for value in values] + ["0"]
