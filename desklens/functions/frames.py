@@ -29,6 +29,12 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     )
 
 
+def first_fault(faults: Mapping[str, str]) -> Column:
+    """The name of the first SQL condition that holds; null if none does."""
+    branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return F.expr(f"CASE {branches} END")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

@@ -19,9 +19,9 @@ WHITE_SPACE = " \t\r\n"
 _DATE = r"(?s)\A(?:(\d\d)(-\d\d-)((?!0000)\d{4})|((?!0000)\d{4}-\d\d-\d\d)|.*)\z"
 _TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _COUNT_OF = r"\A[ \t\r\n]*+(?=0*+[1-9])(\d{1,5})%s[ \t\r\n]*+\z"
-_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
+_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
 
 def read_date(text: Column) -> Column:
@@ -52,7 +52,12 @@ def read_integer(text: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), finite(text.try_cast("double")))
+
+
+def all_decimals(*fields: Column | str) -> Column:
+    """Whether each field of a line is null, empty, or spelt as :func:`read_number` demands."""
+    return F.concat_ws("\n", *fields).rlike(rf"\A(?:{_DECIMAL})?+(?:\n(?:{_DECIMAL})?+)*+\z")
 
 
 def strip(text: Column) -> Column:
@@ -85,14 +90,14 @@ def _positive_count(text: Column, unit: str) -> Column:
     return F.regexp_extract(text, _COUNT_OF % unit, 1).try_cast("int")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line, still quoted; null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    covers_line = F.array_join(fields, ",") == line
-    return F.when(~line.contains('"'), F.split(line, ",")).when(covers_line, fields)
+def csv_values(line: Column) -> Column:
+    """The unquoted values of one CSV line; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
+    well_quoted = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(well_quoted, F.transform(fields, _unquote))
 
 
-def csv_value(field: Column) -> Column:
-    """The value of one of :func:`csv_fields`; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from desklens.operators.flow.tape import timed_trades
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 ALL = "all"
 
+# Where each split ends, in fifths of the dates, rounded down.
+_ENDS = {TRAIN: 3, VALIDATION: 4, TEST: 5}
+
 # SQL for the order of the dates. Sorting day-first text mixes the months, so it lets a model learn
 # from the future; it is here to reproduce studies that were split that way.
 CALENDAR_ORDER = "trade_day"
@@ -34,11 +38,9 @@ def split_dates(timed: DataFrame, order: str = CALENDAR_ORDER) -> DataFrame:
     in_order = Window.orderBy(F.expr(order))
     every_date = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, dates = F.row_number().over(in_order), F.count("*").over(every_date)
-    split = F.when(5 * rank <= 3 * dates, TRAIN).when(5 * rank <= 4 * dates, VALIDATION)
+    split = F.coalesce(*(F.when(5 * rank <= end * dates, name) for name, end in _ENDS.items()))
     daily = timed.groupBy("trade_day").agg(F.count("*").alias("trades"))
-    return daily.select(
-        "trade_day", rank.alias("date_rank"), split.otherwise(TEST).alias("split"), "trades"
-    )
+    return daily.select("trade_day", rank.alias("date_rank"), split.alias("split"), "trades")
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,11 @@ class DateSplit:
 
     @classmethod
     def of(cls, timed: DataFrame, order: str = CALENDAR_ORDER) -> "DateSplit":
-        dates, key = split_dates(timed, order), F.expr(order)
-        bounds = dates.groupBy("split").agg(F.min(key), F.max(key)).collect()
-        return cls({split: (first, last) for split, first, last in bounds}, order)
+        """Fetch the distinct dates, whose number the calendar bounds, and cut them up."""
+        dates = sorted(day for (day,) in timed.selectExpr(order).distinct().collect())
+        edges = pairwise([0, *(len(dates) * end // 5 for end in _ENDS.values())])
+        parts = {name: dates[start:end] for name, (start, end) in zip(_ENDS, edges)}
+        return cls({name: (part[0], part[-1]) for name, part in parts.items() if part}, order)
 
     def holds(self, *splits: str) -> Column:
         """Whether a timed trade belongs to one of the splits."""

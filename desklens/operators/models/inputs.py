@@ -159,9 +159,11 @@ class ClientVocabulary:
         while digits * base > max_indicators and base > 2:
             digits += 1
             base = next(size for size in count(2) if size**digits >= self.width)
+        # Each digit's indicators are a window onto one constant array with a single 1 in it.
+        pattern = f"concat(array_repeat(0D, {base - 1}), array(1D), array_repeat(0D, {base}))"
         one_hots = (
-            f"transform(sequence(0, {base - 1}), value -> double(value <=> {digit}))"
-            for digit in (f"hot_index div {base**place} % {base}" for place in range(digits))
+            f"slice({pattern}, {base} - nvl(int(hot_index div {base**place} % {base}), -1), {base})"
+            for place in range(digits)
         )
         return F.expr(f"concat({', '.join(one_hots)})")
 

@@ -136,7 +136,8 @@ def predict(
     """The ``keep`` columns of a feature table, and each classifier's probability by name."""
     horizons = {classifier.tau for classifier in classifiers.values()}
     vectors = (encoder.vector(tau).alias(f"features_{tau}") for tau in horizons)
-    rows = encoder.prepare(spread(table, id_column), id_column).select(*keep, *vectors)
+    by_client = spread(table, id_column).sortWithinPartitions("client", "side")
+    rows = encoder.prepare(by_client, id_column).select(*keep, *vectors)
     columns = rows.columns[: len(keep)]
     for name, classifier in classifiers.items():
         rows = classifier.model.transform(rows)

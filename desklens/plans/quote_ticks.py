@@ -36,7 +36,7 @@ class StoredQuotes:
     def apply(self, ticks: DataFrame, version: int | None = None) -> None:
         """Apply the ticks not seen before, as the next version or as the given one."""
         version = self.table.next_version() if version is None else version
-        if version in self.table.versions():
+        if self.table.has(version):
             return
         quotes = self.table.read()
         new = self.log.append(version, self.log.unseen(distinct_ticks(ticks), "tick_id", version))

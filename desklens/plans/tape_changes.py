@@ -91,10 +91,8 @@ class ClientTotals:
 
     def refresh(self) -> None:
         """Take in the tape's new versions: add the changed trades and take out their old selves."""
-        done = self.table.versions()
-        for version in self.tape.table.versions():
-            if version not in done:
-                self.table.commit(version, self._touched_totals(version))
+        for version in range(self.table.next_version(), self.tape.table.next_version()):
+            self.table.commit(version, self._touched_totals(version))
 
     def totals(self) -> DataFrame:
         total_pnl = "if(pnl_trades = 0, 0, pnl_whole + pnl_rest) AS total_pnl"

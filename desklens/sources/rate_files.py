@@ -13,7 +13,7 @@ Blank and comma-only lines are skipped, and further fields and lines are ignored
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import derive_once
+from desklens.functions.frames import derive_once, first_fault
 from desklens.functions.text import (
     frequency_days,
     read_number,
@@ -68,10 +68,8 @@ def read_cases(files: DataFrame) -> DataFrame:
         fixed_days=frequency_days(_field(swap_line, 3)),
         float_days=frequency_days(_field(swap_line, 4)),
     )
-    faults = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _FAULTS.items())
-    return cases.selectExpr(
-        "file_id", "file_name", "quotes", "query_days", *SWAP_TERMS, f"CASE {faults} END AS reason"
-    )
+    reason = first_fault(_FAULTS).alias("reason")
+    return cases.select("file_id", "file_name", "quotes", "query_days", *SWAP_TERMS, reason)
 
 
 def case_quotes(cases: DataFrame) -> DataFrame:

@@ -9,21 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import derive_once
+from desklens.functions.frames import derive_once, first_fault
 from desklens.functions.markouts import HORIZONS
 from desklens.functions.text import (
-    csv_fields,
-    csv_value,
+    all_decimals,
+    csv_values,
     read_date,
     read_integer,
-    read_number,
     read_seconds,
     timestamp_of,
     without_byte_order_mark,
 )
 from desklens.operators.scale.balance import spread
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.tables import Source, open_table
+from desklens.sources.tables import TRADE_FIELDS, Source, open_table
 from desklens.sources.text_files import is_table, read_lines
 
 # The required header names, and the tape's column for each.
@@ -42,8 +41,18 @@ HEADER_NAMES = {
 # The instrument of files that lie in no instrument's subfolder.
 DEFAULT_INSTRUMENT = "default"
 
-_DATE, _TIME, _CLIENT, _SIDE, _FIRST_NUMBER = range(5)
-_NUMBERS = list(HEADER_NAMES.values())[_FIRST_NUMBER:]
+_NUMBERS = [name for name, kind in TRADE_FIELDS.items() if kind == "double"]
+_LARGEST_NUMBER = f"greatest({', '.join(f'abs({name})' for name in _NUMBERS)})"
+
+# Why a line is rejected: the first of these conditions that holds.
+_LINE_FAULTS = {
+    "broken_quoting": "fields IS NULL",
+    "wrong_field_count": "size(fields) <> width",
+    "bad_date": "trade_day IS NULL",
+    "bad_time": "seconds IS NULL",
+    "bad_side": "has_side AND side IS NULL",
+    "bad_number": f"NOT well_spelt OR {_LARGEST_NUMBER} = double('inf')",
+}
 
 ACCEPTED_SCHEMA = (
     "file_id bigint, line_no int, instrument string, ts timestamp_ntz, client string, side int, "
@@ -124,12 +133,15 @@ def audit(table: DataFrame) -> DataFrame:
     """Per file: its status, its lines' fate, and the first file with the same content."""
     checked = TradeFiles.from_table(table)
     keyed = checked.files.withColumn("content", content_key())
-    firsts = Lookup.store(keyed.groupBy("content").agg(F.min("file_id").alias("first_file_id")))
+    contents = keyed.groupBy("content").agg(
+        F.count("*").alias("copies"), F.min("file_id").alias("first_copy")
+    )
+    resent = Lookup.store(contents.where("copies > 1"))
     counts = checked.lines.groupBy("file_id").agg(
         F.count("*").alias("lines"), F.count("reason").alias("rejected")
     )
     return (
-        firsts.attach(keyed, ["content"], "file_id")
+        resent.attach(keyed, ["content"], "file_id")
         .join(counts, "file_id", "left")
         .selectExpr(
             "file_id",
@@ -137,17 +149,16 @@ def audit(table: DataFrame) -> DataFrame:
             "missing_columns",
             "nvl(lines - rejected, 0) AS accepted_lines",
             "nvl(rejected, 0) AS rejected_lines",
-            "first_file_id",
+            "nvl(first_copy, file_id) AS first_file_id",
         )
     )
 
 
 def _check_headers(files: DataFrame, first_line: Column) -> DataFrame:
     """Add the header's ``width``, the ``places`` of the required names, and the verdict on them."""
-    required = F.expr(f"array({', '.join(map(repr, HEADER_NAMES))})")
-    names = F.coalesce(F.transform(csv_fields(F.col("header")), csv_value), F.array())
-    places = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
-    absent = F.filter(required, lambda _, index: F.col("places")[index] == 0)
+    names = F.coalesce(csv_values(F.col("header")), F.array())
+    places = F.array(*(F.expr(f"int(array_position(names, '{name}'))") for name in HEADER_NAMES))
+    absent = (F.expr(f"if(places[{n}] = 0, '{name}', null)") for n, name in enumerate(HEADER_NAMES))
     status = F.expr(
         "CASE WHEN header IS NULL THEN 'empty'"
         " WHEN array_contains(places, 0) THEN 'missing_columns' ELSE 'ok' END"
@@ -157,34 +168,32 @@ def _check_headers(files: DataFrame, first_line: Column) -> DataFrame:
         {
             "width": F.size("names"),
             "status": status,
-            "missing_columns": F.when(status == "missing_columns", F.array_join(absent, ",")),
+            "missing_columns": F.when(status == "missing_columns", F.concat_ws(",", *absent)),
         }
     )
 
 
 def _check_lines(lines: DataFrame) -> DataFrame:
-    values = F.transform("places", lambda place: csv_value(F.get("fields", place - 1)))
-    texts = F.col("texts")
-    number_texts = F.slice(texts, _FIRST_NUMBER + 1, len(_NUMBERS))
-    typed = derive_once(
-        lines.withColumn("fields", csv_fields(F.col("line"))).withColumn("texts", values),
-        trade_day=read_date(texts[_DATE]),
-        seconds=read_seconds(texts[_TIME]),
-        side=read_integer(texts[_SIDE]),
-        numbers=F.transform(number_texts, read_number),
-    )
-    numbers_read, numbers_given = (F.size(F.array_compact(n)) for n in ("numbers", number_texts))
-    reason = (
-        F.when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .when(F.col("trade_day").isNull(), "bad_date")
-        .when(F.col("seconds").isNull(), "bad_time")
-        .when(F.col("side").isNull() & texts[_SIDE].isNotNull(), "bad_side")
-        .when(numbers_read < numbers_given, "bad_number")
+    texts = {
+        name: F.expr(f"get(fields, places[{place}] - 1)")
+        for place, name in enumerate(HEADER_NAMES.values())
+    }
+    checked = derive_once(
+        lines.withColumn("fields", csv_values(F.col("line"))),
+        trade_day=read_date(texts["trade_date"]),
+        seconds=read_seconds(texts["trade_time"]),
+        client=F.nullif(texts["client"], F.lit("")),
+        side=read_integer(texts["side"]),
+        has_side=texts["side"] != "",
+        well_spelt=all_decimals(*(texts[name] for name in _NUMBERS)),
     )
-    ts = timestamp_of(F.col("trade_day"), F.col("seconds"))
-    return typed.withColumns({"reason": reason, "ts": ts, "client": texts[_CLIENT]}).selectExpr(
-        *("file_id", "line_no", "instrument", "trade_day", "ts", "client", "side", "reason"),
-        *(f"numbers[{index}] AS {name}" for index, name in enumerate(_NUMBERS)),
+    typed = derive_once(checked, **{name: texts[name].try_cast("double") for name in _NUMBERS})
+    derived = {
+        "reason": first_fault(_LINE_FAULTS),
+        "ts": timestamp_of(F.col("trade_day"), F.col("seconds")),
+    }
+    return typed.withColumns(derived).selectExpr(
+        *("file_id", "line_no", "instrument", "trade_day", "ts", "client", "side", *_NUMBERS),
+        "reason",
         "if(reason IS NULL, null, line) AS line",
     )

@@ -3,13 +3,14 @@
 Each step writes its own subfolder, so repeating a step after a failure doubles nothing.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.sources.filesystem import child, exists, list_names, write_json
+from desklens.sources.filesystem import child, exists, write_json
 from desklens.sources.tables import publish_table
 
 
@@ -46,9 +47,10 @@ class AppendTable:
 class KeyedTable:
     """One current row per key, where an update costs only the rows that it changes.
 
-    A version holds the new rows of the keys that it touches, and counts once its commit marker
-    exists. Reading lays these over the last snapshot, which is renewed every ``compact_every``
-    versions. Null is a key like any other. A row that meets the SQL ``removed`` deletes its key.
+    Versions count up from 0. Each holds the new rows of the keys that it touches, and counts once
+    its commit marker exists. Reading lays them over the last snapshot, which is renewed every
+    ``compact_every`` versions. Null is a key like any other. A row that meets the SQL ``removed``
+    deletes its key.
     """
 
     spark: SparkSession
@@ -58,19 +60,24 @@ class KeyedTable:
     removed: str = "false"
     compact_every: int = 32
 
-    def versions(self) -> list[int]:
-        return self._committed("changes")
+    def has(self, version: int) -> bool:
+        return self._is_committed("changes", version)
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        """Found by bisection, since listing would slow a stream down as its commits pile up."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda version: not self.has(version))
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, one per key, unless this version has been committed already."""
-        versions = self.versions()
-        if version in versions:
+        if self.has(version):
             return
+        if version and not self.has(version - 1):
+            raise ValueError(f"{self.folder} lacks the version before {version}")
         self._publish("changes", version, rows)
-        if versions and len(versions) % self.compact_every == 0:
+        if version and version % self.compact_every == 0:
             self._publish("snapshot", version, self.read())
 
     def changes(self, version: int) -> DataFrame:
@@ -79,30 +86,33 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
-        versions = [number for number in self.versions() if before is None or number < before]
-        if not versions:
+        end = self.next_version() if before is None else before
+        if end == 0:
             return self._scan("changes")
-        snapshots = [number for number in self._committed("snapshot") if number <= versions[-1]]
-        kind, start = ("snapshot", snapshots[-1]) if snapshots else ("changes", versions[0])
-        rows = self._scan(kind, start)
-        if later := [number for number in versions if number > start]:
-            changed, keys = self._scan("changes", *later), list(self.keys)
-            newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
-            current = changed.groupBy(*keys).agg(newest).select("row.*") if later[1:] else changed
-            same_key = [rows[key].eqNullSafe(changed[key]) for key in keys]
-            rows = current.unionByName(rows.join(changed, same_key, "anti"))
+        due = reversed(range(self.compact_every, end, self.compact_every))
+        start = next((version for version in due if self._is_committed("snapshot", version)), 0)
+        rows = self._scan("snapshot" if start else "changes", start)
+        if later := range(start + 1, end):
+            changed = self._scan("changes", *later)
+            same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
+            newest = self._newest(changed) if len(later) > 1 else changed
+            rows = newest.unionByName(rows.join(changed, same_key, "anti"))
         return rows.where(f"NOT ({self.removed})")
 
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
+        return changed.groupBy(*self.keys).agg(row).select("row.*")
+
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
-        name, types = _name(kind, version), self._scan(kind).dtypes
-        typed = (f"cast({column} AS {dtype}) AS {column}" for column, dtype in types)
-        publish_table(rows.selectExpr(*typed), self.folder, name)
-        write_json(self.spark, child(self.folder, "_commits", f"{name}.json"), {"version": version})
-
-    def _committed(self, kind: str) -> list[int]:
-        names = list_names(self.spark, child(self.folder, "_commits"))
-        markers = (name for name in names if name.startswith(kind) and name.endswith(".json"))
-        return [int(name.removeprefix(f"{kind}-").removesuffix(".json")) for name in markers]
+        typed = (f"cast({name} AS {dtype}) AS {name}" for name, dtype in self._scan(kind).dtypes)
+        publish_table(rows.selectExpr(*typed), self.folder, _name(kind, version))
+        write_json(self.spark, self._marker(kind, version), {"version": version})
+
+    def _is_committed(self, kind: str, version: int) -> bool:
+        return exists(self.spark, self._marker(kind, version))
+
+    def _marker(self, kind: str, version: int) -> str:
+        return child(self.folder, "_commits", f"{_name(kind, version)}.json")
 
     def _scan(self, kind: str, *versions: int) -> DataFrame:
         paths = (child(self.folder, _name(kind, version)) for version in versions)

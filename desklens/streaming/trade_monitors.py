@@ -33,7 +33,7 @@ class _Monitor(StreamingJob):
         self.table = KeyedTable(spark, child(folder, "current"), self.schema, self.keys)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.table.versions():
+        if self.table.has(batch):
             # Spark saves a batch's state only while its rows are read, also when it is repeated.
             rows.write.format("noop").mode("append").save()
         else:

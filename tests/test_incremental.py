@@ -24,6 +24,8 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
         table.commit(version, frame(spark, schema, rows))
     table.commit(4, frame(spark, schema, [("repeated", 0)]))
 
+    with pytest.raises(ValueError, match="lacks the version before 6"):
+        table.commit(6, frame(spark, schema, []))
     assert dict(table.read().collect()) == {"a": 5, "b": 4, None: 3}
     assert dict(table.read(before=3).collect()) == {"b": 2, None: 3}
     scanned = {path.split("/")[-2] for path in table.read().inputFiles()}

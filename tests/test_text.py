@@ -52,21 +52,18 @@ def test_reader_is_strict(spark, reader):
     assert dict(zip(expected, _apply(spark, reader, list(expected)))) == expected
 
 
-def test_csv_fields_follow_the_quoting_rules(spark):
+def test_csv_values_follow_the_quoting_rules(spark):
     expected = {
-        "a,,b,": ["a", None, "b", None],
-        '"a,b","",c"d': ["a,b", None, 'c"d'],
+        "a,,b,": ["a", "", "b", ""],
+        '"a,b","",c"d': ["a,b", "", 'c"d'],
         '"say ""hi""",""""': ['say "hi"', '"'],
         ' "a",b': [' "a"', "b"],
         '"a"b,c': None,
         'a,"open': None,
         '"' + 'x""' * 20000 + '"': ['x"' * 20000],
+        '"a",' * 20000: ["a"] * 20000 + [""],
     }
-
-    def values(line):
-        return F.transform(text.csv_fields(line), text.csv_value)
-
-    assert _apply(spark, values, list(expected)) == list(expected.values())
+    assert _apply(spark, text.csv_values, list(expected)) == list(expected.values())
 
 
 def test_significant_digits_match_printf(spark):
