@@ -173,30 +173,44 @@ def _history(rows: DataFrame, series: WindowSpec) -> DataFrame:
     }
     frames = [f"side * m0_change_{lag} AS side_m0_change_{lag}" for lag in MOMENTUM_LAGS]
     for length, fewest in FRAME_MIN_VALUES.items():
-        frames += _frame_features(length, fewest)
+        frames += _volatility(length, fewest) + _signed_flow(length) + _mean_spread(length, fewest)
     chunks = rows.withColumns(changes).withColumns(latest).withColumns(earlier)
     return chunks.selectExpr("*", *frames).select(*rows.columns, *HISTORY)
 
 
-def _frame_features(length: int, fewest: int) -> list[str]:
-    """SQL for one frame's features. Variances merge about their means, so nothing cancels."""
-    ages = range(length // _CHUNK)
+def _merged(length: int, totals: str, term: str) -> str:
+    """SQL that adds ``term`` over a frame's chunks, in which ``chunk`` stands for their totals."""
+    chunks = (f"{totals}_{age}" for age in range(length // _CHUNK))
+    return "(" + " + ".join(f"nvl({term.replace('chunk', chunk)}, 0)" for chunk in chunks) + ")"
 
-    def merged(term: str) -> str:
-        return f"({' + '.join(f'nvl({term.format(age)}, 0)' for age in ages)})"
 
-    steps, drift, spreads = (f"{name}_in_{length}" for name in ("steps", "drift", "spreads"))
-    flow, mean_spread = f"signed_flow_{length}", f"spread_roll_mean_{length}"
-    offset = "steps_{0}.mean - " + drift
-    squares = merged("steps_{0}.count * (steps_{0}.variance + pow(" + offset + ", 2))")
-    any_flow = f"coalesce({', '.join(f'flows_{age}.sum' for age in ages)})"
+def _volatility(length: int, fewest: int) -> list[str]:
+    """The chunks' variances are merged about their means, so nothing cancels."""
+    count, mean = f"steps_in_{length}", f"mean_step_{length}"
+    total = _merged(length, "steps", "chunk.count * chunk.mean")
+    about_mean = f"chunk.count * (chunk.variance + pow(chunk.mean - {mean}, 2))"
+    deviation = f"sqrt({_merged(length, 'steps', about_mean)} / ({count} - 1))"
     return [
-        f"{merged('steps_{}.count')} AS {steps}",
-        f"try_divide({merged('steps_{0}.count * steps_{0}.mean')}, {steps}) AS {drift}",
-        f"if({steps} < {fewest}, null, sqrt({squares} / ({steps} - 1))) AS m0_volatility_{length}",
-        f"if({any_flow} IS NULL, null, {merged('flows_{}.sum')}) AS {flow}",
+        f"{_merged(length, 'steps', 'chunk.count')} AS {count}",
+        f"try_divide({total}, {count}) AS {mean}",
+        f"if({count} < {fewest}, null, {deviation}) AS m0_volatility_{length}",
+    ]
+
+
+def _signed_flow(length: int) -> list[str]:
+    flow, total = f"signed_flow_{length}", _merged(length, "flows", "chunk.sum")
+    sums = ", ".join(f"flows_{age}.sum" for age in range(length // _CHUNK))
+    return [
+        f"if(coalesce({sums}) IS NULL, null, {total}) AS {flow}",
         f"side * {flow} AS side_{flow}",
-        f"{merged('spreads_{}.count')} AS {spreads}",
-        f"if({spreads} < {fewest}, null, {merged('spreads_{}.sum')} / {spreads}) AS {mean_spread}",
-        f"try_divide(spread, {mean_spread}) AS spread_ratio_{length}",
+    ]
+
+
+def _mean_spread(length: int, fewest: int) -> list[str]:
+    count, mean = f"spreads_in_{length}", f"spread_roll_mean_{length}"
+    total = _merged(length, "spreads", "chunk.sum")
+    return [
+        f"{_merged(length, 'spreads', 'chunk.count')} AS {count}",
+        f"if({count} < {fewest}, null, {total} / {count}) AS {mean}",
+        f"try_divide(spread, {mean}) AS spread_ratio_{length}",
     ]

@@ -164,12 +164,11 @@ class AdversityModels:
 
         The client's indicators count as one input.
         """
-        kinds, numeric = _chosen(self.candidates), len(NUMERIC_FEATURES)
-        horizons = []
-        for tau, classifier in self.classifiers.items():
-            shares = classifier.model.featureImportances.toArray().tolist()
+        numeric, horizons = len(NUMERIC_FEATURES), []
+        for tau, kind, model in self.classifiers.values():
+            shares = model.featureImportances.toArray().tolist()
             shares[numeric:] = [float(sum(shares[numeric:]))]
-            horizons.append({"tau": tau, "model": kinds[tau], "shares": shares})
+            horizons.append({"tau": tau, "model": kind, "shares": shares})
         by_name = F.map_from_arrays(F.lit([*NUMERIC_FEATURES, "client"]), "shares")
         rows = constant_rows(spark, horizons).select(
             "tau", "model", F.explode(by_name).alias("feature", "importance")

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 _BINS = 4096
 
 # The first pass knows no range, so its bins are logarithmic: 32 per doubling, ordered by sign.
-_LOG_BIN = "coalesce(bigint(signum(value)) * floor(32 * (log2(abs(value)) + 1100)), 0)"
-_LINEAR_BIN = f"floor((value - low) / (high - low) * {_BINS})"
+_FIRST_BIN = "nvl(signum(value) * floor(32 * (log2(abs(value)) + 1100)), 0)"
+# Later passes divide the range evenly, or give each value its own bin once they are that few.
+_LATER_BIN = f"if(inside <= {_BINS}, value, floor((value - low) / (high - low) * {_BINS}))"
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The range that holds a column's middle, and how many values lie on either side of it."""
+    """The range that holds a column's middle, and how many values lie below, in and above it."""
 
     column: str
     low: float = float("-inf")
     high: float = float("inf")
     below: int = 0
+    inside: int = 0
     above: int = 0
 
 
@@ -37,7 +39,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     An even count gives the mean of the middle two. ``rows`` is scanned once per pass.
     """
     medians = dict.fromkeys(columns)
-    searches, binning = [_Search(column) for column in columns], _LOG_BIN
+    searches, binning = [_Search(column) for column in columns], _FIRST_BIN
     while searches:
         middle, narrowed = _middle_bins(rows, searches, binning), []
         for index, bins in groupby(middle, key=lambda row: row.search):
@@ -47,24 +49,24 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
             elif first.low == first.high:
                 medians[column] = first.low
             else:
-                narrowed.append(_Search(column, first.low, first.high, first.below, first.above))
-        searches, binning = narrowed, _LINEAR_BIN
+                counts = first.below, first.size, first.above
+                narrowed.append(_Search(column, first.low, first.high, *counts))
+        searches, binning = narrowed, _LATER_BIN
     return medians
 
 
 def _middle_bins(rows: DataFrame, searches: list[_Search], binning: str) -> list[Row]:
     """For each search in order, the one or two bins that hold its middle values."""
 
-    def of_search(field: str, kind: str) -> str:
+    def known(field: str, kind: str) -> str:
         values = ", ".join(f"{kind}('{getattr(search, field)!r}')" for search in searches)
         return f"array({values})[search]"
 
     columns = ", ".join(f"double(`{search.column}`)" for search in searches)
+    ranges = (f"{known(field, 'double')} AS {field}" for field in ("low", "high", "inside"))
     histogram = (
         rows.selectExpr(f"posexplode(array({columns})) AS (search, value)")
-        .selectExpr(
-            "*", f"{of_search('low', 'double')} AS low", f"{of_search('high', 'double')} AS high"
-        )
+        .selectExpr("*", *ranges)
         .where("value BETWEEN low AND high AND abs(value) < double('inf')")
         .groupBy("search", F.expr(binning).alias("bin"))
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
@@ -74,8 +76,8 @@ def _middle_bins(rows: DataFrame, searches: list[_Search], binning: str) -> list
     so_far = F.sum("size").over(ascending)
     placed = histogram.withColumns(
         {
-            "below": F.expr(of_search("below", "bigint")) + so_far - F.col("size"),
-            "above": F.expr(of_search("above", "bigint")) + F.sum("size").over(everything) - so_far,
+            "below": F.expr(known("below", "bigint")) + so_far - F.col("size"),
+            "above": F.expr(known("above", "bigint")) + F.sum("size").over(everything) - so_far,
         }
     )
     middle = placed.where("abs(below - above) <= size").collect()

@@ -25,8 +25,8 @@ _BLOCKS_PER_SHARE = 8
 class Series:
     """Timed trades, ready for ordered windows.
 
-    If any series was cut, ``block_rows`` is set, and the rows say whether theirs was in ``cut``.
-    They then carry their ``block`` and their ``place`` in the series, from 1. Series left whole
+    If any series was cut, ``block_rows`` is set and every row has three more columns: whether its
+    series is ``cut``, its ``block``, and its ``place`` in the series, from 1. Series left whole
     have block 0 and a null place.
     """
 

@@ -120,7 +120,8 @@ def stream_table(
         # The file source watches folders and patterns only, so one file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(columns_ddl(SCHEMAS[table]))
+    # By default Spark skips a file that was written a week before the newest one that it has seen.
+    reader = spark.readStream.schema(columns_ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -61,3 +61,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors for the length of a block. A lost part is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -14,6 +14,7 @@ from desklens.sources.trade_files import (
     content_key,
 )
 from desklens.sources.versioned import AppendTable
+from desklens.sources.workspace import cached
 from desklens.streaming.runner import StreamingJob
 
 
@@ -40,16 +41,13 @@ class TradeFileIngest(StreamingJob):
         firsts = copies.agg(F.min("file_id").alias("file_id"))
         new = self.loaded.append(batch, self.loaded.unseen(firsts, "content", before=batch))
         checked = TradeFiles.from_table(rows.join(new, "file_id", "semi"))
-        checked.lines.persist()
-        try:
+        with cached(checked.lines):
             together(
                 rows.sparkSession,
                 lambda: self.trades.append(batch, checked.accepted_lines()),
                 lambda: self.rejected_lines.append(batch, checked.rejected_lines()),
                 lambda: self.rejected_files.append(batch, checked.rejected_files()),
             )
-        finally:
-            checked.lines.unpersist()
 
     def result(self) -> DataFrame:
         """What the table holds per instrument and date."""

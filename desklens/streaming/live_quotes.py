@@ -16,6 +16,7 @@ from desklens.operators.quoting.states import skewed_quotes
 from desklens.operators.scale.series import SERIES_KEYS, SERIES_ORDER
 from desklens.sources.filesystem import child
 from desklens.sources.versioned import KeyedTable
+from desklens.sources.workspace import cached
 from desklens.streaming.runner import StreamingJob
 
 _TAIL_FIELDS = (*SERIES_ORDER, "m0", "alpha")
@@ -55,7 +56,8 @@ class LiveQuotes(StreamingJob):
         )
         tails = _tails(rows.drop("size").unionByName(stored.select(*keys, F.inline("tail"))))
         states = totals.join(tails, keys).withColumn("eta", F.lit(1.0))
-        self.table.commit(batch, skewed_quotes(states))
+        with cached(rows):
+            self.table.commit(batch, skewed_quotes(states))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("tail")

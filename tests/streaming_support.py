@@ -1,5 +1,6 @@
 """Feeding a streaming job in several batches, with a crash in between."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +13,9 @@ from desklens.sources.tables import stream_table, table_path
 from desklens.streaming.runner import StreamingJob
 from tests.support import Stop
 
+# The last file arrives with this old modification time, as a copied file may.
+YEARS_AGO = 1_500_000_000
+
 
 def run_with_a_crash(
     spark: SparkSession,
@@ -40,4 +44,6 @@ def run_with_a_crash(
     deliver(2)
     with pytest.raises(StreamingQueryException, match="lost after writing"):
         crashing.run(deliver(0))
-    return make_job().run(deliver(1))
+    last = deliver(1)
+    os.utime(inbox / "1.parquet", (YEARS_AGO, YEARS_AGO))
+    return make_job().run(last)

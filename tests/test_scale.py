@@ -78,7 +78,7 @@ def test_exact_medians_match_a_sort(spark):
         "with_gaps": lambda: dice.choice([None, math.nan, math.inf, dice.random(), dice.random()]),
         "nothing": lambda: None,
     }
-    rows = [{name: make() for name, make in makers.items()} for _ in range(2000)]
+    rows = [{name: make() for name, make in makers.items()} for _ in range(20_000)]
     table = frame(spark, ", ".join(f"{name} double" for name in makers), rows)
 
     def by_sorting(name: str) -> float | None:
