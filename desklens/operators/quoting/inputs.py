@@ -24,9 +24,7 @@ def quote_inputs(timed: DataFrame) -> Series:
         alpha = clip(F.coalesce(finite(F.col("alpha")), alpha), 0.0, 1.0)
     exit_mid = F.expr(f"({' + '.join(LATER_MIDS)}) / {len(LATER_MIDS)}")
     needed = ["side", "volume", "m0", alpha.alias("alpha"), exit_mid.alias("exit_mid")]
-    series = Series.of(timed, *needed).look_back(SIGMA_TRADES + 1, _with_sigma).with_span()
-    eta = F.expr("(seconds - first_second) / greatest(last_second - first_second, 1)")
-    return series.with_rows(series.rows.withColumn("eta", eta).drop("first_second", "last_second"))
+    return Series.of(timed, *needed).look_back(SIGMA_TRADES + 1, _with_sigma_and_eta)
 
 
 def daily_sigma(timed: DataFrame) -> DataFrame:
@@ -60,6 +58,7 @@ def whole_day_sigma() -> Column:
     return F.coalesce(F.sqrt(mean_square_return()), F.lit(SIGMA_FLOOR))
 
 
-def _with_sigma(rows: DataFrame, series: WindowSpec) -> DataFrame:
+def _with_sigma_and_eta(rows: DataFrame, series: WindowSpec) -> DataFrame:
     recent = mean_square_return().over(series.rowsBetween(-SIGMA_TRADES, -1))
-    return with_return(rows, series).withColumn("sigma", quoting_sigma(recent))
+    eta = F.expr("(seconds - first_second) / greatest(last_second - first_second, 1)")
+    return with_return(rows, series).withColumns({"sigma": quoting_sigma(recent), "eta": eta})

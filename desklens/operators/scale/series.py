@@ -19,20 +19,19 @@ SERIES_KEYS = ("instrument", "trade_day")
 SERIES_ORDER = ("seconds", "trade_id")
 
 _BLOCKS_PER_SHARE = 8
+_LAYOUT = ("cut", "block", "place", "first_second", "last_second")
 
 
 @dataclass(frozen=True)
 class Series:
     """Timed trades, ready for ordered windows.
 
-    If any series was cut, ``block_rows`` is set and every row has three more columns: whether its
-    series is ``cut``, its ``block``, and its ``place`` in the series, from 1. Series left whole
-    have block 0 and a null place.
+    If any series was cut, ``block_rows`` is set, and every row tells whether its series is ``cut``
+    and which ``block`` it is in. Series left whole have block 0.
     """
 
     rows: DataFrame
     block_rows: int | None = None
-    cut_spans: DataFrame | None = None
 
     @classmethod
     def of(cls, timed: DataFrame, *columns: Column | str) -> "Series":
@@ -48,9 +47,11 @@ class Series:
         # Unlike the join, this filter reaches the scan, before any date is parsed.
         busy = F.col("instrument").isin(list({row.instrument for row in hot.collect()}))
         long = number_rows(timed.where(busy).join(hot, keys, "semi"), keys, SERIES_ORDER, "place")
-        long = long.selectExpr("*", "true AS cut", f"(place - 1) div {block_rows} AS block")
+        long = long.join(hot.drop("size"), keys).selectExpr(
+            "*", "true AS cut", f"(place - 1) div {block_rows} AS block"
+        )
         short = timed.join(hot, keys, "anti").selectExpr("*", "false AS cut", "0L AS block")
-        return cls(long.unionByName(short, allowMissingColumns=True), block_rows, hot.drop("size"))
+        return cls(long.unionByName(short, allowMissingColumns=True), block_rows)
 
     @property
     def is_cut(self) -> bool:
@@ -68,45 +69,48 @@ class Series:
     ) -> "Series":
         """Apply ``derive(rows, window)``, which may look up to ``depth`` trades back.
 
-        Each block borrows copies of the ``depth`` trades before it, and drops them afterwards.
+        The rows also know their ``place`` in the whole series, from 1, and its ``first_second`` and
+        ``last_second``. Each block borrows copies of the ``depth`` trades before it, and drops them
+        afterwards.
         """
+        window = self._window()
+        block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        landmarks = {
+            "place": F.row_number().over(window).cast("bigint"),
+            "first_second": F.min("seconds").over(block),
+            "last_second": F.max("seconds").over(block),
+        }
         if not self.is_cut:
-            return self.with_rows(derive(self.rows, self.window()))
+            return self.with_rows(derive(self.rows.withColumns(landmarks), window))
+
         last_borrower = F.expr(f"coalesce((place - 1 + {depth}) div {self.block_rows}, 0)")
-        lent = self.rows.withColumnRenamed("block", "_home").withColumn(
-            "block", F.explode(F.sequence("_home", last_borrower))
+        lent = (
+            self.rows.withColumnRenamed("block", "_home")
+            .withColumn("block", F.explode(F.sequence("_home", last_borrower)))
+            .withColumns({name: F.coalesce(name, own) for name, own in landmarks.items()})
         )
-        derived = derive(lent, self.window())
-        return self.with_rows(derived.where("block = _home").drop("_home"))
+        return self.with_rows(derive(lent, window).where("block = _home").drop("_home"))
 
-    def ranged_by_date(self) -> "Series":
-        """Shuffle the blocks in date order, so that each task later writes few date partitions."""
-        others = (key for key in self.block_keys if key != "trade_day")
-        return self.with_rows(self.rows.repartitionByRange("trade_day", *others))
+    def opens_block(self) -> Column:
+        """Whether a trade is the first of its block, after :meth:`look_back`."""
+        later_blocks = f" OR cut AND (place - 1) % {self.block_rows} = 0" if self.is_cut else ""
+        return F.expr(f"place = 1{later_blocks}")
 
-    def numbered(self, name: str) -> "Series":
-        """Add each trade's position in its series, from 1."""
-        position = F.row_number().over(self.window()).cast("bigint")
-        if self.is_cut:
-            position = F.coalesce("place", position)
-        return self.with_rows(self.rows.withColumn(name, position))
+    def numbered_by_date(self, name: str) -> DataFrame:
+        """The trades with their position in the series, from 1.
 
-    def with_span(self) -> "Series":
-        """Add ``first_second`` and ``last_second``, when the series starts and ends."""
-        block = self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        span = {
-            "first_second": F.min("seconds").over(block),
-            "last_second": F.max("seconds").over(block),
-        }
-        rows = self.rows
+        They are shuffled in date order, so that each task later writes few date partitions.
+        """
+        others = (key for key in self.block_keys if key != "trade_day")
+        position = F.row_number().over(self._window()).cast("bigint")
         if self.is_cut:
-            rows = rows.join(self.cut_spans, list(SERIES_KEYS), "left")
-            span = {name: F.coalesce(name, in_block) for name, in_block in span.items()}
-        return self.with_rows(rows.withColumns(span))
+            position = F.coalesce("place", position)
+        ranged = self.rows.repartitionByRange("trade_day", *others)
+        return ranged.withColumn(name, position).drop(*_LAYOUT)
 
     def running_sum(self, name: str, value: str, by: Sequence[str] = ()) -> "Series":
         """Add the sum of ``value`` up to and including each trade, separately per ``by``."""
-        so_far = self.window(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self._window(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         if not self.is_cut:
             return self.with_rows(self.rows.withColumn(name, F.sum(value).over(so_far)))
 
@@ -120,9 +124,8 @@ class Series:
         return self.with_rows(rows.drop("_carried"))
 
     def trades(self) -> DataFrame:
-        """The rows without the columns that describe the cut."""
-        return self.rows.drop("cut", "block", "place") if self.is_cut else self.rows
+        """The rows without the columns that describe their series."""
+        return self.rows.drop(*_LAYOUT)
 
-    def window(self, *extra_keys: str) -> WindowSpec:
-        """One block's trades in order."""
+    def _window(self, *extra_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.block_keys, *extra_keys).orderBy(*SERIES_ORDER)

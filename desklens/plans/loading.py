@@ -24,7 +24,7 @@ def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
     """
     trades = open_tape(spark, tape)
     timed = stamp(trades).where(is_timed())
-    ordered = Series.of(timed).ranged_by_date().numbered("seq").trades().drop("seconds")
+    ordered = Series.of(timed).numbered_by_date("seq").drop("seconds")
     writer = ordered.write.partitionBy("trade_day").mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic")
 
