@@ -92,5 +92,15 @@ def unfold_horizons(rows: DataFrame, keep: Sequence[str | Column], *names: str)
     return per_horizon(rows, keep, lambda tau: {name: F.col(f"{name}_{tau}") for name in names})
 
 
+def lacking_in(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of some distinct ``rows`` whose keys ``known`` doesn't hold.
+
+    Catalyst would push an anti join below the step that made the rows distinct, where all copies
+    of a key meet in one task. It leaves an outer join in place.
+    """
+    marked = known.select(*keys, F.lit(True).alias("_known"))
+    return rows.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)

@@ -146,7 +146,7 @@ def predict(
 
 
 def _boost(rows: DataFrame, settings: TreeSettings, has_holdout: bool) -> GBTClassificationModel:
-    """Add trees until one no longer lowers the loss of the held-out rows."""
+    """Add trees until one no longer lowers the loss of the held-out rows; without any, just one."""
     learner = GBTClassifier(
         stepSize=settings.learning_rate,
         maxIter=settings.max_rounds,

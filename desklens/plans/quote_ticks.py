@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from desklens.functions.frames import lacking_in
 from desklens.operators.rates.ticks import (
     QUOTE_KEYS,
     TICK_HISTORY,
@@ -40,8 +41,7 @@ class StoredQuotes:
             return
         quotes = self.table.read()
         new = self.log.append(version, self.log.unseen(distinct_ticks(ticks), "tick_id", version))
-        unquoted = new.select(*QUOTE_KEYS).distinct().join(quotes, list(QUOTE_KEYS), "left")
-        unquoted = Lookup.store(unquoted.where("ticks IS NULL").select(*QUOTE_KEYS))
+        unquoted = Lookup.store(lacking_in(quotes, new.select(*QUOTE_KEYS).distinct(), QUOTE_KEYS))
         self.unknown.append(version, unquoted.attach(new, QUOTE_KEYS, "tick_id", "inner"))
         self.table.commit(version, apply_ticks(quotes, new, "inner"))
 

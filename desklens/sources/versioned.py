@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.functions.frames import lacking_in
 from desklens.sources.filesystem import child, exists, write_json
 from desklens.sources.tables import publish_table
 
@@ -34,13 +35,8 @@ class AppendTable:
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
-        """Those of ``rows``, one per ``key``, whose key no earlier batch holds.
-
-        Catalyst would push an anti join below the step that made the rows distinct, where all
-        copies of a key meet in one task. It leaves an outer join in place.
-        """
-        seen = self.read(before).select(key, F.lit(True).alias("_seen"))
-        return rows.join(seen, key, "left").where("_seen IS NULL").drop("_seen")
+        """Those of ``rows``, one per ``key``, whose key no earlier batch holds."""
+        return lacking_in(self.read(before), rows, [key])
 
 
 @dataclass(frozen=True)
