@@ -44,6 +44,7 @@ JOBS = (
     book_pricing.shock_books,
     case_valuation.value_cases,
     streams.watch_trade_files,
+    streams.watch_drop_folder,
     streams.watch_adversity,
     streams.watch_flow,
     streams.watch_resends,

@@ -30,8 +30,12 @@ def quote_risks(terms: DataFrame, curves: Lookup, keep: Sequence[str] = ()) -> D
     There is one row per swap and pillar, zeros included, and one column per variant, null where
     that variant has no solution. ``curves`` must have been bootstrapped with Jacobians.
     """
-    exposures = _exposures(terms, curves, keep)
-    quotes = exposures.select("*", F.posexplode("days").alias("quote", "t_days"))
+    # A node depends on the quotes up to its own. The final node adds the zeros of all later ones.
+    quotes = (
+        _exposures(terms, curves, keep)
+        .selectExpr("*", "explode(sequence(0, if(is_final, size(days) - 1, node))) AS quote")
+        .withColumn("t_days", F.expr("days[quote]"))
+    )
     cash_slope = f"if(quote = node, -exp(cash_log_df[node]) * t_days / {DAYS_PER_YEAR}, 0)"
     risks = []
     for name, (log_df, _) in VARIANTS.items():
@@ -54,5 +58,6 @@ def _exposures(terms: DataFrame, curves: Lookup, keep: Sequence[str]) -> DataFra
     values = {name: paid * F.col(name) for name in VARIANTS}
     nodes = with_nodes(discount_payments(priceable(terms, curves)).withColumns(values))
     sums = (F.expr(f"sum({name} * {method}) AS {name}") for name, (_, method) in VARIANTS.items())
-    exposures = nodes.groupBy("swap_id", "curve_id", *keep, "node").agg(*sums)
+    is_final = F.expr("any(t = maturity_days AND node = segment + ceil(u)) AS is_final")
+    exposures = nodes.groupBy("swap_id", "curve_id", *keep, "node").agg(*sums, is_final)
     return curves.attach(exposures, ["curve_id"], "swap_id", "inner")

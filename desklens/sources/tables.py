@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from desklens.functions.frames import require_columns
 from desklens.functions.markouts import LATER_MIDS
@@ -109,6 +110,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return open_table(spark, table_path(data_dir, table), table)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of files of any age. By default Spark skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -120,8 +126,7 @@ def stream_table(
         # The file source watches folders and patterns only, so one file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    # By default Spark skips a file that was written a week before the newest one that it has seen.
-    reader = spark.readStream.schema(columns_ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
+    reader = arriving_files(spark).schema(columns_ddl(SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

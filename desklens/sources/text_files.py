@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from desklens.operators.scale.numbering import number_pieces
 from desklens.sources.filesystem import child, qualified
-from desklens.sources.tables import Source
+from desklens.sources.tables import Source, arriving_files
 
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
@@ -35,9 +35,13 @@ def file_id() -> Column:
 
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """One row per small, non-empty file, with ``file_id``, ``file_name`` and ``body``."""
-    files = folder_reader(spark).text(str(folder), wholetext=True)
-    named = files.select(file_name(spark, folder).alias("file_name"), F.col("value").alias("body"))
-    return named.select(file_id().alias("file_id"), "*")
+    return _as_bodies(folder_reader(spark).text(str(folder), wholetext=True), folder)
+
+
+def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_bodies`, for the files that arrive in a folder."""
+    files = arriving_files(spark).text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return _as_bodies(files, folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +63,8 @@ def write_text_files(files: DataFrame, folder: str, name: str) -> None:
     """Write each ``body`` to its own ``<name>/file_name=...``, in place of an earlier run's."""
     writer = files.select("file_name", "body").write.partitionBy("file_name").mode("overwrite")
     writer.option("partitionOverwriteMode", "static").text(child(folder, name))
+
+
+def _as_bodies(files: DataFrame, folder: str) -> DataFrame:
+    named = files.withColumn("file_name", file_name(files.sparkSession, folder))
+    return named.select(file_id().alias("file_id"), "file_name", F.col("value").alias("body"))

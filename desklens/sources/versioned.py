@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import lacking_in
+from desklens.operators.scale.lookup import Lookup
 from desklens.sources.filesystem import child, exists, write_json
 from desklens.sources.tables import publish_table
 
@@ -35,8 +36,14 @@ class AppendTable:
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
-        """Those of ``rows``, one per ``key``, whose key no earlier batch holds."""
-        return lacking_in(self.read(before), rows, [key])
+        """Those of ``rows``, one per ``key``, whose key no earlier batch holds.
+
+        The earlier keys are matched against the batch's, so a small batch doesn't shuffle them.
+        """
+        if not exists(self.spark, self.folder):
+            return rows
+        repeats = Lookup.store(rows.select(key)).attach(self.read(before), [key], key, "inner")
+        return lacking_in(repeats, rows, [key])
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table s
 of any executor, and unlike an RDD checkpoint it keeps column pruning and true size statistics.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,14 +22,14 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not root and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="desklens-"))
+        context.setCheckpointDir(root or _local_folder())
     return child(root or context.getCheckpointDir(), f"desklens-{context.applicationId}")
 
 
@@ -71,3 +72,9 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
+
+
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="desklens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

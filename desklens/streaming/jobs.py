@@ -1,6 +1,6 @@
 """Entry points of the streaming jobs.
 
-The first input is a streaming DataFrame or a folder in which Parquet files arrive. With ``every``,
+A streamed table is a streaming DataFrame or a folder in which Parquet files arrive. With ``every``,
 such as ``"1 minute"``, a job runs until it is stopped. Without, it takes in what has arrived and
 returns its current result. Either way it carries on from where its output folder left off.
 """
@@ -11,6 +11,8 @@ from desklens.plans.modelling import MODELS, load_or_train
 from desklens.sources.filesystem import child
 from desklens.sources.tables import Source, open_table, stream_table
 from desklens.sources.tape import open_tape
+from desklens.sources.text_files import stream_bodies
+from desklens.sources.trade_files import folder_instrument
 from desklens.streaming.decisions import Externalization, RequestScoring
 from desklens.streaming.file_ingest import TradeFileIngest
 from desklens.streaming.live_quotes import LiveQuotes
@@ -21,10 +23,18 @@ from desklens.streaming.trade_monitors import ClientAdversity, FlowWindows, Rese
 def watch_trade_files(
     spark: SparkSession, files: Source, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Load trade files as they arrive, each file's content exactly once."""
+    """Load the arriving rows of a table of trade files, each file's content exactly once."""
     return TradeFileIngest(spark, output_dir).run(stream_table(spark, files, "trade_files"), every)
 
 
+def watch_drop_folder(
+    spark: SparkSession, folder: str, output_dir: str, every: str | None = None
+) -> DataFrame:
+    """Load the CSV files that arrive in a folder's instrument subfolders, each content once."""
+    files = stream_bodies(spark, folder).withColumn("instrument", folder_instrument())
+    return TradeFileIngest(spark, output_dir).run(files, every)
+
+
 def watch_adversity(
     spark: SparkSession, trades: Source, output_dir: str, every: str | None = None
 ) -> DataFrame:

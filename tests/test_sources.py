@@ -17,6 +17,7 @@ from desklens.sources.reports import read_report
 from desklens.sources.tables import table_path
 from desklens.sources.tape import fingerprint, open_tape
 from desklens.sources.trade_files import HEADER_NAMES
+from desklens.streaming.jobs import watch_drop_folder
 from tests.support import assert_same_rows, frame, physical_plan, report_lines, trade
 
 HEADER = ",".join(HEADER_NAMES)
@@ -106,6 +107,15 @@ def test_a_folder_of_trade_files_is_ingested_once_with_rejects_aside(spark, tmp_
     assert report_adversity(spark, f"{folder}/trades", folder).count() == 3
 
 
+def test_a_watched_drop_folder_loads_each_content_once_per_instrument(spark, tmp_path, folder):
+    body = "\n".join(["\ufeff" + HEADER, _line(), _line()])
+    watch_drop_folder(spark, _write(tmp_path / "drop", {"X/first.csv": body}), folder)
+    later = {"X/resent.csv": body, "X/more.csv": f"{body}\n{_line()}", "Y/first.csv": body}
+    loaded = watch_drop_folder(spark, _write(tmp_path / "drop", later), folder)
+    totals = sorted(loaded.select("instrument", "files", "trades").collect())
+    assert totals == [("X", 2, 5), ("Y", 1, 2)]
+
+
 def test_loading_a_date_again_replaces_that_date_only(spark, folder):
     tuesday = "06-01-2026"
     timed = [trade(1), trade(2, trade_date=tuesday)]
