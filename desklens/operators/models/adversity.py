@@ -9,13 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import (
-    constant_rows,
-    null_non_finite,
-    one_row_each,
-    unfold_horizons,
-    union_all,
-)
+from desklens.functions.frames import constant_rows, null_non_finite, one_row_each, union_all
 from desklens.functions.markouts import HORIZONS, at_horizon, require_horizon, spread_alpha
 from desklens.functions.text import week_start
 from desklens.operators.flow.splits import SPLITS, TRAIN, VALIDATION, only
@@ -129,12 +123,18 @@ class AdversityModels:
         return cls(encoder, defaults, classifiers, manifest["candidates"])
 
     def score_trades(self, table: DataFrame) -> DataFrame:
-        """One row per trade of :func:`labelled_features` and horizon, with outcome and score."""
-        keep = ["trade_id", "split", "client"]
-        outcomes = [f"{name}_{tau}" for name in ("adverse", "pnl") for tau in HORIZONS]
-        scored = self._predict(table, [*keep, *outcomes])
-        rows = unfold_horizons(scored, keep, "adverse", "pnl", "probability")
-        return rows.select("trade_id", "tau", "split", "client", "adverse", "pnl", "probability")
+        """One row per trade of :func:`labelled_features` and horizon, with outcome and score.
+
+        Each horizon gets tasks of its own. One forest at a time stays in the processor's cache,
+        which saves far more than reading the table again costs.
+        """
+
+        def score(tau: int) -> DataFrame:
+            outcomes = (F.col(f"{name}_{tau}").alias(name) for name in ("adverse", "pnl"))
+            keep = ["trade_id", F.lit(tau).alias("tau"), "split", "client", *outcomes]
+            return predict(table, self.encoder, {"probability": self.classifiers[tau]}, keep)
+
+        return union_all(for_each(table.sparkSession, score, self.classifiers).values())
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
         """Complete prospective trades and score each on its own, at its own horizon."""
