@@ -39,12 +39,13 @@ def drop_recurring_lines(
     settings: TemplateSettings = TemplateSettings(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_col: str | None = None,
 ) -> DataFrame:
-    """Every row, without the lines of recurring templates, and with ``n_dropped_lines``.
+    """Every row, without the lines of recurring templates. ``count_col`` gets their number.
 
     Lines end at line feeds and tokens at ASCII white space. Blank lines and all kept lines stay
     exactly as they were, and a null text stays null. Rows with the same id and text count as one
-    document and are treated alike. A column named ``n_dropped_lines`` is replaced.
+    document and are treated alike. Other columns pass through, whatever their names.
     """
     lines = recurring_lines(docs, settings, id_col, text_col)
     if settings.keep_first:
@@ -54,8 +55,9 @@ def drop_recurring_lines(
 
     text, dropped = F.col("row")[text_col], F.col("dropped")
     cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
-    count = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
-    row = F.col("row").withField(text_col, cleaned).withField("n_dropped_lines", count)
+    row = F.col("row").withField(text_col, cleaned)
+    if count_col:
+        row = row.withField(count_col, F.zeroifnull(F.array_size(dropped)).cast("long"))
     joined = rows.join(materialize(drops), "document", "left")
     return joined.select(row.alias("row")).select("row.*")
 

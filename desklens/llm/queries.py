@@ -1,14 +1,20 @@
 """Each corpus operator applied to a whole table from a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.llm import bpe, warc
 from desklens.llm.line_templates import drop_recurring_lines
+from desklens.llm.near_duplicates import near_duplicate_classes
+from desklens.llm.neighbours import GraphIndex
+from desklens.llm.packing import pack_documents
 from desklens.llm.quality import BASE_POLICY, apply_policy, quality_ledger
 from desklens.llm.scale import text_digest, text_or_empty
+from desklens.llm.secret_scan import SecretScanner
 from desklens.llm.sharding import assign_shards
 from desklens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from desklens.sources.tables import conform, table_path
+from desklens.sources.workspace import new_folder
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -18,6 +24,8 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 SHARDS = 24
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 _RECORD_HEADER_BYTES = 8
 _REQUIRED_COLUMNS = {
@@ -32,15 +40,53 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return conform(spark.read.parquet(table_path(data_dir, table)), _REQUIRED_COLUMNS[table], table)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id, and its size."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by rule, else by models of the URLs that rules decide."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each string in the documents that looks like a credential, and whether it is judged one."""
+    return SecretScanner.starter(spark).scan(read_corpus_table(spark, data_dir, "documents"))
+
+
 def template_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without its boilerplate lines, and how many those were."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return drop_recurring_lines(docs.select("doc_id", "text"))
+    return drop_recurring_lines(docs.select("doc_id", "text"), count_col="n_dropped_lines")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, among all, for each whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return GraphIndex.build(embeddings).search(queries, NEIGHBOURS)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the bytes they decode to."""
+    vocabulary = bpe.vocabulary_of_ranks(bpe.read_ranks(bpe.tokenizer_file(bpe.DEFAULT_RANKS)))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, vocabulary).withColumns(
+        {"n_tokens": bpe.token_count("token_ids"), "ids_sha256": F.sha2("token_ids", 256)}
+    )
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    vocabulary = bpe.read_tokenizer(bpe.tokenizer_file(bpe.DEFAULT_TOKENIZER))
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +106,33 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.drop("digest").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, make the archives seekable, and list what each record reads back as.
+
+    A response's size and digest are those of the payload read. A revisit has only its headers.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    seekable = new_folder(spark, "seekable-archives")
+    written = warc.write_archives(pages, new_folder(spark, "archives"))
+    if damaged := warc.normalise_archives(written, seekable).where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.source} is damaged: {damaged.error}")
+
+    def field(name: str) -> Column:
+        return warc.header("warc_headers", name)
+
+    is_revisit = F.col("record_type") == "revisit"
+    stated_size = warc.header("http_headers", "Content-Length").cast("long")
+    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    records = warc.read_records(warc.read_index(spark, seekable))
+    return records.withColumn("record_type", field("WARC-Type")).select(
+        field("Page-ID").cast("long").alias("page_id"),
+        F.when(is_revisit, stated_size).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        field("Refers-To-Page-ID").cast("long").alias("refers_to"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, failure bits and verdict under the standard policy."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
