@@ -27,7 +27,8 @@ class GraphIndex:
 
     Rows with a null id, and vectors that are null, zero, or hold a null or non-finite component,
     take no part, as candidates or as queries. Vectors meet only those of their own length. Rows
-    that share an id count as one, with their best score. Other columns are ignored.
+    that share an id are one candidate, with their best score, and one query, with the vector that
+    sorts first. Other columns are ignored.
     """
 
     nodes: DataFrame
@@ -57,7 +58,8 @@ class GraphIndex:
         A query never finds its own id, and ties go to the smaller id. The score is the cosine of
         the original vectors in double precision.
         """
-        settings, asked = self.settings, _usable(queries, id_col, vector_col)
+        settings, asked = self.settings, _usable(queries, id_col, vector_col).groupBy("id")
+        asked = asked.agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
         blocks = _parts(asked, settings.block_queries)
         shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
         asked = asked.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(shards))
