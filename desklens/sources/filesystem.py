@@ -1,7 +1,10 @@
 """The few file-system calls that the jobs need, on whatever store the cluster's Hadoop reaches."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,23 +56,60 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     store.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Publish a new small JSON file. It appears under its name only once it is whole."""
+def make_folders(spark: SparkSession, *folders: str) -> None:
+    for folder in folders:
+        store, location = _locate(spark, folder)
+        store.mkdirs(location)
+
+
+def walk(spark: SparkSession, path: str, ignored: re.Pattern) -> Iterator[tuple[str, int]]:
+    """The full path and size of each file at or below a path, except under ``ignored`` names."""
     store, location = _locate(spark, path)
-    draft = location.suffix(unique_name(".draft"))
-    stream = store.create(draft, False)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
-    if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(f"could not publish {path}; is another run using this folder?")
+    for entry in store.listStatus(location) if store.exists(location) else ():
+        found = entry.getPath().toString()
+        if ignored.fullmatch(found.rpartition("/")[2]):
+            continue
+        if entry.isDirectory():
+            yield from walk(spark, found, ignored)
+        else:
+            yield found, entry.getLen()
+
+
+def begins_with(spark: SparkSession, path: str, start: bytes) -> bool:
+    with _reading(spark, path) as stream:
+        return bytes(stream.readNBytes(len(start))) == start
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    with _publishing(spark, path) as stream:
+        stream.write(content)
+
+
+def copy_file(spark: SparkSession, source: str, path: str) -> None:
+    with _reading(spark, source) as original, _publishing(spark, path) as copy:
+        original.transferTo(copy)
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    store, location = _locate(spark, path)
-    stream = store.open(location)
-    try:
+    with _reading(spark, path) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+
+
+def _reading(spark: SparkSession, path: str):
+    store, location = _locate(spark, path)
+    return closing(store.open(location))
+
+
+@contextmanager
+def _publishing(spark: SparkSession, path: str):
+    """A stream to a new file, which appears under its name only once it is whole."""
+    store, location = _locate(spark, path)
+    draft = location.getParent().suffix(unique_name("/.draft"))
+    with closing(store.create(draft, False)) as stream:
+        yield stream
+    if store.exists(location) or not store.rename(draft, location):
+        raise FileExistsError(f"could not publish {path}; is another run using this folder?")

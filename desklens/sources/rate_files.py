@@ -23,7 +23,7 @@ from desklens.functions.text import (
 )
 from desklens.operators.scale.balance import spread
 from desklens.sources.tables import Source, open_table
-from desklens.sources.text_files import is_table, read_bodies
+from desklens.sources.text_files import is_table, read_bodies, rejection_reason
 
 SWAP_TERMS = ("fixed_rate", "maturity_days", "fixed_days", "float_days")
 
@@ -68,7 +68,7 @@ def read_cases(files: DataFrame) -> DataFrame:
         fixed_days=frequency_days(_field(swap_line, 3)),
         float_days=frequency_days(_field(swap_line, 4)),
     )
-    reason = first_fault(_FAULTS).alias("reason")
+    reason = rejection_reason(first_fault(_FAULTS)).alias("reason")
     return cases.select("file_id", "file_name", "quotes", "query_days", *SWAP_TERMS, reason)
 
 

@@ -1,11 +1,14 @@
 """The input tables: their declared schemas, and how to read and write Parquet tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from desklens.functions.frames import require_columns
 from desklens.functions.markouts import LATER_MIDS
+from desklens.operators.scale.concurrency import for_each
 from desklens.sources.filesystem import child, is_file
 
 # A job's input: a DataFrame, or the path of the table or files.
@@ -140,3 +143,16 @@ def publish_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_tables(folder: str, **tables: DataFrame) -> None:
+    """:func:`publish_table` for several tables side by side, each under its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    for_each(spark, lambda name: publish_table(tables[name], folder, name), tables)
+
+
+def content_digest(rows: DataFrame, columns: Iterable[str]) -> str:
+    """A digest of some columns' content, whatever the rows' order and layout in files."""
+    hashes = F.xxhash64(*(part for name in columns for part in (name, F.isnull(name))))
+    count, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from desklens.functions.frames import require_columns
 from desklens.operators.scale.numbering import number_pieces, number_rows
 from desklens.sources.reports import CSV_DIALECT
-from desklens.sources.tables import TRADE_FIELDS, Source, conform
-from desklens.sources.text_files import file_name, folder_reader, is_table
+from desklens.sources.tables import TRADE_FIELDS, Source, conform, content_digest
+from desklens.sources.text_files import TextFolder, folder_reader, is_table
 from desklens.sources.trade_files import HEADER_NAMES, folder_instrument
 
 TAPE_COLUMNS = {"trade_id": "bigint", **TRADE_FIELDS}
@@ -36,10 +36,11 @@ def read_csv_tape(spark: SparkSession, path: str) -> DataFrame:
     headers differ go through the file ingest first.
     """
     reader = folder_reader(spark).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(str(path))
+    files = TextFolder.open(spark, path, by_line=True)
+    text = reader.csv(files.with_content)
     if not set(HEADER_NAMES.values()) <= set(text.columns):
         require_columns(text.columns, HEADER_NAMES, f"the tape in {path}")
-    split = {"file_name": file_name(spark, path), "offset": F.col("_metadata.file_block_start")}
+    split = {"file_name": files.file_name(), "offset": F.col("_metadata.file_block_start")}
     rows = text.withColumns(split).withColumnsRenamed(HEADER_NAMES)
     if "instrument" not in rows.columns:
         rows = rows.withColumn("instrument", folder_instrument())
@@ -50,9 +51,7 @@ def read_csv_tape(spark: SparkSession, path: str) -> DataFrame:
 
 def fingerprint(trades: DataFrame) -> str:
     """A digest of the tape's content, whatever its order and layout in files."""
-    nulls = (F.isnull(name) for name in TAPE_COLUMNS)
-    count, digest = trades.agg(F.count("*"), F.bit_xor(F.xxhash64(*TAPE_COLUMNS, *nulls))).first()
-    return f"{count}-{(digest or 0) % 2**64:016x}"
+    return content_digest(trades, TAPE_COLUMNS)
 
 
 def _from_ingested_lines(lines: DataFrame) -> DataFrame:

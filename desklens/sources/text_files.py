@@ -1,11 +1,24 @@
 """Folders of text files as tables, and back."""
 
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.functions.frames import union_all
 from desklens.operators.scale.numbering import number_pieces
+from desklens.sources import filesystem
 from desklens.sources.filesystem import child, qualified
 from desklens.sources.tables import Source, arriving_files
+from desklens.sources.workspace import new_folder
+
+# What Hadoop and Spark leave beside the files that they write. Everything else is a data file.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
+_HIDDEN = r"(^|/)\."
+_PARQUET_MAGIC = b"PAR1"
 
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
@@ -13,19 +26,79 @@ def folder_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def is_table(spark: SparkSession, source: Source) -> bool:
-    """Whether a source is a table rather than text files. A path is judged by one file's name."""
+    """Whether a source is a table rather than text files. A path is judged by a file's content.
+
+    In a folder that mixes the two, the others then fail the read or are rejected as malformed.
+    """
     if isinstance(source, DataFrame):
         return True
-    listing = folder_reader(spark).format("binaryFile").load(str(source))
-    return any(row.path.endswith(".parquet") for row in listing.select("path").take(1))
+    first = folder_reader(spark).format("binaryFile").load(str(source)).select("path").take(1)
+    return any(filesystem.begins_with(spark, row.path, _PARQUET_MAGIC) for row in first)
+
 
+@dataclass(frozen=True)
+class TextFolder:
+    """Every data file below a folder, including those that Spark's readers pass over in silence.
 
-def file_name(spark: SparkSession, folder: str) -> Column:
-    """The path of a scanned row's file, relative to ``folder``."""
-    root = qualified(spark, folder).rstrip("/")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(root) + 2))
-    return F.when(below == "", root.rpartition("/")[2]).otherwise(below)
+    Those are the files without content, and those with a ``_`` or ``.`` at the start of a name in
+    their path. Each gets a counterpart in ``staging`` that Spark does read: a copy for an
+    underscore, and else a stand-in whose text counts as null, so that the file is rejected. A dot
+    hides a file by convention, often while it is still being written, so it is never loaded.
+    """
+
+    spark: SparkSession
+    folder: str
+    staging: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, by_line: bool) -> "TextFolder":
+        files = cls(spark, str(folder), new_folder(spark, "staged-files"))
+        files.stage(by_line)
+        return files
+
+    @property
+    def with_content(self) -> list[str]:
+        return [self.folder, child(self.staging, "copies")]
+
+    @property
+    def paths(self) -> list[str]:
+        return [*self.with_content, child(self.staging, "stand-ins")]
+
+    def stage(self, by_line: bool = False) -> None:
+        """Make the missing counterparts. Read ``by_line``, a byte-order mark is no content."""
+        spark, (_, copies, stand_ins) = self.spark, self.paths
+        filesystem.make_folders(spark, copies, stand_ins)
+        for name, path, size in self._data_files():
+            is_blank = size == 0 or (
+                by_line and size == 3 and filesystem.begins_with(spark, path, BOM_UTF8)
+            )
+            plain_name = re.sub("(^|/)", r"\1x", name)
+            if is_blank or re.search(_HIDDEN, name):
+                if not filesystem.exists(spark, child(stand_ins, plain_name)):
+                    filesystem.write_bytes(spark, child(stand_ins, plain_name), b"\n")
+            elif re.search("(^|/)_[^/=]*(/|$)", name):
+                if not filesystem.exists(spark, child(copies, plain_name)):
+                    filesystem.copy_file(spark, path, child(copies, plain_name))
+
+    def file_name(self) -> Column:
+        """The path of a scanned row's file, or of the file it stands for, below the folder."""
+        original, *staged = map(self._path_below, self.paths)
+        restored = F.regexp_replace(F.coalesce(*staged), "(^|/)x", "$1")
+        return F.coalesce(restored, original, F.substring_index(_scanned_path(), "/", -1))
+
+    def named(self, scan: DataFrame, *extra: Column) -> DataFrame:
+        """A text scan's ``file_name`` and ``value``, which is null for a stand-in."""
+        value = F.when(self._path_below(self.paths[-1]).isNull(), F.col("value"))
+        return scan.select(self.file_name().alias("file_name"), value.alias("value"), *extra)
+
+    def _path_below(self, folder: str) -> Column:
+        root, path = child(qualified(self.spark, folder), ""), _scanned_path()
+        return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+
+    def _data_files(self) -> Iterator[tuple[str, str, int]]:
+        root = child(qualified(self.spark, self.folder), "")
+        for path, size in filesystem.walk(self.spark, self.folder, _BOOKKEEPING):
+            yield path[len(root) :] or path.rpartition("/")[2], path, size
 
 
 def file_id() -> Column:
@@ -33,30 +106,36 @@ def file_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("file_name"), 1)
 
 
+def rejection_reason(reason: Column) -> Column:
+    """``hidden`` for a file that seems ``empty`` only because it was not read."""
+    return F.when((reason == "empty") & F.col("file_name").rlike(_HIDDEN), "hidden").otherwise(reason)
+
+
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per small, non-empty file, with ``file_id``, ``file_name`` and ``body``."""
-    return _as_bodies(folder_reader(spark).text(str(folder), wholetext=True), folder)
+    """One row per small file, with ``file_id``, ``file_name`` and ``body``."""
+    files = TextFolder.open(spark, folder, by_line=False)
+    return _as_bodies(files.named(folder_reader(spark).text(files.paths, wholetext=True)))
 
 
-def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_bodies`, for the files that arrive in a folder."""
-    files = arriving_files(spark).text(str(folder), wholetext=True, recursiveFileLookup=True)
-    return _as_bodies(files, folder)
+def stream_bodies(files: TextFolder) -> DataFrame:
+    """As :func:`read_bodies`, for the files that arrive in a folder or are staged for it."""
+    reader = arriving_files(files.spark).option("recursiveFileLookup", True)
+    scans = (reader.text(path, wholetext=True) for path in files.paths)
+    return _as_bodies(union_all(map(files.named, scans)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line, with ``file_id``, ``file_name``, ``line_no`` and ``line``.
+    """One row per line, with ``file_id``, ``file_name``, ``file_size``, ``line_no`` and ``line``.
 
-    Files are read in splits, so one may be of any size. Lines end at LF or CRLF.
+    Files are read in splits, so one may be of any size. Lines end at LF or CRLF. A file without
+    content has one null line.
     """
-    lines = folder_reader(spark).text(str(folder), lineSep="\n")
-    splits = lines.select(
-        file_name(spark, folder).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    numbered = number_pieces(splits, ["file_name"], ["offset"], "line_no")
-    return numbered.select(file_id().alias("file_id"), "file_name", "line_no", "line")
+    files = TextFolder.open(spark, folder, by_line=True)
+    scan = folder_reader(spark).text(files.paths, lineSep="\n")
+    splits = files.named(scan, F.col("_metadata.file_block_start"), F.col("_metadata.file_size"))
+    numbered = number_pieces(splits, ["file_name"], ["file_block_start"], "line_no")
+    line = F.regexp_replace("value", r"\r\z", "").alias("line")
+    return numbered.select(file_id().alias("file_id"), "file_name", "file_size", "line_no", line)
 
 
 def write_text_files(files: DataFrame, folder: str, name: str) -> None:
@@ -65,6 +144,9 @@ def write_text_files(files: DataFrame, folder: str, name: str) -> None:
     writer.option("partitionOverwriteMode", "static").text(child(folder, name))
 
 
-def _as_bodies(files: DataFrame, folder: str) -> DataFrame:
-    named = files.withColumn("file_name", file_name(files.sparkSession, folder))
+def _scanned_path() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _as_bodies(named: DataFrame) -> DataFrame:
     return named.select(file_id().alias("file_id"), "file_name", F.col("value").alias("body"))

@@ -6,7 +6,7 @@ Spark's CSV reader offers neither, so lines are split and checked with string fu
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import derive_once, first_fault
@@ -23,7 +23,8 @@ from desklens.functions.text import (
 from desklens.operators.scale.balance import spread
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.tables import TRADE_FIELDS, Source, open_table
-from desklens.sources.text_files import is_table, read_lines
+from desklens.sources.text_files import is_table, read_lines, rejection_reason
+from desklens.sources.workspace import materialize
 
 # The required header names, and the tape's column for each.
 HEADER_NAMES = {
@@ -87,11 +88,19 @@ class TradeFiles:
     lines: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> "TradeFiles":
-        """From a table of file bodies, or a folder with one subfolder of files per instrument."""
-        if is_table(spark, source):
-            return cls.from_table(open_table(spark, source, "trade_files"))
-        return cls.from_folder(spark, source)
+    def open(
+        cls, spark: SparkSession, source: Source, each_content_once: bool = False
+    ) -> "TradeFiles":
+        """From a table of file bodies, or a folder with one subfolder of files per instrument.
+
+        With ``each_content_once``, an instrument's equal files count once, under the smallest id.
+        """
+        if not is_table(spark, source):
+            return cls.from_folder(spark, source, each_content_once)
+        table = open_table(spark, source, "trade_files")
+        if each_content_once:
+            table = _first_copies(table, table.groupBy(content_key()), "file_id")
+        return cls.from_table(table)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TradeFiles":
@@ -107,14 +116,24 @@ class TradeFiles:
         return cls(files, _check_lines(spread(lines, "file_id", "line_no")))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "TradeFiles":
+    def from_folder(cls, spark: SparkSession, folder: str, each_content_once: bool) -> "TradeFiles":
         text = read_lines(spark, folder)
+        if each_content_once:
+            line_hash = F.sha2(F.concat_ws(":", "line_no", "line"), 256).substr(1, 16)
+            digest = F.sum(F.conv(line_hash, 16, 10).cast("decimal(28)")).alias("digest")
+            digests = text.groupBy("file_id", "file_name", "file_size").agg(digest)
+            contents = digests.groupBy(folder_instrument(), "file_size", "digest")
+            text = _first_copies(text, contents, "line_no")
         first_lines = text.where("line_no = 1").withColumn("instrument", folder_instrument())
         files = Lookup.store(_check_headers(first_lines, F.col("line")).drop("line", "line_no"))
         layouts = files.where("status = 'ok'").select("file_id", "instrument", "places", "width")
         data = text.where("line_no > 1 AND line <> ''")
         return cls(files.rows, _check_lines(layouts.attach(data, ["file_id"], "line_no", "inner")))
 
+    def stored(self) -> "TradeFiles":
+        """The same files, with their lines checked once for several uses."""
+        return TradeFiles(self.files, materialize(self.lines))
+
     def accepted_lines(self) -> DataFrame:
         accepted = self.lines.where("reason IS NULL")
         return accepted.select(
@@ -125,8 +144,9 @@ class TradeFiles:
         return self.lines.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
 
     def rejected_files(self) -> DataFrame:
-        rejected = self.files.where("status <> 'ok'").withColumnRenamed("status", "reason")
-        return rejected.select("file_id", "instrument", "file_name", "reason", "missing_columns")
+        reason = rejection_reason(F.col("status")).alias("reason")
+        rejected = self.files.where("status <> 'ok'")
+        return rejected.select("file_id", "instrument", "file_name", reason, "missing_columns")
 
 
 def audit(table: DataFrame) -> DataFrame:
@@ -154,6 +174,11 @@ def audit(table: DataFrame) -> DataFrame:
     )
 
 
+def _first_copies(rows: DataFrame, contents: GroupedData, spread_by: str) -> DataFrame:
+    firsts = Lookup.store(contents.agg(F.min("file_id").alias("file_id")).select("file_id"))
+    return firsts.attach(rows, ["file_id"], spread_by, "inner")
+
+
 def _check_headers(files: DataFrame, first_line: Column) -> DataFrame:
     """Add the header's ``width``, the ``places`` of the required names, and the verdict on them."""
     names = F.coalesce(csv_values(F.col("header")), F.array())

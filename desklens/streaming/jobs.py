@@ -11,7 +11,7 @@ from desklens.plans.modelling import MODELS, load_or_train
 from desklens.sources.filesystem import child
 from desklens.sources.tables import Source, open_table, stream_table
 from desklens.sources.tape import open_tape
-from desklens.sources.text_files import stream_bodies
+from desklens.sources.text_files import TextFolder, stream_bodies
 from desklens.sources.trade_files import folder_instrument
 from desklens.streaming.decisions import Externalization, RequestScoring
 from desklens.streaming.file_ingest import TradeFileIngest
@@ -19,6 +19,9 @@ from desklens.streaming.live_quotes import LiveQuotes
 from desklens.streaming.recalibration import CurveRecalibration
 from desklens.streaming.trade_monitors import ClientAdversity, FlowWindows, ResendFilter
 
+# How often a drop folder is searched for the files that Spark would pass over.
+_STAGING_SECONDS = 30
+
 
 def watch_trade_files(
     spark: SparkSession, files: Source, output_dir: str, every: str | None = None
@@ -31,8 +34,13 @@ def watch_drop_folder(
     spark: SparkSession, folder: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Load the CSV files that arrive in a folder's instrument subfolders, each content once."""
-    files = stream_bodies(spark, folder).withColumn("instrument", folder_instrument())
-    return TradeFileIngest(spark, output_dir).run(files, every)
+    files = TextFolder(spark, folder, child(output_dir, "staged_files"))
+    files.stage()
+    job = TradeFileIngest(spark, output_dir)
+    stream = job.start(stream_bodies(files).withColumn("instrument", folder_instrument()), every)
+    while not stream.awaitTermination(_STAGING_SECONDS):
+        files.stage()
+    return job.result()
 
 
 def watch_adversity(
