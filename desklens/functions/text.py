@@ -1,4 +1,4 @@
-"""Strict readers for the dates, times, tenors and numbers that arrive as text.
+"""Readers for the dates, times, tenors and numbers that arrive as text.
 
 Each gives null for text that it cannot read. Spark's casts alone are too lenient: they trim,
 accept partial dates, and read ``NaN`` or ``1d`` as numbers.
@@ -18,6 +18,12 @@ WHITE_SPACE = " \t\r\n"
 # A day-first date in three parts, or an ISO date whole, or anything else with nothing captured.
 _DATE = r"(?s)\A(?:(\d\d)(-\d\d-)((?!0000)\d{4})|((?!0000)\d{4}-\d\d-\d\d)|.*)\z"
 _TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_LOOSE_DAY_FIRST = r"\A[ \t]*+(\d\d?)([-/.])(\d\d?)\2((?!0000)\d{4})[ \t]*+\z"
+_LOOSE_YEAR_FIRST = r"\A[ \t]*+((?!0000)\d{4})([-/.])(\d\d?)\2(\d\d?)[ \t]*+\z"
+_LOOSE_TIME = (
+    r"\A[ \t]*+([01]?\d|2[0-3])(?::|h(?!.*:))([0-5]?\d)"
+    r"(?::([0-5]?\d)(?:(\.\d{1,6})\d*+)?)?[ \t]*+\z"
+)
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _COUNT_OF = r"\A[ \t\r\n]*+(?=0*+[1-9])(\d{1,5})%s[ \t\r\n]*+\z"
@@ -35,6 +41,30 @@ def read_seconds(text: Column) -> Column:
     return F.when(text.rlike(_TIME), hour * 3600 + minute * 60 + second)
 
 
+def read_date_leniently(text: Column) -> Column:
+    """A day-first or year-first date with ``-``, ``/`` or ``.``, such as ``7/1/2026``.
+
+    Day and month change places only where the date is no real day otherwise.
+    """
+    readings = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, order)).try_cast("date")
+        for pattern, order in (
+            (_LOOSE_DAY_FIRST, "$4-$3-$1"),
+            (_LOOSE_DAY_FIRST, "$4-$1-$3"),
+            (_LOOSE_YEAR_FIRST, "$1-$3-$4"),
+            (_LOOSE_YEAR_FIRST, "$1-$4-$3"),
+        )
+    )
+    return F.coalesce(*readings)
+
+
+def read_seconds_leniently(text: Column) -> Column:
+    """Seconds from midnight, to the microsecond, of ``9:05``, ``9:05:01.25`` or ``9h05``."""
+    hour, minute, second, fraction = (F.regexp_extract(text, _LOOSE_TIME, n) for n in range(1, 5))
+    seconds = F.concat(F.lit("0"), second, fraction).cast("decimal(8, 6)")
+    return hour.try_cast("int") * 3600 + minute.try_cast("int") * 60 + seconds
+
+
 def timestamp_of(day: Column, seconds: Column) -> Column:
     """A date and seconds from midnight as a zoneless timestamp, whatever the session's zone."""
     return day.cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")

@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import derive_once, null_non_finite, with_horizons
+from desklens.functions.frames import derive_once, first_fault, null_non_finite, with_horizons
 from desklens.functions.markouts import LONGEST_HORIZON, is_adverse, later_mid, markout, pnl
-from desklens.functions.text import read_date, read_seconds, timestamp_of
+from desklens.functions.text import (
+    read_date,
+    read_date_leniently,
+    read_seconds,
+    read_seconds_leniently,
+    timestamp_of,
+)
 
 
 def stamp(trades: DataFrame) -> DataFrame:
@@ -46,6 +52,18 @@ def untimed_trades(trades: DataFrame) -> DataFrame:
     return stamp(trades).where(~is_timed()).select(*trades.columns, timing_status().alias("reason"))
 
 
+def stamp_leniently(trades: DataFrame) -> DataFrame:
+    """Add ``ts`` from loosely spelt text, and a ``status``: ``recovered``, or why not."""
+    day = read_date_leniently(F.col("trade_date"))
+    read = derive_once(trades, _day=day, _seconds=read_seconds_leniently(F.col("trade_time")))
+    fault = first_fault({"bad_date": "_day IS NULL", "bad_time": "_seconds IS NULL"})
+    outcome = {
+        "status": F.coalesce(fault, F.lit("recovered")),
+        "ts": timestamp_of(F.col("_day"), F.col("_seconds")),
+    }
+    return read.withColumns(outcome).drop("_day", "_seconds")
+
+
 def trade_markouts(trades: DataFrame) -> DataFrame:
     """One row per trade and horizon, with its markout, profit and adverse label."""
     return with_horizons(null_non_finite(trades)).select(

@@ -1,59 +1,90 @@
 """Loading raw inputs into typed tables, with everything unusable set aside."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.operators.flow.tape import is_timed, stamp, untimed_trades
+from desklens.functions.text import read_date
+from desklens.operators.flow.tape import is_timed, stamp, stamp_leniently, untimed_trades
 from desklens.operators.scale.concurrency import for_each, together
 from desklens.operators.scale.series import Series
-from desklens.sources.filesystem import child
+from desklens.sources.filesystem import child, exists
 from desklens.sources.rate_files import SWAP_TERMS, case_quotes, open_rate_files, read_cases
-from desklens.sources.tables import Source, columns_ddl, publish_table
+from desklens.sources.tables import Source, columns_ddl, publish_table, publish_tables
 from desklens.sources.tape import TAPE_COLUMNS, open_tape
 from desklens.sources.trade_files import TradeFiles
-from desklens.sources.versioned import KeyedTable
+from desklens.sources.versioned import KeyedTable, by_id_range
 from desklens.sources.workspace import materialize
 
 
 def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
     """Store a tape's timed trades in ``tape``, by ``trade_day``, with ``ts`` and ``seq``.
 
-    Loading a date again replaces that date only. Trades whose date or time is unreadable stay in
-    ``untimed_trades`` until a later load corrects them. Returns every stored trade with its
-    ``status``.
+    Trades whose date or time is unreadable go to ``untimed_trades``. A load replaces all that is
+    stored for each date that it names, even if it leaves that date no timed trade. Other dates
+    change only if they lose a trade that comes again, since a ``trade_id`` is stored once. Returns
+    every stored trade with its ``status``.
     """
-    trades = open_tape(spark, tape)
-    timed = stamp(trades).where(is_timed())
-    ordered = Series.of(timed).numbered_by_date("seq").drop("seconds")
-    writer = ordered.write.partitionBy("trade_day").mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-
+    trades, path = open_tape(spark, tape), child(output_dir, "tape")
     untimed = KeyedTable(
         spark,
         child(output_dir, "untimed_trades"),
         columns_ddl({**TAPE_COLUMNS, "reason": "string"}),
         keys=["trade_id"],
+        partition=by_id_range("trade_id", ids=1 << 28),
         removed="reason IS NULL",
     )
-    set_aside, version = untimed_trades(trades), untimed.next_version()
-    if version:
-        corrected = timed.join(untimed.read(), "trade_id", "semi").select("trade_id")
-        set_aside = set_aside.unionByName(corrected, allowMissingColumns=True)
+    timed, set_aside, emptied = stamp(trades).where(is_timed()), untimed_trades(trades), set()
+    if exists(spark, path):
+        stored = spark.read.schema(timed.drop("seconds").schema).parquet(path)
+        named, ids = _dates(stamp(trades)), trades.select("trade_id")
+        left = _dates(_among(stored, ids)) - named
+        staying = stored.where(F.col("trade_day").isin(left)).join(ids, "trade_id", "anti")
+        timed = timed.unionByName(stamp(materialize(staying)))
+        emptied = (named | left) - _dates(timed)
+
+        earlier = untimed.read()
+        outdated = earlier.where(read_date(F.col("trade_date")).isin(named))
+        gone = outdated.union(_among(earlier, ids)).join(set_aside, "trade_id", "anti")
+        gone = gone.select("trade_id").distinct()
+        set_aside = set_aside.unionByName(gone, allowMissingColumns=True)
+
+    ordered = Series.of(timed).numbered_by_date("seq").drop("seconds")
+    writer = ordered.write.partitionBy("trade_day").option("partitionOverwriteMode", "dynamic")
+    together(
+        spark,
+        lambda: writer.parquet(path, mode="overwrite"),
+        lambda: untimed.commit(untimed.next_version(), set_aside),
+    )
+    # A dynamic overwrite replaces only the dates that get rows.
+    nothing = ordered.drop("trade_day").limit(0)
+    for_each(spark, lambda day: publish_table(nothing, path, f"trade_day={day}"), emptied)
 
-    path = child(output_dir, "tape")
-    together(spark, lambda: writer.parquet(path), lambda: untimed.commit(version, set_aside))
     loaded = spark.read.schema(ordered.schema).parquet(path).withColumn("status", F.lit("ok"))
     rejected = untimed.read().withColumnRenamed("reason", "status")
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def recover_trades(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
+    """Read leniently the dates and times that every other job rejects, and return those trades.
+
+    The ones that can be read go to ``recovered_trades``, with their original text and a ``ts``.
+    The others stay in ``unrecovered_trades``, with the reason.
+    """
+    tried = materialize(stamp_leniently(untimed_trades(open_tape(spark, tape)).drop("reason")))
+    unreadable = tried.where("ts IS NULL").withColumnRenamed("status", "reason").drop("ts")
+    recovered = tried.where("ts IS NOT NULL").drop("status")
+    publish_tables(output_dir, recovered_trades=recovered, unrecovered_trades=unreadable)
+    return tried
+
+
 def ingest_trade_files(spark: SparkSession, files: Source, output_dir: str) -> DataFrame:
     """Read trade CSV files into the table ``trades``, by ``trade_day``, and return its rows.
 
     What can't be read goes to ``rejected_files`` and ``rejected_lines``. A rerun replaces all.
     """
-    checked = TradeFiles.open(spark, files)
-    checked = TradeFiles(checked.files, materialize(checked.lines))
+    checked = TradeFiles.open(spark, files).stored()
     accepted, _, _ = together(
         spark,
         lambda: publish_table(checked.accepted_lines(), output_dir, "trades", "trade_day"),
@@ -72,11 +103,21 @@ def ingest_rate_files(spark: SparkSession, files: Source, output_dir: str) -> Da
     cases = materialize(read_cases(open_rate_files(spark, files)))
     accepted, rejected = cases.where("reason IS NULL"), cases.where("reason IS NOT NULL")
     quotes = case_quotes(cases)
-    tables = {
-        "quotes": quotes.drop("query_days", *SWAP_TERMS),
-        "query_times": accepted.select("file_id", "file_name", "query_days"),
-        "swaps": accepted.select("file_id", *SWAP_TERMS),
-        "rejected_files": rejected.select("file_id", "file_name", "reason"),
-    }
-    for_each(spark, lambda name: publish_table(tables[name], output_dir, name), tables)
+    publish_tables(
+        output_dir,
+        quotes=quotes.drop("query_days", *SWAP_TERMS),
+        query_times=accepted.select("file_id", "file_name", "query_days"),
+        swaps=accepted.select("file_id", *SWAP_TERMS),
+        rejected_files=rejected.select("file_id", "file_name", "reason"),
+    )
     return quotes
+
+
+def _dates(stamped: DataFrame) -> set[date]:
+    return {day for (day,) in stamped.select("trade_day").dropna().distinct().collect()}
+
+
+def _among(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored trades with one of the ids. Their range lets the scan skip most older files."""
+    in_range = F.col("trade_id").between(*ids.agg(F.min("trade_id"), F.max("trade_id")).first())
+    return stored.where(in_range).join(ids, "trade_id", "semi")

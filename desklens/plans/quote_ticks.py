@@ -13,21 +13,26 @@ from desklens.operators.rates.ticks import (
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.filesystem import child
 from desklens.sources.tables import SCHEMAS, Source, columns_ddl, open_table
-from desklens.sources.versioned import AppendTable, KeyedTable
+from desklens.sources.versioned import AppendTable, KeyedTable, by_id_range
+
+BY_CURVE = by_id_range("curve_id", ids=1024)
 
 
 class StoredQuotes:
     """A quote table that takes ticks in any order and batches, any number of times.
 
-    Each step first logs its new ticks and then commits the quotes that they touch. A step that
-    stops in between is redone under the same number, which replaces its part of the log.
+    Each step first logs its new ticks and then commits the quotes that they touch, as the next
+    version of each table. After a stop in between, the quotes catch up from the log. A step reads
+    only the partitions of its own tick ids and curves.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = columns_ddl({**SCHEMAS["curve_quotes"], **TICK_HISTORY})
-        self.table = KeyedTable(spark, child(folder, "quotes"), schema, QUOTE_KEYS)
+        self.table = KeyedTable(spark, child(folder, "quotes"), schema, QUOTE_KEYS, BY_CURVE)
         schema = columns_ddl(SCHEMAS["quote_ticks"])
-        self.log = AppendTable(spark, child(folder, "ticks"), schema)
+        self.log = KeyedTable(
+            spark, child(folder, "ticks"), schema, ["tick_id"], by_id_range("tick_id")
+        )
         self.unknown = AppendTable(spark, child(folder, "unknown_ticks"), schema)
 
     def seed(self, quotes: DataFrame) -> None:
@@ -36,14 +41,15 @@ class StoredQuotes:
 
     def apply(self, ticks: DataFrame, version: int | None = None) -> None:
         """Apply the ticks not seen before, as the next version or as the given one."""
-        version = self.table.next_version() if version is None else version
-        if self.table.has(version):
-            return
-        quotes = self.table.read()
-        new = self.log.append(version, self.log.unseen(distinct_ticks(ticks), "tick_id", version))
-        unquoted = Lookup.store(lacking_in(quotes, new.select(*QUOTE_KEYS).distinct(), QUOTE_KEYS))
-        self.unknown.append(version, unquoted.attach(new, QUOTE_KEYS, "tick_id", "inner"))
-        self.table.commit(version, apply_ticks(quotes, new, "inner"))
+        step = self.log.next_version() if version is None else version - 1
+        self.log.commit(step, self.log.unseen(distinct_ticks(ticks), before=step))
+        for due in range(self.table.next_version(), step + 2):
+            new = self.log.changes(due - 1)
+            touched = new.select(*QUOTE_KEYS).distinct()
+            quotes = self.table.matching(touched)
+            unquoted = Lookup.store(lacking_in(quotes, touched, QUOTE_KEYS))
+            self.unknown.append(due, unquoted.attach(new, QUOTE_KEYS, "tick_id", "inner"))
+            self.table.commit(due, apply_ticks(quotes, new, "inner"))
 
     def quotes(self) -> DataFrame:
         """The current quotes, with how many ``ticks`` carried a rate and when the latest was."""

@@ -1,6 +1,6 @@
 """Keeping a stored tape, and the client totals over it, current under back-office changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import by_horizon, unfold_horizons
@@ -10,7 +10,7 @@ from desklens.operators.scale.concurrency import together
 from desklens.sources.filesystem import child
 from desklens.sources.tables import SCHEMAS, TRADE_FIELDS, Source, columns_ddl, open_table
 from desklens.sources.tape import TAPE_COLUMNS, open_tape
-from desklens.sources.versioned import KeyedTable
+from desklens.sources.versioned import KeyedTable, by_hash, by_id_range
 from desklens.sources.workspace import materialize
 
 CHANGE_KINDS = ("book", "amend", "cancel")
@@ -25,6 +25,21 @@ _TOTALS = {
 }
 
 
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Each trade's latest change of a known kind. The largest ``change_id`` wins a tie."""
+    return (
+        changes.where(_is_known())
+        .withColumn("cancelled", F.col("change_kind") == "cancel")
+        .groupBy("trade_id")
+        .agg(F.max_by(F.struct(*TRADE_FIELDS, *_DECIDING_CHANGE), _recency()).alias("outcome"))
+        .select("trade_id", "outcome.*")
+    )
+
+
+def unknown_changes(changes: DataFrame) -> DataFrame:
+    return changes.where(~_is_known()).distinct()
+
+
 class StoredTape:
     """A tape that takes bookings, amendments and cancellations in any order, any number of times.
 
@@ -33,10 +48,12 @@ class StoredTape:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = columns_ddl({**TAPE_COLUMNS, **_DECIDING_CHANGE})
-        self.table = KeyedTable(spark, child(folder, "tape"), schema, ["trade_id"])
-        schema = columns_ddl(SCHEMAS["trade_changes"])
-        self.unknown = KeyedTable(spark, child(folder, "unknown_changes"), schema, ["change_id"])
+        def table(name: str, columns: dict[str, str], key: str) -> KeyedTable:
+            schema = columns_ddl(columns)
+            return KeyedTable(spark, child(folder, name), schema, [key], by_id_range(key))
+
+        self.table = table("tape", {**TAPE_COLUMNS, **_DECIDING_CHANGE}, "trade_id")
+        self.unknown = table("unknown_changes", SCHEMAS["trade_changes"], "change_id")
 
     def seed(self, trades: DataFrame) -> None:
         """Store the unchanged tape, unless one is stored already."""
@@ -46,31 +63,21 @@ class StoredTape:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes, and set aside those of unknown kind in ``unknown_changes``.
 
-        Per trade the latest change decides, and the largest ``change_id`` wins a tie.
+        Only the ranges of trade ids that the changes touch are read.
         """
-        known = F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS), F.lit(False))
-        recency = F.struct("changed_at", "change_id")
-        deciding = (
-            changes.where(known)
-            .withColumn("cancelled", F.col("change_kind") == "cancel")
-            .groupBy("trade_id")
-            .agg(F.max_by(F.struct(*TRADE_FIELDS, *_DECIDING_CHANGE), recency).alias("outcome"))
-            .select("trade_id", "outcome.*")
-        )
-        changed_before = self.table.read().where("change_id IS NOT NULL")
-        applied = changed_before.select("trade_id", recency.alias("applied"))
-        is_newer = F.col("applied").isNull() | (recency > F.col("applied"))
-        newer = deciding.join(applied, "trade_id", "left").where(is_newer)
-        unknown = changes.where(~known).distinct()
+        stored = self.table.matching(changes.select("trade_id")).where("change_id IS NOT NULL")
+        applied = stored.select("trade_id", _recency().alias("applied"))
+        is_newer = F.col("applied").isNull() | (_recency() > F.col("applied"))
+        newer = deciding_changes(changes).join(applied, "trade_id", "left").where(is_newer)
         together(
             self.table.spark,
             lambda: self.table.commit(self.table.next_version(), newer),
-            lambda: self.unknown.commit(self.unknown.next_version(), unknown),
+            lambda: self.unknown.commit(self.unknown.next_version(), unknown_changes(changes)),
         )
 
-    def trades(self, before: int | None = None) -> DataFrame:
+    def trades(self) -> DataFrame:
         """The trades that stand, each with its deciding ``change_id``, if any."""
-        return self.table.read(before).where("NOT cancelled").select(*TAPE_COLUMNS, "change_id")
+        return self.table.read().where("NOT cancelled").select(*TAPE_COLUMNS, "change_id")
 
 
 class ClientTotals:
@@ -86,6 +93,7 @@ class ClientTotals:
             child(folder, "client_totals"),
             columns_ddl({"client": "string", "tau": "int", **_TOTALS}),
             keys=["client", "tau"],
+            partition=by_hash("client"),
             removed="trades = 0",
         )
 
@@ -105,10 +113,10 @@ class ClientTotals:
         added = changed.where("NOT cancelled").selectExpr(*TAPE_COLUMNS, "1 AS sign")
         if version == 0:
             return _signed_totals(added)
-        replaced = self.tape.trades(before=version).join(changed, "trade_id", "semi")
-        taken_out = replaced.selectExpr(*TAPE_COLUMNS, "-1 AS sign")
+        replaced = self.tape.table.matching(changed.select("trade_id"), before=version)
+        taken_out = replaced.where("NOT cancelled").selectExpr(*TAPE_COLUMNS, "-1 AS sign")
         moves = materialize(_signed_totals(added.unionByName(taken_out)))
-        stored = self.table.read(before=version).join(moves, ["client", "tau"], "semi")
+        stored = self.table.matching(moves.select("client"), before=version)
         sums = (F.sum(name).alias(name) for name in _TOTALS)
         return stored.unionByName(moves).groupBy("client", "tau").agg(*sums)
 
@@ -134,6 +142,14 @@ def refresh_totals(
     return totals.totals()
 
 
+def _is_known() -> Column:
+    return F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS), F.lit(False))
+
+
+def _recency() -> Column:
+    return F.struct("changed_at", "change_id")
+
+
 def _signed_totals(trades: DataFrame) -> DataFrame:
     """The totals of trades that each count ``sign`` times."""
     rows = client_trades(trades).select(

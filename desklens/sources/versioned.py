@@ -7,14 +7,26 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import lacking_in
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.filesystem import child, exists, write_json
+from desklens.sources.filesystem import child, exists, list_names, read_json, write_json
 from desklens.sources.tables import publish_table
 
+# For each partition's folder name, the versions that hold its rows, oldest first.
+_Layers = dict[str, list[str]]
+
+
+def by_id_range(column: str, ids: int = 1 << 20) -> str:
+    """SQL that keeps runs of ids together, so that news of recent ids meets few old ones."""
+    return f"pmod({column} div {ids}, 4096)"
+
+
+def by_hash(column: str, partitions: int = 16) -> str:
+    return f"pmod(xxhash64({column}), {partitions})"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -35,36 +47,28 @@ class AppendTable:
         rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-    def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
-        """Those of ``rows``, one per ``key``, whose key no earlier batch holds.
-
-        The earlier keys are matched against the batch's, so a small batch doesn't shuffle them.
-        """
-        if not exists(self.spark, self.folder):
-            return rows
-        repeats = Lookup.store(rows.select(key)).attach(self.read(before), [key], key, "inner")
-        return lacking_in(repeats, rows, [key])
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per key, where an update costs only the rows that it changes.
+    """One current row per key, where an update reads and writes only the partitions it touches.
 
-    Versions count up from 0. Each holds the new rows of the keys that it touches, and counts once
-    its commit marker exists. Reading lays them over the last snapshot, which is renewed every
-    ``compact_every`` versions. Null is a key like any other. A row that meets the SQL ``removed``
-    deletes its key.
+    ``partition`` is SQL over the keys with at most some thousands of values. Versions count up
+    from 0. Each holds the new rows of the keys that it touches, and counts once its commit marker
+    exists. Reading lays a partition's versions over its last snapshot, which is renewed once
+    ``compact_every`` of them have piled up. Null is a key like any other. A row that meets the SQL
+    ``removed`` deletes its key.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    partition: str
     removed: str = "false"
     compact_every: int = 32
 
     def has(self, version: int) -> bool:
-        return self._is_committed("changes", version)
+        return exists(self.spark, self._marker(version))
 
     def next_version(self) -> int:
         """Found by bisection, since listing would slow a stream down as its commits pile up."""
@@ -79,26 +83,50 @@ class KeyedTable:
             return
         if version and not self.has(version - 1):
             raise ValueError(f"{self.folder} lacks the version before {version}")
-        self._publish("changes", version, rows)
-        if version and version % self.compact_every == 0:
-            self._publish("snapshot", version, self.read())
+        layers = self._layers(version)
+        changes, snapshot = _name("changes", version), _name("snapshot", version)
+        for part in self._publish(changes, rows):
+            layers.setdefault(part, []).append(changes)
+        if due := {part: each for part, each in layers.items() if len(each) > self.compact_every}:
+            layers = {part: each for part, each in layers.items() if part not in due}
+            layers |= {part: [snapshot] for part in self._publish(snapshot, self._current(due))}
+        write_json(self.spark, self._marker(version), layers)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._scan("changes", version)
+        return self._scan([_name("changes", version)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
+        return self._current(self._layers(before))
+
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, for the rows that equal one of ``keys``, from their partitions alone.
+
+        ``keys`` needs only the key columns that decide the partition. Here null matches nothing.
+        """
+        layers = self._layers(before)
+        if not layers:
+            return self._scan([])
+        wanted = Lookup.store(keys.distinct())
+        parts = {f"part={part}" for (part,) in wanted.rows.select(self._part()).distinct().collect()}
+        rows = self._current({part: each for part, each in layers.items() if part in parts})
+        return wanted.attach(rows, keys.columns, self.keys[-1], "inner").select(rows.columns)
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of ``rows``, one per key, whose key the table lacked ``before`` a version."""
+        return lacking_in(self.matching(rows.select(*self.keys), before), rows, self.keys)
+
+    def _layers(self, before: int | None) -> _Layers:
         end = self.next_version() if before is None else before
-        if end == 0:
-            return self._scan("changes")
-        due = reversed(range(self.compact_every, end, self.compact_every))
-        start = next((version for version in due if self._is_committed("snapshot", version)), 0)
-        rows = self._scan("snapshot" if start else "changes", start)
-        if later := range(start + 1, end):
-            changed = self._scan("changes", *later)
+        return read_json(self.spark, self._marker(end - 1)) if end else {}
+
+    def _current(self, layers: _Layers) -> DataFrame:
+        rows = self._scan([child(each[0], part) for part, each in layers.items()])
+        if later := [child(name, part) for part, each in layers.items() for name in each[1:]]:
+            changed = self._scan(later)
             same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
-            newest = self._newest(changed) if len(later) > 1 else changed
+            newest = self._newest(changed) if max(map(len, layers.values())) > 2 else changed
             rows = newest.unionByName(rows.join(changed, same_key, "anti"))
         return rows.where(f"NOT ({self.removed})")
 
@@ -106,20 +134,23 @@ class KeyedTable:
         row = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
         return changed.groupBy(*self.keys).agg(row).select("row.*")
 
-    def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
-        typed = (f"cast({name} AS {dtype}) AS {name}" for name, dtype in self._scan(kind).dtypes)
-        publish_table(rows.selectExpr(*typed), self.folder, _name(kind, version))
-        write_json(self.spark, self._marker(kind, version), {"version": version})
+    def _publish(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows by partition, and return the folder names of the partitions that got any."""
+        casts = (f"cast({column} AS {kind}) AS {column}" for column, kind in self._scan([]).dtypes)
+        typed = rows.selectExpr(*casts).withColumn("part", self._part())
+        publish_table(typed, self.folder, name, "part")
+        written = list_names(self.spark, child(self.folder, name))
+        return [entry for entry in written if entry.startswith("part=")]
 
-    def _is_committed(self, kind: str, version: int) -> bool:
-        return exists(self.spark, self._marker(kind, version))
+    def _part(self) -> Column:
+        return F.expr(f"nvl(bigint({self.partition}), 0)")
 
-    def _marker(self, kind: str, version: int) -> str:
-        return child(self.folder, "_commits", f"{_name(kind, version)}.json")
+    def _marker(self, version: int) -> str:
+        return child(self.folder, "_commits", f"{_name('version', version)}.json")
 
-    def _scan(self, kind: str, *versions: int) -> DataFrame:
-        paths = (child(self.folder, _name(kind, version)) for version in versions)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(child(self.folder, folder) for folder in folders))
 
 
 def _name(kind: str, version: int) -> str:

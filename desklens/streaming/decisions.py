@@ -12,7 +12,7 @@ from desklens.operators.models.adversity import AdversityModels
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.filesystem import child, exists, read_json, unique_name, write_json
-from desklens.sources.versioned import AppendTable
+from desklens.sources.versioned import AppendTable, KeyedTable, by_id_range
 from desklens.streaming.runner import StreamingJob
 
 # The shared threshold when there is nothing to tune on. No score exceeds it.
@@ -76,11 +76,13 @@ class RequestScoring(StreamingJob):
         super().__init__(folder)
         self.models = models
         schema = "request_id bigint, tau int, status string, probability double"
-        self.answers = AppendTable(spark, child(folder, "answers"), schema)
+        self.answers = KeyedTable(
+            spark, child(folder, "answers"), schema, ["request_id"], by_id_range("request_id")
+        )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        unanswered = self.answers.unseen(rows.distinct(), "request_id", before=batch)
-        self.answers.append(batch, self.models.score_requests(unanswered))
+        unanswered = self.answers.unseen(rows.distinct(), before=batch)
+        self.answers.commit(batch, self.models.score_requests(unanswered))
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -13,7 +13,7 @@ from desklens.sources.trade_files import (
     TradeFiles,
     content_key,
 )
-from desklens.sources.versioned import AppendTable
+from desklens.sources.versioned import AppendTable, KeyedTable, by_hash
 from desklens.sources.workspace import cached
 from desklens.streaming.runner import StreamingJob
 
@@ -22,7 +22,7 @@ class TradeFileIngest(StreamingJob):
     """Appends accepted lines to ``trades``, by date, and sets the rest aside with their reasons.
 
     Files are recognized by a digest of instrument and body, whatever their name. Only digests are
-    shuffled to find the copies, never the bodies.
+    shuffled to find the copies, never the bodies, and the copies are listed in ``resent_files``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,7 +31,9 @@ class TradeFileIngest(StreamingJob):
         def table(name: str, schema: str, *partition_by: str) -> AppendTable:
             return AppendTable(spark, child(folder, name), schema, partition_by)
 
-        self.loaded = table("loaded_files", "content string, file_id bigint")
+        seen, schema = child(folder, "seen_files"), "content string, file_id bigint"
+        self.seen = KeyedTable(spark, seen, schema, ["content"], by_hash("content"))
+        self.resent_files = table("resent_files", "file_id bigint, file_name string")
         self.trades = table("trades", ACCEPTED_SCHEMA, "trade_day")
         self.rejected_files = table("rejected_files", REJECTED_FILES_SCHEMA)
         self.rejected_lines = table("rejected_lines", REJECTED_LINES_SCHEMA)
@@ -39,7 +41,9 @@ class TradeFileIngest(StreamingJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         copies = rows.groupBy(content_key().alias("content"))
         firsts = copies.agg(F.min("file_id").alias("file_id"))
-        new = self.loaded.append(batch, self.loaded.unseen(firsts, "content", before=batch))
+        self.seen.commit(batch, self.seen.unseen(firsts, before=batch))
+        new = self.seen.changes(batch)
+        resent = rows.select("file_id", "file_name").join(new, "file_id", "anti")
         checked = TradeFiles.from_table(rows.join(new, "file_id", "semi"))
         with cached(checked.lines):
             together(
@@ -47,6 +51,7 @@ class TradeFileIngest(StreamingJob):
                 lambda: self.trades.append(batch, checked.accepted_lines()),
                 lambda: self.rejected_lines.append(batch, checked.rejected_lines()),
                 lambda: self.rejected_files.append(batch, checked.rejected_files()),
+                lambda: self.resent_files.append(batch, resent),
             )
 
     def result(self) -> DataFrame:

@@ -32,35 +32,39 @@ class LiveQuotes(StreamingJob):
 
     A series' whole state is its totals and its ``tail``: the last 21 trades by their own time. A
     late trade either enters the tail or is too old to matter. Both parts are reduced inside the
-    tasks before the shuffle, so a busy series is never gathered in one place.
+    tasks before the shuffle, so a busy series is never gathered in one place. A batch reads the
+    state of its own dates only.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.table = KeyedTable(spark, child(folder, "quotes"), _SCHEMA, SERIES_KEYS)
+        by_date = "unix_date(trade_day)"
+        self.table = KeyedTable(spark, child(folder, "quotes"), _SCHEMA, SERIES_KEYS, by_date)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         derived = {"alpha": spread_alpha(), "size": signed_volume()}
         return timed_trades(stream).withColumns(derived).select(*SERIES_KEYS, *_TAIL_FIELDS, "size")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            self.table.commit(batch, self._new_quotes(rows, batch))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("tail")
+
+    def _new_quotes(self, rows: DataFrame, batch: int) -> DataFrame:
         keys = list(SERIES_KEYS)
         arrived = rows.groupBy(*keys).agg(
             F.count("*").alias("trades"), F.sum("size").alias("inventory")
         )
-        stored = self.table.read(before=batch).join(arrived, keys, "semi")
+        stored = self.table.matching(rows.select(*keys), before=batch)
         totals = (
             arrived.unionByName(stored.select(*arrived.columns))
             .groupBy(*keys)
             .agg(F.sum("trades").alias("trades"), sum_or_zero("inventory").alias("inventory"))
         )
         tails = _tails(rows.drop("size").unionByName(stored.select(*keys, F.inline("tail"))))
-        states = totals.join(tails, keys).withColumn("eta", F.lit(1.0))
-        with cached(rows):
-            self.table.commit(batch, skewed_quotes(states))
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("tail")
+        return skewed_quotes(totals.join(tails, keys).withColumn("eta", F.lit(1.0)))
 
 
 def _tails(trades: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from desklens.operators.rates.bootstrap import bootstrap, swap_nodes
 from desklens.operators.rates.curves import assemble_curves
 from desklens.operators.scale.concurrency import together
-from desklens.plans.quote_ticks import StoredQuotes
+from desklens.plans.quote_ticks import BY_CURVE, StoredQuotes
 from desklens.sources.filesystem import child
 from desklens.sources.versioned import KeyedTable
 from desklens.streaming.runner import StreamingJob
@@ -26,7 +26,7 @@ class CurveRecalibration(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, opening_quotes: DataFrame) -> None:
         super().__init__(folder)
         self.quotes = StoredQuotes(spark, folder)
-        self.curves = KeyedTable(spark, child(folder, "curves"), _SCHEMA, ["curve_id"])
+        self.curves = KeyedTable(spark, child(folder, "curves"), _SCHEMA, ["curve_id"], BY_CURVE)
         together(
             spark,
             lambda: self.quotes.seed(opening_quotes),
@@ -36,8 +36,7 @@ class CurveRecalibration(StreamingJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         version = batch + 1
         self.quotes.apply(rows, version)
-        moved = self.quotes.table.changes(version).select("curve_id").distinct()
-        quotes = self.quotes.quotes().join(moved, "curve_id", "semi")
+        quotes = self.quotes.table.matching(self.quotes.table.changes(version).select("curve_id"))
         self.curves.commit(version, bootstrap(assemble_curves(quotes)))
 
     def result(self) -> DataFrame:

@@ -15,7 +15,7 @@ from desklens.operators.flow.clients import adverse_percentage, client_trades
 from desklens.operators.flow.tape import timed_trades
 from desklens.sources.filesystem import child
 from desklens.sources.tables import TRADE_FIELDS, columns_ddl
-from desklens.sources.versioned import KeyedTable
+from desklens.sources.versioned import KeyedTable, by_hash
 from desklens.streaming.runner import StreamingJob
 
 _WINDOW_SECONDS = 15 * 60
@@ -27,10 +27,12 @@ class _Monitor(StreamingJob):
     output_mode = "update"
     schema: str
     keys: tuple[str, ...]
+    partition: str
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.table = KeyedTable(spark, child(folder, "current"), self.schema, self.keys)
+        current = child(folder, "current")
+        self.table = KeyedTable(spark, current, self.schema, self.keys, self.partition)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if self.table.has(batch):
@@ -48,6 +50,7 @@ class ClientAdversity(_Monitor):
 
     schema = "client string, tau int, trades bigint, adverse_pct double, mean_pnl double"
     keys = ("client", "tau")
+    partition = "tau"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         clients = client_trades(stream).groupBy("client")
@@ -67,6 +70,7 @@ class FlowWindows(_Monitor):
         " net_volume double, pnl double"
     )
     keys = ("instrument", "window_start")
+    partition = "unix_date(date(window_start)) div 7"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         start = timestamp_of(F.col("trade_day"), F.expr(f"seconds - seconds % {_WINDOW_SECONDS}"))
@@ -100,6 +104,7 @@ class ResendFilter(_Monitor):
         f" last_received_at timestamp_ntz, {columns_ddl(TRADE_FIELDS)}"
     )
     keys = tuple(TRADE_FIELDS)
+    partition = by_hash("trade_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         copies = null_non_finite(stream).groupBy(*TRADE_FIELDS)

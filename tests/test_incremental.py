@@ -1,14 +1,19 @@
 """Stored tables must end the same in whatever order, batches and attempts their updates come."""
 
+import re
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from desklens.plans.quote_ticks import StoredQuotes, upsert_ticks
-from desklens.plans.tape_changes import StoredTape, refresh_totals
+from desklens.plans.tape_changes import ClientTotals, StoredTape, refresh_totals
 from desklens.queries import curves_sql, tape_sql
 from desklens.sources.tables import read_table
 from desklens.sources.versioned import AppendTable, KeyedTable
+from desklens.streaming.live_quotes import LiveQuotes
 from tests.support import Stop, assert_same_rows, duckdb_views, frame, stop_at_commit, trade
 
 # The newest changes come first, and the batches overlap.
@@ -17,7 +22,7 @@ BATCHES = ("second({0}) >= 12", "second({0}) < 5", "second({0}) BETWEEN 3 AND 14
 
 def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
     schema = "key string, value int"
-    table = KeyedTable(spark, folder, schema, ["key"], removed="value IS NULL", compact_every=3)
+    table = KeyedTable(spark, folder, schema, ["key"], "0", "value IS NULL", compact_every=3)
     steps = [[("a", 1), (None, 1)], [("b", 2)], [("a", None), (None, 3)], [("b", 4)], [("a", 5)]]
     assert table.read().collect() == []
     for version, rows in enumerate(steps):
@@ -28,10 +33,64 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
         table.commit(6, frame(spark, schema, []))
     assert dict(table.read().collect()) == {"a": 5, "b": 4, None: 3}
     assert dict(table.read(before=3).collect()) == {"b": 2, None: 3}
-    scanned = {path.split("/")[-2] for path in table.read().inputFiles()}
+    scanned = {path.split("/")[-3] for path in table.read().inputFiles()}
     assert scanned == {"snapshot-000000000003", "changes-000000000004"}
 
 
+def test_only_the_busy_partition_is_compacted(spark, folder):
+    table = KeyedTable(spark, folder, "id bigint, version int", ["id"], "id div 10", compact_every=2)
+    for version, ids in enumerate([(0, 30), (12, 13), (12, 14), (25, 26)]):
+        table.commit(version, spark.range(*ids).selectExpr("id", f"{version} AS version"))
+    assert [path.name for path in Path(folder).glob("snapshot-*/part=*")] == ["part=1"]
+    assert dict(table.read().collect()) == dict.fromkeys(range(30), 0) | {12: 2, 13: 2, 25: 3}
+
+
+@contextmanager
+def _first_versions_read():
+    """Collects, per keyed table, which partitions of its first version are scanned."""
+    read, scan = {}, KeyedTable._scan
+
+    def record(table, folders):
+        rows = scan(table, folders)
+        for name, part in re.findall(r"(\w+)/changes-0+/part=(\d+)", " ".join(rows.inputFiles())):
+            read.setdefault(name, set()).add(int(part))
+        return rows
+
+    with patch.object(KeyedTable, "_scan", record):
+        yield read
+
+
+def test_one_tick_reads_only_its_own_partitions(spark, folder):
+    stored, now = StoredQuotes(spark, folder), datetime(2026, 1, 6)
+    stored.seed(frame(spark, "curve_quotes", [(n * 1024, 0, "1Y", 1.0, 1.0) for n in range(4)]))
+    stored.apply(frame(spark, "quote_ticks", [(1, 0, 0, now, 2.0, None)]))
+    with _first_versions_read() as read:
+        stored.apply(frame(spark, "quote_ticks", [(5 << 20, 2048, 0, now, 3.0, None)]))
+    assert read == {"quotes": {2}}
+    assert [row.cash_rate_pct for row in sorted(stored.quotes().collect())] == [2, 1, 3, 1]
+
+
+def test_one_change_reads_only_its_own_partitions(spark, folder):
+    tape = StoredTape(spark, folder)
+    totals = ClientTotals(tape, folder)
+    tape.seed(frame(spark, "trades", [trade(n << 20, client=str(n)) for n in range(6)]))
+    totals.refresh()
+    with _first_versions_read() as read:
+        tape.apply(frame(spark, "trade_changes", [(1, 3 << 20, datetime(2026, 1, 6), "cancel")]))
+        totals.refresh()
+    assert read["tape"] == {3} and len(read["client_totals"]) == 1
+    assert {row.client for row in totals.totals().collect()} == set("01245")
+
+
+def test_one_live_trade_reads_only_its_own_date(spark, folder):
+    job, trades = LiveQuotes(spark, folder), [trade(n, trade_date=f"1970-01-0{n}") for n in (2, 3, 4)]
+    job.write_batch(job.transform(frame(spark, "trades", trades)), 0)
+    with _first_versions_read() as read:
+        job.write_batch(job.transform(frame(spark, "trades", [{**trades[1], "trade_id": 9}])), 1)
+    assert read == {"quotes": {2}}
+    assert [row.trades for row in sorted(job.result().collect())] == [1, 2, 1]
+
+
 def test_repeating_a_batch_replaces_it(spark, folder):
     table = AppendTable(spark, folder, "id bigint")
     assert table.read().collect() == []
