@@ -5,18 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import by_horizon, one_row_each, per_horizon, with_horizons
+from desklens.functions.frames import by_horizon, named, one_row_each, per_horizon, with_horizons
 from desklens.functions.markouts import HORIZONS, at_horizon, is_adverse
+from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.workspace import materialize
-
-# The ways in which trades are grouped, and the keys of each.
-_GROUPINGS = {
-    "overall": [],
-    "client": ["client"],
-    "client_side": ["client", "side"],
-    "side": ["side"],
-}
+from desklens.sources.filesystem import child, read_json, write_json
+from desklens.sources.workspace import materialize, new_folder
 
 # Rate features that pool the horizons, and those kept per horizon, with the grouping of each.
 POOLED_RATES = {"client_adverse_rate": "client", "client_side_adverse_rate": "client_side"}
@@ -78,26 +72,44 @@ def rate_table(counts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AdverseRates:
-    """Adverse rates learned from train trades. A train trade's rates include its own label."""
+    """Adverse rates learned from train trades. A train trade's rates include its own label.
+
+    ``clients`` has one row per client, with its rates by side in a map. ``sides`` is stored and
+    measured apart. However many clients there are, the tape is therefore shuffled at most once.
+    """
 
-    counts: Lookup
+    clients: Lookup
+    sides: Lookup
     by_horizon: dict[int, float]
     overall: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame, path: str | None = None) -> "AdverseRates":
-        return cls._from_counts(Lookup.store(adverse_counts(train), path))
+    def fit(cls, train: DataFrame, folder: str | None = None) -> "AdverseRates":
+        spark, counts = train.sparkSession, materialize(adverse_counts(train))
+        folder = folder or new_folder(spark, "adverse-rates")
+        rated = counts.withColumn("rates", F.array(_pooled_rate(), *map(_rate, HORIZONS)))
+        by_side = F.collect_list(F.when(F.isnotnull("side"), F.struct("side", "rates")))
+        clients = rated.where("client IS NOT NULL").groupBy("client")
+        clients = clients.agg(
+            F.max(F.when(F.isnull("side"), F.col("rates"))).alias("_client"),
+            F.map_from_entries(by_side).alias("_client_sides"),
+        )
+        sides = rated.where("grouping = 'side'").selectExpr("side", "rates AS _side")
+        clients, sides, whole = together(
+            spark,
+            lambda: Lookup.store(clients, child(folder, "clients")),
+            lambda: Lookup.store(sides, child(folder, "sides")),
+            lambda: rated.where("grouping = 'overall'").first(),
+        )
+        overall, *separate = whole.rates if whole else [None]
+        write_json(spark, child(folder, "overall.json"), {"rates": [overall, *separate]})
+        return cls(clients, sides, dict(zip(HORIZONS, separate)), overall)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "AdverseRates":
-        return cls._from_counts(Lookup.open(spark, path))
-
-    @classmethod
-    def _from_counts(cls, counts: Lookup) -> "AdverseRates":
-        everything = counts.rows.where("grouping = 'overall'")
-        rates = everything.select(_pooled_rate(), *map(_rate, HORIZONS)).collect()
-        overall, *separate = rates[0] if rates else [None]
-        return cls(counts, dict(zip(HORIZONS, separate)), overall)
+    def load(cls, spark: SparkSession, folder: str) -> "AdverseRates":
+        clients, sides = (Lookup.open(spark, child(folder, name)) for name in ("clients", "sides"))
+        overall, *separate = read_json(spark, child(folder, "overall.json"))["rates"]
+        return cls(clients, sides, dict(zip(HORIZONS, separate)), overall)
 
     def attach(self, trades: DataFrame, id_column: str = "trade_id") -> DataFrame:
         """Add the pooled rates, and the others as one column ``<feature>_<tau>`` per horizon.
@@ -105,29 +117,17 @@ class AdverseRates:
         The joins happen once per trade, before any expansion by horizon. A key that is null or
         was never seen in training takes the overall rate.
         """
-        features = {grouping: {} for grouping in HORIZON_RATES.values()}
-        for name, grouping in POOLED_RATES.items():
-            features[grouping][name] = _pooled_rate()
+        rows = self.clients.attach(trades, ["client"], id_column)
+        rows = self.sides.attach(rows, ["side"], id_column)
+        rows = rows.withColumn("_client_side", F.try_element_at("_client_sides", "side"))
+
+        def rate(grouping: str, place: int) -> Column:
+            return F.coalesce(F.col(f"_{grouping}")[place], F.lit(self.overall))
+
+        rates = {name: rate(grouping, 0) for name, grouping in POOLED_RATES.items()}
         for name, grouping in HORIZON_RATES.items():
-            features[grouping].update({f"{name}_{tau}": _rate(tau) for tau in HORIZONS})
-        for grouping, rates in features.items():
-            trades = self._attach(trades, grouping, rates, id_column)
-        return trades
-
-    def attach_one(self, trades: DataFrame, feature: str) -> DataFrame:
-        """As :meth:`attach`, for just one of the per-horizon features."""
-        rates = {f"{feature}_{tau}": _rate(tau) for tau in HORIZONS}
-        return self._attach(trades, HORIZON_RATES[feature], rates, "trade_id")
-
-    def _attach(
-        self, trades: DataFrame, grouping: str, rates: dict[str, Column], id_column: str
-    ) -> DataFrame:
-        keys = _GROUPINGS[grouping]
-        table = self.counts.where(F.col("grouping") == grouping)
-        table = table.select(*keys, *(rate.alias(name) for name, rate in rates.items()))
-        fallback = F.lit(self.overall)
-        joined = table.attach(trades, keys, id_column)
-        return joined.withColumns({name: F.coalesce(name, fallback) for name in rates})
+            rates |= {f"{name}_{tau}": rate(grouping, n) for n, tau in enumerate(HORIZONS, 1)}
+        return rows.select(*trades.columns, *named(rates))
 
 
 def rate_features(trades: DataFrame, rates: AdverseRates) -> DataFrame:

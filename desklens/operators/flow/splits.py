@@ -16,10 +16,10 @@ ALL = "all"
 # Where each split ends, in fifths of the dates, rounded down.
 _ENDS = {TRAIN: 3, VALIDATION: 4, TEST: 5}
 
-# SQL for the order of the dates. Sorting day-first text mixes the months, so it lets a model learn
+# SQL for each order of the dates. Sorting day-first text mixes the months, so it lets a model learn
 # from the future; it is here to reproduce studies that were split that way.
-CALENDAR_ORDER = "trade_day"
-TEXT_ORDER = "date_format(trade_day, 'dd-MM-yyyy')"
+DATE_ORDERS = {"calendar": "trade_day", "text": "date_format(trade_day, 'dd-MM-yyyy')"}
+CALENDAR_ORDER, TEXT_ORDER = DATE_ORDERS
 
 
 def split_name(text: str) -> str:
@@ -35,7 +35,7 @@ def split_dates(timed: DataFrame, order: str = CALENDAR_ORDER) -> DataFrame:
 
     The single window partition holds one row per date, which the calendar bounds.
     """
-    in_order = Window.orderBy(F.expr(order))
+    in_order = Window.orderBy(_sort_key(order))
     every_date = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, dates = F.row_number().over(in_order), F.count("*").over(every_date)
     split = F.coalesce(*(F.when(5 * rank <= end * dates, name) for name, end in _ENDS.items()))
@@ -56,7 +56,7 @@ class DateSplit:
     @classmethod
     def of(cls, timed: DataFrame, order: str = CALENDAR_ORDER) -> "DateSplit":
         """Fetch the distinct dates, whose number the calendar bounds, and cut them up."""
-        dates = sorted(day for (day,) in timed.selectExpr(order).distinct().collect())
+        dates = sorted(day for (day,) in timed.select(_sort_key(order)).distinct().collect())
         edges = pairwise([0, *(len(dates) * end // 5 for end in _ENDS.values())])
         parts = {name: dates[start:end] for name, (start, end) in zip(_ENDS, edges)}
         return cls({name: (part[0], part[-1]) for name, part in parts.items() if part}, order)
@@ -66,7 +66,7 @@ class DateSplit:
         inside = F.lit(ALL in splits)
         for split in splits:
             if split in self.periods:
-                inside |= F.expr(self.order).between(*self.periods[split])
+                inside |= _sort_key(self.order).between(*self.periods[split])
         return inside
 
     def assign(self, timed: DataFrame, *splits: str) -> DataFrame:
@@ -102,3 +102,9 @@ def trade_slice(trades: DataFrame, client: str | None, tau: int, split: str) ->
     return chosen.select(
         "trade_id", "instrument", "client", "ts", "side", "volume", "trade_price", mid
     )
+
+
+def _sort_key(order: str) -> Column:
+    if order not in DATE_ORDERS:
+        raise ValueError(f"unknown date order {order!r}; expected calendar or text")
+    return F.expr(DATE_ORDERS[order])

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import constant_rows, null_non_finite, one_row_each, union_all
-from desklens.functions.markouts import HORIZONS, at_horizon, require_horizon, spread_alpha
+from desklens.functions.markouts import HORIZONS, require_horizon, spread_alpha
 from desklens.functions.text import week_start
-from desklens.operators.flow.splits import SPLITS, TRAIN, VALIDATION, only
+from desklens.operators.flow.splits import CALENDAR_ORDER, SPLITS, TRAIN, VALIDATION, only
 from desklens.operators.flow.tape import is_timed, stamp, timed_trades
 from desklens.operators.models.inputs import (
     NUMERIC_FEATURES,
@@ -42,9 +42,11 @@ ALPHA_HORIZON = 20
 _MANIFEST = "manifest.json"
 
 
-def labelled_features(trades: DataFrame, required: Sequence[str] = SPLITS) -> DataFrame:
+def labelled_features(
+    trades: DataFrame, required: Sequence[str] = SPLITS, date_order: str = CALENDAR_ORDER
+) -> DataFrame:
     """A tape's feature table with splits and outcomes. An empty required split is an error."""
-    return with_outcomes(split_features(trades, required))
+    return with_outcomes(split_features(trades, required, date_order))
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ class AdversityModels:
     so readers never meet half a generation, and running jobs keep the one that they loaded.
     """
 
+    home: str
     encoder: Encoder
     defaults: RequestDefaults
     classifiers: dict[int, Classifier]
@@ -67,13 +70,17 @@ class AdversityModels:
         folder: str,
         horizons: Sequence[int] = HORIZONS,
         settings: TreeSettings = TreeSettings(),
+        date_order: str = CALENDAR_ORDER,
     ) -> "AdversityModels":
-        """Fit both kinds per horizon on :func:`labelled_features`, and keep the better."""
+        """Fit both kinds per horizon on :func:`labelled_features`, and keep the better.
+
+        ``date_order`` says how the table was split. The models are loaded for that order only.
+        """
         spark = table.sparkSession
         wanted = list(product(map(require_horizon, horizons), KINDS))
         home = child(folder, f"generation-{time.time_ns()}")
         train = only(table, TRAIN)
-        encoder = Encoder.fit(train, home, settings.min_leaf_rows)
+        encoder = Encoder.fit(train, home)
         fitted, defaults = together(
             spark,
             lambda: fit_classifiers(train, encoder, wanted, settings),
@@ -86,22 +93,28 @@ class AdversityModels:
         for_each(spark, lambda tau: kept[tau].model.save(child(home, f"horizon-{tau}")), kept)
         manifest = {
             "settings": asdict(settings),
+            "date_order": date_order,
             "defaults": defaults.values,
             "candidates": candidates,
         }
         write_json(spark, child(home, _MANIFEST), manifest)
-        return cls(encoder, defaults, kept, candidates)
+        return cls(home, encoder, defaults, kept, candidates)
 
     @classmethod
     def load(
-        cls, spark: SparkSession, folder: str, horizons: Sequence[int] = HORIZONS
+        cls,
+        spark: SparkSession,
+        folder: str,
+        horizons: Sequence[int] = HORIZONS,
+        date_order: str = CALENDAR_ORDER,
     ) -> "AdversityModels | None":
-        """The newest whole generation that covers the horizons; None if there is none."""
+        """The newest whole generation for the horizons and date order; None if there is none."""
         for name in reversed(list_names(spark, folder)):
             home = child(folder, name)
             if exists(spark, child(home, _MANIFEST)):
                 manifest = read_json(spark, child(home, _MANIFEST))
-                if set(horizons) <= set(_chosen(manifest["candidates"])):
+                covers = set(horizons) <= set(_chosen(manifest["candidates"]))
+                if covers and manifest.get("date_order") == date_order:
                     return cls._load_generation(spark, home, manifest, horizons)
         return None
 
@@ -120,9 +133,9 @@ class AdversityModels:
             lambda: for_each(spark, load_classifier, horizons),
         )
         defaults = RequestDefaults(manifest["defaults"])
-        return cls(encoder, defaults, classifiers, manifest["candidates"])
+        return cls(home, encoder, defaults, classifiers, manifest["candidates"])
 
-    def score_trades(self, table: DataFrame) -> DataFrame:
+    def score_trades(self, table: DataFrame, keep: Sequence[str] = ("split",)) -> DataFrame:
         """One row per trade of :func:`labelled_features` and horizon, with outcome and score.
 
         Each horizon gets tasks of its own. One forest at a time stays in the processor's cache,
@@ -131,24 +144,30 @@ class AdversityModels:
 
         def score(tau: int) -> DataFrame:
             outcomes = (F.col(f"{name}_{tau}").alias(name) for name in ("adverse", "pnl"))
-            keep = ["trade_id", F.lit(tau).alias("tau"), "split", "client", *outcomes]
-            return predict(table, self.encoder, {"probability": self.classifiers[tau]}, keep)
+            columns = ["trade_id", F.lit(tau).alias("tau"), *keep, "client", *outcomes]
+            return predict(table, self.encoder, {"probability": self.classifiers[tau]}, columns)
 
         return union_all(for_each(table.sparkSession, score, self.classifiers).values())
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
-        """Complete prospective trades and score each on its own, at its own horizon."""
-        completed = standalone_features(self.defaults.complete(requests))
-        probability = f"if(status = 'ok', {at_horizon('probability_')}, null) AS probability"
-        scored = self._predict(completed, ["request_id", "tau", "status"], "request_id")
-        return scored.selectExpr("request_id", "tau", "status", probability)
+        """Complete prospective trades, and send each valid one to its own horizon's model."""
+        keep = ["request_id", "tau", "status"]
+        completed = materialize(self.defaults.complete(requests).sortWithinPartitions("tau"))
+        valid = standalone_features(completed.where("status = 'ok'"))
+
+        def score(tau: int) -> DataFrame:
+            own, classifier = valid.where(F.col("tau") == tau), self.classifiers[tau]
+            return predict(own, self.encoder, {"probability": classifier}, keep, "request_id")
+
+        rejected = completed.where("status <> 'ok'").selectExpr(*keep, "double(null) AS probability")
+        return union_all([*for_each(requests.sparkSession, score, HORIZONS).values(), rejected])
 
     def score_alone(self, trades: DataFrame, tau: int, name: str) -> DataFrame:
         """Add ``name`` to stamped trades: their probability without history, null if untimed."""
-        originals = trades.withColumn("original", F.struct(*trades.columns))
+        table = standalone_features(trades.withColumn("original", F.struct(*trades.columns)))
         keep = ["original", is_timed().alias("timed")]
-        scored = self._predict(standalone_features(originals), keep)
-        return scored.selectExpr("original.*", f"if(timed, probability_{tau}, null) AS {name}")
+        scored = predict(table, self.encoder, {"probability": self.classifiers[tau]}, keep)
+        return scored.selectExpr("original.*", f"if(timed, probability, null) AS {name}")
 
     def quality(self, scores: DataFrame) -> DataFrame:
         """The metrics of :meth:`score_trades` per split and horizon."""
@@ -166,7 +185,7 @@ class AdversityModels:
         """
         numeric, horizons = len(NUMERIC_FEATURES), []
         for tau, kind, model in self.classifiers.values():
-            shares = model.featureImportances.toArray().tolist()
+            shares = model.featureImportances.toArray().tolist() + [0.0] * numeric
             shares[numeric:] = [float(sum(shares[numeric:]))]
             horizons.append({"tau": tau, "model": kind, "shares": shares})
         by_name = F.map_from_arrays(F.lit([*NUMERIC_FEATURES, "client"]), "shares")
@@ -176,10 +195,6 @@ class AdversityModels:
         ranking = Window.partitionBy("tau").orderBy(F.desc("importance"), "feature")
         return rows.withColumn("importance_rank", F.row_number().over(ranking))
 
-    def _predict(self, table: DataFrame, keep: list, id_column: str = "trade_id") -> DataFrame:
-        by_name = {f"probability_{tau}": each for tau, each in self.classifiers.items()}
-        return predict(table, self.encoder, by_name, keep, id_column)
-
 
 def with_model_alpha(trades: DataFrame, models: AdversityModels | None) -> DataFrame:
     """Stamp trades and add the ``alpha`` for quoting: the model's, else the spread-based score."""
@@ -201,7 +216,7 @@ def fit_and_score(
 ) -> DataFrame:
     """``keep``, ``adverse`` and ``probability`` of ``rows``, by a model fitted on ``train``."""
     label = F.col(f"adverse_{require_horizon(tau)}").alias("adverse")
-    encoder = Encoder.fit(train, new_folder(train.sparkSession, "encoder"), settings.min_leaf_rows)
+    encoder = Encoder.fit(train, new_folder(train.sparkSession, "encoder"))
     (classifier,) = fit_classifiers(train, encoder, [(tau, kind)], settings)
     return predict(rows, encoder, {"probability": classifier}, [*keep, label])
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import by_horizon, with_horizons
 from desklens.functions.markouts import HORIZONS, LONGEST_HORIZON, at_horizon, is_adverse, pnl
 from desklens.operators.flow import features
 from desklens.operators.flow.adverse_rates import HORIZON_RATES, RATE_FEATURES, AdverseRates
-from desklens.operators.flow.splits import DateSplit
+from desklens.operators.flow.splits import CALENDAR_ORDER, DateSplit
 from desklens.operators.flow.tape import timed_trades
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
@@ -36,9 +36,6 @@ NUMERIC_FEATURES = (
 # The features of a trade that can be missing. Clock, horizon and rate features never are.
 _FILLED_FEATURES = ("side", *features.MARKET, *features.PRICE_VOLUME, *features.HISTORY)
 
-# MLlib's trees store every indicator of every row, so their number must not grow with the clients.
-MAX_INDICATORS = 512
-
 
 def feature_table(timed: DataFrame) -> DataFrame:
     """Timed trades with every feature that depends on neither the horizon nor on training.
@@ -49,11 +46,13 @@ def feature_table(timed: DataFrame) -> DataFrame:
     return features.with_calendar(features.with_price_volume(materialize(rows)))
 
 
-def split_features(trades: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def split_features(
+    trades: DataFrame, required: Sequence[str] = (), date_order: str = CALENDAR_ORDER
+) -> DataFrame:
     """A tape's :func:`feature_table` with the ``split``. An empty required split is an error."""
     timed = timed_trades(trades)
     split, table = together(
-        trades.sparkSession, lambda: DateSplit.of(timed), lambda: feature_table(timed)
+        trades.sparkSession, lambda: DateSplit.of(timed, date_order), lambda: feature_table(timed)
     )
     return split.require(*required).assign(table)
 
@@ -86,7 +85,7 @@ class FeatureFiller:
         spark = train.sparkSession
         rates, medians = together(
             spark,
-            lambda: AdverseRates.fit(train, child(folder, "adverse_counts")),
+            lambda: AdverseRates.fit(train, child(folder, "adverse_rates")),
             lambda: exact_medians(train, _FILLED_FEATURES),
         )
         filler = cls(rates, medians)
@@ -97,7 +96,7 @@ class FeatureFiller:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureFiller":
         medians = read_json(spark, child(folder, "medians.json"))[str(LONGEST_HORIZON)]
-        rates = AdverseRates.load(spark, child(folder, "adverse_counts"))
+        rates = AdverseRates.load(spark, child(folder, "adverse_rates"))
         return cls(rates, {name: medians[name] for name in _FILLED_FEATURES})
 
     def medians_at(self, tau: int) -> dict[str, float | None]:
@@ -131,11 +130,8 @@ class ClientVocabulary:
     width: int
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, min_trades: int = 1, path: str | None = None
-    ) -> "ClientVocabulary":
-        counts = train.where("client IS NOT NULL").groupBy("client").count()
-        clients = counts.where(F.col("count") >= min_trades).select("client")
+    def fit(cls, train: DataFrame, path: str | None = None) -> "ClientVocabulary":
+        clients = train.select("client").dropna().distinct()
         numbered = number_rows(clients, [], ["client"], "number")
         indexes = Lookup.store(numbered.selectExpr("client", "int(number - 1) AS hot_index"), path)
         return cls(indexes, indexes.rows.count())
@@ -149,23 +145,13 @@ class ClientVocabulary:
         """Add ``hot_index``, the client's number; null, meaning all zeros, if it has none."""
         return self.indexes.attach(trades, ["client"], id_column)
 
-    def indicators(self, max_indicators: int = MAX_INDICATORS) -> Column:
-        """The array of 0/1 indicators for ``hot_index``: one per client, while they are few enough.
-
-        A larger vocabulary is written as the digits of the index, with one indicator per digit
-        value. Every client keeps its own pattern, so none is dropped or merged.
-        """
-        digits, base = 1, max(self.width, 1)
-        while digits * base > max_indicators and base > 2:
-            digits += 1
-            base = next(size for size in count(2) if size**digits >= self.width)
-        # Each digit's indicators are a window onto one constant array with a single 1 in it.
-        pattern = f"concat(array_repeat(0D, {base - 1}), array(1D), array_repeat(0D, {base}))"
-        one_hots = (
-            f"slice({pattern}, {base} - nvl(int(hot_index div {base**place} % {base}), -1), {base})"
-            for place in range(digits)
-        )
-        return F.expr(f"concat({', '.join(one_hots)})")
+    def with_indicators(self, encoded: DataFrame) -> DataFrame:
+        """Add ``indicators``, a sparse vector with one place per client. There must be a client."""
+        # The value after the last client's stands for none, and is the one that gets no place.
+        values = {"ml_attr": {"type": "nominal", "num_vals": self.width + 1}}
+        place = F.coalesce("hot_index", F.lit(self.width)).alias("hot_place", metadata=values)
+        rows = encoded.select("*", place)
+        return OneHotEncoder(inputCol="hot_place", outputCol="indicators").fit(rows).transform(rows)
 
 
 @dataclass(frozen=True)
@@ -176,16 +162,12 @@ class Encoder:
     clients: ClientVocabulary
 
     @classmethod
-    def fit(cls, train: DataFrame, folder: str, min_leaf_rows: int) -> "Encoder":
-        """Learn and save to a new ``folder``.
-
-        No tree can split on a client with fewer trades than a leaf needs, so leaving out such a
-        client's indicator removes no split. Its adverse rates still describe it.
-        """
+    def fit(cls, train: DataFrame, folder: str) -> "Encoder":
+        """Learn from every train row, and save to a new ``folder``."""
         filler, clients = together(
             train.sparkSession,
             lambda: FeatureFiller.fit(train, folder),
-            lambda: ClientVocabulary.fit(train, min_leaf_rows, child(folder, "clients")),
+            lambda: ClientVocabulary.fit(train, child(folder, "clients")),
         )
         return cls(filler, clients)
 
@@ -195,13 +177,30 @@ class Encoder:
         return cls(FeatureFiller.load(spark, folder), clients)
 
     def prepare(self, trades: DataFrame, id_column: str = "trade_id") -> DataFrame:
-        """Give rows of a feature table the columns that :meth:`vector` reads."""
+        """Give rows of a feature table the columns that :meth:`with_vectors` reads."""
         return self.clients.encode(self.filler.fill(trades, id_column), id_column)
 
-    def vector(self, tau: int) -> Column:
-        """``NUMERIC_FEATURES``, then the client's indicators. A feature without a median is 0."""
-        numeric = ", ".join(f"coalesce({sql}, 0D)" for sql in _numeric_sql(tau).values())
-        return array_to_vector(F.concat(F.expr(f"array({numeric})"), self.clients.indicators()))
+    def with_vectors(self, prepared: DataFrame, horizons: Sequence[int]) -> DataFrame:
+        """Add ``features_<tau>``: the ``NUMERIC_FEATURES``, then one indicator per client.
+
+        A feature without a median is 0.
+        """
+        rows, parts = prepared, []
+        if self.clients.width:
+            rows, parts = self.clients.with_indicators(prepared), ["indicators"]
+        for tau in horizons:
+            name = f"features_{tau}"
+            values = ", ".join(f"coalesce({sql}, 0D)" for sql in _numeric_sql(tau).values())
+            numeric = array_to_vector(F.expr(f"array({values})"))
+            rows = rows.select("*", numeric.alias("numeric", metadata=_sized(0)))
+            rows = VectorAssembler(inputCols=["numeric", *parts], outputCol=name).transform(rows)
+            rows = rows.withMetadata(name, _sized(self.clients.width)).drop("numeric")
+        return rows
+
+
+def _sized(indicators: int) -> dict:
+    """Metadata that tells MLlib a vector's size, which it would otherwise run a job to find."""
+    return {"ml_attr": {"num_attrs": len(NUMERIC_FEATURES) + indicators}}
 
 
 def _numeric_sql(tau: int | None) -> dict[str, str]:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each, with_horizons
 from desklens.functions.markouts import at_horizon, clip_probability, is_adverse, spread_alpha
+from desklens.functions.numbers import sum_or_zero
 from desklens.operators.flow.adverse_rates import AdverseRates
+from desklens.operators.scale.numbering import number_rows
+from desklens.sources.workspace import materialize
 
 METRICS = ("accuracy", "precision", "recall", "log_loss")
 
@@ -51,10 +54,29 @@ def with_horizon_means(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     return means.withColumn("tau", F.coalesce("tau", F.lit(0)))
 
 
+def decile_report(scores: DataFrame) -> DataFrame:
+    """Per split and horizon, predictions beside outcomes in each tenth by rising probability.
+
+    Ranks are exact, and the smaller ``trade_id`` comes first on a tie.
+    """
+    by = ["split", "tau"]
+    stored = materialize(scores.select(*by, "trade_id", "probability", "adverse", "pnl"))
+    sizes = F.broadcast(stored.groupBy(*by).count())
+    ranked = number_rows(stored, by, ["probability", "trade_id"], "rank").join(sizes, by)
+    return ranked.groupBy(*by, F.expr("int(10 * (rank - 1) div count) + 1 AS decile")).agg(
+        F.count("*").alias("trades"),
+        F.min("probability").alias("min_probability"),
+        F.avg("probability").alias("mean_probability"),
+        F.max("probability").alias("max_probability"),
+        F.sum("adverse").alias("adverse_trades"),
+        sum_or_zero("pnl").alias("total_pnl"),
+    )
+
+
 def model_free_scores(trades: DataFrame, rates: AdverseRates) -> DataFrame:
     """Two yardsticks that need no trees: the train ``rate`` and the spread ``proxy``."""
     feature = "client_side_tau_adverse_rate"
-    rated = rates.attach_one(trades, feature).withColumn("alpha", spread_alpha())
+    rated = rates.attach(trades).withColumn("alpha", spread_alpha())
     scorers = [
         {"scorer": "rate", "probability": F.expr(at_horizon(f"{feature}_"))},
         {"scorer": "proxy", "probability": F.col("alpha")},

@@ -5,70 +5,63 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS, LATER_MIDS, clip_probability
-from desklens.operators.models.forest import Forest, ForestLearner
+from desklens.operators.models.ensembles import BoostedTrees, BoostingLearner, Forest, ForestLearner
 from desklens.operators.models.inputs import Encoder
-from desklens.operators.scale.balance import spread, task_count
+from desklens.operators.scale.balance import spread
 from desklens.operators.scale.concurrency import for_each
+from desklens.operators.scale.numbering import number_rows
 
 # The candidates, in order of preference on a tie.
 BOOSTED, RANDOM = KINDS = ("boosted", "random")
 
-# Below these sizes a task costs more than its rows do. A forest does far more work per row.
-_MIN_TASK_ROWS = {BOOSTED: 20_000, RANDOM: 2_500}
-_SHARD_SCALE = 10_000
+# The rows of one task in a fit. A forest does far more work per row.
+_TASK_ROWS = {BOOSTED: 6_250, RANDOM: 3_125}
 _NOT_LEARNED = ("client", "instrument", *LATER_MIDS, *(f"pnl_{tau}" for tau in HORIZONS))
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How both candidates are grown."""
+    """How both candidates are grown.
 
+    ``max_train_rows`` bounds the fits and nothing else. Beyond it, both kinds learn from the same
+    sample, drawn from all train dates by a hash of the trade id. Rates, medians and the client list
+    still come from every train row, and every trade is scored. MLlib keeps four bytes per row and
+    feature, so a fit of 50,000 rows with 5,000 clients holds 1 GB across the cluster.
+
+    Boosting keeps the round with the lowest log loss on a ``holdout_share`` of those rows, and
+    looks no further once ``patience`` rounds in a row have not lowered it.
+    """
+
+    max_train_rows: int = 50_000
     learning_rate: float = 0.025
     max_rounds: int = 450
+    patience: int = 30
+    holdout_share: float = 0.15
     boosted_depth: int = 5
     boosted_leaf_rows: int = 120
-    boosted_bins: int = 32
-    holdout_share: float = 0.15
-    min_improvement: float = 1e-5
+    boosted_bins: int = 255
     forest_trees: int = 250
     forest_depth: int = 14
     forest_leaf_rows: int = 150
-    forest_bins: int = 16
-    max_forest_shards: int = 25
+    forest_bins: int = 32
     seed: int = 42
 
-    @property
-    def min_leaf_rows(self) -> int:
-        return min(self.boosted_leaf_rows, self.forest_leaf_rows)
-
-    def forest_shards(self, row_count: int) -> int:
-        """Into how many disjoint shards a forest's rows and trees are dealt.
-
-        Growing every tree on every row costs rows times trees. With shards every row is still
-        learned from, by its shard's trees. Their number follows the square root of the rows, so
-        that more data gives both larger trees and a larger saving. ``max_forest_shards=1`` lets
-        every tree see every row.
-        """
-        balanced = round(math.sqrt(row_count / _SHARD_SCALE))
-        return max(1, min(balanced, self.max_forest_shards, self.forest_trees))
-
 
 class Classifier(NamedTuple):
     """A fitted model of one kind for one horizon."""
 
     tau: int
     kind: str
-    model: GBTClassificationModel | Forest
+    model: BoostedTrees | Forest
 
     @classmethod
-    def of(cls, tau: int, kind: str, model: GBTClassificationModel | Forest) -> "Classifier":
+    def of(cls, tau: int, kind: str, model: BoostedTrees | Forest) -> "Classifier":
         """Give the model columns of its own, so that several can be applied in one pass."""
         model.setFeaturesCol(f"features_{tau}")
         output = f"{kind}_output_{tau}"
@@ -80,7 +73,7 @@ class Classifier(NamedTuple):
 
     @classmethod
     def load(cls, tau: int, kind: str, path: str) -> "Classifier":
-        return cls.of(tau, kind, (GBTClassificationModel if kind == BOOSTED else Forest).load(path))
+        return cls.of(tau, kind, (BoostedTrees if kind == BOOSTED else Forest).load(path))
 
     def probability(self) -> Column:
         """The clipped adverse probability, on rows that the model has transformed."""
@@ -89,41 +82,109 @@ class Classifier(NamedTuple):
         return clip_probability(F.col(self.model.getPredictionCol()))
 
 
-def fit_classifiers(
-    train: DataFrame, encoder: Encoder, wanted: Sequence[tuple[int, str]], settings: TreeSettings
-) -> list[Classifier]:
-    """Fit one classifier per ``(tau, kind)``, side by side, on train rows with their outcomes.
+@dataclass(frozen=True)
+class Examples:
+    """The train rows that the trees learn from, each marked if boosting has it ``held_out``."""
 
-    The rows are dealt and ordered by their values, so a fit doesn't depend on how the tape was
-    stored. Keeping a client's rows together also lets successive rows take the same tree paths.
-    """
-    spark = train.sparkSession
-    draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**30)) / 2**30
-    train = train.withColumns({"draw": draw, "held_out": draw < settings.holdout_share})
-    row_count, held_out = train.agg(F.count("*"), F.count_if("held_out")).first()
-    tasks = {
-        kind: min(task_count(spark), math.ceil(row_count / rows))
-        for kind, rows in _MIN_TASK_ROWS.items()
-    }
-    dealt = (
-        encoder.prepare(train)
-        .repartition(max(tasks.values()), "trade_id")
-        .sortWithinPartitions("client", "side", "trade_id")
-        .drop(*_NOT_LEARNED)
-        .checkpoint()
-    )
-
-    def fit(candidate: tuple[int, str]) -> Classifier:
-        tau, kind = candidate
+    rows: DataFrame
+    count: int
+    held_out: int
+    encoder: Encoder
+    settings: TreeSettings
+
+    @classmethod
+    def draw(cls, train: DataFrame, encoder: Encoder, settings: TreeSettings) -> "Examples":
+        """Pick, deal and order rows by their values, so no fit depends on how the tape is stored.
+
+        Keeping a client's rows together also lets successive rows take the same tree paths.
+        """
+        total = train.count()
+        count = min(total, settings.max_train_rows)
+        held_out = min(math.ceil(settings.holdout_share * count), count - 1)
+        draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**53)) / 2**53
+        # Only the lowest draws are ranked. Twice the need, plus a margin, always holds enough.
+        likely = train.withColumn("draw", draw).where(F.col("draw") * total < 2 * count + 100)
+        chosen = number_rows(likely, [], ["draw", "trade_id"], "rank").where(F.col("rank") <= count)
+        rows = (
+            encoder.prepare(chosen.withColumn("held_out", F.col("rank") <= held_out))
+            .repartition(math.ceil(count / _TASK_ROWS[RANDOM]), "trade_id")
+            .sortWithinPartitions("client", "side", "trade_id")
+            .drop(*_NOT_LEARNED)
+        )
+        return cls(rows.checkpoint(), count, held_out, encoder, settings)
+
+    def fit(self, tau: int, kind: str) -> Classifier:
+        if kind == RANDOM:
+            return Classifier.of(tau, kind, self._grow_forest(tau))
+        model, losses = self._boost(tau)
+        return Classifier.of(tau, kind, model.first_rounds(best_round(losses)))
+
+    def learning_curve(self, tau: int) -> list[tuple[float, float]]:
+        """Boosting's log loss on the fitted and on the held-out rows, after each round it tries."""
+        model, losses = self._boost(tau)
+        return list(zip(_log_losses(model, self._vectors(tau, BOOSTED, "NOT held_out")), losses))
+
+    def _boost(self, tau: int) -> tuple[BoostedTrees, list[float]]:
+        """Enough rounds for the patience to run out, and the held-out log losses up to there.
+
+        MLlib can neither wait for a gain nor add rounds to a model. A longer fit begins with the
+        same trees, though, so a fit that ends too early is done again with more rounds.
+        """
+        settings = self.settings
+        learner = BoostingLearner(
+            stepSize=settings.learning_rate,
+            maxDepth=settings.boosted_depth,
+            maxBins=settings.boosted_bins,
+            minInstancesPerNode=settings.boosted_leaf_rows,
+            seed=settings.seed,
+        )
+        fitted = self._vectors(tau, BOOSTED, "NOT held_out")
+        judged = self._vectors(tau, BOOSTED, "held_out") if self.held_out else fitted
+        needed = settings.patience
+        while True:
+            model = learner.setMaxIter(min(2 * needed, settings.max_rounds)).fit(fitted)
+            losses = within_patience(_log_losses(model, judged), settings.patience)
+            needed = min(best_round(losses) + settings.patience, settings.max_rounds)
+            if len(losses) == needed:
+                return model, losses
+
+    def _grow_forest(self, tau: int) -> Forest:
+        learner = ForestLearner(
+            numTrees=self.settings.forest_trees,
+            maxDepth=self.settings.forest_depth,
+            maxBins=self.settings.forest_bins,
+            minInstancesPerNode=self.settings.forest_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            bootstrap=False,
+            cacheNodeIds=True,
+            seed=self.settings.seed,
+        )
+        return learner.fit(self._vectors(tau, RANDOM, "true"))
+
+    def _vectors(self, tau: int, kind: str, condition: str) -> DataFrame:
         label = F.col(f"adverse_{tau}").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = dealt.select(encoder.vector(tau).alias("features"), label, "draw", "held_out")
-        if kind == BOOSTED:
-            model = _boost(rows.coalesce(tasks[kind]), settings, 0 < held_out < row_count)
-        else:
-            model = _grow_forest(rows, settings, settings.forest_shards(row_count), tasks[kind])
-        return Classifier.of(tau, kind, model)
+        rows = self.encoder.with_vectors(self.rows.where(condition), [tau])
+        labelled = rows.select(F.col(f"features_{tau}").alias("features"), label)
+        return labelled.coalesce(math.ceil(self.count / _TASK_ROWS[kind]))
+
+
+def best_round(losses: Sequence[float]) -> int:
+    """The first round, from 1, with the lowest loss."""
+    return 1 + losses.index(min(losses))
+
 
-    return list(for_each(spark, fit, wanted).values())
+def within_patience(losses: Sequence[float], patience: int) -> Sequence[float]:
+    """The losses up to where ``patience`` rounds in a row have first failed to set a record."""
+    rounds = range(1, len(losses) + 1)
+    return losses[: next((n for n in rounds if n - best_round(losses[:n]) == patience), None)]
+
+
+def fit_classifiers(
+    train: DataFrame, encoder: Encoder, wanted: Sequence[tuple[int, str]], settings: TreeSettings
+) -> list[Classifier]:
+    """Fit one classifier per ``(tau, kind)``, side by side, on train rows with their outcomes."""
+    examples = Examples.draw(train, encoder, settings)
+    return list(for_each(train.sparkSession, lambda each: examples.fit(*each), wanted).values())
 
 
 def predict(
@@ -134,10 +195,10 @@ def predict(
     id_column: str = "trade_id",
 ) -> DataFrame:
     """The ``keep`` columns of a feature table, and each classifier's probability by name."""
-    horizons = {classifier.tau for classifier in classifiers.values()}
-    vectors = (encoder.vector(tau).alias(f"features_{tau}") for tau in horizons)
+    horizons = sorted({classifier.tau for classifier in classifiers.values()})
     by_client = spread(table, id_column).sortWithinPartitions("client", "side")
-    rows = encoder.prepare(by_client, id_column).select(*keep, *vectors)
+    rows = encoder.with_vectors(encoder.prepare(by_client, id_column), horizons)
+    rows = rows.select(*keep, *(f"features_{tau}" for tau in horizons))
     columns = rows.columns[: len(keep)]
     for name, classifier in classifiers.items():
         rows = classifier.model.transform(rows)
@@ -145,36 +206,6 @@ def predict(
     return rows.select(*columns)
 
 
-def _boost(rows: DataFrame, settings: TreeSettings, has_holdout: bool) -> GBTClassificationModel:
-    """Add trees until one no longer lowers the loss of the held-out rows; without any, just one."""
-    learner = GBTClassifier(
-        stepSize=settings.learning_rate,
-        maxIter=settings.max_rounds,
-        maxDepth=settings.boosted_depth,
-        maxBins=settings.boosted_bins,
-        minInstancesPerNode=settings.boosted_leaf_rows,
-        validationTol=settings.min_improvement,
-        seed=settings.seed,
-    )
-    if not has_holdout:
-        return learner.setMaxIter(1).fit(rows)
-    return learner.setValidationIndicatorCol("held_out").fit(rows)
-
-
-def _grow_forest(rows: DataFrame, settings: TreeSettings, shards: int, tasks: int) -> Forest:
-    def grow(shard: int) -> Forest:
-        learner = ForestLearner(
-            numTrees=len(range(shard, settings.forest_trees, shards)),
-            maxDepth=settings.forest_depth,
-            maxBins=settings.forest_bins,
-            minInstancesPerNode=settings.forest_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            bootstrap=False,
-            cacheNodeIds=True,
-            seed=settings.seed + shard,
-        )
-        own_rows = rows.where(F.floor(F.col("draw") * shards) == shard)
-        return learner.fit(own_rows.coalesce(math.ceil(tasks / shards)))
-
-    forests = list(for_each(rows.sparkSession, grow, range(shards)).values())
-    return forests[0] if shards == 1 else Forest.pooled(forests)
+def _log_losses(model: BoostedTrees, rows: DataFrame) -> list[float]:
+    """The log loss after each round. MLlib reports the deviance, which is twice that."""
+    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.operators.flow.splits import TEST, DateSplit, split_name
+from desklens.operators.flow.splits import CALENDAR_ORDER, TEST, DateSplit, split_name
 from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.operators.models.adversity import with_model_alpha
 from desklens.operators.models.trees import TreeSettings
@@ -18,14 +18,18 @@ from desklens.sources.workspace import materialize
 
 
 def backtest_strategies(
-    spark: SparkSession, tape: Source, output_dir: str, split: str = TEST
+    spark: SparkSession,
+    tape: Source,
+    output_dir: str,
+    split: str = TEST,
+    date_order: str = CALENDAR_ORDER,
 ) -> DataFrame:
     """Replay one split under all strategies and standard scenarios, into ``strategy_summary``.
 
     An unknown or empty split is an error. Trades without a readable time go to ``untimed_trades``.
     """
     trades, split = open_tape(spark, tape), split_name(split)
-    return _publish(trades, _trades_of(trades, split), split, output_dir)
+    return _publish(trades, _trades_of(trades, split, date_order), split, output_dir)
 
 
 def backtest_with_model(
@@ -35,6 +39,7 @@ def backtest_with_model(
     split: str = TEST,
     models_dir: str | None = None,
     settings: TreeSettings = TreeSettings(),
+    date_order: str = CALENDAR_ORDER,
 ) -> DataFrame:
     """Compare the strategies with quotes widened by the classifier's adverse probability.
 
@@ -42,15 +47,15 @@ def backtest_with_model(
     trained; where that's impossible, the spread-based score takes its place.
     """
     trades, split = open_tape(spark, tape), split_name(split)
-    replayed = _trades_of(trades, split)
-    model = alpha_model(trades, models_dir or child(output_dir, MODELS), settings)
+    replayed = _trades_of(trades, split, date_order)
+    model = alpha_model(trades, models_dir or child(output_dir, MODELS), settings, date_order)
     scored = publish_table(with_model_alpha(replayed, model), output_dir, "alphas")
     return _publish(trades, scored, split, output_dir)
 
 
-def _trades_of(trades: DataFrame, split: str) -> DataFrame:
+def _trades_of(trades: DataFrame, split: str, date_order: str) -> DataFrame:
     timed = timed_trades(trades)
-    return timed.where(DateSplit.of(timed).require(split).holds(split))
+    return timed.where(DateSplit.of(timed, date_order).require(split).holds(split))
 
 
 def _publish(trades: DataFrame, replayed: DataFrame, split: str, output_dir: str) -> DataFrame:

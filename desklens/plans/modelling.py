@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
 from desklens.operators.flow.buckets import Buckets
-from desklens.operators.flow.splits import SPLITS, TRAIN, VALIDATION, DateSplit
+from desklens.operators.flow.splits import CALENDAR_ORDER, SPLITS, TRAIN, VALIDATION, DateSplit
 from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.operators.flow.thresholds import (
     client_thresholds,
+    shared_thresholds,
     summarize_thresholds,
     validation_curve,
 )
@@ -32,20 +33,25 @@ def load_or_train(
     models_dir: str,
     horizons: Sequence[int] = HORIZONS,
     settings: TreeSettings = TreeSettings(),
+    date_order: str = CALENDAR_ORDER,
 ) -> AdversityModels:
     """The saved models for the horizons, trained on ``trades`` first if there are none."""
-    return AdversityModels.load(trades.sparkSession, models_dir, horizons) or AdversityModels.train(
-        labelled_features(trades, (TRAIN, VALIDATION)), models_dir, horizons, settings
-    )
+    if saved := AdversityModels.load(trades.sparkSession, models_dir, horizons, date_order):
+        return saved
+    table = labelled_features(trades, (TRAIN, VALIDATION), date_order)
+    return AdversityModels.train(table, models_dir, horizons, settings, date_order)
 
 
 def alpha_model(
-    trades: DataFrame, models_dir: str, settings: TreeSettings = TreeSettings()
+    trades: DataFrame,
+    models_dir: str,
+    settings: TreeSettings = TreeSettings(),
+    date_order: str = CALENDAR_ORDER,
 ) -> AdversityModels | None:
     """The model that scores trades for quoting; None if none is saved and the tape is too short."""
-    models = AdversityModels.load(trades.sparkSession, models_dir, [ALPHA_HORIZON])
+    models = AdversityModels.load(trades.sparkSession, models_dir, [ALPHA_HORIZON], date_order)
     if models is None and {TRAIN, VALIDATION} <= set(DateSplit.of(timed_trades(trades)).periods):
-        return load_or_train(trades, models_dir, [ALPHA_HORIZON], settings)
+        return load_or_train(trades, models_dir, [ALPHA_HORIZON], settings, date_order)
     return models
 
 
@@ -55,13 +61,14 @@ def train_models(
     output_dir: str,
     models_dir: str | None = None,
     settings: TreeSettings = TreeSettings(),
+    date_order: str = CALENDAR_ORDER,
 ) -> DataFrame:
     """Train, choose and save a classifier per horizon, and return their quality per split.
 
     Publishes ``split_metrics``, ``horizon_metrics`` and ``model_selection``, and sets aside
     ``untimed_trades``. The models go to ``models_dir``, by default ``models`` in the output folder.
     """
-    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings)
+    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings, date_order)
     return _publish_quality(models, scores, output_dir)
 
 
@@ -71,12 +78,13 @@ def tune_externalization(
     output_dir: str,
     models_dir: str | None = None,
     settings: TreeSettings = TreeSettings(),
+    date_order: str = CALENDAR_ORDER,
 ) -> DataFrame:
     """Train the classifiers, and tune on their scores which trades to pass on.
 
     Publishes the reports of both :func:`train_models` and :func:`publish_thresholds`.
     """
-    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings)
+    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings, date_order)
     scores = materialize(scores)
     _, thresholds = together(
         spark,
@@ -107,6 +115,27 @@ def publish_thresholds(scores: DataFrame, output_dir: str) -> DataFrame:
     return tuned.select(*report.columns, "keep_all_pnl")
 
 
+def tune_shared_threshold(
+    spark: SparkSession,
+    tape: Source,
+    output_dir: str,
+    models_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Tune one threshold per horizon for all clients on the classifiers' validation scores.
+
+    Publishes the ``probabilities`` used and the report ``shared_thresholds``, with the test profit
+    of each. Models are trained on the tape first if none are saved.
+    """
+    trades = open_tape(spark, tape)
+    held_out = labelled_features(trades).where(F.col("split") != TRAIN)
+    models = load_or_train(trades, models_dir or child(output_dir, MODELS), settings=settings)
+    used = publish_table(models.score_trades(held_out), output_dir, "probabilities")
+    tuned = materialize(shared_thresholds(Buckets.of_scores(used)))
+    write_report(tuned, output_dir, "shared_thresholds", "tau")
+    return tuned
+
+
 def score_requests(
     spark: SparkSession,
     requests: Source,
@@ -130,15 +159,19 @@ def score_requests(
 
 
 def _train(
-    trades: DataFrame, output_dir: str, models_dir: str | None, settings: TreeSettings
+    trades: DataFrame,
+    output_dir: str,
+    models_dir: str | None,
+    settings: TreeSettings,
+    date_order: str,
 ) -> tuple[AdversityModels, DataFrame]:
     table, _ = together(
         trades.sparkSession,
-        lambda: labelled_features(trades),
+        lambda: labelled_features(trades, SPLITS, date_order),
         lambda: publish_table(untimed_trades(trades), output_dir, "untimed_trades"),
     )
     models_dir = models_dir or child(output_dir, MODELS)
-    models = AdversityModels.train(table, models_dir, settings=settings)
+    models = AdversityModels.train(table, models_dir, HORIZONS, settings, date_order)
     return models, models.score_trades(table)
 
 

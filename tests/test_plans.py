@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from desklens.operators.flow.adverse_rates import AdverseRates
+from desklens.operators.scale.lookup import BROADCAST_BYTES_SETTING
 from desklens.queries import clients, curves, features, quoting, swaps, tape, thresholds
-from tests.support import physical_plan
+from desklens.session import session_settings
+from desklens.sources.tables import read_table
+from tests.support import assert_same_rows, physical_plan
 
 # The most shuffles and passes through Python in each query's final plan.
 BUDGETS = {
@@ -50,3 +54,18 @@ def test_a_client_filter_reaches_the_scan(spark, small_tables):
 def test_the_top_swaps_are_picked_before_the_shuffle_by_book(spark, small_tables):
     plan = physical_plan(swaps.valuation_method_gaps(spark, small_tables))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_rates_of_too_many_clients_to_broadcast_cost_the_tape_one_shuffle(spark, tables):
+    trades = read_table(spark, tables, "trades")
+    rates = AdverseRates.fit(trades)
+    limits = {
+        BROADCAST_BYTES_SETTING: str(rates.clients.stored_bytes - 1),
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+    }
+    broadcast = rates.attach(trades).toArrow()
+    with session_settings(spark, limits):
+        shuffled = rates.attach(trades)
+        keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", physical_plan(shuffled))
+        assert keys == ["client", "client"] and physical_plan(shuffled).count(" Exchange ") == 2
+        assert_same_rows(shuffled, broadcast, 0, 0)
