@@ -9,8 +9,12 @@ from desklens.plans import (
     book_pricing,
     case_valuation,
     client_reports,
+    consolidation,
     curve_building,
+    desk_close,
+    file_scoring,
     loading,
+    model_audits,
     modelling,
     quote_ticks,
     study,
@@ -24,13 +28,19 @@ from desklens.streaming import jobs as streams
 JOBS = (
     loading.ingest_trade_files,
     loading.load_tape,
+    loading.recover_trades,
     tape_changes.merge_changes,
     tape_changes.refresh_totals,
+    consolidation.consolidate_tape,
     client_reports.report_adversity,
     client_reports.report_client_pnl,
     modelling.train_models,
     modelling.tune_externalization,
+    modelling.tune_shared_threshold,
     modelling.score_requests,
+    file_scoring.score_trade_files,
+    model_audits.trace_boosting,
+    model_audits.audit_date_splits,
     backtesting.backtest_strategies,
     backtesting.backtest_with_model,
     study.run_study,
@@ -42,6 +52,7 @@ JOBS = (
     book_pricing.check_swaps,
     book_pricing.value_swaps,
     book_pricing.shock_books,
+    desk_close.close_desk,
     case_valuation.value_cases,
     streams.watch_trade_files,
     streams.watch_drop_folder,

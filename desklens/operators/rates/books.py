@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each
 from desklens.functions.interpolation import LINEAR
-from desklens.functions.numbers import tie_key
+from desklens.functions.numbers import sum_or_zero, tie_key
 from desklens.operators.rates.bootstrap import VARIANTS, calibrate
 from desklens.operators.rates.curve_batches import Calibration
 from desklens.operators.rates.curves import assemble_curves
@@ -17,6 +17,8 @@ from desklens.operators.rates.swaps import (
     interpolate_payments,
     present_value,
     priceable,
+    quoted_swaps,
+    sum_legs,
     variant_legs,
 )
 from desklens.operators.scale.lookup import Lookup
@@ -39,6 +41,35 @@ def risk_ladders(terms: DataFrame, curves: Lookup) -> DataFrame:
     return rows.select("book", "variant", "t_days", "swap_count", "net_risk", "gross_risk")
 
 
+def hedge_notionals(terms: DataFrame, curves: Lookup) -> DataFrame:
+    """Per book, curve and pillar, the par swap that cancels the risk on the linear swap curve.
+
+    A par swap's value moves with its own quote alone, by its annuity, so each pillar is hedged by
+    itself. A positive notional pays fixed.
+    """
+    risks = quote_risks(terms, curves, ["book", "curve_id"]).where("swap_linear IS NOT NULL")
+    keys = ["book", "curve_id", "pillar", "t_days"]
+    netted = risks.groupBy(*keys).agg(F.sum("swap_linear").alias("net_risk"))
+    hedges = quoted_swaps(curves.rows.where("swap_linear_log_df IS NOT NULL"))
+    pillar = ["curve_id", "pillar"]
+    annuities = Lookup.store(sum_legs(hedges, pillar).select(*pillar, "swap_linear_annuity"))
+    notional = "0 - 100 * net_risk / swap_linear_annuity AS hedge_notional"
+    return annuities.attach(netted, pillar, "book").selectExpr(*keys, "net_risk", notional)
+
+
+def book_totals(values: DataFrame, risks: DataFrame, unpriced: DataFrame) -> DataFrame:
+    """Per book and variant, the fate of its swaps, and the value and net risk of those priced."""
+    rows = values.unionByName(risks, True).unionByName(unpriced, True)
+    return rows.groupBy("book", "variant").agg(
+        F.expr("count(pv) + count(reason) AS swap_count"),
+        F.expr("count_if(reason <> 'bootstrap_failed') AS rejected_swaps"),
+        F.expr("count_if(reason = 'bootstrap_failed') AS unsolved_swaps"),
+        F.count("pv").alias("priced_swaps"),
+        sum_or_zero("pv").alias("pv"),
+        sum_or_zero("risk").alias("net_risk"),
+    )
+
+
 def widest_method_gaps(terms: DataFrame, curves: Lookup, per_book: int = 10) -> DataFrame:
     """The swaps in each book whose value differs most between the four variants.
 

@@ -81,6 +81,22 @@ def swap_failures(solved: DataFrame) -> DataFrame:
     return failures.select("curve_id", "method", "failure.*")
 
 
+def variant_nodes(solved: DataFrame) -> DataFrame:
+    """One row per curve, solved ``variant`` and pillar, with its discount factor."""
+    variants = ({"variant": name, "log_df": F.col(logs)} for name, (logs, _) in VARIANTS.items())
+    curves = solved.select("*", one_row_each(variants))
+    nodes = curves.select("curve_id", "variant", F.inline(F.arrays_zip("pillar_ids", "days", "log_df")))
+    return nodes.selectExpr(
+        "curve_id", "variant", "pillar_ids AS pillar", "days AS t_days", "exp(log_df) AS df"
+    )
+
+
+def curve_failures(solved: DataFrame) -> DataFrame:
+    """:func:`swap_failures`, and the curves whose quotes are unfit for any method."""
+    unfit = solved.where("status <> 'ok'").selectExpr("curve_id", "status AS reason")
+    return swap_failures(solved).unionByName(unfit, allowMissingColumns=True)
+
+
 def swap_jacobians(solved: DataFrame) -> DataFrame:
     """The derivative of each discount factor by each decimal swap rate up to its own."""
     methods = by_method(solved, "log_df", "jacobian")

@@ -29,9 +29,13 @@ def curve_spans(curves: DataFrame) -> Lookup:
 
 def pricing_curves(curves: DataFrame, jacobian: bool = False, keep: Sequence[str] = ()) -> Lookup:
     """Curve rows bootstrapped and stored for joining, with all four variants."""
+    return Lookup.store(bootstrap(curves, jacobian).select(*pricing_columns(jacobian), *keep))
+
+
+def pricing_columns(jacobian: bool) -> list[str]:
+    """What pricing reads of a bootstrapped curve row."""
     arrays = sorted({log_df for log_df, _ in VARIANTS.values()})
-    jacobians = [f"swap_{method}_jacobian" for method in METHODS if jacobian]
-    return Lookup.store(bootstrap(curves, jacobian).select(*_SPAN, *arrays, *jacobians, *keep))
+    return [*_SPAN, *arrays, *(f"swap_{method}_jacobian" for method in METHODS if jacobian)]
 
 
 def coverage_status(first_time: str, last_time: str) -> Column:

@@ -47,6 +47,7 @@ def bootstrap(days: np.ndarray, rates: np.ndarray, quadratic: bool) -> np.ndarra
 
     For a rate that isn't negative the equation is convex in the unknown, so Newton's method from
     a discount factor of 1 descends onto the largest root. If the slope turns first, there is none.
+    A guess that is still moving after the last step is a failure too.
     """
     log_df = np.empty_like(rates)
     for pillar, maturity in enumerate(days):
@@ -65,7 +66,7 @@ def bootstrap(days: np.ndarray, rates: np.ndarray, quadratic: bool) -> np.ndarra
             guess = np.where(guess - step >= MIN_LOG_DF, guess - step, np.nan)
             if not (step > _TOLERANCE).any():
                 break
-        log_df[:, pillar] = guess
+        log_df[:, pillar] = np.where(step > _TOLERANCE, np.nan, guess)
     return log_df
 
 

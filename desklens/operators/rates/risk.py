@@ -59,5 +59,6 @@ def _exposures(terms: DataFrame, curves: Lookup, keep: Sequence[str]) -> DataFra
     nodes = with_nodes(discount_payments(priceable(terms, curves)).withColumns(values))
     sums = (F.expr(f"sum({name} * {method}) AS {name}") for name, (_, method) in VARIANTS.items())
     is_final = F.expr("any(t = maturity_days AND node = segment + ceil(u)) AS is_final")
-    exposures = nodes.groupBy("swap_id", "curve_id", *keep, "node").agg(*sums, is_final)
+    keys = dict.fromkeys(["swap_id", "curve_id", *keep, "node"])
+    exposures = nodes.groupBy(*keys).agg(*sums, is_final)
     return curves.attach(exposures, ["curve_id"], "swap_id", "inner")

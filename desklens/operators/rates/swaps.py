@@ -121,7 +121,7 @@ def variant_legs(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return sum_legs(swaps, ["swap_id", "notional", "fixed_rate", *keep])
 
 
-def valuations(swaps: DataFrame) -> DataFrame:
+def valuations(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per :func:`priceable` swap and solved variant: annuity, value and par rate."""
     variants = one_row_each(
         {
@@ -132,31 +132,29 @@ def valuations(swaps: DataFrame) -> DataFrame:
         }
         for name in VARIANTS
     )
-    return variant_legs(swaps).select("swap_id", variants).where("annuity IS NOT NULL")
+    return variant_legs(swaps, keep).select("swap_id", *keep, variants).where("annuity IS NOT NULL")
 
 
-def unpriced(swaps: DataFrame) -> DataFrame:
+def unpriced(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per swap of :func:`on_curves` and variant that cannot price it, and why not."""
     variants = one_row_each(
         {"variant": name, "solved": F.isnotnull(log_df)} for name, (log_df, _) in VARIANTS.items()
     )
-    rows = swaps.select("swap_id", "status", variants).where("status <> 'ok' OR NOT solved")
+    rows = swaps.select("swap_id", *keep, "status", variants).where("status <> 'ok' OR NOT solved")
     reason = "if(status = 'ok', 'bootstrap_failed', status) AS reason"
-    return rows.selectExpr("swap_id", "variant", reason)
+    return rows.selectExpr("swap_id", *keep, "variant", reason)
+
+
+def quoted_swaps(curves: DataFrame) -> DataFrame:
+    """One row per ``pillar`` of each curve, with the terms of the par swap that is quoted there."""
+    pillars = curves.select("*", F.posexplode("days").alias("node", "maturity_days"))
+    return pillars.selectExpr("*", "pillar_ids[node] AS pillar", f"{PERIOD_DAYS} AS fixed_days")
 
 
 def reprice_quotes(solved: DataFrame) -> DataFrame:
     """Price each quoted swap on its finished curves, and compare the par rate with the quote."""
-    quoted = (
-        solved.select("*", F.posexplode("days").alias("node", "maturity_days"))
-        .where(F.col("maturity_days") >= PERIOD_DAYS)
-        .selectExpr(
-            "*",
-            "pillar_ids[node] AS pillar",
-            "swap_pct[node] AS quoted_rate_pct",
-            f"{PERIOD_DAYS} AS fixed_days",
-        )
-    )
+    quoted = quoted_swaps(solved).where(F.col("maturity_days") >= PERIOD_DAYS)
+    quoted = quoted.withColumn("quoted_rate_pct", F.expr("swap_pct[node]"))
     legs = sum_legs(quoted, ["curve_id", "pillar", "quoted_rate_pct"])
     methods = one_row_each(
         {"method": method, "implied_rate_pct": par_rate_pct(f"swap_{method}")} for method in METHODS

@@ -20,6 +20,12 @@ def report_client_pnl(spark: SparkSession, tape: Source, output_dir: str) -> Dat
     return _publish(expected_pnl(open_tape(spark, tape)), output_dir, "client_pnl")
 
 
+def publish_client_reports(trades: DataFrame, output_dir: str) -> None:
+    """Both reports, from any table with the clients, sizes and prices of trades."""
+    _publish(adversity_profile(trades), output_dir, "adversity_profile")
+    _publish(expected_pnl(trades), output_dir, "client_pnl")
+
+
 def _publish(clients: DataFrame, output_dir: str, name: str) -> DataFrame:
     clients = materialize(clients)
     headings = {f"tau_{tau}": f"tau={tau}" for tau in HORIZONS}

@@ -1,6 +1,5 @@
 """All five trade studies from one entry point, resumable after a stop."""
 
-import time
 from collections.abc import Callable
 from dataclasses import asdict
 from typing import NamedTuple
@@ -15,7 +14,8 @@ from desklens.operators.scale.concurrency import for_each
 from desklens.plans.backtesting import backtest_strategies
 from desklens.plans.client_reports import report_adversity, report_client_pnl
 from desklens.plans.modelling import MODELS, load_or_train, publish_thresholds, train_models
-from desklens.sources.filesystem import child, list_names, read_json, write_json
+from desklens.plans.stages import StageLog
+from desklens.sources.filesystem import child
 from desklens.sources.reports import is_published, read_report
 from desklens.sources.tables import Source
 from desklens.sources.tape import fingerprint, open_tape
@@ -35,7 +35,7 @@ def run_study(
     A later run on the same tape and settings skips the finished stages.
     """
     trades = open_tape(spark, tape)
-    finished = {"state": "finished", "tape": fingerprint(trades), "settings": asdict(settings)}
+    inputs = {"tape": fingerprint(trades), "settings": asdict(settings)}
 
     def externalize() -> None:
         models = load_or_train(trades, child(output_dir, MODELS), settings=settings)
@@ -53,12 +53,8 @@ def run_study(
     )
     stage_of = {}
     for number, stage in enumerate(stages, start=1):
-        log = child(output_dir, "_stages", str(number))
         whole = all(is_published(spark, output_dir, report) for report in stage.reports)
-        if not whole or _last_entry(spark, log) != finished:
-            _record(spark, log, {**finished, "state": "started"})
-            stage.run()
-            _record(spark, log, finished)
+        StageLog(spark, output_dir).run(str(number), inputs, stage.run, redo=not whole)
         stage_of.update(dict.fromkeys(stage.reports, number))
 
     def summary(report: str) -> DataFrame:
@@ -69,12 +65,3 @@ def run_study(
         )
 
     return union_all(for_each(spark, summary, stage_of).values())
-
-
-def _record(spark: SparkSession, log: str, entry: dict) -> None:
-    write_json(spark, child(log, f"{time.time_ns()}.json"), entry)
-
-
-def _last_entry(spark: SparkSession, log: str) -> dict | None:
-    entries = [name for name in list_names(spark, log) if name.endswith(".json")]
-    return read_json(spark, child(log, entries[-1])) if entries else None

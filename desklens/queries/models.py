@@ -10,9 +10,12 @@ from desklens.functions.markouts import LONGEST_HORIZON
 from desklens.operators.flow.splits import TRAIN, VALIDATION, only
 from desklens.operators.models import adversity
 from desklens.operators.models.adversity import AdversityModels, labelled_features
+from desklens.operators.models.metrics import decile_report
 from desklens.operators.models.trees import BOOSTED, RANDOM
 from desklens.plans import modelling
 from desklens.plans.backtesting import backtest_with_model
+from desklens.plans.file_scoring import score_trade_files
+from desklens.plans.model_audits import audit_date_splits, trace_boosting
 from desklens.plans.study import run_study
 from desklens.sources.filesystem import child
 from desklens.sources.tables import read_table
@@ -31,6 +34,12 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model_scores(spark, data_dir, BOOSTED)
 
 
+def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each horizon's boosted log losses round by round, and the round that is kept."""
+    trades = read_table(spark, data_dir, "trades")
+    return trace_boosting(spark, trades, new_folder(spark, "boosting"))
+
+
 def random_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed trade's adverse probability at horizon 30, from a forest of randomized trees."""
     return _single_model_scores(spark, data_dir, RANDOM)
@@ -62,6 +71,30 @@ def score_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.load_or_train(trades, models_dir).score_trades(labelled_features(trades))
 
 
+def score_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed adversity, and profit, in each tenth of trades by probability."""
+    return decile_report(score_trades(spark, data_dir))
+
+
+def shared_model_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One threshold per horizon for all clients on the classifiers' scores, and its test profit."""
+    trades, models_dir = tape_and_models_dir(spark, data_dir)
+    return modelling.tune_shared_threshold(spark, trades, new_folder(spark, "shared"), models_dir)
+
+
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and quoting results per split, with dates split in calendar and in text order."""
+    trades, models_dir = tape_and_models_dir(spark, data_dir)
+    return audit_date_splits(spark, trades, new_folder(spark, "split-audit"), models_dir)
+
+
+def trade_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to pass on each trade of the dropped files, by the tape's models and thresholds."""
+    trades, models_dir = tape_and_models_dir(spark, data_dir)
+    files, folder = read_table(spark, data_dir, "trade_files"), new_folder(spark, "file-scoring")
+    return score_trade_files(spark, files, trades, folder, models_dir).drop("trade_day")
+
+
 def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospective trade's probability of being adverse."""
     trades, models_dir = tape_and_models_dir(spark, data_dir)

@@ -8,6 +8,7 @@ from desklens.operators.rates.ticks import apply_ticks, distinct_ticks, opening_
 from desklens.operators.scale.lookup import Lookup
 from desklens.plans.book_pricing import check_swaps, shock_books, value_swaps
 from desklens.plans.case_valuation import value_cases
+from desklens.plans.desk_close import close_desk
 from desklens.queries.curves import read_curves
 from desklens.sources.tables import read_table, table_path
 from desklens.sources.workspace import new_folder
@@ -44,6 +45,17 @@ def book_risk_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.risk_ladders(_terms(spark, data_dir), _curves(spark, data_dir, jacobian=True))
 
 
+def book_hedge_notionals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The par swaps that cancel each book's quote risk, curve by curve and pillar by pillar."""
+    return books.hedge_notionals(_terms(spark, data_dir), _curves(spark, data_dir, jacobian=True))
+
+
+def swap_desk_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's value and risk on the closing quotes, with every swap accounted for."""
+    inputs = (table_path(data_dir, name) for name in ("curve_quotes", "quote_ticks", "swaps"))
+    return close_desk(spark, *inputs, new_folder(spark, "close"))
+
+
 def valuation_method_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten swaps in each book whose value depends most on the choice of curve variant."""
     return books.widest_method_gaps(_terms(spark, data_dir), _curves(spark, data_dir))

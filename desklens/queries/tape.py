@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from desklens.operators.flow import splits, tape
 from desklens.operators.flow.clients import busiest_client
-from desklens.plans.loading import ingest_trade_files, load_tape
+from desklens.plans.consolidation import consolidate_tape
+from desklens.plans.loading import ingest_trade_files, load_tape, recover_trades
 from desklens.plans.tape_changes import merge_changes, refresh_totals
 from desklens.sources.tables import read_table
 from desklens.sources.trade_files import audit
@@ -28,6 +29,18 @@ def trade_tape_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("trade_id", "instrument", "status", "trade_day", "ts", "seq")
 
 
+def untimed_trade_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamps that a lenient reading finds for the trades that a strict one rejects."""
+    trades = read_table(spark, data_dir, "trades")
+    return recover_trades(spark, trades, new_folder(spark, "recovery"))["trade_id", "status", "ts"]
+
+
+def tape_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real trade once, from the tape with its changes and from the dropped files."""
+    inputs = *_tape_and_changes(spark, data_dir), read_table(spark, data_dir, "trade_files")
+    return consolidate_tape(spark, *inputs, new_folder(spark, "combined")).drop("trade_day")
+
+
 def trade_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tape after all bookings, amendments and cancellations."""
     return merge_changes(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "merged"))

@@ -4,8 +4,11 @@ One training with the default settings is judged on held-out dates. Tests that m
 times to compare runs use ``FEW_TREES``, since what they check doesn't depend on the models' size.
 """
 
+import csv
+import math
 import statistics
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,29 +18,44 @@ from pytest import approx
 
 from desklens.functions.markouts import HORIZONS, LATER_MIDS
 from desklens.operators.flow.features import MARKET
-from desklens.operators.flow.splits import TRAIN, only, split_trades
+from desklens.operators.flow.splits import TEXT_ORDER, TRAIN, only, split_trades
 from desklens.operators.flow.tape import timed_trades
 from desklens.operators.models import adversity
 from desklens.operators.models.adversity import AdversityModels, labelled_features
-from desklens.operators.models.inputs import NUMERIC_FEATURES, ClientVocabulary, Encoder
-from desklens.operators.models.metrics import log_loss
+from desklens.operators.models.ensembles import ForestLearner
+from desklens.operators.models.inputs import NUMERIC_FEATURES, Encoder
+from desklens.operators.models.metrics import decile_report, log_loss
 from desklens.operators.models.trees import (
+    BOOSTED,
     KINDS,
     RANDOM,
-    Classifier,
+    Examples,
     TreeSettings,
-    fit_classifiers,
+    best_round,
     predict,
+    within_patience,
 )
 from desklens.operators.quoting.backtest import compare_strategies
 from desklens.plans import modelling, study
 from desklens.plans.backtesting import backtest_strategies, backtest_with_model
+from desklens.plans.file_scoring import score_trade_files
+from desklens.plans.model_audits import audit_date_splits, trace_boosting
 from desklens.queries import features_sql
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
+from desklens.sources.trade_files import HEADER_NAMES
 from desklens.streaming.decisions import RequestScoring
 from tests.streaming_support import run_with_a_crash
-from tests.support import Stop, assert_same_rows, duckdb_views, frame, records, report_lines, trade
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    duckdb_views,
+    frame,
+    physical_plan,
+    records,
+    report_lines,
+    trade,
+)
 
 FEW_TREES = TreeSettings(max_rounds=3, forest_trees=5, boosted_leaf_rows=20, forest_leaf_rows=60)
 
@@ -150,6 +168,11 @@ def test_model_alpha_scores_each_trade_as_a_request_would_be(spark, tables):
     untimed = alphas.join(timed_trades(trades), "trade_id", "anti").collect()
     assert untimed and all(row[2:] == (None, row.proxy_alpha) for row in untimed)
 
+    tested = split_trades(trades, "test").join(alphas, "trade_id")
+    adverse = F.expr("(side * (m20 - trade_price) < 0) IS TRUE")
+    mean_alpha = dict(tested.groupBy(adverse).avg("alpha").collect())
+    assert mean_alpha[True] > mean_alpha[False]
+
 
 @pytest.mark.usefixtures("trained")
 def test_the_model_backtest_can_be_reproduced_from_its_alphas(spark, tables, folder):
@@ -183,8 +206,9 @@ def test_a_tape_too_short_for_a_model_falls_back_to_the_spread(spark, folder):
         modelling.train_models(spark, trades, folder)
 
 
-def test_boosting_alone_beats_a_constant_on_the_test_dates(spark, tables):
-    scores = queries.boosted_tree_scores(spark, tables)
+@pytest.mark.parametrize("query", [queries.boosted_tree_scores, queries.random_tree_scores])
+def test_each_kind_alone_beats_a_constant_on_the_test_dates(spark, tables, query):
+    scores = query(spark, tables)
     share = only(scores, TRAIN).agg(F.avg("adverse")).first()[0]
     losses = only(scores, "test").agg(log_loss(F.col("probability")), log_loss(F.lit(share)))
     model_loss, constant_loss = losses.first()
@@ -222,33 +246,174 @@ def test_walk_forward_learns_from_earlier_weeks_only(spark, awkward_tables):
 
 def test_the_feature_vector_holds_the_imputed_features(spark, awkward_tables, folder):
     table = labelled_features(read_table(spark, awkward_tables, "trades"))
-    encoder = Encoder.fit(only(table, TRAIN), folder, min_leaf_rows=1)
-    vectors = dict(encoder.prepare(table).select("trade_id", encoder.vector(10)).collect())
+    encoder = Encoder.fit(only(table, TRAIN), folder)
+    encoded = encoder.with_vectors(encoder.prepare(table), [10])
+    vectors = dict(encoded.select("trade_id", "features_10").collect())
     matrix = Encoder.load(spark, folder).filler.matrix(table).where("tau = 10").collect()
     assert len(NUMERIC_FEATURES) == 47
     for row in matrix:
         expected = [row[name] or 0.0 for name in NUMERIC_FEATURES]
-        assert vectors[row.trade_id][:47].tolist() == expected
+        assert vectors[row.trade_id].toArray()[:47].tolist() == expected
+
+
+def test_walk_forward_beats_the_share_of_the_earlier_weeks(spark, tables):
+    settings = replace(TreeSettings(), max_rounds=5)
+    rows = adversity.walk_forward_scores(read_table(spark, tables, "trades"), 30, settings).collect()
+    labels = timed_trades(read_table(spark, tables, "trades")).selectExpr(
+        "trade_day", "(side * (m30 - trade_price) < 0) IS TRUE"
+    ).collect()
+    shares = {
+        week: statistics.mean(adverse for day, adverse in labels if day < week)
+        for week in {row.week_start for row in rows}
+    }
+    assert sum(math.log(abs(1 - row.adverse - row.probability)) for row in rows) > sum(
+        math.log(abs(1 - row.adverse - shares[row.week_start])) for row in rows
+    )
+
+
+def test_a_large_tape_gets_one_forest_with_a_column_per_client_and_a_bounded_fit(spark, folder):
+    fields = {
+        "trade_id": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(24_999))),
+        "client": F.expr("string(trade_id % 700)"),
+        "instrument": F.expr("string(trade_id % 11)"),
+        "trade_date": F.expr("concat('0', 5 + trade_id div 5000, '-01-2026')"),
+        "m5": F.expr("99D + trade_id % 2 * 2"),
+    }
+    trades = frame(spark, "trades", [trade(0)])
+    for name, value in fields.items():
+        trades = trades.withColumn(name, value)
+    table = labelled_features(trades)
+    encoder = Encoder.fit(table, folder)
+    examples = Examples.draw(table, encoder, replace(FEW_TREES, max_train_rows=23_000))
+    with patch.object(ForestLearner, "fit", autospec=True, side_effect=ForestLearner.fit) as fit:
+        forest = examples.fit(5, RANDOM)
+
+    ((_, fitted), _), *other_fits = fit.call_args_list
+    assert (fitted.count(), other_fits, forest.model.numFeatures) == (23_000, [], 47 + 700)
+    per_date = examples.rows.groupBy("trade_day").count().collect()
+    assert [count for _, count in per_date] == approx([4600] * 5, rel=0.02)
+    firsts = encoder.with_vectors(encoder.prepare(table.where("trade_id < 700")), [5]).collect()
+    indicators = [row.features_5.toArray()[47:].nonzero()[0].tolist() for row in firsts]
+    assert sorted(indicators) == [[place] for place in range(700)]
+    scores = predict(table, encoder, {"p": forest}, ["trade_id"]).dropna()
+    assert scores.count() == 25_000
+
+
+def test_patience_runs_out_only_after_so_many_rounds_without_a_record():
+    losses = [5, 6, 4, 4, 7, 6, 1]
+    assert within_patience(losses, 3) == losses[:6] and best_round(losses[:6]) == 3
+    assert within_patience(losses, 4) == losses
+
+
+def test_boosting_keeps_the_round_that_is_best_on_the_holdout(spark, tables, folder):
+    train = only(labelled_features(read_table(spark, tables, "trades")), TRAIN)
+    examples = Examples.draw(train, Encoder.fit(train, folder), TreeSettings())
+    _, losses = zip(*examples.learning_curve(15))
+    kept, best = examples.fit(15, BOOSTED), 1 + losses.index(min(losses))
+    assert len(kept.model.treeWeights) == best == len(losses) - 30 > 1
+
+    held_out = train.join(examples.rows.where("held_out"), "trade_id", "semi")
+    scores = predict(held_out, examples.encoder, {"p": kept}, [F.col("adverse_15").alias("adverse")])
+    count, loss = scores.agg(F.count("*"), log_loss(F.col("p"))).first()
+    assert (count, loss) == (math.ceil(0.15 * train.count()), approx(min(losses)))
+
+
+def test_the_boosting_trace_ends_where_patience_does(spark, awkward_tables, folder):
+    settings = replace(FEW_TREES, max_rounds=9, patience=2)
+    rounds = trace_boosting(spark, read_table(spark, awkward_tables, "trades"), folder, settings)
+    for tau in HORIZONS:
+        rows = sorted(rounds.where(F.col("tau") == tau).collect())
+        (best,) = (row for row in rows if row.best)
+        assert best == min(rows, key=lambda row: row.holdout_log_loss)
+        assert [row.round_no for row in rows] == list(range(1, min(best.round_no + 2, 9) + 1))
+        assert rows[-1].fit_log_loss < rows[0].fit_log_loss
+    held_out = spark.read.parquet(f"{folder}/held_out_trades").count()
+    assert held_out == math.ceil(0.15 * best.train_trades)
+
+
+def test_deciles_follow_exact_ranks_with_ties_by_trade_id(spark):
+    schema = "split string, tau int, trade_id long, probability double, adverse int, pnl double"
+    rows = [("test", 5, n, (24 - n) // 5 / 10, n % 2, float(n)) for n in range(25)]
+    report = decile_report(frame(spark, schema, [*rows, ("test", 10, 1, 0.5, 1, None)]))
+    rows = records(report, "tau", "decile")
+    assert [rows[5, decile].trades for decile in range(1, 11)] == [3, 2] * 5
+    assert rows[5, 1][3:] == (3, 0, 0, 0, 1, 20 + 21 + 22)
+    assert rows[5, 10][3:] == (2, 0.4, 0.4, 0.4, 1, 3 + 4)
+    assert rows[10, 1][3:] == (1, 0.5, 0.5, 0.5, 1, 0)
 
 
-def test_a_large_vocabulary_keeps_every_client_distinct_in_few_indicators(spark):
-    trades = spark.range(-1, 1000).selectExpr("id AS trade_id", "string(id) AS client")
-    clients = ClientVocabulary.fit(trades.where("trade_id >= 0"))
-    patterns = dict(clients.encode(trades).select("client", clients.indicators(40)).collect())
-    assert len(set(map(tuple, patterns.values()))) == 1001
-    assert patterns["-1"] == [0.0] * 30
+@pytest.mark.usefixtures("trained")
+def test_shared_thresholds_follow_from_the_written_probabilities(spark, tables, folder):
+    trades, models_dir = queries.tape_and_models_dir(spark, tables)
+    tuned = records(modelling.tune_shared_threshold(spark, trades, folder, models_dir), "tau")
+    scores = defaultdict(list)
+    for row in spark.read.parquet(f"{folder}/probabilities").collect():
+        scores[row.split, row.tau].append((row.probability, row.pnl or 0.0))
 
+    def earned(split: str, tau: int, theta: float) -> float:
+        return sum(pnl for probability, pnl in scores[split, tau] if probability <= theta)
 
-def test_a_sharded_forest_has_all_its_trees_and_survives_saving(spark, awkward_tables, tmp_path):
-    table = labelled_features(read_table(spark, awkward_tables, "trades"))
-    encoder = Encoder.fit(table, str(tmp_path / "encoder"), min_leaf_rows=20)
-    with patch.object(TreeSettings, "forest_shards", return_value=3):
-        (forest,) = fit_classifiers(table, encoder, [(5, RANDOM)], FEW_TREES)
-    forest.model.save(str(tmp_path / "forest"))
-    reloaded = Classifier.load(5, RANDOM, str(tmp_path / "forest"))
-    assert len(reloaded.model.trees) == FEW_TREES.forest_trees
-    scores = (predict(table, encoder, {"p": each}, ["trade_id"]) for each in (forest, reloaded))
-    assert_same_rows(*scores)
+    for tau in HORIZONS:
+        grid = (step * 0.01 for step in range(101))
+        theta = max(grid, key=lambda theta: round(earned("validation", tau, theta), 6))
+        passed_on = sum(probability > theta for probability, _ in scores["test", tau])
+        tested = len(scores["test", tau]), passed_on, *(earned("test", tau, at) for at in (theta, 1))
+        assert tuned[tau][1:] == approx((theta, earned("validation", tau, theta), *tested), abs=1e-6)
+    assert len(_report(folder, "shared_thresholds")) == 6
+
+
+@pytest.mark.usefixtures("trained")
+def test_a_request_meets_one_model_and_a_bad_one_is_set_aside(spark, tables, folder):
+    trades, models_dir = queries.tape_and_models_dir(spark, tables)
+    asked = [{"tau": 5}, {"horizon": 7}, {"trade_time": "noon"}]
+    requests = frame(spark, "score_requests", [{"request_id": n, **r} for n, r in enumerate(asked)])
+    answers = modelling.score_requests(spark, requests, trades, folder, models_dir)
+    assert [row.request_id for row in answers.dropna().collect()] == [0]
+    rejected = sorted(spark.read.parquet(f"{folder}/rejected_requests").collect())
+    assert rejected == [(1, 7, "bad_horizon"), (2, 30, "bad_timestamp")]
+    plan = physical_plan(AdversityModels.load(spark, models_dir).score_requests(requests))
+    assert all(plan.count(f"EqualTo(status,ok), EqualTo(tau,{tau})") == 1 for tau in HORIZONS)
+
+
+def test_a_dropped_file_is_scored_like_the_same_trades_on_the_tape(
+    spark, tables, trained, tmp_path, folder
+):
+    trades, models_dir = queries.tape_and_models_dir(spark, tables)
+    tested = split_trades(trades, "test")
+    busiest = tested.groupBy("instrument", "trade_day").count().orderBy(F.desc("count")).limit(1)
+    series = tested.join(busiest, ["instrument", "trade_day"]).orderBy("ts", "trade_id").collect()
+    (tmp_path / "X").mkdir()
+    for name in ("sent.csv", "resent.csv"):
+        with open(tmp_path / "X" / name, "w", newline="", encoding="utf-8") as text:
+            lines = ([row[column] for column in HEADER_NAMES.values()] for row in series)
+            csv.writer(text).writerows([HEADER_NAMES, *lines])
+    decisions = score_trade_files(spark, str(tmp_path / "X"), trades, folder, models_dir).collect()
+
+    on_tape = records(spark.read.parquet(f"{trained}/probabilities"), "trade_id", "tau")
+    report = _report(trained, "client_thresholds")
+    thetas = {(row["client"], int(row["tau"])): float(row["theta_star"]) for row in report}
+    assert len(decisions) == 6 * len(series)
+    for row in decisions:
+        assert row.probability == on_tape[series[row.line_no - 2].trade_id, row.tau].probability
+        assert (row.rule == "client") == ((row.client, row.tau) in thetas)
+        assert row.theta == thetas.get((row.client, row.tau), row.theta)
+        assert row.externalized == (row.probability > row.theta)
+    assert len(_report(folder, "file_scoring")) == 6
+
+
+def test_the_split_audit_trains_each_date_order_apart(spark, awkward_tables, folder):
+    trades = read_table(spark, awkward_tables, "trades")
+    rows = records(audit_date_splits(spark, trades, folder, settings=FEW_TREES), "date_order", "split")
+    days = [row.trade_day for row in timed_trades(trades).collect()]
+    as_text = sorted(set(days), key=lambda day: f"{day:%d-%m-%Y}")
+    learned, tested = as_text[: len(as_text) * 3 // 5], as_text[len(as_text) * 4 // 5 :]
+    overtaken = sum(day in tested and day < max(learned) for day in days)
+    assert rows["text", "test"][2:5] == (len(tested), sum(day in tested for day in days), overtaken)
+    assert overtaken > 0 == rows["calendar", "test"].lookahead_trades
+    assert rows["text", "train"].baseline_log_loss != rows["calendar", "train"].baseline_log_loss
+    assert len(list(Path(folder, "models").iterdir())) == 2
+    summary = records(backtest_strategies(spark, trades, folder, date_order=TEXT_ORDER), "strategy")
+    assert rows["text", "test"].quote_score == approx(summary["inventory_skew"].sharpe_like_score)
 
 
 def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, awkward_tables, folder):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from desklens.operators.rates import bootstrap, discounting, par_equations, risk, swaps
+from desklens.operators.rates import books, bootstrap, discounting, par_equations, risk, swaps
 from desklens.operators.rates.curves import assemble_curves
 from desklens.plans.book_pricing import check_swaps, shock_books, value_swaps
 from desklens.plans.curve_building import build_swap_curves, check_curves, refit_swap_curves
@@ -198,6 +198,24 @@ def test_each_failure_is_set_aside_with_its_reason(spark, folder):
     assert listed("broken_curves", "curve_id", "shift_bp") == {(0, -100)}
 
 
+def test_a_curve_that_bootstraps_but_cannot_be_refitted_is_listed(spark, folder):
+    steep = _curve(1, ["6M", "5Y", "20Y", "21Y"], [5.0] * 4, [5.0, 7.0, 11.0, 12.0])
+    nodes = refit_swap_curves(spark, frame(spark, "curve_quotes", _market() + steep), folder)
+    assert {(row.curve_id, row.df is None) for row in nodes.collect()} == {(0, False), (1, True)}
+    assert spark.read.parquet(f"{folder}/unconverged_curves").collect() == [(1,)]
+
+
+def test_a_book_with_its_hedges_has_no_risk_left(spark):
+    book = [_swap(1), _swap(2, rate=2.0, maturity="45D")]
+    hedges = books.hedge_notionals(*_priced(spark, _market(), book)).collect()
+    for row in hedges:
+        _, _, tenor, _, par_rate = _market()[row.pillar]
+        book.append((10 + row.pillar, 0, "book", row.hedge_notional, par_rate, tenor, "6m", "6m"))
+    hedged = books.hedge_notionals(*_priced(spark, _market(), book)).collect()
+    assert max(abs(row.net_risk) for row in hedges) > 1
+    assert [row.net_risk for row in hedged] == approx([0] * len(TENORS), abs=1e-10)
+
+
 def test_a_curve_with_a_flood_of_quotes_gathers_one_row_per_tenor(spark):
     quotes = spark.range(50_000).selectExpr(
         "1L AS curve_id",

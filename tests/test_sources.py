@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from desklens import cli
@@ -11,17 +12,19 @@ from desklens.operators.rates.bootstrap import VARIANTS
 from desklens.plans.backtesting import backtest_strategies
 from desklens.plans.case_valuation import value_cases
 from desklens.plans.client_reports import report_adversity, report_client_pnl
-from desklens.plans.loading import ingest_rate_files, ingest_trade_files, load_tape
+from desklens.plans.consolidation import consolidate_tape
+from desklens.plans.loading import ingest_rate_files, ingest_trade_files, load_tape, recover_trades
 from desklens.session import session_settings
 from desklens.sources.reports import read_report
 from desklens.sources.tables import table_path
 from desklens.sources.tape import fingerprint, open_tape
 from desklens.sources.trade_files import HEADER_NAMES
 from desklens.streaming.jobs import watch_drop_folder
-from tests.support import assert_same_rows, frame, physical_plan, report_lines, trade
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan, report_lines, trade
 
 HEADER = ",".join(HEADER_NAMES)
 CASE = "3\n3M,5,4\n1Y,5,4.1\n5Y,5.2,4.3\n200\n4.5,2Y,6m,3m\n"
+UNREAD = [("X/empty.csv", "empty"), ("Y/mark.csv", "empty"), ("Z/.draft.csv", "hidden")]
 
 
 def _line(client: str = "A", day: str = "05-01-2026", volume: str = "10") -> str:
@@ -116,6 +119,102 @@ def test_a_watched_drop_folder_loads_each_content_once_per_instrument(spark, tmp
     assert totals == [("X", 2, 5), ("Y", 1, 2)]
 
 
+def _easily_missed(body: str) -> dict[str, str]:
+    """Three files to load, three to reject as ``UNREAD`` says, and two that are not data."""
+    loaded = {"X/good.csv": body, "X/_late.csv": f"{body}\n", "_Y/x.csv": body}
+    unread = {"X/empty.csv": "", "Y/mark.csv": "\ufeff", "Z/.draft.csv": body}
+    return loaded | unread | {"_SUCCESS": "", "X/.gone.csv.crc": "crc"}
+
+
+@pytest.mark.parametrize("job", [ingest_trade_files, watch_drop_folder])
+def test_every_trade_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path, folder, job):
+    job(spark, _write(tmp_path / "drop", _easily_missed(f"{HEADER}\n{_line()}")), folder)
+    assert _listed(spark, folder, "trades", "instrument") == [("X",), ("X",), ("_Y",)]
+    assert _listed(spark, folder, "rejected_files", "file_name", "reason") == UNREAD
+
+
+def test_every_pricing_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path, folder):
+    path = _write(tmp_path / "drop", _easily_missed(CASE))
+    ingest_rate_files(spark, path, folder)
+    value_cases(spark, path, folder)
+    reports = spark.read.text(f"{folder}/reports").select("file_name").distinct().collect()
+    loaded = [("X/_late.csv",), ("X/good.csv",), ("_Y/x.csv",)]
+    assert _listed(spark, folder, "query_times", "file_name") == sorted(reports) == loaded
+    for name in ("rejected_files", "failed_files"):
+        assert _listed(spark, folder, name, "file_name", "reason") == UNREAD
+
+
+def test_a_file_is_a_table_or_text_by_its_content(spark, tmp_path, folder):
+    body = f"{HEADER}\n{_line()}"
+    text = _write(tmp_path / "text", {"misnamed.parquet": body, "_late.csv": body})
+    assert open_tape(spark, text).count() == 2
+    (tmp_path / "table").mkdir()
+    row = {"file_id": 7, "instrument": "X", "file_name": "a", "body": body}
+    pq.write_table(arrow_table("trade_files", [row]), tmp_path / "table" / "000000_0")
+    assert ingest_trade_files(spark, str(tmp_path / "table"), folder).first().file_id == 7
+
+
+def test_a_reload_stores_each_trade_once_even_if_a_date_ends_up_empty(spark, folder):
+    def on(day: int, trade_id: int, **fields) -> dict:
+        return trade(trade_id, trade_date=f"0{day}-01-2026", **fields)
+
+    first = [on(5, 1), on(6, 2), on(6, 3, trade_time="noon"), on(7, 4), on(7, 5), on(8, 6)]
+    load_tape(spark, frame(spark, "trades", first), folder)
+    monday = set(Path(folder, "tape", "trade_day=2026-01-05").iterdir())
+    again = [on(6, 2, trade_time="noon"), trade(4, trade_date="unknown"), on(9, 6)]
+    stored = load_tape(spark, frame(spark, "trades", again), folder)
+    assert sorted(stored.selectExpr("trade_id", "status", "day(ts)", "seq").collect()) == [
+        (1, "ok", 5, 1),
+        (2, "bad_time", None, None),
+        (4, "bad_date", None, None),
+        (5, "ok", 7, 1),
+        (6, "ok", 9, 1),
+    ]
+    assert set(Path(folder, "tape", "trade_day=2026-01-05").iterdir()) == monday
+
+
+def test_loose_dates_and_times_are_recovered_on_request(spark, folder):
+    cases = {
+        ("13/03/2025", "9:00:01"): datetime(2025, 3, 13, 9, 0, 1),
+        (" 01-19-2026\t", "11h42"): datetime(2026, 1, 19, 11, 42),
+        ("2026/01/07", "23:59:59.9999999"): datetime(2026, 1, 7, 23, 59, 59, 999_999),
+        ("2026.31.1", " 0:5 "): datetime(2026, 1, 31, 0, 5),
+        ("2.1.2026", "09:00:00.5"): datetime(2026, 1, 2, 9, 0, 0, 500_000),
+        **{(text, "x"): "bad_date" for text in ("1/2-2026", "30.2.2026", "1.1.26", "1.1.0000", None)},
+        **{("1.1.2026", text): "bad_time" for text in ("24:00", "9h5:1", "9:05.5", "9:1:60", None)},
+    }
+    trades = [trade(n, trade_date=day, trade_time=time) for n, (day, time) in enumerate(cases)]
+    tried = sorted(recover_trades(spark, frame(spark, "trades", [*trades, trade(99)]), folder).collect())
+    assert [row.ts or row.status for row in tried] == list(cases.values())
+    assert _listed(spark, folder, "recovered_trades", "trade_id", "trade_time")[1] == (1, "11h42")
+    assert len(_listed(spark, folder, "unrecovered_trades", "reason")) == 10
+
+
+def test_consolidation_keeps_the_first_of_each_group_of_copies(spark, folder):
+    def change(change_id: int, kind: str, row: dict) -> dict:
+        return {**row, "change_id": change_id, "changed_at": datetime(2026, 1, 6), "change_kind": kind}
+
+    tape = [trade(1), trade(2, trade_date="2026-01-05"), trade(3), trade(4), trade(5, trade_time="")]
+    changes = [
+        change(1, "cancel", trade(1)),
+        change(2, "amend", trade(4, client="B")),
+        change(3, "void", trade(3)),
+    ]
+    copy = "05-01-2026,09:00:00,A,1,10,100,100,0.02" + ",100" * 6
+    body = "\n".join([HEADER, copy, _line("C"), _line("C"), "short"])
+    files = [{"file_id": 0, "instrument": "X", "file_name": "a", "body": body}]
+    inputs = {"trades": tape, "trade_changes": changes, "trade_files": files}
+    combined = consolidate_tape(spark, *(frame(spark, *each) for each in inputs.items()), folder)
+    rows = sorted(combined.select("client", "source", "source_id", "line_no", "copies").collect())
+    assert rows == [("A", "tape", 2, 0, 3), ("B", "tape", 4, 0, 1), ("C", "file", 0, 3, 2)]
+    assert [row[:2] for row in report_lines(folder, "adversity_profile")[2:]] == [
+        ["B", "0.0"],
+        ["C", "100.0"],
+    ]
+    for name in ("untimed_trades", "unknown_changes", "rejected_lines"):
+        assert len(_listed(spark, folder, name, "reason")) == 1
+
+
 def test_loading_a_date_again_replaces_that_date_only(spark, folder):
     tuesday = "06-01-2026"
     timed = [trade(1), trade(2, trade_date=tuesday)]
