@@ -52,8 +52,8 @@ def assign_shards(
     first_rows = F.lit(_first_rows(materialize(groups.drop("group")), shards))
     begun = F.filter(first_rows, lambda first: first <= F.col("place"))
     shard, slot = F.size(begun) - 1, F.col("place") - F.array_max(begun)
-    kept = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
-    return placed.select(*kept, shard.alias("shard"), slot.alias("slot"))
+    row = F.col("row").withField("shard", shard).withField("slot", slot)
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def _lay_out(rows: DataFrame, group: str, size: str, order: str) -> DataFrame:
