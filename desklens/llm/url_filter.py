@@ -24,6 +24,9 @@ ALLOW, BLOCK = "allow", "block"
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
+# A context outweighs the shorter one once it was seen this often per distinct follower. Plain
+# Witten-Bell has 1, which takes the random parts of URLs, such as ids, for evidence.
+_SIGHTINGS_PER_FOLLOWER = 16
 # Calibration reads scores in steps of 0.01 up to this size, so it fetches at most 4,001 rows.
 _LARGEST_SCORE = 20.0
 
@@ -94,8 +97,9 @@ class UrlModel:
 
         def likelihood(name: str) -> Column:
             def lengthen(shorter: Column, level: Column) -> Column:
-                total, kinds = level[f"{name}_total"], level[f"{name}_kinds"]
-                return F.nvl(F.try_divide(level[name] + kinds * shorter, total + kinds), shorter)
+                doubt = _SIGHTINGS_PER_FOLLOWER * level[f"{name}_kinds"]
+                blend = F.try_divide(level[name] + doubt * shorter, level[f"{name}_total"] + doubt)
+                return F.coalesce(blend, shorter)
 
             return F.aggregate("by", F.lit(_UNSEEN_CHARACTER), lengthen)
 

@@ -26,7 +26,8 @@ def _log_likelihood(url: str, known: set[str], order: int) -> float:
         chance = 1 / 256
         for cut in range(order, -1, -1):
             if seen := followers[context[cut:]]:
-                chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
+                doubt = 16 * len(seen)
+                chance = (seen[character] + doubt * chance) / (seen.total() + doubt)
         total += math.log(chance)
     return total / (len(url) + 1)
 
