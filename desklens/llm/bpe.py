@@ -114,6 +114,8 @@ def _vocabulary(
 def _replace_column(rows: DataFrame, old: str, new: str, convert: Callable) -> DataFrame:
     others = [f"`{name}`" for name in rows.drop(old, new).columns]
     # The placeholder keeps the struct from being empty, which Arrow cannot carry.
-    packed = rows.select(F.struct(*others, F.lit(0).alias(new)).alias("row"), F.col(old).alias("value"))
-    converted = packed.mapInArrow(convert, StructType([packed.schema["row"]]).add("value", "binary"))
-    return converted.select(F.col("row").withField(new, F.col("value")).alias("row")).select("row.*")
+    row = F.struct(*others, F.lit(0).alias(new)).alias("row")
+    packed = rows.select(row, F.col(old).alias("value"))
+    schema = StructType([packed.schema["row"]]).add("value", "binary")
+    filled = F.col("row").withField(new, F.col("value")).alias("row")
+    return packed.mapInArrow(convert, schema).select(filled).select("row.*")

@@ -138,7 +138,7 @@ def _page_record(
         headers["WARC-Profile"] = _REVISIT_PROFILE
         headers["WARC-Refers-To"] = original
         headers["Refers-To-Page-ID"] = first_id
-    lines = "".join([f"{name}: {value}\r\n" for name, value in headers.items() if value is not None])
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b%b" % (lines.encode(), block, _BLANK_LINE)
 
 
@@ -205,7 +205,7 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def _published(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and then rename, so that a lost task leaves no half file in view."""
+    """Write under a hidden name and then rename, so that a lost task shows no half file."""
     store, path = _locate(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"

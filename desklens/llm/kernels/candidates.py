@@ -71,13 +71,15 @@ class Describer:
                     rows.append(row)
                     found.append(candidate)
             if found:
-                yield pa.RecordBatch.from_pylist(found).add_column(0, "key", batch["key"].take(rows))
+                keys = batch["key"].take(rows)
+                yield pa.RecordBatch.from_pylist(found).add_column(0, "key", keys)
 
     def describe(self, text: str, path: str) -> Iterator[dict]:
+        path_words = _WORD.findall(path)
         for kind, start, end in find_candidates(text):
             before = _WORD.findall(text, max(0, start - _CONTEXT_CHARACTERS), start)[-3:]
             after = _WORD.findall(text, end, end + _CONTEXT_CHARACTERS)[:2]
-            roles = {"last": before[-1:] or [""], "near": before + after, "path": _WORD.findall(path)}
+            roles = {"last": before[-1:] or [""], "near": before + after, "path": path_words}
             words = [f"{role}:{word.lower()}" for role, each in roles.items() for word in each]
             numbers = self.measure(kind, text[start:end])
             yield {"kind": kind, "start": start, "end": end, "numbers": numbers, "words": words}

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from desklens.llm.kernels.arrays import as_bytes, cut_bytes, flat_bytes, offsets_of, slices_by_size
+from desklens.llm.kernels.arrays import as_bytes, cut_bytes, flat_bytes, slices_by_size
 from desklens.llm.kernels.merges import MergeRules, merge_pieces
 from desklens.llm.kernels.pieces import piece_edges
 

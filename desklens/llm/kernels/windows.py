@@ -83,10 +83,10 @@ class Packer:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack one block, which arrives as ordered rows of ``block``, ``id`` and ``text``."""
-        windows = 0
+        windows, settings = 0, self.settings
         for block, documents, ids, edges in self._streams(batches):
-            places, penalties = candidate_cuts(edges, self.sentence_ends(ids), self.settings)
-            cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), self.settings.window))
+            places, penalties = candidate_cuts(edges, self.sentence_ends(ids), settings)
+            cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), settings.window))
             yield from _pieces(documents, ids, edges, cuts, (block << 32) + windows)
             windows += len(cuts) - 1
 

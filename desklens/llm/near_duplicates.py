@@ -81,9 +81,8 @@ def _classify(
     schema = f"{costed.drop('text').schema.toDDL()}, buckets array<long>"
     rows = materialize(costed.mapInArrow(partial(sign_batches, settings), schema))
     rows = rows.withColumn("digest", F.col("key.digest"))
-    nodes = rows.groupBy("digest").agg(
-        *_totals("key", F.lit(1)), F.first("cost").alias("cost"), F.first("buckets").alias("buckets")
-    )
+    alike = (F.first(name).alias(name) for name in ("cost", "buckets"))
+    nodes = rows.groupBy("digest").agg(*_totals("key", F.lit(1)), *alike)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     alone = F.struct("first", "class_size")

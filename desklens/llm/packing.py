@@ -45,7 +45,8 @@ def pack_documents(
     A null text is empty, null ids come first, and a repeated row is packed each time. Other
     columns are ignored. The texts are shuffled once, and no token is.
     """
-    keyed = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
+    key, text = row_key(id_col, text_col), text_or_empty(text_col)
+    keyed = docs.select(key.alias("key"), text.alias("text"))
     blocks, block = _blocks(keyed, settings.block_bytes)
     dealt = keyed.withColumn("block", block).repartitionById(blocks, "block")
     ordered = dealt.sortWithinPartitions("key.id", "key.hash").select("block", "key.id", "text")

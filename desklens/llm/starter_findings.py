@@ -80,7 +80,7 @@ class _Maker:
             case 1:
                 return "@", "".join(map(str.title, self._words(4, 6))) + number, path
             case 2:
-                return "https://example.@", "/".join(["com", f"v{number}", *self._words(3, 5)]), path
+                return "https://example.@", f"com/v{number}/" + "/".join(self._words(3, 5)), path
             case 3:
                 return self._pick(["@", "data:image/png;base64,@"]), self._random_token(), path
             case 4:
@@ -104,7 +104,8 @@ class _Maker:
         return self._pick(_ASSIGNMENTS).format(self._pick([name, name, name.upper()]))
 
     def _connection(self) -> str:
-        return f"{self._pick(['https', 'postgres', 'redis'])}://{self._words(1, 1)[0]}:@@example.com"
+        scheme, user = self._pick(["https", "postgres", "redis"]), self._pick(self._dictionary)
+        return f"{scheme}://{user}:@@example.com"
 
     def _random_token(self) -> str:
         return self._characters(self._pick([_HEX, _HEX, _ALPHANUMERIC, _BASE64]), 20, 64)

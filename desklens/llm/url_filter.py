@@ -93,7 +93,8 @@ class UrlModel:
         levels = attach(levels, self.contexts, "context", "seen", "gram")
         counts = [f"{name}{part}" for name in _CLASSES for part in ("", "_total", "_kinds")]
         level = F.struct(F.length("context"), *(F.zeroifnull(name).alias(name) for name in counts))
-        by_gram = levels.groupBy("gram", "count").agg(F.sort_array(F.collect_list(level)).alias("by"))
+        shortest_first = F.sort_array(F.collect_list(level)).alias("levels")
+        by_gram = levels.groupBy("gram", "count").agg(shortest_first)
 
         def likelihood(name: str) -> Column:
             def lengthen(shorter: Column, level: Column) -> Column:
@@ -101,7 +102,7 @@ class UrlModel:
                 blend = F.try_divide(level[name] + doubt * shorter, level[f"{name}_total"] + doubt)
                 return F.coalesce(blend, shorter)
 
-            return F.aggregate("by", F.lit(_UNSEEN_CHARACTER), lengthen)
+            return F.aggregate("levels", F.lit(_UNSEEN_CHARACTER), lengthen)
 
         ratio = F.log(likelihood("rejected") / likelihood("accepted"))
         return by_gram.select("gram", "count", ratio.alias("log_ratio"))

@@ -107,8 +107,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Filter the index first to fetch only some. A large archive is read by many tasks.
     """
-    spans = index.select("archive", "offset", "length")
-    spans = spread(spans.withColumn("span", F.expr(f"offset DIV {_READ_SPAN_BYTES}")), "archive", "span")
+    span = F.expr(f"offset DIV {_READ_SPAN_BYTES} AS span")
+    spans = spread(index.select("archive", "offset", "length", span), "archive", "span")
     ordered = spans.sortWithinPartitions("archive", "offset").drop("span")
     return ordered.mapInArrow(read_batches, _RECORD_COLUMNS)
 

@@ -20,8 +20,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "block bucket count digest document group head id key label line node place row rows shard size "
-    "spans start value words _hot _range"
+    "block bucket count digest document group head id key label line node place row rows shard "
+    "size spans start value words _hot _range"
 ).split()
 
 

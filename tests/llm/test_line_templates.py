@@ -16,7 +16,8 @@ def _drop_plainly(texts: list[str], settings: TemplateSettings) -> list[str]:
                 tokens = tokens if 3 * masked.count("<*>") > 2 * len(tokens) else masked
                 leaf = len(tokens), *tokens[: settings.leading_tokens]
                 parsed[doc, number] = [(leaf, *cell) for cell in enumerate(tokens)]
-    support, holders = Counter(cell for cells in parsed.values() for cell in cells), defaultdict(set)
+    support = Counter(cell for cells in parsed.values() for cell in cells)
+    holders = defaultdict(set)
     for place, cells in parsed.items():
         least = sorted(map(support.get, cells))[-math.ceil(len(cells) * settings.similarity)]
         parsed[place] = holders[tuple(cell for cell in cells if support[cell] >= least)]
@@ -66,4 +67,5 @@ def test_odd_rows_pass_through(spark):
     docs = with_clashing_columns(documents(spark, untouched + footed))
     cleaned = drop_recurring_lines(docs)
     assert cleaned.columns == docs.columns
-    assert Counter(row[:2] for row in cleaned.collect()) == Counter([*untouched, *zip(ids, "vwxyz")])
+    expected = Counter([*untouched, *zip(ids, "vwxyz")])
+    assert Counter(row[:2] for row in cleaned.collect()) == expected

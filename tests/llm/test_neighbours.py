@@ -24,7 +24,8 @@ def _points(vectors: np.ndarray) -> np.ndarray:
 def test_pruning_keeps_one_edge_per_direction_and_relaxing_it_adds_a_long_one(alpha, kept):
     angles = np.radians([0, 10, 12, -20, 90])
     points = _points(np.column_stack([np.cos(angles), np.sin(angles)]))
-    edges = robust_prune(points, np.array([0]), np.array([[4, 3, 5, 2, 1]]), GraphSettings(4, alpha))
+    candidates = np.array([[4, 3, 5, 2, 1]])
+    edges = robust_prune(points, np.array([0]), candidates, GraphSettings(4, alpha))
     assert edges[edges != 5].tolist() == kept
 
 

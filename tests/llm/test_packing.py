@@ -52,7 +52,8 @@ def test_every_id_lies_in_one_piece_in_order_however_the_table_is_stored(
     spark, vocabulary, tokenizer
 ):
     chance = random.Random(1)
-    texts = [*ODD_TEXTS, " ".join(words(chance, 9000)), *(prose(chance, n % 40) for n in range(150))]
+    endless_sentence = " ".join(words(chance, 9000))
+    texts = [*ODD_TEXTS, endless_sentence, *(prose(chance, n % 40) for n in range(150))]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), (-5, "other"), *enumerate(texts)]
     docs, small = documents(spark, rows), PackingSettings(window=512, block_bytes=60_000)
     pieces = _in_order(pack_documents(with_clashing_columns(docs), vocabulary, small))
@@ -65,7 +66,7 @@ def test_every_id_lies_in_one_piece_in_order_however_the_table_is_stored(
         assert (piece.offset, piece.start) == (filled[piece.sequence_id], len(rebuilt[-1][2]))
         filled[piece.sequence_id] += piece.length
         rebuilt[-1][2].extend(_ids(piece.token_ids))
-    encoded = [(id_, [*tokenizer.encode(text or "", None, False, False).ids, 1]) for id_, text in rows]
+    encoded = [(id_, [*tokenizer.encode(text or "").ids, 1]) for id_, text in rows]
     assert [id_ for id_, _, _ in rebuilt] == [id_ for id_, _ in rows]
     assert Counter(map(repr, rebuilt)) == Counter(repr((n, len(ids), ids)) for n, ids in encoded)
     assert len({sequence >> 32 for sequence in filled}) > 2

@@ -60,7 +60,8 @@ def test_each_kind_of_junk_sets_only_its_own_bit(spark):
 
 def test_ablations_and_policy_changes_come_from_the_bits_alone(spark):
     short, symbols, long = (RULE_BITS[name] for name in ("too_short", "many_symbols", "too_long"))
-    rows = [(0, 100), (short, 10), (short, 20), (short | symbols, 5), (long, 7), (long | symbols, 9)]
+    rows = [(0, 100), (short, 10), (short, 20), (short | symbols, 5)]
+    rows += [(long, 7), (long | symbols, 9)]
     ledger = frame(spark, "failure_bits long, n_words long", rows)
     rules = records(quality.rule_ablations(ledger), "rule")
     assert rules["too_short"][1:] == (True, 3, 2, 30, 0)

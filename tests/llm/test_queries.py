@@ -1,9 +1,9 @@
 """The ready-made corpus queries and the pipeline, over whole tables."""
 
-import hashlib
 import random
 import re
 import zlib
+from hashlib import sha256
 from unittest.mock import patch
 
 import duckdb
@@ -55,10 +55,11 @@ def test_a_query_equals_its_restatement_in_sql(spark, tables, query):
 
 
 def test_digests_and_checksums_are_those_of_the_tokenizers_ids(spark, small_tables, tokenizer):
-    texts = dict(queries.read_corpus_table(spark, small_tables, "documents")["doc_id", "text"].collect())
+    docs = queries.read_corpus_table(spark, small_tables, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     ids = {id_: np.array(tokenizer.encode(text).ids, "<u4") for id_, text in texts.items()}
     assert sorted(queries.bpe_round_trip(spark, small_tables).collect()) == [
-        (id_, len(ids[id_]), *(hashlib.sha256(data).hexdigest() for data in (ids[id_], text.encode())))
+        (id_, len(ids[id_]), sha256(ids[id_]).hexdigest(), sha256(text.encode()).hexdigest())
         for id_, text in sorted(texts.items())
     ]
     pieces = queries.packed_sequences(spark, small_tables).collect()
@@ -86,7 +87,12 @@ def test_built_in_operators_plan_no_python_and_accept_empty_tables(spark, empty_
 
 @pytest.mark.parametrize(
     "query",
-    [queries.nearest_neighbours, queries.bpe_round_trip, queries.warc_round_trip, corpus_pipeline.run],
+    [
+        queries.nearest_neighbours,
+        queries.bpe_round_trip,
+        queries.warc_round_trip,
+        corpus_pipeline.run,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
@@ -101,7 +107,8 @@ def test_every_stage_of_the_pipeline_leaves_its_mark(spark, tmp_path, tokenizer)
     texts[3] = f'api_key = "{secret}" {texts[3]}'
     texts += [f"{bodies[5]} Thanks.", bodies[6], bodies[7].upper(), "too short", None]
     rows = [(id_, text, None, None, None) for id_, text in enumerate(texts)]
-    pq.write_table(arrow_table(SCHEMAS["documents"], rows + rows[:2]), tmp_path / "documents.parquet")
+    table = arrow_table(SCHEMAS["documents"], rows + rows[:2])
+    pq.write_table(table, tmp_path / "documents.parquet")
 
     pieces = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
     stream = np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist()

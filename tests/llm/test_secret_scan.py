@@ -30,7 +30,8 @@ def test_held_out_findings_are_judged_well(spark, scanner):
     judged = scanner.scan(docs, id_col="finding", path_col="path")
     truth = F.expr("finding.is_secret AND finding.start >= start AND finding.start < end")
     outcomes = Counter(judged.select(truth, "is_secret").collect())
-    caught, missed, false_alarms = outcomes[True, True], outcomes[True, False], outcomes[False, True]
+    caught, missed = outcomes[True, True], outcomes[True, False]
+    false_alarms = outcomes[False, True]
     assert caught > 0.95 * 750 and missed < 0.03 * caught and false_alarms < 0.04 * caught
     assert outcomes[False, False] > 600
 

@@ -48,7 +48,7 @@ def test_scores_equal_plainly_smoothed_markov_models(spark):
     labelled = frame(spark, LABELLED, [*known, *known[:5], (None, True), ("x", None)])
     model = UrlModel.fit(labelled, order=3, holdout_share=0)
     urls = [url for url, _ in _made_up_urls(2, 20)] + ["", "HTTP://É😀\n", "a/" * 5000]
-    scores = {row.url: row.score for row in model.score(frame(spark, "url string", zip(urls))).collect()}
+    scores = dict(model.score(frame(spark, "url string", zip(urls)))["url", "score"].collect())
     good, bad = ({url for url, rejected in known if rejected == side} for side in (False, True))
     expected = {url: _log_likelihood(url, bad, 3) - _log_likelihood(url, good, 3) for url in urls}
     assert scores == approx(expected, abs=1e-5)

@@ -71,7 +71,8 @@ def test_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path,
     warc.normalise_archives(written, folder)
     names = "WARC-Type", "Page-ID", "WARC-Record-ID", "WARC-Refers-To", "warc-payload-digest"
     records = warc.read_records(warc.read_index(spark, folder))
-    rows = records.select(*(warc.header("warc_headers", name) for name in names), "payload").collect()
+    fields = (warc.header("warc_headers", name) for name in names)
+    rows = records.select(*fields, "payload").collect()
 
     full = Counter((int(row[1]), row.payload.decode()) for row in rows if row[0] == "response")
     assert full == Counter((page_id, html or "") for page_id, _, html in responses)
