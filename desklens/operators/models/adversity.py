@@ -159,7 +159,7 @@ class AdversityModels:
             own, classifier = valid.where(F.col("tau") == tau), self.classifiers[tau]
             return predict(own, self.encoder, {"probability": classifier}, keep, "request_id")
 
-        rejected = completed.where("status <> 'ok'").selectExpr(*keep, "double(null) AS probability")
+        rejected = completed.where("status <> 'ok'").selectExpr(*keep, "null AS probability")
         return union_all([*for_each(requests.sparkSession, score, HORIZONS).values(), rejected])
 
     def score_alone(self, trades: DataFrame, tau: int, name: str) -> DataFrame:

@@ -84,8 +84,8 @@ def swap_failures(solved: DataFrame) -> DataFrame:
 def variant_nodes(solved: DataFrame) -> DataFrame:
     """One row per curve, solved ``variant`` and pillar, with its discount factor."""
     variants = ({"variant": name, "log_df": F.col(logs)} for name, (logs, _) in VARIANTS.items())
-    curves = solved.select("*", one_row_each(variants))
-    nodes = curves.select("curve_id", "variant", F.inline(F.arrays_zip("pillar_ids", "days", "log_df")))
+    pillars = F.inline(F.arrays_zip("pillar_ids", "days", "log_df"))
+    nodes = solved.select("*", one_row_each(variants)).select("curve_id", "variant", pillars)
     return nodes.selectExpr(
         "curve_id", "variant", "pillar_ids AS pillar", "days AS t_days", "exp(log_df) AS df"
     )

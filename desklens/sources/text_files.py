@@ -108,7 +108,8 @@ def file_id() -> Column:
 
 def rejection_reason(reason: Column) -> Column:
     """``hidden`` for a file that seems ``empty`` only because it was not read."""
-    return F.when((reason == "empty") & F.col("file_name").rlike(_HIDDEN), "hidden").otherwise(reason)
+    is_hidden = F.col("file_name").rlike(_HIDDEN)
+    return F.when((reason == "empty") & is_hidden, "hidden").otherwise(reason)
 
 
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,7 +109,8 @@ class KeyedTable:
         if not layers:
             return self._scan([])
         wanted = Lookup.store(keys.distinct())
-        parts = {f"part={part}" for (part,) in wanted.rows.select(self._part()).distinct().collect()}
+        numbers = wanted.rows.select(self._part()).distinct().collect()
+        parts = {f"part={number}" for (number,) in numbers}
         rows = self._current({part: each for part, each in layers.items() if part in parts})
         return wanted.attach(rows, keys.columns, self.keys[-1], "inner").select(rows.columns)
 

@@ -38,7 +38,8 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
 
 
 def test_only_the_busy_partition_is_compacted(spark, folder):
-    table = KeyedTable(spark, folder, "id bigint, version int", ["id"], "id div 10", compact_every=2)
+    schema = "id bigint, version int"
+    table = KeyedTable(spark, folder, schema, ["id"], "id div 10", compact_every=2)
     for version, ids in enumerate([(0, 30), (12, 13), (12, 14), (25, 26)]):
         table.commit(version, spark.range(*ids).selectExpr("id", f"{version} AS version"))
     assert [path.name for path in Path(folder).glob("snapshot-*/part=*")] == ["part=1"]
@@ -83,7 +84,8 @@ def test_one_change_reads_only_its_own_partitions(spark, folder):
 
 
 def test_one_live_trade_reads_only_its_own_date(spark, folder):
-    job, trades = LiveQuotes(spark, folder), [trade(n, trade_date=f"1970-01-0{n}") for n in (2, 3, 4)]
+    job = LiveQuotes(spark, folder)
+    trades = [trade(n, trade_date=f"1970-01-0{n}") for n in (2, 3, 4)]
     job.write_batch(job.transform(frame(spark, "trades", trades)), 0)
     with _first_versions_read() as read:
         job.write_batch(job.transform(frame(spark, "trades", [{**trades[1], "trade_id": 9}])), 1)

@@ -257,11 +257,10 @@ def test_the_feature_vector_holds_the_imputed_features(spark, awkward_tables, fo
 
 
 def test_walk_forward_beats_the_share_of_the_earlier_weeks(spark, tables):
-    settings = replace(TreeSettings(), max_rounds=5)
-    rows = adversity.walk_forward_scores(read_table(spark, tables, "trades"), 30, settings).collect()
-    labels = timed_trades(read_table(spark, tables, "trades")).selectExpr(
-        "trade_day", "(side * (m30 - trade_price) < 0) IS TRUE"
-    ).collect()
+    trades = read_table(spark, tables, "trades")
+    rows = adversity.walk_forward_scores(trades, 30, TreeSettings(max_rounds=5)).collect()
+    is_adverse = "(side * (m30 - trade_price) < 0) IS TRUE"
+    labels = timed_trades(trades).selectExpr("trade_day", is_adverse).collect()
     shares = {
         week: statistics.mean(adverse for day, adverse in labels if day < week)
         for week in {row.week_start for row in rows}
@@ -313,7 +312,8 @@ def test_boosting_keeps_the_round_that_is_best_on_the_holdout(spark, tables, fol
     assert len(kept.model.treeWeights) == best == len(losses) - 30 > 1
 
     held_out = train.join(examples.rows.where("held_out"), "trade_id", "semi")
-    scores = predict(held_out, examples.encoder, {"p": kept}, [F.col("adverse_15").alias("adverse")])
+    label = F.col("adverse_15").alias("adverse")
+    scores = predict(held_out, examples.encoder, {"p": kept}, [label])
     count, loss = scores.agg(F.count("*"), log_loss(F.col("p"))).first()
     assert (count, loss) == (math.ceil(0.15 * train.count()), approx(min(losses)))
 
@@ -357,8 +357,10 @@ def test_shared_thresholds_follow_from_the_written_probabilities(spark, tables,
         grid = (step * 0.01 for step in range(101))
         theta = max(grid, key=lambda theta: round(earned("validation", tau, theta), 6))
         passed_on = sum(probability > theta for probability, _ in scores["test", tau])
-        tested = len(scores["test", tau]), passed_on, *(earned("test", tau, at) for at in (theta, 1))
-        assert tuned[tau][1:] == approx((theta, earned("validation", tau, theta), *tested), abs=1e-6)
+        counts = len(scores["test", tau]), passed_on
+        profits = earned("test", tau, theta), earned("test", tau, 1)
+        expected = theta, earned("validation", tau, theta), *counts, *profits
+        assert tuned[tau][1:] == approx(expected, abs=1e-6)
     assert len(_report(folder, "shared_thresholds")) == 6
 
 
@@ -403,7 +405,8 @@ def test_a_dropped_file_is_scored_like_the_same_trades_on_the_tape(
 
 def test_the_split_audit_trains_each_date_order_apart(spark, awkward_tables, folder):
     trades = read_table(spark, awkward_tables, "trades")
-    rows = records(audit_date_splits(spark, trades, folder, settings=FEW_TREES), "date_order", "split")
+    audit = audit_date_splits(spark, trades, folder, settings=FEW_TREES)
+    rows = records(audit, "date_order", "split")
     days = [row.trade_day for row in timed_trades(trades).collect()]
     as_text = sorted(set(days), key=lambda day: f"{day:%d-%m-%Y}")
     learned, tested = as_text[: len(as_text) * 3 // 5], as_text[len(as_text) * 4 // 5 :]

@@ -180,21 +180,24 @@ def test_loose_dates_and_times_are_recovered_on_request(spark, folder):
         ("2026/01/07", "23:59:59.9999999"): datetime(2026, 1, 7, 23, 59, 59, 999_999),
         ("2026.31.1", " 0:5 "): datetime(2026, 1, 31, 0, 5),
         ("2.1.2026", "09:00:00.5"): datetime(2026, 1, 2, 9, 0, 0, 500_000),
-        **{(text, "x"): "bad_date" for text in ("1/2-2026", "30.2.2026", "1.1.26", "1.1.0000", None)},
-        **{("1.1.2026", text): "bad_time" for text in ("24:00", "9h5:1", "9:05.5", "9:1:60", None)},
     }
+    for text in ("1/2-2026", "30.2.2026", "1.1.26", "1.1.0000", None):
+        cases[text, "x"] = "bad_date"
+    for text in ("24:00", "9h5:1", "9:05.5", "9:1:60", None):
+        cases["1.1.2026", text] = "bad_time"
     trades = [trade(n, trade_date=day, trade_time=time) for n, (day, time) in enumerate(cases)]
-    tried = sorted(recover_trades(spark, frame(spark, "trades", [*trades, trade(99)]), folder).collect())
-    assert [row.ts or row.status for row in tried] == list(cases.values())
+    tried = recover_trades(spark, frame(spark, "trades", [*trades, trade(99)]), folder)
+    assert [row.ts or row.status for row in sorted(tried.collect())] == list(cases.values())
     assert _listed(spark, folder, "recovered_trades", "trade_id", "trade_time")[1] == (1, "11h42")
     assert len(_listed(spark, folder, "unrecovered_trades", "reason")) == 10
 
 
 def test_consolidation_keeps_the_first_of_each_group_of_copies(spark, folder):
     def change(change_id: int, kind: str, row: dict) -> dict:
-        return {**row, "change_id": change_id, "changed_at": datetime(2026, 1, 6), "change_kind": kind}
+        return dict(row, change_id=change_id, changed_at=datetime(2026, 1, 6), change_kind=kind)
 
-    tape = [trade(1), trade(2, trade_date="2026-01-05"), trade(3), trade(4), trade(5, trade_time="")]
+    tape = [trade(1), trade(2, trade_date="2026-01-05"), trade(3), trade(4)]
+    tape.append(trade(5, trade_time=""))
     changes = [
         change(1, "cancel", trade(1)),
         change(2, "amend", trade(4, client="B")),

@@ -73,7 +73,7 @@ def five_days(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def desk(tmp_path_factory) -> str:
     tenors = {0: ["6M", "1Y"], 1: ["180D", "12M"]}
-    quotes = [(id_, *pillar, 5.0, 4.0) for id_, each in tenors.items() for pillar in enumerate(each)]
+    quotes = [(id_, *pillar, 5.0, 4.0) for id_ in tenors for pillar in enumerate(tenors[id_])]
     humped = {"6M": 1.0, "1Y": 2.0, "5Y": 6.0, "10Y": 3.0}
     quotes += [(2, n, tenor, 5.0, rate) for n, (tenor, rate) in enumerate(humped.items())]
     book = [(1, 0, "b", 100.0), (2, 1, "b", -40.0), (3, 9, None, 1.0)]
@@ -149,8 +149,8 @@ def test_walk_forward_thresholds(spark, five_days):
 
 def test_daily_sigma_and_fill_probability(spark, tmp_path):
     mids = {"X": [100, 110, 99, None, 100], "flat": [100, 100], "lone": [100]}
-    ids = count()
-    trades = [trade(next(ids), instrument=name, m0=m, spread=WIDE) for name in mids for m in mids[name]]
+    quoted = [(name, mid) for name in mids for mid in mids[name]]
+    trades = [trade(n, instrument=on, m0=mid, spread=WIDE) for n, (on, mid) in enumerate(quoted)]
     data = _tables(tmp_path, trades=trades, fill_scenarios=[(0, 0.5, 2.0, 0.0), (1, 3.0, 2.0, 0.0)])
     sigmas = quoting.daily_sigma(spark, data).drop("trade_day")
     assert _rows(sigmas) == [("X", 5, 2, 0.1), ("flat", 2, 1, 0), ("lone", 1, 0, 1e-6)]
@@ -249,8 +249,11 @@ def test_only_a_segment_that_a_later_pillar_bends_misses_its_quote(spark, desk):
 
 
 def test_a_close_resumes_accounts_for_every_swap_and_follows_new_ticks(spark, desk, folder):
-    quotes, ticks, book = (table_path(desk, name) for name in ("curve_quotes", "quote_ticks", "swaps"))
-    totals = records(desk_close.close_desk(spark, quotes, ticks, book, folder), "book", "variant")
+    def close(ticks) -> dict:
+        quotes, book = table_path(desk, "curve_quotes"), table_path(desk, "swaps")
+        return records(desk_close.close_desk(spark, quotes, ticks, book, folder), "book", "variant")
+
+    totals = close(table_path(desk, "quote_ticks"))
     closing = 100 - 103 / 1.0225 - 0.4 * SWAP_PV, 0.515 / 1.0225**2 - 0.4 * SWAP_RISK
     assert totals["b", "swap_avgquad"][2:] == approx((2, 0, 0, 2, *closing))
     assert totals[None, "cash_linear"][2:] == (1, 1, 0, 0, 0, 0)
@@ -258,11 +261,11 @@ def test_a_close_resumes_accounts_for_every_swap_and_follows_new_ticks(spark, de
     breaking = [(id_, id_, 1, datetime(2026, 1, 6), None, -1.0) for id_ in (0, 77)]
     ticks = frame(spark, "quote_ticks", breaking)
     with patch.object(desk_close, "_price_swaps", side_effect=Stop), pytest.raises(Stop):
-        desk_close.close_desk(spark, quotes, ticks, book, folder)
+        close(ticks)
     with pytest.raises(FileNotFoundError):
         desk_close.read_close(spark, folder)
     with patch.object(desk_close, "_build_curves", side_effect=Stop):
-        totals = records(desk_close.close_desk(spark, quotes, ticks, book, folder), "book", "variant")
+        totals = close(ticks)
     assert totals["b", "swap_linear"][2:] == approx((2, 0, 1, 1, -0.4 * SWAP_PV, -0.4 * SWAP_RISK))
     assert desk_close.read_close(spark, folder, "unmatched_ticks").first().tick_id == 77
     assert desk_close.read_close(spark, folder, "failed_curves").count() == 2
