@@ -146,7 +146,7 @@ def _deal(nodes: DataFrame, group: Column, settings: NearDuplicateSettings) -> D
     sizes = nodes.groupBy("group").agg(F.ceil(F.sum("cost") / settings.tile_bytes).alias("parts"))
     sized = attach(nodes, materialize(sizes.where("parts > 1")), "group", "parts", "node")
     part = F.zeroifnull(F.pmod(F.xxhash64("node"), "parts")).alias("part")
-    return materialize(sized.withColumn("tile", F.struct("group", part)).drop("group", "parts"))
+    return sized.withColumn("tile", F.struct("group", part)).drop("group", "parts")
 
 
 def _verify(visits: DataFrame, contents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

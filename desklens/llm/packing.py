@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from desklens.llm.kernels.tokens import Vocabulary
 from desklens.llm.kernels.windows import Packer, PackingSettings
-from desklens.llm.scale import row_key, text_or_empty, with_offsets
+from desklens.llm.scale import count_below, row_key, text_or_empty, with_offsets
 from desklens.sources.workspace import materialize
 
 # Each block is a task, and the plan holds one key per block. Larger corpora get larger blocks.
@@ -88,10 +88,4 @@ def _blocks(keyed: DataFrame, block_bytes: int) -> tuple[int, Column]:
     closing = placed.where(f"start % {step} + size >= {step} AND start + size < {total}")
     keys = [row.key.asDict() for row in sorted(closing.select("start", "key").collect())]
     last_keys = F.from_json(F.lit(json.dumps(keys)), ArrayType(keyed.schema["key"].dataType))
-
-    def advance(block: Column, jump: Column) -> Column:
-        is_past = F.get(last_keys, block + jump - 1) < F.col("key")
-        return F.when(is_past, block + jump).otherwise(block)
-
-    jumps = [1 << power for power in range(len(keys).bit_length(), -1, -1)]
-    return len(keys) + 1, F.aggregate(F.lit(jumps), F.lit(0), advance)
+    return len(keys) + 1, count_below(last_keys, len(keys), F.col("key"))

@@ -29,18 +29,26 @@ def row_key(id_col: str, text_col: str) -> Column:
 def attach(facts: DataFrame, table: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
     """Left-join ``facts`` to a stored table with one row per key, without piling up a hot key.
 
-    ``weight`` is the table's count of each key's facts. The heaviest keys, a fixed number per
-    task, are broadcast, and their facts pass through the shuffle spread out by ``spread_by``.
-    Any other key has under a quarter of one task's share.
+    ``weight`` is the table's count of each key's facts. A key is hot if it has over a quarter of
+    one task's share of them, so there are at most four per task. Those are broadcast, and their
+    facts pass through the shuffle spread out by ``spread_by``.
     """
-    names = [name for name in table.columns if name != key]
-    values, most = F.struct(*names), _HOT_KEYS_PER_TASK * task_count(facts.sparkSession)
-    hot = table.orderBy(F.desc(weight), key).limit(most).select(key, values.alias("_hot"))
+    most = _HOT_KEYS_PER_TASK * task_count(facts.sparkSession)
+    keys, total, heaviest = table.agg(F.count("*"), F.sum(weight), F.max(weight)).first()
+    if keys <= most:
+        return facts.join(F.broadcast(table), key, "left")
+    if heaviest <= total // most:
+        return facts.join(table, key, "left")
+
+    names = table.drop(key).columns
+    values = F.struct(*names)
+    hot = table.where(F.col(weight) > total // most).select(key, values.alias("_hot"))
     cold = table.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
     route = F.when(F.isnull("_hot"), F.xxhash64(key)).otherwise(F.xxhash64(key, spread_by))
     routed = facts.join(F.broadcast(hot), key, "left").withColumn("_route", route)
+    own = facts.drop(key).columns
     found = [F.coalesce("_hot", "_cold")[name].alias(name) for name in names]
-    return routed.join(cold, [key, "_route"], "left").select(*facts.columns, *found)
+    return routed.join(cold, [key, "_route"], "left").select(key, *own, *found)
 
 
 def attach_to_texts(
@@ -59,6 +67,16 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(stored.rows) if stored.fits_broadcast else stored.rows
 
 
+def count_below(ordered: Column, length: int, value: Column) -> Column:
+    """How many items of a sorted array are below a value, by binary search."""
+
+    def advance(count: Column, jump: Column) -> Column:
+        return F.when(F.get(ordered, count + jump - 1) < value, count + jump).otherwise(count)
+
+    jumps = [1 << power for power in range(length.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(jumps), F.lit(0), advance)
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str], sizes: Mapping[str, Column]) -> DataFrame:
     """Add a column per entry of ``sizes``: its total over all earlier rows of a stored table.
 

@@ -2,15 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.scale import attach, with_offsets
+from desklens.llm.scale import attach, count_below, with_offsets
 from desklens.sources.workspace import materialize
 
 # One scan fetches at most twice this many groups per shard, whatever the size of the table.
@@ -50,8 +48,8 @@ def assign_shards(
         (F.max("place") + 1).alias("end_row"),
     )
     first_rows = F.lit(_first_rows(materialize(groups.drop("group")), shards))
-    begun = F.filter(first_rows, lambda first: first <= F.col("place"))
-    shard, slot = F.size(begun) - 1, F.col("place") - F.array_max(begun)
+    shard = count_below(first_rows, shards, F.col("place") + 1) - 1
+    slot = F.col("place") - first_rows[shard]
     row = F.col("row").withField("shard", shard).withField("slot", slot)
     return placed.select(row.alias("row")).select("row.*")
 
@@ -87,7 +85,7 @@ def _first_rows(groups: DataFrame, shards: int) -> list[int]:
     known, unsure = last, {whole}
     while unsure:
         probes = _PROBES_PER_SHARD * shards // len(unsure)
-        found = groups.where(reduce(or_, (_probed(span, probes) for span in sorted(unsure))))
+        found = groups.where(" OR ".join(_probed(span, probes) for span in sorted(unsure)))
         known = sorted({*known, *(_Span(*row) for row in found.collect())})
         capacity = 1 + bisect_left(
             range(1, whole.end + 1),
@@ -101,15 +99,15 @@ def _first_rows(groups: DataFrame, shards: int) -> list[int]:
     return [edges[start] for start in _use_spare_shards(starts, sorted(edges), whole.end, shards)]
 
 
-def _probed(span: _Span, probes: int) -> Column:
-    """Whether a group covers one of evenly spaced bytes or rows of a span."""
+def _probed(span: _Span, probes: int) -> str:
+    """SQL for whether a group covers one of evenly spaced bytes or rows of a span."""
 
     def covers(begin: str, end: str, low: int, high: int) -> str:
         return f"pmod({low} - `{begin}`, {-((low - high) // probes)}) < `{end}` - `{begin}`"
 
     by_size = covers("start", "end", span.start, span.end)
     by_rows = covers("first_row", "end_row", span.first_row, span.end_row)
-    return F.expr(f"start >= {span.start} AND start < {span.end} AND ({by_size} OR {by_rows})")
+    return f"start >= {span.start} AND start < {span.end} AND ({by_size} OR {by_rows})"
 
 
 def _last_begun(known: list[_Span], offset: int) -> int:

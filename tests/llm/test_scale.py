@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from tests.support import frame
 def test_attach_spreads_a_hot_key_and_loses_no_row(spark):
     facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key")
     table = materialize(facts.where("key != 8").groupBy("key").count())
-    expected = sorted(facts.join(table, "key", "left").select("id", "key", "count").collect())
+    expected = Counter(facts.join(table, "key", "left").collect())
     fixed_width = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"}
     with session_settings(spark, fixed_width):
         joined = attach(facts, table, "key", "count", "id")
         rows = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:3] for row in rows) == expected
+    assert Counter(row[:3] for row in rows) == expected
     assert max(sum(row.task == task for row in rows) for task in range(10)) < 500
 
 
