@@ -3,19 +3,19 @@
 One character model is fitted to accepted URLs and one to rejected URLs. Each is a Markov model of
 variable order: Witten-Bell smoothing trusts a long context as far as it has been seen, and falls
 back on shorter ones. A URL's score is the difference of its log-likelihoods per character, which
-Platt scaling on held-out URLs turns into a probability of rejection.
+isotonic regression on held-out URLs turns into a probability of rejection.
 """
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.scale import attach, text_or_empty
+from desklens.llm.scale import attach, count_below, text_or_empty
 from desklens.operators.scale.balance import spread
 from desklens.sources.workspace import materialize
 
@@ -39,15 +39,27 @@ class UrlRule(NamedTuple):
     path: str
 
 
+class _Step(NamedTuple):
+    """A range of scores, with how many of its held-out URLs were rejected."""
+
+    low: float
+    high: float
+    rejected: int
+    urls: int
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Both character models, as stored tables of counts, and their calibration."""
+    """Both character models, as stored tables of counts, and their calibration.
+
+    The probability of rejection steps up through ``probabilities`` as a score passes ``edges``.
+    """
 
     order: int
     grams: DataFrame
     contexts: DataFrame
-    slope: float = 1.0
-    intercept: float = 0.0
+    edges: Sequence[float] = ()
+    probabilities: Sequence[float] = (0.5,)
 
     @classmethod
     def fit(cls, labelled: DataFrame, order: int = 4, holdout_share: float = 0.2) -> "UrlModel":
@@ -61,13 +73,13 @@ class UrlModel:
         counted, holdout = examples.where(~held_out), examples.where(held_out)
         model = cls(order, *_count(spread(counted, "url"), order))
         if counted.select("rejected").distinct().count() < len(_CLASSES):
-            return replace(model, slope=0.0)
+            return model
 
         clipped = F.greatest(F.least("score", F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE))
         scored = holdout.join(model.score(holdout), "url")
         bins = scored.groupBy(F.round(clipped, 2)).agg(*_class_counts())
-        slope, intercept = _platt_scaling(sorted(bins.collect()))
-        return replace(model, slope=slope, intercept=intercept)
+        edges, probabilities = _calibrate(sorted(bins.collect()))
+        return replace(model, edges=edges, probabilities=probabilities)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``score``, ``block_probability`` and the ``rows`` of each distinct ``url``.
@@ -82,7 +94,9 @@ class UrlModel:
         total = F.sum(F.col("log_ratio").cast("decimal(8, 5)")).cast("double")
         scores = attach(grams, ratios, "gram", "count", "url_number").groupBy("url_number")
         scores = scores.agg((total / F.count("*")).alias("score"))
-        probability = 1 / (1 + F.exp(-self.slope * F.col("score") - self.intercept))
+        edges = F.lit(list(self.edges)).cast("array<double>")
+        step = count_below(edges, len(self.edges), F.col("score"))
+        probability = F.lit(list(self.probabilities))[step]
         scored = distinct.join(scores, "url_number")
         return scored.select("url", "score", probability.alias("block_probability"), "rows")
 
@@ -191,29 +205,22 @@ def _context() -> Column:
     return F.left("suffix", F.length("suffix") - 1)
 
 
-def _platt_scaling(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve through ``(score, accepted, rejected)`` counts.
+def _calibrate(bins: Sequence[tuple[float, int, int]]) -> tuple[list[float], list[float]]:
+    """The rising step function closest to ordered ``(score, accepted, rejected)`` counts.
 
-    Platt's softened targets keep both finite when the scores part the classes perfectly.
+    Neighbours that fail to rise are pooled. Platt's softened targets keep every probability off 0
+    and 1. A holdout that lacks either class leaves the decision to the sign of the score.
     """
     accepted, rejected = sum(row[1] for row in bins), sum(row[2] for row in bins)
     if not accepted or not rejected:
-        return 1.0, 0.0
-    low, high = 1 / (accepted + 2), (rejected + 1) / (rejected + 2)
-    slope = intercept = 0.0
-    for _ in range(50):
-        by_slope = by_intercept = cross = 0.0
-        slope_curve = intercept_curve = 1e-6
-        for score, good, bad in bins:
-            chance = (1 + math.tanh((slope * score + intercept) / 2)) / 2
-            miss = (good + bad) * chance - good * low - bad * high
-            weight = (good + bad) * chance * (1 - chance)
-            by_slope += miss * score
-            by_intercept += miss
-            slope_curve += weight * score * score
-            intercept_curve += weight
-            cross += weight * score
-        determinant = slope_curve * intercept_curve - cross * cross
-        slope -= (intercept_curve * by_slope - cross * by_intercept) / determinant
-        intercept -= (slope_curve * by_intercept - cross * by_slope) / determinant
-    return slope, intercept
+        return _calibrate([(-1.0, 1, 0), (1.0, 0, 1)])
+    steps: list[_Step] = []
+    for score, good, bad in bins:
+        step = _Step(score, score, bad, good + bad)
+        while steps and steps[-1].rejected * step.urls >= step.rejected * steps[-1].urls:
+            last = steps.pop()
+            step = _Step(last.low, score, last.rejected + step.rejected, last.urls + step.urls)
+        steps.append(step)
+    least, most = 1 / (accepted + 2), (rejected + 1) / (rejected + 2)
+    edges = [(below.high + above.low) / 2 for below, above in pairwise(steps)]
+    return edges, [least + (most - least) * step.rejected / step.urls for step in steps]
