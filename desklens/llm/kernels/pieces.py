@@ -6,13 +6,13 @@ with array comparisons, many times faster than by matching.
 """
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-_WHITE = 1
+_OTHER, _WHITE, _LETTER, _NUMBER = range(4)
 
 
 def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -41,18 +41,23 @@ def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def _classes_of(code_points) -> np.ndarray:
-    return np.array([_CLASSES.match(chr(point)).lastindex for point in code_points], np.uint8)
+def _classes_of(points: np.ndarray) -> np.ndarray:
+    """Arrow counts the separators 0x1C to 0x1F as white space, which the pattern does not."""
+    is_other = (points >> 2 == 0x1C >> 2) | (points >> 8 == 0xDC)
+    characters = pa.array(map(chr, np.where(is_other, 0, points).tolist()), pa.string())
+    tests = (pc.utf8_is_space, pc.utf8_is_alpha, pc.utf8_is_numeric)
+    found = [test(characters).to_numpy(zero_copy_only=False) for test in tests]
+    return np.select(found, [_WHITE, _LETTER, _NUMBER], _OTHER).astype(np.uint8)
 
 
 def _byte_classes(data: np.ndarray) -> np.ndarray:
     """The class of the character that each byte belongs to. A stray byte is a symbol."""
-    classes = np.frombuffer(bytearray(data).translate(_classes_of(range(256))), np.uint8)
+    classes = np.frombuffer(bytearray(data).translate(_classes_of(np.arange(256))), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     characters = data[wide].tobytes().decode(errors="surrogateescape")
     points = np.frombuffer(characters.encode("utf-32-le", "surrogatepass"), "<u4")
     sizes = np.select([points < 0x800, points >> 8 == 0xDC, points < 0x10000], [2, 1, 3], 4)
     distinct = np.unique(points)
-    found = _classes_of(distinct.tolist())[np.searchsorted(distinct, points)]
+    found = _classes_of(distinct)[np.searchsorted(distinct, points)]
     classes[wide] = np.repeat(found, sizes)
     return classes

@@ -4,10 +4,11 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from desklens.llm import bpe
 from desklens.llm.kernels import tokens
@@ -36,7 +37,8 @@ def ranks():
 def test_pieces_are_the_matches_of_the_split_pattern(texts):
     data, offsets = flat_bytes(as_bytes(pa.array(texts, pa.string())))
     pieces = cut_bytes(data, piece_edges(data, offsets)).cast(pa.string()).to_pylist()
-    assert pieces == [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    assert pieces == [piece for text in texts for piece, _ in matches(text)]
 
 
 @pytest.mark.parametrize("name", [bpe.DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
@@ -44,7 +46,7 @@ def test_ids_equal_those_of_tiktoken(name):
     chance, ranks = random.Random(1), bpe.read_ranks(bpe.tokenizer_file(name))
     runs = [" ".join(letter * size for letter in "aeo=0é語") for size in range(1, 70)]
     long_pieces = ["a" * 20_001, "".join(chance.choices("etaoin", k=20_000)), " " * 5000 + "x"]
-    scripts = ["".join(map(chr, chance.choices(range(0x500), k=200))) for _ in range(50)]
+    scripts = ["".join(map(chr, chance.choices(range(0x900), k=200))) for _ in range(50)]
     texts = [*ODD_TEXTS, *runs, *long_pieces, *scripts, *(prose(chance, 20) for _ in range(50))]
     with patch.multiple(tokens, _SLICE_BYTES=20_000, _REMEMBERED_BYTES=1_400_000):
         assert _encode(bpe.vocabulary_of_ranks(ranks), texts) == _by_tiktoken(ranks, texts)
