@@ -138,7 +138,8 @@ class Examples:
             minInstancesPerNode=settings.boosted_leaf_rows,
             seed=settings.seed,
         )
-        fitted = self._vectors(tau, BOOSTED, "NOT held_out")
+        # Every level of every tree is a job, whose tasks would each unpack the vectors' plan.
+        fitted = self._vectors(tau, BOOSTED, "NOT held_out").checkpoint()
         judged = self._vectors(tau, BOOSTED, "held_out") if self.held_out else fitted
         needed = settings.patience
         while True:

@@ -20,7 +20,7 @@ from desklens.functions.markouts import HORIZONS, LATER_MIDS
 from desklens.operators.flow.features import MARKET
 from desklens.operators.flow.splits import TEXT_ORDER, TRAIN, only, split_trades
 from desklens.operators.flow.tape import timed_trades
-from desklens.operators.models import adversity
+from desklens.operators.models import adversity, trees
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.ensembles import ForestLearner
 from desklens.operators.models.inputs import NUMERIC_FEATURES, Encoder
@@ -307,8 +307,10 @@ def test_patience_runs_out_only_after_so_many_rounds_without_a_record():
 def test_boosting_keeps_the_round_that_is_best_on_the_holdout(spark, tables, folder):
     train = only(labelled_features(read_table(spark, tables, "trades")), TRAIN)
     examples = Examples.draw(train, Encoder.fit(train, folder), TreeSettings())
-    _, losses = zip(*examples.learning_curve(15))
-    kept, best = examples.fit(15, BOOSTED), 1 + losses.index(min(losses))
+    with patch.object(trees, "within_patience", wraps=within_patience) as judge:
+        kept = examples.fit(15, BOOSTED)
+    losses = within_patience(*judge.call_args.args)
+    best = 1 + losses.index(min(losses))
     assert len(kept.model.treeWeights) == best == len(losses) - 30 > 1
 
     held_out = train.join(examples.rows.where("held_out"), "trade_id", "semi")
