@@ -31,18 +31,16 @@ def attach(facts: DataFrame, table: DataFrame, key: str, weight: str, spread_by:
 
     ``weight`` is the table's count of each key's facts. A key is hot if it has over a quarter of
     one task's share of them, so there are at most four per task. Those are broadcast, and their
-    facts pass through the shuffle spread out by ``spread_by``.
+    facts pass through the shuffle spread out by ``spread_by``. The heaviest key always goes that
+    way, so the plan is the same on even and on skewed data.
     """
-    most = _HOT_KEYS_PER_TASK * task_count(facts.sparkSession)
-    keys, total, heaviest = table.agg(F.count("*"), F.sum(weight), F.max(weight)).first()
-    if keys <= most:
-        return facts.join(F.broadcast(table), key, "left")
-    if heaviest <= total // most:
-        return facts.join(table, key, "left")
+    total, heaviest = table.agg(F.sum(weight), F.max_by(F.xxhash64(key), weight)).first()
+    limit = (total or 0) // (_HOT_KEYS_PER_TASK * task_count(facts.sparkSession))
+    is_hot = (F.col(weight) > limit) | (F.xxhash64(key) == F.lit(heaviest))
 
     names = table.drop(key).columns
     values = F.struct(*names)
-    hot = table.where(F.col(weight) > total // most).select(key, values.alias("_hot"))
+    hot = table.where(is_hot).select(key, values.alias("_hot"))
     cold = table.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
     route = F.when(F.isnull("_hot"), F.xxhash64(key)).otherwise(F.xxhash64(key, spread_by))
     routed = facts.join(F.broadcast(hot), key, "left").withColumn("_route", route)
