@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from desklens.plans import (
     backtesting,
@@ -65,15 +65,24 @@ JOBS = (
     streams.watch_ticks,
 )
 
+_SHOWN_CHARACTERS = 48
 # How each kind of job parameter is read. Parameters of other kinds keep their defaults.
-_OPTIONS = {Source: {}, str: {}, str | None: {}, Sequence[int]: {"type": int, "nargs": "+"}}
+_OPTIONS = {
+    Source: {},
+    str: {},
+    str | None: {},
+    int: {"type": int},
+    float: {"type": float},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable], program: str) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="desklens", description="Run a batch or streaming job.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "'")
         title, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
         command = commands.add_parser(title, help=summary, description=description)
@@ -89,9 +98,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS, program: str = "desklens"
+) -> None:
     """Run a job, show the first rows of its result, and remove its intermediate tables."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     job, spark = arguments.pop("job"), build_session()
     with scratch_scope(spark):
-        job(spark, **arguments).show()
+        job(spark, **arguments).show(truncate=_SHOWN_CHARACTERS)
