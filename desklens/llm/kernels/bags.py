@@ -24,16 +24,36 @@ TEXT_OVERHEAD = 1024
 class NearDuplicateSettings:
     """Texts are linked if the weighted Jaccard similarity of their shingles reaches ``threshold``.
 
-    With these bands, a pair at exactly 0.8 is missed with probability 3e-6, and at 0.85 with 7e-9.
+    A signature of ``components`` is cut into the longest bands that miss a pair at exactly the
+    threshold with a probability of at most ``max_miss``. By default those are 32 bands of 5, which
+    miss a pair at 0.8 with probability 3e-6, and at 0.85 with 7e-9.
+
     ``tile_bytes`` bounds the texts that one task compares, and has no effect on the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
-    band_rows: int = 5
+    components: int = 160
+    max_miss: float = 1e-5
     tile_bytes: int = 4 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        if not self._finds_enough(1):
+            raise ValueError(f"{self.components} components are too few for so low a threshold")
+
+    @property
+    def band_rows(self) -> int:
+        return max(filter(self._finds_enough, range(1, self.components + 1)))
+
+    @property
+    def bands(self) -> int:
+        return self.components // self.band_rows
+
+    def _finds_enough(self, band_rows: int) -> bool:
+        return (1 - self.threshold**band_rows) ** (self.components // band_rows) <= self.max_miss
+
 
 def shingle_bags(texts: pa.LargeBinaryArray, width: int) -> list[np.ndarray]:
     """Each text's sorted shingle hashes, with repeats. A text of fewer words is one shingle."""

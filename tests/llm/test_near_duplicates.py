@@ -11,7 +11,7 @@ from desklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns, words
 
 
-def _classes_of_all_pairs(texts: list) -> list[int]:
+def _classes_of_all_pairs(texts: list, threshold: float) -> list[int]:
     bags = []
     for text in texts:
         split = (text or "").encode().split()
@@ -19,7 +19,7 @@ def _classes_of_all_pairs(texts: list) -> list[int]:
     classes = list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(bags), 2):
         overlap = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
-        if overlap / (a.total() + b.total() - overlap) >= 0.8:
+        if overlap / (a.total() + b.total() - overlap) >= threshold:
             low, high = sorted((classes[one], classes[other]))
             classes = [low if name == high else name for name in classes]
     return classes
@@ -65,12 +65,20 @@ def test_a_signature_does_not_depend_on_the_bags_beside_it():
     assert (bag_min_hash(bags, 64) == [bag_min_hash([bag], 64)[0] for bag in bags]).all()
 
 
-@pytest.mark.parametrize("tile_bytes", [NearDuplicateSettings.tile_bytes, 12_000])
-def test_classes_equal_those_of_comparing_all_pairs(spark, tile_bytes):
+def test_bands_get_shorter_as_the_threshold_falls():
+    chosen = (NearDuplicateSettings(threshold=threshold) for threshold in (1, 0.8, 0.5))
+    assert [(each.bands, each.band_rows) for each in chosen] == [(1, 160), (32, 5), (80, 2)]
+    for threshold in (0, 0.01, 1.1):
+        with pytest.raises(ValueError, match="threshold"):
+            NearDuplicateSettings(threshold=threshold)
+
+
+@pytest.mark.parametrize("changes", [{}, {"tile_bytes": 12_000}, {"threshold": 0.3}])
+def test_classes_equal_those_of_comparing_all_pairs(spark, changes):
     texts = _awkward_corpus()
-    settings = NearDuplicateSettings(tile_bytes=tile_bytes)
+    settings = NearDuplicateSettings(**changes)
     found = near_duplicate_classes(documents(spark, enumerate(texts)), settings)
-    classes = _classes_of_all_pairs(texts)
+    classes = _classes_of_all_pairs(texts, settings.threshold)
     assert sorted(found.collect()) == [(n, c, classes.count(c)) for n, c in enumerate(classes)]
 
 
