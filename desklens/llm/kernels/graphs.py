@@ -130,14 +130,19 @@ def index_shard(settings: GraphSettings, rows: pa.Table) -> pa.Table:
     )
 
 
-def search_shard(settings: GraphSettings, k: int, index: pa.Table, queries: pa.Table) -> pa.Table:
-    """Each query's ``k`` nearest ids but its own, scored in double precision."""
+def search_shard(
+    settings: GraphSettings, k: int, exhaustive: bool, index: pa.Table, queries: pa.Table
+) -> pa.Table:
+    """Each query's ``k`` nearest ids but its own, scored in double precision.
+
+    An ``exhaustive`` search ignores the graph and compares each query with every node.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(index) and len(queries):
         shard = _Shard(index.sort_by("node"))
         for first in range(0, len(queries), _BATCH):
             batch = queries.slice(first, _BATCH)
-            found.append(shard.nearest(batch, k, max(settings.search_beam, k + 1)))
+            found.append(shard.nearest(batch, k, max(settings.search_beam, k + 1), exhaustive))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "score"])
 
 
@@ -153,9 +158,11 @@ class _Shard:
         self.edges = np.full(used.shape, len(index))
         self.edges[used] = pc.list_flatten(index["edges"]).to_numpy()
 
-    def nearest(self, queries: pa.Table, k: int, width: int) -> tuple[np.ndarray, ...]:
+    def nearest(
+        self, queries: pa.Table, k: int, width: int, exhaustive: bool
+    ) -> tuple[np.ndarray, ...]:
         asked, query_ids = _rescaled(_matrix(queries["vector"])), queries["id"].to_numpy()
-        beams, _ = beam_search(self.points, self.edges, self.entries, _points(asked)[:-1], width)
+        beams = self._scan(asked, width) if exhaustive else self._walk(asked, width)
         query, place = np.nonzero(beams != len(self.vectors))
         node = beams[query, place]
         left, right = asked[query], self.vectors[node]
@@ -173,6 +180,13 @@ class _Shard:
         best = order[places_in_runs(np.bincount(query[order])) < k]
         return query_ids[query[best]], ids[best], score[best]
 
+    def _walk(self, asked: np.ndarray, width: int) -> np.ndarray:
+        return beam_search(self.points, self.edges, self.entries, _points(asked)[:-1], width)[0]
+
+    def _scan(self, asked: np.ndarray, width: int) -> np.ndarray:
+        closeness = asked @ self.vectors.T / np.linalg.norm(self.vectors, axis=1)
+        return np.argpartition(-closeness, min(width, len(self.vectors)) - 1)[:, :width]
+
 
 def _link_back(
     points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, settings: GraphSettings

@@ -19,6 +19,8 @@ _NODE_COLUMNS = (
     "shard int, dimension int, node long, is_entry boolean, ids array<long>, "
     "vector array<double>, edges array<int>"
 )
+# Cosines this close are equal but for rounding.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,29 @@ class GraphIndex:
         A query never finds its own id, and ties go to the smaller id. The score is the cosine of
         the original vectors in double precision.
         """
-        settings, asked = self.settings, _usable(queries, id_col, vector_col).groupBy("id")
+        found = self._nearest(_usable(queries, id_col, vector_col), k, exhaustive=False)
+        return found.withColumnRenamed("id", id_col)
+
+    def recall(
+        self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
+    ) -> DataFrame:
+        """One row: the ``queries``, their true ``neighbours``, those ``found``, and the ``recall``.
+
+        The truth comes from comparing each block of queries with every node. A neighbour that ties
+        with the last true one is as good as it. Without any neighbours, the recall is null.
+        """
+        asked = materialize(_usable(queries, id_col, vector_col))
+        truth = self._nearest(asked, k, exhaustive=True).groupBy("query_id")
+        truth = truth.agg(F.count("*").alias("neighbours"), F.min("score").alias("least"))
+        judged = truth.join(self._nearest(asked, k, exhaustive=False), "query_id", "left")
+        hits = F.count_if(F.col("score") >= F.col("least") - _ROUNDING).alias("found")
+        per_query = judged.groupBy("query_id", "neighbours").agg(hits)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("neighbours", "found"))
+        totals = per_query.agg(F.count("*").alias("queries"), *sums)
+        return totals.withColumn("recall", F.try_divide("found", "neighbours"))
+
+    def _nearest(self, queries: DataFrame, k: int, exhaustive: bool) -> DataFrame:
+        settings, asked = self.settings, queries.groupBy("id")
         asked = asked.agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
         blocks = _parts(asked, settings.block_queries)
         shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
@@ -68,11 +92,11 @@ class GraphIndex:
         keys = ("shard", "dimension", "block")
         found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys))
         found = found.applyInArrow(
-            lambda shard, block: search_shard(settings, k, shard, block),
+            lambda shard, block: search_shard(settings, k, exhaustive, shard, block),
             "query_id long, id long, score double",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
+        ranked = found.select("query_id", rank.alias("rank"), "id", "score")
         return ranked.where(F.col("rank") <= k)
 
 

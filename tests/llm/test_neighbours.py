@@ -55,6 +55,19 @@ def test_recall_against_brute_force_on_scattered_and_clustered_vectors(spark, sp
         assert row.score == approx(cosines[row.query_id // 50, row.vec_id], abs=1e-14)
 
 
+def test_measured_recall_is_that_of_brute_force_also_for_a_poor_graph(spark):
+    vectors = np.random.default_rng(3).normal(size=(1000, 32))
+    rows = frame(spark, VECTORS, list(enumerate(vectors)))
+    index = GraphIndex.build(rows, GraphSettings(degree=3, search_beam=6, shard_rows=500))
+    queries = rows.where("vec_id % 20 = 0")
+
+    nearest = np.argsort(-_units(vectors) @ _units(vectors).T)[:, 1:6]
+    hits = sum(row.vec_id in nearest[row.query_id] for row in index.search(queries, 5).collect())
+    assert 0 < hits < 225
+    assert index.recall(queries, 5).first() == (50, 250, hits, hits / 250)
+    assert index.recall(queries.limit(0), 5).first() == (0, 0, 0, None)
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     copies = [(id_, [3.0, 4.0]) for id_ in range(10, 400)]
