@@ -8,13 +8,15 @@ tables are fine at every stage, and of repeated rows one survives the third.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.cli import main
 from desklens.llm.bpe import DEFAULT_TOKENIZER, read_tokenizer, tokenizer_file
 from desklens.llm.line_templates import drop_recurring_lines
 from desklens.llm.near_duplicates import drop_near_duplicates
 from desklens.llm.packing import pack_documents
 from desklens.llm.quality import keep_good_documents
-from desklens.llm.queries import read_corpus_table
 from desklens.llm.secret_scan import SecretScanner
+from desklens.llm.staged_runs import run_stages
+from desklens.llm.tables import read_corpus_table
 from desklens.sources.workspace import materialize
 
 
@@ -60,8 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def prepare(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Keep every stage's result in a folder, resuming after a stop, and report what each kept."""
+    return run_stages(spark, STAGES, data_dir, output_dir)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, if there is such a column, in step with edited texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main(jobs=[prepare], program="corpus_pipeline.py")

@@ -11,9 +11,9 @@ from desklens.llm.packing import pack_documents
 from desklens.llm.quality import BASE_POLICY, apply_policy, quality_ledger
 from desklens.llm.scale import text_digest, text_or_empty
 from desklens.llm.secret_scan import SecretScanner
-from desklens.llm.sharding import assign_shards
+from desklens.llm.sharding import assign_shards, record_size
+from desklens.llm.tables import read_corpus_table
 from desklens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from desklens.sources.tables import conform, table_path
 from desklens.sources.workspace import new_folder
 
 URL_RULES = (
@@ -27,18 +27,6 @@ SHARDS = 24
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 
-_RECORD_HEADER_BYTES = 8
-_REQUIRED_COLUMNS = {
-    "documents": {"doc_id": "bigint", "text": "string"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
-    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
-}
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``<table>.parquet`` with all of its columns. An absent required column fails by name."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), _REQUIRED_COLUMNS[table], table)
-
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its smallest id, and its size."""
@@ -97,7 +85,7 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = text_or_empty("text")
     manifest = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.octet_length(text).cast("long") + _RECORD_HEADER_BYTES).alias("size"),
+        record_size(text).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         text_digest(text).alias("digest"),

@@ -32,6 +32,10 @@ def words_of_vocabulary(ranks: Mapping[bytes, int]) -> list[str]:
     return [w.decode() for w in words if w.isalpha() and w.islower() and len(w) >= SHORTEST_WORD]
 
 
+def default_dictionary(tokenizer_dir: str | None = None) -> list[str]:
+    return words_of_vocabulary(read_ranks(tokenizer_file(DEFAULT_RANKS, tokenizer_dir)))
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """A candidate is a secret if the forest gives it a probability of ``threshold`` or more.
@@ -85,7 +89,7 @@ class SecretScanner:
     @classmethod
     def starter(cls, spark: SparkSession, tokenizer_dir: str | None = None) -> "SecretScanner":
         """A scanner fitted to the starter findings, with a tokenizer's words as its dictionary."""
-        dictionary = words_of_vocabulary(read_ranks(tokenizer_file(DEFAULT_RANKS, tokenizer_dir)))
+        dictionary = default_dictionary(tokenizer_dir)
         return cls.fit(starter_findings(spark, dictionary), dictionary)
 
     def scan(

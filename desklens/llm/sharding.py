@@ -5,14 +5,22 @@ from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.scale import attach, count_below, with_offsets
+from desklens.llm.scale import (
+    attach,
+    attach_to_texts,
+    count_below,
+    text_digest,
+    text_or_empty,
+    with_offsets,
+)
 from desklens.sources.workspace import materialize
 
 # One scan fetches at most twice this many groups per shard, whatever the size of the table.
 _PROBES_PER_SHARD = 128
+_RECORD_HEADER_BYTES = 8
 
 
 class _Span(NamedTuple):
@@ -54,6 +62,36 @@ def assign_shards(
     return placed.select(row.alias("row")).select("row.*")
 
 
+def record_size(text: Column) -> Column:
+    """What a text takes up in a shard: its UTF-8 bytes, and a length in front of them."""
+    return F.octet_length(text).cast("long") + _RECORD_HEADER_BYTES
+
+
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Write documents to ``shard=N`` in a new folder; return each one's ``documents`` and ``size``.
+
+    Equal texts are the groups of :func:`assign_shards`, and a null text is empty. The cuts are
+    found without the texts. Many tasks write each shard, as Parquet parts whose names sort in row
+    order. Other columns pass through, except one named ``shard``.
+    """
+    text = text_or_empty(text_col)
+    keys = F.col(id_col).alias("id"), text_digest(text).alias("digest")
+    manifest = docs.select(*keys, record_size(text).alias("size"))
+    placed = assign_shards(manifest, shards, group="digest", size="size", order="id")
+    groups = placed.groupBy("digest", "shard").agg(
+        F.min("slot").alias("slot"), F.count("*").alias("copies")
+    )
+    rows = docs.select(F.struct("*").alias("row"), *keys)
+    rows = attach_to_texts(rows, groups, "digest", "copies", "id")
+    order = ("shard", "slot", "id")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    own = (F.col("row")[name].alias(name) for name in docs.drop("shard").columns)
+    ordered.select(*own, "shard").write.partitionBy("shard").parquet(folder)
+    return placed.groupBy("shard").agg(F.count("*").alias("documents"), F.sum("size").alias("size"))
+
+
 def _lay_out(rows: DataFrame, group: str, size: str, order: str) -> DataFrame:
     """Put the rows end to end, group by group. A hot group is summed by many tasks."""
     items = materialize(

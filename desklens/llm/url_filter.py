@@ -38,6 +38,14 @@ class UrlRule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, verdict: str, prefix: str) -> "UrlRule":
+        """The rule for a host and an optional path, as in ``example.org/private/``."""
+        host, _, path = prefix.partition("/")
+        if not host or host.endswith(":"):
+            raise ValueError(f"a rule begins with a host, without a scheme: {prefix!r}")
+        return cls(verdict, host.encode().lower().decode(), f"/{path}")
+
 
 class _Step(NamedTuple):
     """A range of scores, with how many of its held-out URLs were rejected."""

@@ -48,8 +48,7 @@ def write_archives(
     beside another. Repeated rows get a record each. Other columns are ignored.
     """
     spark = pages.sparkSession
-    if list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
+    require_empty(spark, folder)
     rows = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", text_digest(F.col("payload")))
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
@@ -60,6 +59,11 @@ def write_archives(
     return materialize(records.mapInArrow(write, "archive string, records long"))
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The path of each ``.warc.gz`` ``archive`` in a folder. No file is opened."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
