@@ -143,7 +143,7 @@ class Examples:
         judged = self._vectors(tau, BOOSTED, "held_out") if self.held_out else fitted
         needed = settings.patience
         while True:
-            model = learner.setMaxIter(min(2 * needed, settings.max_rounds)).fit(fitted)
+            model = learner.setMaxIter(rounds_to_fit(needed, settings.max_rounds)).fit(fitted)
             losses = within_patience(_log_losses(model, judged), settings.patience)
             needed = min(best_round(losses) + settings.patience, settings.max_rounds)
             if len(losses) == needed:
@@ -169,6 +169,11 @@ class Examples:
         return labelled.coalesce(math.ceil(self.count / _TASK_ROWS[kind]))
 
 
+def rounds_to_fit(needed: int, max_rounds: int) -> int:
+    """Twice the rounds known to be needed, or all once that comes near them, to spare a refit."""
+    return max_rounds if 3 * needed > max_rounds else 2 * needed
+
+
 def best_round(losses: Sequence[float]) -> int:
     """The first round, from 1, with the lowest loss."""
     return 1 + losses.index(min(losses))

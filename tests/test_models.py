@@ -33,6 +33,7 @@ from desklens.operators.models.trees import (
     TreeSettings,
     best_round,
     predict,
+    rounds_to_fit,
     within_patience,
 )
 from desklens.operators.quoting.backtest import compare_strategies
@@ -304,6 +305,10 @@ def test_patience_runs_out_only_after_so_many_rounds_without_a_record():
     assert within_patience(losses, 4) == losses
 
 
+def test_a_fit_that_would_come_near_the_limit_runs_to_it():
+    assert [rounds_to_fit(needed, 450) for needed in (30, 90, 210, 450)] == [60, 180, 450, 450]
+
+
 def test_boosting_keeps_the_round_that_is_best_on_the_holdout(spark, tables, folder):
     train = only(labelled_features(read_table(spark, tables, "trades")), TRAIN)
     examples = Examples.draw(train, Encoder.fit(train, folder), TreeSettings())
