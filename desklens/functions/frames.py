@@ -1,10 +1,14 @@
 """Small reshaping steps used across the library."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from desklens.functions.markouts import HORIZONS
 
@@ -48,11 +52,24 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists of finite numbers or text as one literal. ``lit`` makes a JVM call per item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few constant rows as a table that needs no Python worker to read."""
     return spark.range(1, numPartitions=1).select(one_row_each(records))
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """Rows that the driver holds, such as a model's nodes, as a table of one partition."""
+    schema = StructType.fromDDL(columns)
+    values = [[row[place] for row in rows] for place in range(len(schema))]
+    table = pa.table(values, schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def derive_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
 

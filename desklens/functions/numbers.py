@@ -43,6 +43,12 @@ def tie_key(value: Column, decimals: int) -> Column:
     return F.rint(value * 10.0**decimals) + 0.0
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """The value to so many decimals, without the slow decimal arithmetic of Spark's ``round``."""
+    has_decimals = F.abs(value) < 2.0**53 / 10**decimals
+    return F.when(has_decimals, tie_key(value, decimals) / 10.0**decimals).otherwise(value)
+
+
 def significant_digits(value: Column, digits: int) -> Column:
     """The value as text with ``digits`` significant digits and no trailing zeros."""
     padded = F.format_string(f"%.{digits}g", value + 0.0)

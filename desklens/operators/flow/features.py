@@ -101,7 +101,7 @@ def with_price_volume(trades: DataFrame) -> DataFrame:
 
 def history_inputs(timed: DataFrame) -> DataFrame:
     """Just the columns that history is made from. A long series is stored with all that it has."""
-    return timed.select(*SERIES_KEYS, *SERIES_ORDER, "side", *MARKET)
+    return timed.select(*SERIES_KEYS, *SERIES_ORDER, "seconds", "side", *MARKET)
 
 
 def with_history(timed: DataFrame) -> DataFrame:

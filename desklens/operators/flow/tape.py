@@ -64,6 +64,17 @@ def stamp_leniently(trades: DataFrame) -> DataFrame:
     return read.withColumns(outcome).drop("_day", "_seconds")
 
 
+def with_recovered_times(trades: DataFrame) -> DataFrame:
+    """A tape whose ``trade_day`` and ``ts`` are read leniently where a strict reading fails.
+
+    All jobs go by those two columns when a tape has them. The original text is kept.
+    """
+    day = F.coalesce("trade_day", read_date_leniently(F.col("trade_date")))
+    recovered = timestamp_of(F.col("trade_day"), read_seconds_leniently(F.col("trade_time")))
+    dated = stamp(trades).drop("seconds").withColumn("trade_day", day)
+    return dated.withColumn("ts", F.coalesce("ts", recovered))
+
+
 def trade_markouts(trades: DataFrame) -> DataFrame:
     """One row per trade and horizon, with its markout, profit and adverse label."""
     return with_horizons(null_non_finite(trades)).select(

@@ -12,15 +12,18 @@ from pyspark.sql import SparkSession
 _MAX_JOBS = 12
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = _MAX_JOBS) -> list:
     """Run the steps at the same time, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(_MAX_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, _MAX_JOBS)) as pool:
         inheriting = map(inheritable_thread_target(spark), steps)
         running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 
-def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> dict:
+def for_each(
+    spark: SparkSession, step: Callable[[Any], Any], items: Iterable, at_once: int = _MAX_JOBS
+) -> dict:
     """``{item: step(item)}``, with the steps run :func:`together`."""
     items = list(items)
-    return dict(zip(items, together(spark, *(partial(step, item) for item in items))))
+    steps = (partial(step, item) for item in items)
+    return dict(zip(items, together(spark, *steps, at_once=at_once)))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import union_all
 from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.plans.client_reports import publish_client_reports
-from desklens.plans.tape_changes import deciding_changes, unknown_changes
+from desklens.plans.tape_changes import merged_tape, unknown_changes
+from desklens.sources.publication import publishing, read_published
 from desklens.sources.tables import TRADE_FIELDS, Source, open_table, publish_table, publish_tables
-from desklens.sources.tape import TAPE_COLUMNS, open_tape
+from desklens.sources.tape import open_tape
 from desklens.sources.trade_files import TradeFiles
-from desklens.sources.workspace import materialize
 
 # Trades that are equal in all of these are copies, however their dates were spelt.
 _CONTENT = ["ts" if name == "trade_date" else name for name in TRADE_FIELDS if name != "trade_time"]
@@ -24,12 +23,10 @@ def consolidate_tape(
     A row names the group's first trade, taking the tape before the files and then the smallest id
     and line, and counts its ``copies``. Both client reports are published from it. What cannot be
     used goes to ``untimed_trades``, ``unknown_changes``, ``rejected_files`` and ``rejected_lines``.
-    A rerun replaces all of them.
+    A rerun replaces all of them in one commit.
     """
     changes = open_table(spark, changes, "trade_changes")
-    decided = materialize(deciding_changes(changes))
-    standing = open_tape(spark, tape).join(decided, "trade_id", "anti"), decided.where("!cancelled")
-    merged = union_all(rows.select(*TAPE_COLUMNS) for rows in standing)
+    merged = merged_tape(open_tape(spark, tape), changes)
     dropped = TradeFiles.open(spark, files).stored()
 
     def candidates(rows: DataFrame, origin: str) -> DataFrame:
@@ -43,13 +40,13 @@ def consolidate_tape(
     )
     first = "if(first.filed, 'file', 'tape') AS source", "first.source_id", "first.line_no"
     combined = groups.selectExpr(*first, *_CONTENT, "copies", "trade_day")
-    combined = publish_table(combined, output_dir, "combined_tape", "trade_day")
-    publish_tables(
-        output_dir,
-        untimed_trades=untimed_trades(merged),
-        unknown_changes=unknown_changes(changes).withColumn("reason", F.lit("unknown_kind")),
-        rejected_files=dropped.rejected_files(),
-        rejected_lines=dropped.rejected_lines(),
-    )
-    publish_client_reports(combined, output_dir)
-    return combined
+    with publishing(spark, output_dir) as draft:
+        publish_client_reports(publish_table(combined, draft, "combined_tape", "trade_day"), draft)
+        publish_tables(
+            draft,
+            untimed_trades=untimed_trades(merged),
+            unknown_changes=unknown_changes(changes).withColumn("reason", F.lit("unknown_kind")),
+            rejected_files=dropped.rejected_files(),
+            rejected_lines=dropped.rejected_lines(),
+        )
+    return read_published(spark, output_dir, "combined_tape", combined.schema)

@@ -1,81 +1,84 @@
 """Loading raw inputs into typed tables, with everything unusable set aside."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.text import read_date
-from desklens.operators.flow.tape import is_timed, stamp, stamp_leniently, untimed_trades
+from desklens.operators.flow.tape import (
+    is_timed,
+    stamp,
+    stamp_leniently,
+    timing_status,
+    untimed_trades,
+    with_recovered_times,
+)
 from desklens.operators.scale.concurrency import for_each, together
 from desklens.operators.scale.series import Series
-from desklens.sources.filesystem import child, exists
+from desklens.sources.filesystem import child, exists, list_names
+from desklens.sources.publication import published_path, publishing, read_published
 from desklens.sources.rate_files import SWAP_TERMS, case_quotes, open_rate_files, read_cases
-from desklens.sources.tables import Source, columns_ddl, publish_table, publish_tables
+from desklens.sources.tables import Source, publish_table, publish_tables
 from desklens.sources.tape import TAPE_COLUMNS, open_tape
 from desklens.sources.trade_files import TradeFiles
-from desklens.sources.versioned import KeyedTable, by_id_range
+from desklens.sources.versioned import by_id_range
 from desklens.sources.workspace import materialize
 
+TAPE, UNTIMED = "tape", "untimed_trades"
+
+# An untimed trade is filed under its date, or if that is unreadable, under a range of ids.
+_SHELF = f"nvl(string(trade_day), 'ids-' || {by_id_range('trade_id', ids=1 << 28)})"
 
-def load_tape(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
+
+def load_tape(
+    spark: SparkSession, tape: Source, output_dir: str, recover: bool = False
+) -> DataFrame:
     """Store a tape's timed trades in ``tape``, by ``trade_day``, with ``ts`` and ``seq``.
 
-    Trades whose date or time is unreadable go to ``untimed_trades``. A load replaces all that is
-    stored for each date that it names, even if it leaves that date no timed trade. Other dates
-    change only if they lose a trade that comes again, since a ``trade_id`` is stored once. Returns
-    every stored trade with its ``status``.
+    Trades whose date or time is unreadable go to ``untimed_trades``. With ``recover``, loosely
+    spelt ones are read too. A load replaces all that is stored for each date that it names, even if
+    it leaves that date no timed trade. Other dates change only if they lose a trade that comes
+    again, since a ``trade_id`` is stored once. Returns every stored trade with its ``status``.
+
+    All dates of both tables change in one commit, so after a stop the jobs read the old load or the
+    new one, and never a trade twice.
     """
-    trades, path = open_tape(spark, tape), child(output_dir, "tape")
-    untimed = KeyedTable(
-        spark,
-        child(output_dir, "untimed_trades"),
-        columns_ddl({**TAPE_COLUMNS, "reason": "string"}),
-        keys=["trade_id"],
-        partition=by_id_range("trade_id", ids=1 << 28),
-        removed="reason IS NULL",
-    )
-    timed, set_aside, emptied = stamp(trades).where(is_timed()), untimed_trades(trades), set()
-    if exists(spark, path):
-        stored = spark.read.schema(timed.drop("seconds").schema).parquet(path)
-        named, ids = _dates(stamp(trades)), trades.select("trade_id")
-        left = _dates(_among(stored, ids)) - named
-        staying = stored.where(F.col("trade_day").isin(left)).join(ids, "trade_id", "anti")
-        timed = timed.unionByName(stamp(materialize(staying)))
-        emptied = (named | left) - _dates(timed)
-
-        earlier = untimed.read()
-        outdated = earlier.where(read_date(F.col("trade_date")).isin(named))
-        gone = outdated.union(_among(earlier, ids)).join(set_aside, "trade_id", "anti")
-        gone = gone.select("trade_id").distinct()
-        set_aside = set_aside.unionByName(gone, allowMissingColumns=True)
-
-    ordered = Series.of(timed).numbered_by_date("seq").drop("seconds")
-    writer = ordered.write.partitionBy("trade_day").option("partitionOverwriteMode", "dynamic")
-    together(
-        spark,
-        lambda: writer.parquet(path, mode="overwrite"),
-        lambda: untimed.commit(untimed.next_version(), set_aside),
-    )
-    # A dynamic overwrite replaces only the dates that get rows.
-    nothing = ordered.drop("trade_day").limit(0)
-    for_each(spark, lambda day: publish_table(nothing, path, f"trade_day={day}"), emptied)
-
-    loaded = spark.read.schema(ordered.schema).parquet(path).withColumn("status", F.lit("ok"))
-    rejected = untimed.read().withColumnRenamed("reason", "status")
-    return loaded.unionByName(rejected, allowMissingColumns=True)
+    trades = open_tape(spark, tape).drop("seq")
+    stamped = stamp(with_recovered_times(trades) if recover else trades)
+    timed = stamped.where(is_timed()).drop("seconds")
+    filing = timing_status().alias("reason"), F.expr(_SHELF).alias("shelf")
+    untimed = stamped.where(~is_timed()).select(*TAPE_COLUMNS, *filing)
+
+    def write_timed(draft: str) -> None:
+        rows, touched = _reloaded(output_dir, TAPE, "trade_day", timed, stamped)
+        ordered = Series.of(stamp(rows)).numbered_by_date("seq").drop("seconds")
+        ordered.write.partitionBy("trade_day").parquet(child(draft, TAPE))
+        _keep_emptied(ordered, child(draft, TAPE), "trade_day", touched)
+
+    def write_untimed(draft: str) -> None:
+        rows, touched = _reloaded(output_dir, UNTIMED, "shelf", untimed, stamped)
+        publish_table(rows, draft, UNTIMED, "shelf")
+        _keep_emptied(rows, child(draft, UNTIMED), "shelf", touched)
+
+    with publishing(spark, output_dir, by_partition=(TAPE, UNTIMED)) as draft:
+        together(spark, lambda: write_timed(draft), lambda: write_untimed(draft))
+
+    columns = timed.withColumn("seq", F.lit(None).cast("bigint")).schema
+    loaded = read_published(spark, output_dir, TAPE, columns).withColumn("status", F.lit("ok"))
+    rejected = read_published(spark, output_dir, UNTIMED, untimed.schema).drop("shelf")
+    return loaded.unionByName(rejected.withColumnRenamed("reason", "status"), True)
 
 
 def recover_trades(spark: SparkSession, tape: Source, output_dir: str) -> DataFrame:
     """Read leniently the dates and times that every other job rejects, and return those trades.
 
     The ones that can be read go to ``recovered_trades``, with their original text and a ``ts``.
-    The others stay in ``unrecovered_trades``, with the reason.
+    That table is a tape like any other. The others stay in ``unrecovered_trades``, with the reason.
     """
     tried = materialize(stamp_leniently(untimed_trades(open_tape(spark, tape)).drop("reason")))
     unreadable = tried.where("ts IS NULL").withColumnRenamed("status", "reason").drop("ts")
     recovered = tried.where("ts IS NOT NULL").drop("status")
-    publish_tables(output_dir, recovered_trades=recovered, unrecovered_trades=unreadable)
+    recovered = recovered.withColumn("trade_day", F.to_date("ts"))
+    with publishing(spark, output_dir) as draft:
+        publish_tables(draft, recovered_trades=recovered, unrecovered_trades=unreadable)
     return tried
 
 
@@ -85,13 +88,15 @@ def ingest_trade_files(spark: SparkSession, files: Source, output_dir: str) -> D
     What can't be read goes to ``rejected_files`` and ``rejected_lines``. A rerun replaces all.
     """
     checked = TradeFiles.open(spark, files).stored()
-    accepted, _, _ = together(
-        spark,
-        lambda: publish_table(checked.accepted_lines(), output_dir, "trades", "trade_day"),
-        lambda: publish_table(checked.rejected_lines(), output_dir, "rejected_lines"),
-        lambda: publish_table(checked.rejected_files(), output_dir, "rejected_files"),
-    )
-    return accepted
+    accepted = checked.accepted_lines()
+    with publishing(spark, output_dir) as draft:
+        together(
+            spark,
+            lambda: publish_table(accepted, draft, "trades", "trade_day"),
+            lambda: publish_table(checked.rejected_lines(), draft, "rejected_lines"),
+            lambda: publish_table(checked.rejected_files(), draft, "rejected_files"),
+        )
+    return read_published(spark, output_dir, "trades", accepted.schema)
 
 
 def ingest_rate_files(spark: SparkSession, files: Source, output_dir: str) -> DataFrame:
@@ -103,18 +108,45 @@ def ingest_rate_files(spark: SparkSession, files: Source, output_dir: str) -> Da
     cases = materialize(read_cases(open_rate_files(spark, files)))
     accepted, rejected = cases.where("reason IS NULL"), cases.where("reason IS NOT NULL")
     quotes = case_quotes(cases)
-    publish_tables(
-        output_dir,
-        quotes=quotes.drop("query_days", *SWAP_TERMS),
-        query_times=accepted.select("file_id", "file_name", "query_days"),
-        swaps=accepted.select("file_id", *SWAP_TERMS),
-        rejected_files=rejected.select("file_id", "file_name", "reason"),
-    )
+    with publishing(spark, output_dir) as draft:
+        publish_tables(
+            draft,
+            quotes=quotes.drop("query_days", *SWAP_TERMS),
+            query_times=accepted.select("file_id", "file_name", "query_days"),
+            swaps=accepted.select("file_id", *SWAP_TERMS),
+            rejected_files=rejected.select("file_id", "file_name", "reason"),
+        )
     return quotes
 
 
-def _dates(stamped: DataFrame) -> set[date]:
-    return {day for (day,) in stamped.select("trade_day").dropna().distinct().collect()}
+def _reloaded(
+    folder: str, table: str, partition: str, new: DataFrame, load: DataFrame
+) -> tuple[DataFrame, set[str]]:
+    """What the partitions that a load touches hold afterwards, and those of them that exist now."""
+    spark = new.sparkSession
+    if not exists(spark, published_path(spark, folder, table)):
+        return new, set()
+    stored, ids = read_published(spark, folder, table, new.schema), load.select("trade_id")
+    named = _values(load, "trade_day")
+    merged = (_values(_among(stored, ids), partition) | _values(new, partition)) - named
+
+    def within(values: set[str]) -> DataFrame:
+        return stored.where(F.col(partition).cast("string").isin(values))
+
+    staying = within(merged).join(ids, "trade_id", "anti")
+    return new.unionByName(staying), _values(within(named | merged), partition)
+
+
+def _keep_emptied(rows: DataFrame, table: str, partition: str, touched: set[str]) -> None:
+    """Give each touched partition that got no rows an empty file, to replace its old rows."""
+    spark, nothing = rows.sparkSession, rows.drop(partition).limit(0)
+    emptied = {f"{partition}={value}" for value in touched} - set(list_names(spark, table))
+    for_each(spark, lambda name: publish_table(nothing, table, name), emptied)
+
+
+def _values(rows: DataFrame, partition: str) -> set[str]:
+    values = rows.select(F.col(partition).cast("string")).dropna().distinct()
+    return {value for (value,) in values.collect()}
 
 
 def _among(stored: DataFrame, ids: DataFrame) -> DataFrame:

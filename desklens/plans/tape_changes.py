@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import by_horizon, unfold_horizons
+from desklens.functions.frames import by_horizon, unfold_horizons, union_all
 from desklens.functions.markouts import HORIZONS, is_adverse, pnl
 from desklens.operators.flow.clients import client_trades
 from desklens.operators.scale.concurrency import together
@@ -28,7 +28,7 @@ _TOTALS = {
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each trade's latest change of a known kind. The largest ``change_id`` wins a tie."""
     return (
-        changes.where(_is_known())
+        known_changes(changes)
         .withColumn("cancelled", F.col("change_kind") == "cancel")
         .groupBy("trade_id")
         .agg(F.max_by(F.struct(*TRADE_FIELDS, *_DECIDING_CHANGE), _recency()).alias("outcome"))
@@ -36,6 +36,17 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def merged_tape(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """The trades that stand once all changes apply."""
+    decided = materialize(deciding_changes(changes))
+    standing = trades.join(decided, "trade_id", "anti"), decided.where("NOT cancelled")
+    return union_all(rows.select(*TAPE_COLUMNS) for rows in standing)
+
+
+def known_changes(changes: DataFrame) -> DataFrame:
+    return changes.where(_is_known())
+
+
 def unknown_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~_is_known()).distinct()
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +57,14 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     store.delete(location, True)
 
 
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (store, origin), (_, location) = _locate(spark, source), _locate(spark, path)
+    store.mkdirs(location.getParent())
+    if store.exists(location) or not store.rename(origin, location):
+        raise FileExistsError(f"could not publish {path}; is another run using this folder?")
+
+
 def make_folders(spark: SparkSession, *folders: str) -> None:
     for folder in folders:
         store, location = _locate(spark, folder)
@@ -101,7 +110,12 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def _reading(spark: SparkSession, path: str):
     store, location = _locate(spark, path)
-    return closing(store.open(location))
+    try:
+        return closing(store.open(location))
+    except Py4JJavaError as error:
+        if store.exists(location):
+            raise
+        raise FileNotFoundError(path) from error
 
 
 @contextmanager
@@ -111,5 +125,4 @@ def _publishing(spark: SparkSession, path: str):
     draft = location.getParent().suffix(unique_name("/.draft"))
     with closing(store.create(draft, False)) as stream:
         yield stream
-    if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(f"could not publish {path}; is another run using this folder?")
+    move(spark, draft.toString(), path)

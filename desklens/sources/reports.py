@@ -7,6 +7,7 @@ A report is a folder of headed part files whose names sort in row order. Spark m
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from desklens.sources.filesystem import child, exists
+from desklens.sources.publication import published_path, publishing
 
 # Standard CSV quoting, with white space kept: client names differ by it.
 CSV_DIALECT = {
@@ -18,18 +19,20 @@ CSV_DIALECT = {
 
 
 def write_report(rows: DataFrame, folder: str, name: str, *order: str | Column) -> None:
-    """Write the report ``name``, sorted by ``order``, in place of its earlier run's."""
-    writer = rows.orderBy(*order).write.mode("overwrite")
+    """Write the report ``name``, sorted by ``order``. An earlier one stays until this is whole."""
+    writer = rows.orderBy(*order).write.options(**CSV_DIALECT)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**CSV_DIALECT).csv(child(folder, name))
+    with publishing(rows.sparkSession, folder) as draft:
+        writer.csv(child(draft, name))
 
 
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
-    return exists(spark, child(folder, name, "_SUCCESS"))
+    return exists(spark, child(published_path(spark, folder, name), "_SUCCESS"))
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A finished report's rows, as text."""
     if not is_published(spark, folder, name):
         raise FileNotFoundError(f"there is no finished report {name!r} in {folder}")
-    return spark.read.options(**CSV_DIALECT, multiLine=True).csv(child(folder, name))
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
+    return reader.csv(published_path(spark, folder, name))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import require_columns
 from desklens.operators.scale.numbering import number_pieces, number_rows
+from desklens.sources.filesystem import qualified
+from desklens.sources.publication import published_path, read_published
 from desklens.sources.reports import CSV_DIALECT
 from desklens.sources.tables import TRADE_FIELDS, Source, conform, content_digest
 from desklens.sources.text_files import TextFolder, folder_reader, is_table
@@ -19,10 +21,11 @@ def open_tape(spark: SparkSession, source: Source) -> DataFrame:
     Fails, naming them, if required columns are absent. The table that the file ingest writes is a
     tape too.
     """
-    if not is_table(spark, source):
-        return read_csv_tape(spark, source)
     if not isinstance(source, DataFrame):
-        source = spark.read.parquet(str(source))
+        folder, _, name = qualified(spark, source).rpartition("/")
+        if not is_table(spark, published_path(spark, folder, name)):
+            return read_csv_tape(spark, source)
+        source = read_published(spark, folder, name)
     if "trade_id" not in source.columns and {"file_id", "line_no", "ts"} <= set(source.columns):
         source = _from_ingested_lines(source)
     return conform(source, TAPE_COLUMNS, "the tape")
@@ -50,8 +53,11 @@ def read_csv_tape(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fingerprint(trades: DataFrame) -> str:
-    """A digest of the tape's content, whatever its order and layout in files."""
-    return content_digest(trades, TAPE_COLUMNS)
+    """A digest of the tape's content, whatever its order and layout in files.
+
+    Stored timestamps count too, since they may have been recovered from text that is unreadable.
+    """
+    return content_digest(trades, [*TAPE_COLUMNS, *({"ts"} & set(trades.columns))])
 
 
 def _from_ingested_lines(lines: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def report_lines(folder: str, name: str) -> list[list[str]]:
     return lines
 
 
+def write_files(root: Path, files: dict[str, str]) -> str:
+    for name, body in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body.encode())
+    return str(root)
+
+
 def trade(trade_id: int, later_mid: float | None = 100.0, **fields) -> dict:
     """An ordinary trade, with any fields replaced."""
     return {

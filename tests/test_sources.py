@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,16 @@ from desklens.sources.tables import table_path
 from desklens.sources.tape import fingerprint, open_tape
 from desklens.sources.trade_files import HEADER_NAMES
 from desklens.streaming.jobs import watch_drop_folder
-from tests.support import arrow_table, assert_same_rows, frame, physical_plan, report_lines, trade
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    report_lines,
+    trade,
+    write_files,
+)
 
 HEADER = ",".join(HEADER_NAMES)
 CASE = "3\n3M,5,4\n1Y,5,4.1\n5Y,5.2,4.3\n200\n4.5,2Y,6m,3m\n"
@@ -31,13 +41,6 @@ def _line(client: str = "A", day: str = "05-01-2026", volume: str = "10") -> str
     return f"{day},09:00:00,{client},1,{volume},100,100,0.02,99,99,99,101,101,101"
 
 
-def _write(root: Path, files: dict[str, str]) -> str:
-    for name, body in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(body.encode())
-    return str(root)
-
-
 def _listed(spark, folder: str, name: str, *columns: str) -> list[tuple]:
     return sorted(map(tuple, spark.read.parquet(f"{folder}/{name}").select(*columns).collect()))
 
@@ -45,7 +48,8 @@ def _listed(spark, folder: str, name: str, *columns: str) -> list[tuple]:
 def test_a_csv_tape_is_numbered_in_file_order_across_splits(spark, tmp_path):
     lines = [_line(volume=str(number)) for number in range(1, 401)]
     files = {"X/1.csv": lines[:300], "Y/2.csv": lines[300:]}
-    path = _write(tmp_path, {name: "\n".join([HEADER, *part]) for name, part in files.items()})
+    bodies = {name: "\n".join([HEADER, *part]) for name, part in files.items()}
+    path = write_files(tmp_path, bodies)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         rows = open_tape(spark, path).select("trade_id", "volume", "instrument").collect()
     assert sorted(rows) == [(n, n, "X" if n <= 300 else "Y") for n in range(1, 401)]
@@ -53,7 +57,7 @@ def test_a_csv_tape_is_numbered_in_file_order_across_splits(spark, tmp_path):
 
 def test_absent_columns_are_named(spark, tmp_path, folder):
     header = HEADER.replace("Spread", "spread").replace(",M30", "")
-    path = _write(tmp_path / "in", {"tape.csv": header})
+    path = write_files(tmp_path / "in", {"tape.csv": header})
     with pytest.raises(ValueError, match="lacks required columns: Spread, M30"):
         report_adversity(spark, path, folder)
     with pytest.raises(ValueError, match="lacks required columns: side, m5"):
@@ -75,7 +79,8 @@ def test_client_reports_are_sorted_keep_names_exactly_and_are_replaced(spark, fo
 
 
 def test_the_command_line_runs_a_job_on_one_csv_file(tmp_path, folder):
-    path = _write(tmp_path / "in", {"tape.csv": "\r\n".join(["\ufeff" + HEADER, _line('"A, B"')])})
+    body = "\r\n".join(["\ufeff" + HEADER, _line('"A, B"')])
+    path = write_files(tmp_path / "in", {"tape.csv": body})
     cli.main(["report-adversity", "--tape", f"{path}/tape.csv", "--output-dir", folder])
     assert report_lines(folder, "adversity_profile")[1:] == [["A, B", *["100.0"] * 3, *["0.0"] * 3]]
 
@@ -95,7 +100,7 @@ def test_a_folder_of_trade_files_is_ingested_once_with_rejects_aside(spark, tmp_
         "Y/shuffled.csv": "\n".join(backwards),
         "Y/short.csv": "\n".join([HEADER.replace("time", "Time"), _line()]),
     }
-    path = _write(tmp_path / "drop é", files)
+    path = write_files(tmp_path / "drop é", files)
     for _ in range(2):
         accepted = ingest_trade_files(spark, path, folder)
 
@@ -112,9 +117,9 @@ def test_a_folder_of_trade_files_is_ingested_once_with_rejects_aside(spark, tmp_
 
 def test_a_watched_drop_folder_loads_each_content_once_per_instrument(spark, tmp_path, folder):
     body = "\n".join(["\ufeff" + HEADER, _line(), _line()])
-    watch_drop_folder(spark, _write(tmp_path / "drop", {"X/first.csv": body}), folder)
+    watch_drop_folder(spark, write_files(tmp_path / "drop", {"X/first.csv": body}), folder)
     later = {"X/resent.csv": body, "X/more.csv": f"{body}\n{_line()}", "Y/first.csv": body}
-    loaded = watch_drop_folder(spark, _write(tmp_path / "drop", later), folder)
+    loaded = watch_drop_folder(spark, write_files(tmp_path / "drop", later), folder)
     totals = sorted(loaded.select("instrument", "files", "trades").collect())
     assert totals == [("X", 2, 5), ("Y", 1, 2)]
 
@@ -128,13 +133,13 @@ def _easily_missed(body: str) -> dict[str, str]:
 
 @pytest.mark.parametrize("job", [ingest_trade_files, watch_drop_folder])
 def test_every_trade_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path, folder, job):
-    job(spark, _write(tmp_path / "drop", _easily_missed(f"{HEADER}\n{_line()}")), folder)
+    job(spark, write_files(tmp_path / "drop", _easily_missed(f"{HEADER}\n{_line()}")), folder)
     assert _listed(spark, folder, "trades", "instrument") == [("X",), ("X",), ("_Y",)]
     assert _listed(spark, folder, "rejected_files", "file_name", "reason") == UNREAD
 
 
 def test_every_pricing_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path, folder):
-    path = _write(tmp_path / "drop", _easily_missed(CASE))
+    path = write_files(tmp_path / "drop", _easily_missed(CASE))
     ingest_rate_files(spark, path, folder)
     value_cases(spark, path, folder)
     reports = spark.read.text(f"{folder}/reports").select("file_name").distinct().collect()
@@ -146,7 +151,7 @@ def test_every_pricing_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path, f
 
 def test_a_file_is_a_table_or_text_by_its_content(spark, tmp_path, folder):
     body = f"{HEADER}\n{_line()}"
-    text = _write(tmp_path / "text", {"misnamed.parquet": body, "_late.csv": body})
+    text = write_files(tmp_path / "text", {"misnamed.parquet": body, "_late.csv": body})
     assert open_tape(spark, text).count() == 2
     (tmp_path / "table").mkdir()
     row = {"file_id": 7, "instrument": "X", "file_name": "a", "body": body}
@@ -217,6 +222,22 @@ def test_consolidation_keeps_the_first_of_each_group_of_copies(spark, folder):
     for name in ("untimed_trades", "unknown_changes", "rejected_lines"):
         assert len(_listed(spark, folder, name, "reason")) == 1
 
+    def rerun() -> None:
+        tables = dict.fromkeys(inputs, []) | {"trades": [trade(9, client="Z")]}
+        consolidate_tape(spark, *(frame(spark, *each) for each in tables.items()), folder)
+
+    def clients() -> list[str]:
+        reported = [row[0] for row in report_lines(folder, "client_pnl")[1:]]
+        assert [name for (name,) in _listed(spark, folder, "combined_tape", "client")] == reported
+        return reported
+
+    stop = patch("desklens.plans.consolidation.publish_tables", side_effect=Stop)
+    with stop, pytest.raises(Stop):
+        rerun()
+    assert clients() == ["A", "B", "C"]
+    rerun()
+    assert clients() == ["Z"]
+
 
 def test_loading_a_date_again_replaces_that_date_only(spark, folder):
     tuesday = "06-01-2026"
@@ -279,7 +300,7 @@ def test_pricing_files_are_ingested_and_reported_one_by_one(spark, tmp_path, fol
         "swap_out_of_range": CASE.replace("2Y", "6Y"),
     }
     good = "\ufeff" + CASE.replace("\n", " ,\r\n,\r\n") + "a note"
-    path = _write(tmp_path / "cases", {"good one": good, **unreadable})
+    path = write_files(tmp_path / "cases", {"good one": good, **unreadable})
 
     assert ingest_rate_files(spark, path, folder).count() == 3
     assert _listed(spark, folder, "quotes", "pillar", "t_days") == [(0, 90), (1, 360), (2, 1800)]
@@ -288,7 +309,7 @@ def test_pricing_files_are_ingested_and_reported_one_by_one(spark, tmp_path, fol
     rejected = _listed(spark, folder, "rejected_files", "file_name", "reason")
     assert rejected == [(name, name) for name in sorted(unreadable)]
 
-    _write(tmp_path / "cases", unpriceable)
+    write_files(tmp_path / "cases", unpriceable)
     lines = value_cases(spark, path, folder).orderBy("line_no").collect()
     failed = _listed(spark, folder, "failed_files", "file_name", "reason")
     assert failed == [(name, name) for name in sorted({**unreadable, **unpriceable})]
