@@ -2,23 +2,35 @@
 
 import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import union_all
+from desklens.operators.scale.balance import spread
 from desklens.operators.scale.numbering import number_pieces
 from desklens.sources import filesystem
-from desklens.sources.filesystem import child, qualified
+from desklens.sources.filesystem import begins_with, child, qualified
+from desklens.sources.folder_batches import (
+    COPIES,
+    STAND_IN_TEXT,
+    STAND_INS,
+    counterpart,
+    write_counterparts,
+)
+from desklens.sources.listing import list_files, listing_root
 from desklens.sources.tables import Source, arriving_files
 from desklens.sources.workspace import new_folder
 
 # What Hadoop and Spark leave beside the files that they write. Everything else is a data file.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
 _HIDDEN = r"(^|/)\."
+_UNDERSCORED = "(^|/)_[^/=]*(/|$)"
 _PARQUET_MAGIC = b"PAR1"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
@@ -33,7 +45,7 @@ def is_table(spark: SparkSession, source: Source) -> bool:
     if isinstance(source, DataFrame):
         return True
     first = folder_reader(spark).format("binaryFile").load(str(source)).select("path").take(1)
-    return any(filesystem.begins_with(spark, row.path, _PARQUET_MAGIC) for row in first)
+    return any(begins_with(spark, row.path, _PARQUET_MAGIC) for row in first)
 
 
 @dataclass(frozen=True)
@@ -58,27 +70,32 @@ class TextFolder:
 
     @property
     def with_content(self) -> list[str]:
-        return [self.folder, child(self.staging, "copies")]
+        return [self.folder, child(self.staging, COPIES)]
 
     @property
     def paths(self) -> list[str]:
-        return [*self.with_content, child(self.staging, "stand-ins")]
-
-    def stage(self, by_line: bool = False) -> None:
-        """Make the missing counterparts. Read ``by_line``, a byte-order mark is no content."""
-        spark, (_, copies, stand_ins) = self.spark, self.paths
-        filesystem.make_folders(spark, copies, stand_ins)
-        for name, path, size in self._data_files():
-            is_blank = size == 0 or (
-                by_line and size == 3 and filesystem.begins_with(spark, path, BOM_UTF8)
-            )
-            plain_name = re.sub("(^|/)", r"\1x", name)
-            if is_blank or re.search(_HIDDEN, name):
-                if not filesystem.exists(spark, child(stand_ins, plain_name)):
-                    filesystem.write_bytes(spark, child(stand_ins, plain_name), b"\n")
-            elif re.search("(^|/)_[^/=]*(/|$)", name):
-                if not filesystem.exists(spark, child(copies, plain_name)):
-                    filesystem.copy_file(spark, path, child(copies, plain_name))
+        return [*self.with_content, child(self.staging, STAND_INS)]
+
+    def stage(self, by_line: bool) -> None:
+        """Make the missing counterparts. Read ``by_line``, a byte-order mark is no content.
+
+        Tasks list the folder and write them. The driver steps in only where tasks have no access.
+        """
+        spark, name, size = self.spark, F.col("file_name"), F.col("size")
+        filesystem.make_folders(spark, *self.paths[1:])
+        signs = {
+            "is_unread": (size == 0) | name.rlike(_HIDDEN),
+            "is_skipped": name.rlike(_UNDERSCORED),
+            "may_be_mark": (size == len(BOM_UTF8)) & by_line,
+        }
+        files = list_files(spark, self.folder, _BOOKKEEPING).withColumns(signs)
+        doubtful = files.where(" OR ".join(signs))
+        if doubtful.isEmpty():
+            return
+        root = listing_root(spark, self.folder)
+        write = partial(write_counterparts, root, qualified(spark, self.staging))
+        for file in spread(doubtful, "file_name").mapInArrow(write, doubtful.schema).collect():
+            self._stage_through_hadoop(child(root, file.file_name), file.asDict())
 
     def file_name(self) -> Column:
         """The path of a scanned row's file, or of the file it stands for, below the folder."""
@@ -91,14 +108,42 @@ class TextFolder:
         value = F.when(self._path_below(self.paths[-1]).isNull(), F.col("value"))
         return scan.select(self.file_name().alias("file_name"), value.alias("value"), *extra)
 
+    def lines(self, paths: Sequence[str]) -> DataFrame:
+        """One row per line of the files at some of :attr:`paths`, or below them.
+
+        The columns are ``file_id``, ``file_name``, ``file_size``, ``line_no`` and ``line``. Files
+        are read in splits, so one may be of any size. Lines end at LF or CRLF. A file without
+        content has one null line.
+        """
+        scan = folder_reader(self.spark).text(list(paths), lineSep="\n")
+        splits = self.named(scan, F.col("_metadata.file_block_start"), F.col("_metadata.file_size"))
+        rows = number_pieces(splits, ["file_name"], ["file_block_start"], "line_no")
+        line = F.regexp_replace("value", r"\r\z", "").alias("line")
+        return rows.select(file_id().alias("file_id"), "file_name", "file_size", "line_no", line)
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream of the ``path`` of each file that arrives or is staged, without its content.
+
+        Characters that Spark's readers would take for a pattern are escaped.
+        """
+        reader = arriving_files(self.spark).format("binaryFile").schema(_BINARY_FILE)
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        literal = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
+        return union_all(reader.load(path).select(literal) for path in self.paths)
+
     def _path_below(self, folder: str) -> Column:
         root, path = child(qualified(self.spark, folder), ""), _scanned_path()
         return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
 
-    def _data_files(self) -> Iterator[tuple[str, str, int]]:
-        root = child(qualified(self.spark, self.folder), "")
-        for path, size in filesystem.walk(self.spark, self.folder, _BOOKKEEPING):
-            yield path[len(root) :] or path.rpartition("/")[2], path, size
+    def _stage_through_hadoop(self, path: str, file: dict) -> None:
+        spark = self.spark
+        name = counterpart(file, file["may_be_mark"] and begins_with(spark, path, BOM_UTF8))
+        if name is None or filesystem.exists(spark, child(self.staging, name)):
+            return
+        if name.startswith(STAND_INS):
+            filesystem.write_bytes(spark, child(self.staging, name), STAND_IN_TEXT)
+        else:
+            filesystem.copy_file(spark, path, child(self.staging, name))
 
 
 def file_id() -> Column:
@@ -115,28 +160,14 @@ def rejection_reason(reason: Column) -> Column:
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """One row per small file, with ``file_id``, ``file_name`` and ``body``."""
     files = TextFolder.open(spark, folder, by_line=False)
-    return _as_bodies(files.named(folder_reader(spark).text(files.paths, wholetext=True)))
-
-
-def stream_bodies(files: TextFolder) -> DataFrame:
-    """As :func:`read_bodies`, for the files that arrive in a folder or are staged for it."""
-    reader = arriving_files(files.spark).option("recursiveFileLookup", True)
-    scans = (reader.text(path, wholetext=True) for path in files.paths)
-    return _as_bodies(union_all(map(files.named, scans)))
+    named = files.named(folder_reader(spark).text(files.paths, wholetext=True))
+    return named.select(file_id().alias("file_id"), "file_name", F.col("value").alias("body"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line, with ``file_id``, ``file_name``, ``file_size``, ``line_no`` and ``line``.
-
-    Files are read in splits, so one may be of any size. Lines end at LF or CRLF. A file without
-    content has one null line.
-    """
+    """The :meth:`TextFolder.lines` of all files below a folder."""
     files = TextFolder.open(spark, folder, by_line=True)
-    scan = folder_reader(spark).text(files.paths, lineSep="\n")
-    splits = files.named(scan, F.col("_metadata.file_block_start"), F.col("_metadata.file_size"))
-    numbered = number_pieces(splits, ["file_name"], ["file_block_start"], "line_no")
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    return numbered.select(file_id().alias("file_id"), "file_name", "file_size", "line_no", line)
+    return files.lines(files.paths)
 
 
 def write_text_files(files: DataFrame, folder: str, name: str) -> None:
@@ -147,7 +178,3 @@ def write_text_files(files: DataFrame, folder: str, name: str) -> None:
 
 def _scanned_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-
-def _as_bodies(named: DataFrame) -> DataFrame:
-    return named.select(file_id().alias("file_id"), "file_name", F.col("value").alias("body"))

@@ -76,6 +76,18 @@ def content_key() -> Column:
     return F.concat_ws(":", F.sha2("instrument", 256), F.sha2("body", 256))
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Each file's id, name and ``content``: a :func:`content_key` that is summed over its lines.
+
+    A file that was not read has a content of its own, so that each such file is rejected.
+    """
+    numbered = F.concat_ws(":", "line_no", F.coalesce("line", "file_name"))
+    line_hash = F.conv(F.sha2(numbered, 256).substr(1, 16), 16, 10).cast("decimal(28)")
+    files = lines.groupBy("file_id", "file_name", "file_size").agg(F.sum(line_hash).alias("digest"))
+    content = F.concat_ws(":", F.sha2(folder_instrument(), 256), "file_size", "digest")
+    return files.select("file_id", "file_name", content.alias("content"))
+
+
 @dataclass(frozen=True)
 class TradeFiles:
     """Trade files, checked.
@@ -119,11 +131,11 @@ class TradeFiles:
     def from_folder(cls, spark: SparkSession, folder: str, each_content_once: bool) -> "TradeFiles":
         text = read_lines(spark, folder)
         if each_content_once:
-            line_hash = F.sha2(F.concat_ws(":", "line_no", "line"), 256).substr(1, 16)
-            digest = F.sum(F.conv(line_hash, 16, 10).cast("decimal(28)")).alias("digest")
-            digests = text.groupBy("file_id", "file_name", "file_size").agg(digest)
-            contents = digests.groupBy(folder_instrument(), "file_size", "digest")
-            text = _first_copies(text, contents, "line_no")
+            text = _first_copies(text, file_contents(text).groupBy("content"), "line_no")
+        return cls.from_lines(text)
+
+    @classmethod
+    def from_lines(cls, text: DataFrame) -> "TradeFiles":
         first_lines = text.where("line_no = 1").withColumn("instrument", folder_instrument())
         files = Lookup.store(_check_headers(first_lines, F.col("line")).drop("line", "line_no"))
         layouts = files.where("status = 'ok'").select("file_id", "instrument", "places", "width")

@@ -1,20 +1,25 @@
 """Loading trade CSV files as they arrive, each file's content exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions.numbers import sum_or_zero
 from desklens.operators.scale.concurrency import together
+from desklens.operators.scale.lookup import Lookup
 from desklens.sources.filesystem import child
+from desklens.sources.text_files import TextFolder
 from desklens.sources.trade_files import (
     ACCEPTED_SCHEMA,
     REJECTED_FILES_SCHEMA,
     REJECTED_LINES_SCHEMA,
     TradeFiles,
     content_key,
+    file_contents,
 )
 from desklens.sources.versioned import AppendTable, KeyedTable, by_hash
-from desklens.sources.workspace import cached
+from desklens.sources.workspace import cached, materialize
 from desklens.streaming.runner import StreamingJob
 
 
@@ -39,15 +44,20 @@ class TradeFileIngest(StreamingJob):
         self.rejected_lines = table("rejected_lines", REJECTED_LINES_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        copies = rows.groupBy(content_key().alias("content"))
-        firsts = copies.agg(F.min("file_id").alias("file_id"))
+        def read(new: DataFrame) -> TradeFiles:
+            return TradeFiles.from_table(rows.join(new, "file_id", "semi"))
+
+        self._load(rows.select("file_id", "file_name", content_key().alias("content")), read, batch)
+
+    def _load(self, files: DataFrame, read: Callable[[DataFrame], TradeFiles], batch: int) -> None:
+        """Record the ``content`` of a batch's files, and ``read`` those whose content is new."""
+        firsts = files.groupBy("content").agg(F.min("file_id").alias("file_id"))
         self.seen.commit(batch, self.seen.unseen(firsts, before=batch))
-        new = self.seen.changes(batch)
-        resent = rows.select("file_id", "file_name").join(new, "file_id", "anti")
-        checked = TradeFiles.from_table(rows.join(new, "file_id", "semi"))
+        new = self.seen.changes(batch).select("file_id")
+        resent, checked = files.drop("content").join(new, "file_id", "anti"), read(new)
         with cached(checked.lines):
             together(
-                rows.sparkSession,
+                files.sparkSession,
                 lambda: self.trades.append(batch, checked.accepted_lines()),
                 lambda: self.rejected_lines.append(batch, checked.rejected_lines()),
                 lambda: self.rejected_files.append(batch, checked.rejected_files()),
@@ -67,3 +77,20 @@ class TradeFileIngest(StreamingJob):
                 F.max("ts").alias("last_ts"),
             )
         )
+
+
+class DropFolderIngest(TradeFileIngest):
+    """The same for a stream of paths. Each batch reads its files in splits, by many tasks."""
+
+    def __init__(self, files: TextFolder, folder: str) -> None:
+        super().__init__(files.spark, folder)
+        self.files = files
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        lines = self.files.lines([path for (path,) in rows.collect()])
+
+        def read(new: DataFrame) -> TradeFiles:
+            own = Lookup.store(new).attach(lines, ["file_id"], "line_no", "inner")
+            return TradeFiles.from_lines(own)
+
+        self._load(materialize(file_contents(lines)), read, batch)

@@ -11,10 +11,9 @@ from desklens.plans.modelling import MODELS, load_or_train
 from desklens.sources.filesystem import child
 from desklens.sources.tables import Source, open_table, stream_table
 from desklens.sources.tape import open_tape
-from desklens.sources.text_files import TextFolder, stream_bodies
-from desklens.sources.trade_files import folder_instrument
+from desklens.sources.text_files import TextFolder
 from desklens.streaming.decisions import Externalization, RequestScoring
-from desklens.streaming.file_ingest import TradeFileIngest
+from desklens.streaming.file_ingest import DropFolderIngest, TradeFileIngest
 from desklens.streaming.live_quotes import LiveQuotes
 from desklens.streaming.recalibration import CurveRecalibration
 from desklens.streaming.trade_monitors import ClientAdversity, FlowWindows, ResendFilter
@@ -31,15 +30,22 @@ def watch_trade_files(
 
 
 def watch_drop_folder(
-    spark: SparkSession, folder: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    every: str | None = None,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """Load the CSV files that arrive in a folder's instrument subfolders, each content once."""
+    """Load the CSV files that arrive in a folder's instrument subfolders, each content once.
+
+    The stream carries names only, so a file may be of any size.
+    """
     files = TextFolder(spark, folder, child(output_dir, "staged_files"))
-    files.stage()
-    job = TradeFileIngest(spark, output_dir)
-    stream = job.start(stream_bodies(files).withColumn("instrument", folder_instrument()), every)
+    files.stage(by_line=True)
+    job = DropFolderIngest(files, output_dir)
+    stream = job.start(files.arrivals(files_per_batch), every)
     while not stream.awaitTermination(_STAGING_SECONDS):
-        files.stage()
+        files.stage(by_line=True)
     return job.result()
 
 
