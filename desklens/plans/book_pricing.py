@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.operators.rates.books import broken_by_moves, calibrate_moves, revalue_books
+from desklens.operators.rates.cash_flows import monthly_cash_flows, projected_payments, unprojected
 from desklens.operators.rates.curves import assemble_curves
 from desklens.operators.rates.discounting import curve_spans, pricing_curves
 from desklens.operators.rates.swaps import (
@@ -18,7 +19,10 @@ from desklens.operators.rates.swaps import (
 )
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
+from desklens.sources.publication import publishing
+from desklens.sources.reports import write_report
 from desklens.sources.tables import Source, open_table, publish_table
+from desklens.sources.workspace import materialize
 
 STANDARD_SHIFTS_BP = (-100, -25, 25, 100)
 
@@ -48,6 +52,30 @@ def value_swaps(spark: SparkSession, swaps: Source, quotes: Source, output_dir:
     return values
 
 
+def project_cash_flows(
+    spark: SparkSession, swaps: Source, quotes: Source, output_dir: str
+) -> DataFrame:
+    """Publish and return ``book_cash_flows``: what each book pays and receives, month by month.
+
+    Floating payments are projected from each of the four curve variants. The amounts are the
+    undiscounted ones that funding has to cover, while ``net_pv`` adds up over the months to the
+    swaps' value. A null book is a book of its own. ``payments`` has every swap's own payments, and
+    ``unprojected_swaps`` each swap and variant that is left out, with the reason. A rerun replaces
+    all three together.
+    """
+    terms, curves = _open(spark, swaps, quotes)
+    solved = pricing_curves(curves)
+    with publishing(spark, output_dir) as draft:
+        payments, _ = together(
+            spark,
+            lambda: publish_table(projected_payments(terms, solved), draft, "payments"),
+            lambda: publish_table(unprojected(terms, solved), draft, "unprojected_swaps"),
+        )
+        monthly = materialize(monthly_cash_flows(payments))
+        write_report(monthly, draft, "book_cash_flows", "book", "variant", "month_no")
+    return monthly
+
+
 def shock_books(
     spark: SparkSession,
     swaps: Source,

@@ -6,7 +6,7 @@ from desklens.operators.rates import books, risk, swaps
 from desklens.operators.rates.discounting import pricing_curves
 from desklens.operators.rates.ticks import apply_ticks, distinct_ticks, opening_quotes
 from desklens.operators.scale.lookup import Lookup
-from desklens.plans.book_pricing import check_swaps, shock_books, value_swaps
+from desklens.plans.book_pricing import check_swaps, project_cash_flows, shock_books, value_swaps
 from desklens.plans.case_valuation import value_cases
 from desklens.plans.desk_close import close_desk
 from desklens.queries.curves import read_curves
@@ -50,6 +50,11 @@ def book_hedge_notionals(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.hedge_notionals(_terms(spark, data_dir), _curves(spark, data_dir, jacobian=True))
 
 
+def book_cashflow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's fixed and projected floating payments per month, on each curve variant."""
+    return project_cash_flows(spark, *_swaps_and_quotes(data_dir), new_folder(spark, "cash-flows"))
+
+
 def swap_desk_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's value and risk on the closing quotes, with every swap accounted for."""
     inputs = (table_path(data_dir, name) for name in ("curve_quotes", "quote_ticks", "swaps"))

@@ -152,3 +152,28 @@ FROM cells
 WHERE file_id IN (SELECT file_id FROM cells WHERE line_no <= 2 GROUP BY ALL HAVING count(*) = 8)
 GROUP BY file_id, line_no, item
 """
+
+_PROJECTED = """(
+    FROM checked
+    WHERE status = 'ok' AND (len(days) = 1 OR least(float_days, maturity_days) >= days[1]))
+"""
+_BOTH_LEGS = " UNION ALL ".join(
+    f"SELECT *, '{leg}' AS leg FROM ({payments(_PROJECTED, 'maturity_days', f'{leg}_days')})"
+    for leg in ("fixed", "float")
+)
+
+BOOK_CASHFLOW_PROJECTION = f"""
+{_TABLES},
+discounted AS (
+    SELECT swap_id, book, variant, leg, t, notional, fixed_rate, accrual,
+        exp(sum(weight * ln(df))) AS factor
+    FROM ({weights(_BOTH_LEGS)}) JOIN nodes USING (curve_id, method, node) GROUP BY ALL),
+amounts AS (
+    SELECT *, if(leg = 'fixed', notional * fixed_rate * accrual, 0) AS paid,
+        if(leg = 'float', notional * (lag(factor, 1, 1) OVER resets / factor - 1), 0) AS received
+    FROM discounted WINDOW resets AS (PARTITION BY swap_id, variant, leg ORDER BY t))
+SELECT book, variant, ceil(t / 30)::INT AS month_no, count(DISTINCT swap_id) AS swap_count,
+    sum(paid) AS fixed_amount, sum(received) AS float_amount,
+    sum((received - paid) * factor) AS net_pv
+FROM amounts GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from desklens.operators.flow import splits, tape
 from desklens.operators.flow.clients import busiest_client
 from desklens.plans.consolidation import consolidate_tape
 from desklens.plans.loading import ingest_trade_files, load_tape, recover_trades
+from desklens.plans.restatement import report_restatements
 from desklens.plans.tape_changes import merge_changes, refresh_totals
 from desklens.sources.tables import read_table
 from desklens.sources.trade_files import audit
@@ -51,6 +52,12 @@ def client_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_totals(spark, *_tape_and_changes(spark, data_dir), new_folder(spark, "totals"))
 
 
+def pnl_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's client profit as known at midnight, reconciled with how it finally stands."""
+    folder = new_folder(spark, "restatement")
+    return report_restatements(spark, *_tape_and_changes(spark, data_dir), folder)
+
+
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's markout, profit and adverse label at the six horizons."""
     return tape.trade_markouts(read_table(spark, data_dir, "trades"))

@@ -160,6 +160,40 @@ FROM ({by_horizon(cleaned(f"({TRADE_CHANGE_MERGE})", NUMBERS))})
 WHERE client IS NOT NULL GROUP BY client, tau
 """
 
+_VERSIONS = f"""
+SELECT *, {date_of("trade_date")} AS trade_day, {time_of("trade_time")} IS NOT NULL AS has_time
+FROM (
+    SELECT trade_id, {FIELDS}, received_at AS known_at, NULL AS change_id, 'book' AS change_kind
+    FROM trades
+    UNION ALL
+    SELECT trade_id, {FIELDS}, changed_at, change_id, change_kind FROM trade_changes
+    WHERE change_kind IN ('book', 'amend', 'cancel'))
+"""
+
+
+def _merged_once_per_date(condition: str) -> str:
+    standing = f"""(
+    FROM ({_VERSIONS}), (SELECT DISTINCT trade_day AS view_day FROM ({_VERSIONS})) WHERE {condition}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY view_day, trade_id ORDER BY change_id IS NULL, known_at DESC, change_id DESC))
+    WHERE change_kind <> 'cancel' AND trade_day = view_day AND has_time
+    """
+    profits = by_horizon(cleaned(standing, NUMBERS))
+    return f"SELECT trade_day, [client] AS named, tau, trade_id, ifnull(pnl, 0) pnl FROM ({profits})"
+
+
+PNL_RESTATEMENT_REPORT = f"""
+SELECT trade_day, named[1] AS client, tau,
+    count(a.pnl) AS first_trades, ifnull(sum(a.pnl), 0) AS first_pnl,
+    ifnull(sum(z.pnl) FILTER (a.pnl IS NULL), 0) AS added_pnl,
+    ifnull(sum(a.pnl) FILTER (z.pnl IS NULL), 0) AS removed_pnl,
+    ifnull(sum(z.pnl - a.pnl), 0) AS amended_pnl,
+    count(z.pnl) AS final_trades, ifnull(sum(z.pnl), 0) AS final_pnl
+FROM ({_merged_once_per_date("known_at < view_day + 1")}) a
+FULL JOIN ({_merged_once_per_date("true")}) z USING (trade_day, named, tau, trade_id)
+GROUP BY trade_day, named, tau
+"""
+
 TRADE_MARKOUTS = f"""
 SELECT trade_id, tau, client, tau / 30 AS tau_scaled, mid_tau, markout, pnl, adverse
 FROM ({by_horizon(CLEAN_TRADES)})

@@ -26,6 +26,7 @@ RESTATED = _restated_queries()
 SENSITIVE_TO_SKEW = (
     "trade_file_audit",
     "trade_tape_load",
+    "pnl_restatement_report",
     "client_one_hot",
     "imputed_features",
     "daily_sigma",
