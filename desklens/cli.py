@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from desklens.plans import (
     backtesting,
     book_pricing,
+    boosted_models,
     case_valuation,
     client_reports,
     consolidation,
@@ -17,6 +18,8 @@ from desklens.plans import (
     model_audits,
     modelling,
     quote_ticks,
+    recovered_study,
+    restatement,
     study,
     tape_changes,
 )
@@ -32,6 +35,7 @@ JOBS = (
     tape_changes.merge_changes,
     tape_changes.refresh_totals,
     consolidation.consolidate_tape,
+    restatement.report_restatements,
     client_reports.report_adversity,
     client_reports.report_client_pnl,
     modelling.train_models,
@@ -39,11 +43,13 @@ JOBS = (
     modelling.tune_shared_threshold,
     modelling.score_requests,
     file_scoring.score_trade_files,
-    model_audits.trace_boosting,
+    boosted_models.trace_boosting,
+    boosted_models.export_boosted_models,
     model_audits.audit_date_splits,
     backtesting.backtest_strategies,
     backtesting.backtest_with_model,
     study.run_study,
+    recovered_study.study_recovered_tape,
     loading.ingest_rate_files,
     quote_ticks.upsert_ticks,
     curve_building.check_curves,
@@ -51,6 +57,7 @@ JOBS = (
     curve_building.refit_swap_curves,
     book_pricing.check_swaps,
     book_pricing.value_swaps,
+    book_pricing.project_cash_flows,
     book_pricing.shock_books,
     desk_close.close_desk,
     case_valuation.value_cases,
@@ -71,6 +78,7 @@ _OPTIONS = {
     Source: {},
     str: {},
     str | None: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     Sequence[int]: {"type": int, "nargs": "+"},

@@ -14,6 +14,7 @@ from desklens.functions.markouts import HORIZONS, require_horizon, spread_alpha
 from desklens.functions.text import week_start
 from desklens.operators.flow.splits import CALENDAR_ORDER, SPLITS, TRAIN, VALIDATION, only
 from desklens.operators.flow.tape import is_timed, stamp, timed_trades
+from desklens.operators.models.examples import Examples, TreeSettings
 from desklens.operators.models.inputs import (
     NUMERIC_FEATURES,
     Encoder,
@@ -28,7 +29,8 @@ from desklens.operators.models.trees import (
     BOOSTED,
     KINDS,
     Classifier,
-    TreeSettings,
+    apply_to,
+    clustered,
     fit_classifiers,
     predict,
 )
@@ -49,6 +51,11 @@ def labelled_features(
     return with_outcomes(split_features(trades, required, date_order))
 
 
+def rounds_folder(models_dir: str, date_order: str = CALENDAR_ORDER) -> str:
+    """Where the jobs that share a models folder store their rounds of boosting."""
+    return child(models_dir, "boosting", date_order)
+
+
 @dataclass(frozen=True)
 class AdversityModels:
     """The classifier kept for each horizon, with all that is needed to apply it.
@@ -75,15 +82,17 @@ class AdversityModels:
         """Fit both kinds per horizon on :func:`labelled_features`, and keep the better.
 
         ``date_order`` says how the table was split. The models are loaded for that order only.
+        Boosting takes over the rounds that earlier runs on the same rows stored in the folder.
         """
         spark = table.sparkSession
         wanted = list(product(map(require_horizon, horizons), KINDS))
         home = child(folder, f"generation-{time.time_ns()}")
         train = only(table, TRAIN)
-        encoder = Encoder.fit(train, home)
+        examples = Examples.draw(train, home, settings)
+        encoder = examples.encoder
         fitted, defaults = together(
             spark,
-            lambda: fit_classifiers(train, encoder, wanted, settings),
+            lambda: fit_classifiers(examples, wanted, rounds_folder(folder, date_order)),
             lambda: RequestDefaults.fit(train, encoder.filler.medians),
         )
         candidates = _compare(only(table, VALIDATION), encoder, fitted)
@@ -138,14 +147,16 @@ class AdversityModels:
     def score_trades(self, table: DataFrame, keep: Sequence[str] = ("split",)) -> DataFrame:
         """One row per trade of :func:`labelled_features` and horizon, with outcome and score.
 
-        Each horizon gets tasks of its own. One forest at a time stays in the processor's cache,
-        which saves far more than reading the table again costs.
+        The table is prepared and clustered once, and each horizon then reads it in tasks of its
+        own, without a shuffle. One forest at a time stays in the processor's cache, which saves far
+        more than reading the table again costs.
         """
+        rows = materialize(clustered(table, self.encoder))
 
         def score(tau: int) -> DataFrame:
             outcomes = (F.col(f"{name}_{tau}").alias(name) for name in ("adverse", "pnl"))
             columns = ["trade_id", F.lit(tau).alias("tau"), *keep, "client", *outcomes]
-            return predict(table, self.encoder, {"probability": self.classifiers[tau]}, columns)
+            return apply_to(rows, self.encoder, {"probability": self.classifiers[tau]}, columns)
 
         return union_all(for_each(table.sparkSession, score, self.classifiers).values())
 
@@ -216,9 +227,10 @@ def fit_and_score(
 ) -> DataFrame:
     """``keep``, ``adverse`` and ``probability`` of ``rows``, by a model fitted on ``train``."""
     label = F.col(f"adverse_{require_horizon(tau)}").alias("adverse")
-    encoder = Encoder.fit(train, new_folder(train.sparkSession, "encoder"))
-    (classifier,) = fit_classifiers(train, encoder, [(tau, kind)], settings)
-    return predict(rows, encoder, {"probability": classifier}, [*keep, label])
+    folder = new_folder(train.sparkSession, "fit")
+    examples = Examples.draw(train, folder, settings)
+    classifier = Classifier.fit(examples, tau, kind, folder)
+    return predict(rows, examples.encoder, {"probability": classifier}, [*keep, label])
 
 
 def walk_forward_scores(

@@ -1,16 +1,40 @@
-"""MLlib's boosted trees and random forest, with lighter Python handles.
+"""MLlib's tree ensembles: lighter Python handles, and ways in and out for their trees.
 
 PySpark's own classes wrap each tree in a Python object as soon as they are created, which takes
 seconds for a few hundred trees. As a plain property, ``trees`` is built only when it is asked for.
 
-The forest is the regression forest, fitted to labels of 0 and 1. There variance picks the same
-splits as Gini impurity, and a leaf's mean is its adverse share. MLlib's classification forest would
-merge all sibling leaves that lie on the same side of one half, and so blur the probabilities.
+The forest is the regression forest. On labels of 0 and 1, variance picks the same splits as Gini
+impurity, and a leaf's mean is its adverse share. MLlib's classification forest would merge all
+sibling leaves that lie on the same side of one half, and so blur the probabilities.
 """
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import json
+import re
+from collections.abc import Iterator, Sequence
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+
+from desklens.functions.frames import local_rows
+from desklens.operators.models.rounds import Node, Shape, Sums
+from desklens.sources.filesystem import child, unique_name, write_bytes
+
+# A model's description lists each tree in preorder, with a line per split or leaf.
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+
+# The two tables of a saved MLlib ensemble.
+_SAVED_TREES = "treeID int, metadata string, weights double"
+_SAVED_NODES = """
+    treeID int, nodeData struct<
+        id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,
+        gain double, leftChild int, rightChild int,
+        split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>
+    >
+"""
+# MLlib takes a boosted classifier's weighted sum of leaves for half of the log-odds.
+_TREE_WEIGHT = 0.5
 
 
 class BoostedTrees(GBTClassificationModel):
@@ -22,11 +46,34 @@ class BoostedTrees(GBTClassificationModel):
     def load(cls, path: str) -> "BoostedTrees":
         return cls(_jvm().org.apache.spark.ml.classification.GBTClassificationModel.load(path))
 
-    def first_rounds(self, rounds: int) -> "BoostedTrees":
-        """The model as it stood after so many rounds."""
-        construct = _jvm().org.apache.spark.ml.classification.GBTClassificationModel
-        trees, weights = self._java_obj.trees(), self._java_obj.treeWeights()
-        return BoostedTrees(construct(self.uid, trees[:rounds], weights[:rounds]))
+    @classmethod
+    def assemble(
+        cls,
+        spark: SparkSession,
+        base_margin: float,
+        trees: Sequence[Sequence[Node]],
+        inputs: int,
+        path: str,
+    ) -> "BoostedTrees":
+        """Save trees at a new ``path`` in MLlib's format, which any Spark program can score with.
+
+        The model's first tree is a single leaf that holds ``base_margin``.
+        """
+        trees = [[Node("", *Sums(trades=1), leaf_value=base_margin)], *trees]
+        sizes = {"numFeatures": inputs, "numTrees": len(trees)}
+        about = _metadata(spark, "classification.GBTClassificationModel", **sizes)
+        write_bytes(spark, child(path, "metadata", "part-00000"), about.encode())
+
+        about_tree = _metadata(spark, "regression.DecisionTreeRegressionModel")
+        weighted = [(number, about_tree, _TREE_WEIGHT) for number in range(len(trees))]
+        nodes = [(number, node) for number, tree in enumerate(trees) for node in _as_saved(tree)]
+        local_rows(spark, weighted, _SAVED_TREES).write.parquet(child(path, "treesMetadata"))
+        local_rows(spark, nodes, _SAVED_NODES).write.parquet(child(path, "data"))
+        return cls.load(path)
+
+    def margin(self) -> Column:
+        """The log-odds, on rows that the model has transformed."""
+        return vector_to_array(self.getRawPredictionCol())[1] / _TREE_WEIGHT
 
 
 class Forest(RandomForestRegressionModel):
@@ -38,10 +85,19 @@ class Forest(RandomForestRegressionModel):
     def load(cls, path: str) -> "Forest":
         return cls(_jvm().org.apache.spark.ml.regression.RandomForestRegressionModel.load(path))
 
-
-class BoostingLearner(GBTClassifier):
-    def _create_model(self, java_model) -> BoostedTrees:
-        return BoostedTrees(java_model)
+    def shapes(self) -> Iterator[Shape]:
+        """Each tree's splits, and its leaves in the order in which the leaf column numbers them."""
+        shape, waiting = Shape({}, []), [""]
+        for place, threshold in _DESCRIBED_NODE.findall(self.toDebugString):
+            path = waiting.pop()
+            if place:
+                shape.splits[path] = int(place), float(threshold)
+                waiting += [path + "R", path + "L"]
+            else:
+                shape.leaves.append(path)
+            if not waiting:
+                yield shape
+                shape, waiting = Shape({}, []), [""]
 
 
 class ForestLearner(RandomForestRegressor):
@@ -49,5 +105,27 @@ class ForestLearner(RandomForestRegressor):
         return Forest(java_model)
 
 
+def _as_saved(tree: Sequence[Node]) -> Iterator[tuple]:
+    """A tree's nodes as MLlib saves them. It multiplies each gain by the node's rows again."""
+    ids = {node.path: number for number, node in enumerate(tree)}
+    for number, node in enumerate(tree):
+        children = (ids.get(node.path + way, -1) for way in "LR")
+        split = (-1, [], -1) if node.input is None else (node.input, [node.threshold], -1)
+        statistics = 0.0, [node.trades, 0.0, 0.0], node.trades, node.gain / node.trades
+        yield number, node.leaf_value or 0.0, *statistics, *children, split
+
+
+def _metadata(spark: SparkSession, model_class: str, **extra: int) -> str:
+    about = {
+        "class": f"org.apache.spark.ml.{model_class}",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": unique_name("boosted"),
+        "paramMap": {},
+        "defaultParamMap": {"impurity": "variance"},
+    }
+    return json.dumps(about | extra)
+
+
 def _jvm():
     return SparkSession.active()._jvm

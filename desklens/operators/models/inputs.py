@@ -1,14 +1,13 @@
 """The classifiers' input: the client and 47 numeric features, with gaps filled from training."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.functions.frames import by_horizon, with_horizons
+from desklens.functions.frames import by_horizon, constant, with_horizons
 from desklens.functions.markouts import HORIZONS, LONGEST_HORIZON, at_horizon, is_adverse, pnl
 from desklens.operators.flow import features
 from desklens.operators.flow.adverse_rates import HORIZON_RATES, RATE_FEATURES, AdverseRates
@@ -42,7 +41,7 @@ def feature_table(timed: DataFrame) -> DataFrame:
 
     The history is stored, one row per trade, because medians, fits and scoring all scan it.
     """
-    rows = features.with_history(timed.drop("trade_date", "trade_time", "received_at", "ts"))
+    rows = features.with_history(timed.drop("trade_date", "trade_time", "received_at")).drop("ts")
     return features.with_calendar(features.with_price_volume(materialize(rows)))
 
 
@@ -117,7 +116,7 @@ class FeatureFiller:
 
     def matrix(self, trades: DataFrame) -> DataFrame:
         """One row per trade and horizon, with its split, client and filled numeric features."""
-        numeric = [f"{sql} AS {name}" for name, sql in _numeric_sql(None).items() if name != "tau"]
+        numeric = [f"{sql} AS {name}" for name, sql in numeric_sql(None).items() if name != "tau"]
         rows = with_horizons(self.fill(trades))
         return rows.selectExpr("trade_id", "tau", "split", "client", *numeric)
 
@@ -145,21 +144,17 @@ class ClientVocabulary:
         """Add ``hot_index``, the client's number; null, meaning all zeros, if it has none."""
         return self.indexes.attach(trades, ["client"], id_column)
 
-    def with_indicators(self, encoded: DataFrame) -> DataFrame:
-        """Add ``indicators``, a sparse vector with one place per client. There must be a client."""
-        # The value after the last client's stands for none, and is the one that gets no place.
-        values = {"ml_attr": {"type": "nominal", "num_vals": self.width + 1}}
-        place = F.coalesce("hot_index", F.lit(self.width)).alias("hot_place", metadata=values)
-        rows = encoded.select("*", place)
-        return OneHotEncoder(inputCol="hot_place", outputCol="indicators").fit(rows).transform(rows)
-
 
 @dataclass(frozen=True)
 class Encoder:
-    """Everything learned from train rows that turns a trade into a feature vector."""
+    """Everything learned from train rows that turns a trade into a feature vector.
+
+    The vector holds the ``NUMERIC_FEATURES``, and then a 0 or 1 for each of ``indicators``.
+    """
 
     filler: FeatureFiller
     clients: ClientVocabulary
+    indicators: Sequence[str] = ()
 
     @classmethod
     def fit(cls, train: DataFrame, folder: str) -> "Encoder":
@@ -171,39 +166,51 @@ class Encoder:
         )
         return cls(filler, clients)
 
+    def with_indicators_of(self, clients: Sequence[str], folder: str) -> "Encoder":
+        """Give these clients' indicators a place in the vector, and save that in the ``folder``."""
+        spark = self.clients.indexes.rows.sparkSession
+        write_json(spark, child(folder, "indicators.json"), {"clients": list(clients)})
+        return replace(self, indicators=list(clients))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoder":
         clients = ClientVocabulary.load(spark, child(folder, "clients"))
-        return cls(FeatureFiller.load(spark, folder), clients)
+        indicators = read_json(spark, child(folder, "indicators.json"))["clients"]
+        return cls(FeatureFiller.load(spark, folder), clients, indicators)
+
+    @property
+    def input_names(self) -> list[str]:
+        return [*NUMERIC_FEATURES, *(f"client={client}" for client in self.indicators)]
 
     def prepare(self, trades: DataFrame, id_column: str = "trade_id") -> DataFrame:
-        """Give rows of a feature table the columns that :meth:`with_vectors` reads."""
-        return self.clients.encode(self.filler.fill(trades, id_column), id_column)
+        """Fill rows of a feature table, and add ``hot_place``: their indicator, from 1, or 0."""
+        place = F.array_position(constant(self.indicators, "array<string>"), F.col("client"))
+        filled = self.filler.fill(trades, id_column)
+        return filled.withColumn("hot_place", F.zeroifnull(place).cast("int"))
 
     def with_vectors(self, prepared: DataFrame, horizons: Sequence[int]) -> DataFrame:
-        """Add ``features_<tau>``: the ``NUMERIC_FEATURES``, then one indicator per client.
-
-        A feature without a median is 0.
-        """
-        rows, parts = prepared, []
-        if self.clients.width:
-            rows, parts = self.clients.with_indicators(prepared), ["indicators"]
-        for tau in horizons:
-            name = f"features_{tau}"
-            values = ", ".join(f"coalesce({sql}, 0D)" for sql in _numeric_sql(tau).values())
-            numeric = array_to_vector(F.expr(f"array({values})"))
-            rows = rows.select("*", numeric.alias("numeric", metadata=_sized(0)))
-            rows = VectorAssembler(inputCols=["numeric", *parts], outputCol=name).transform(rows)
-            rows = rows.withMetadata(name, _sized(self.clients.width)).drop("numeric")
-        return rows
+        """Add ``features_<tau>`` to prepared rows."""
+        vectors = (self.vector(numeric_inputs(tau), f"features_{tau}") for tau in horizons)
+        return prepared.select("*", *vectors)
+
+    def vector(self, numeric: Column, name: str) -> Column:
+        """A prepared row's vector, from an array that stands for its numeric features."""
+        indicators = F.expr(
+            "concat(array_repeat(0D, hot_place - 1), array_repeat(1D, least(hot_place, 1)),"
+            f" array_repeat(0D, {len(self.indicators)} - hot_place))"
+        )
+        # Without the size in the metadata, MLlib would run a job to find it.
+        size = {"ml_attr": {"num_attrs": len(self.input_names)}}
+        return array_to_vector(F.concat(numeric, indicators)).alias(name, metadata=size)
 
 
-def _sized(indicators: int) -> dict:
-    """Metadata that tells MLlib a vector's size, which it would otherwise run a job to find."""
-    return {"ml_attr": {"num_attrs": len(NUMERIC_FEATURES) + indicators}}
+def numeric_inputs(tau: int) -> Column:
+    """A prepared row's ``NUMERIC_FEATURES`` as an array. A feature without a median is 0."""
+    values = ", ".join(f"coalesce({sql}, 0D)" for sql in numeric_sql(tau).values())
+    return F.expr(f"array({values})")
 
 
-def _numeric_sql(tau: int | None) -> dict[str, str]:
+def numeric_sql(tau: int | None) -> dict[str, str]:
     """SQL for each numeric feature of a filled trade, at one horizon or at the row's ``tau``."""
     derived = {
         "tau": tau or "tau",

@@ -1,57 +1,23 @@
 """The two candidate classifiers, fitted and applied with MLlib."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.functions.markouts import HORIZONS, LATER_MIDS, clip_probability
-from desklens.operators.models.ensembles import BoostedTrees, BoostingLearner, Forest, ForestLearner
+from desklens.functions.markouts import clip_probability
+from desklens.operators.models.boosting import Boosting
+from desklens.operators.models.ensembles import BoostedTrees, Forest, ForestLearner
+from desklens.operators.models.examples import Examples
 from desklens.operators.models.inputs import Encoder
 from desklens.operators.scale.balance import spread
 from desklens.operators.scale.concurrency import for_each
-from desklens.operators.scale.numbering import number_rows
 
 # The candidates, in order of preference on a tie.
 BOOSTED, RANDOM = KINDS = ("boosted", "random")
 
-# The rows of one task in a fit. A forest does far more work per row.
-_TASK_ROWS = {BOOSTED: 6_250, RANDOM: 3_125}
-_NOT_LEARNED = ("client", "instrument", *LATER_MIDS, *(f"pnl_{tau}" for tau in HORIZONS))
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How both candidates are grown.
-
-    ``max_train_rows`` bounds the fits and nothing else. Beyond it, both kinds learn from the same
-    sample, drawn from all train dates by a hash of the trade id. Rates, medians and the client list
-    still come from every train row, and every trade is scored. MLlib keeps four bytes per row and
-    feature, so a fit of 50,000 rows with 5,000 clients holds 1 GB across the cluster.
-
-    Boosting keeps the round with the lowest log loss on a ``holdout_share`` of those rows, and
-    looks no further once ``patience`` rounds in a row have not lowered it.
-    """
-
-    max_train_rows: int = 50_000
-    learning_rate: float = 0.025
-    max_rounds: int = 450
-    patience: int = 30
-    holdout_share: float = 0.15
-    boosted_depth: int = 5
-    boosted_leaf_rows: int = 120
-    boosted_bins: int = 255
-    forest_trees: int = 250
-    forest_depth: int = 14
-    forest_leaf_rows: int = 150
-    forest_bins: int = 32
-    seed: int = 42
-
 
 class Classifier(NamedTuple):
     """A fitted model of one kind for one horizon."""
@@ -71,6 +37,13 @@ class Classifier(NamedTuple):
             model.setPredictionCol(output)
         return cls(tau, kind, model)
 
+    @classmethod
+    def fit(cls, examples: Examples, tau: int, kind: str, rounds_dir: str) -> "Classifier":
+        """Boosting stores its rounds in ``rounds_dir``, and carries on from those it finds."""
+        if kind == BOOSTED:
+            return cls.of(tau, kind, Boosting.run(examples, tau, rounds_dir).model())
+        return cls.of(tau, kind, _grow_forest(examples, tau))
+
     @classmethod
     def load(cls, tau: int, kind: str, path: str) -> "Classifier":
         return cls.of(tau, kind, (BoostedTrees if kind == BOOSTED else Forest).load(path))
@@ -82,128 +55,32 @@ class Classifier(NamedTuple):
         return clip_probability(F.col(self.model.getPredictionCol()))
 
 
-@dataclass(frozen=True)
-class Examples:
-    """The train rows that the trees learn from, each marked if boosting has it ``held_out``."""
+def fit_classifiers(
+    examples: Examples, wanted: Sequence[tuple[int, str]], rounds_dir: str
+) -> list[Classifier]:
+    """Fit one classifier per ``(tau, kind)``, as many at a time as the cluster has memory for."""
 
-    rows: DataFrame
-    count: int
-    held_out: int
-    encoder: Encoder
-    settings: TreeSettings
+    def fit(each: tuple[int, str]) -> Classifier:
+        return Classifier.fit(examples, *each, rounds_dir)
 
-    @classmethod
-    def draw(cls, train: DataFrame, encoder: Encoder, settings: TreeSettings) -> "Examples":
-        """Pick, deal and order rows by their values, so no fit depends on how the tape is stored.
-
-        Keeping a client's rows together also lets successive rows take the same tree paths.
-        """
-        total = train.count()
-        count = min(total, settings.max_train_rows)
-        held_out = min(math.ceil(settings.holdout_share * count), count - 1)
-        draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**53)) / 2**53
-        # Only the lowest draws are ranked. Twice the need, plus a margin, always holds enough.
-        likely = train.withColumn("draw", draw).where(F.col("draw") * total < 2 * count + 100)
-        chosen = number_rows(likely, [], ["draw", "trade_id"], "rank").where(F.col("rank") <= count)
-        rows = (
-            encoder.prepare(chosen.withColumn("held_out", F.col("rank") <= held_out))
-            .repartition(math.ceil(count / _TASK_ROWS[RANDOM]), "trade_id")
-            .sortWithinPartitions("client", "side", "trade_id")
-            .drop(*_NOT_LEARNED)
-        )
-        return cls(rows.checkpoint(), count, held_out, encoder, settings)
-
-    def fit(self, tau: int, kind: str) -> Classifier:
-        if kind == RANDOM:
-            return Classifier.of(tau, kind, self._grow_forest(tau))
-        model, losses = self._boost(tau)
-        return Classifier.of(tau, kind, model.first_rounds(best_round(losses)))
-
-    def learning_curve(self, tau: int) -> list[tuple[float, float]]:
-        """Boosting's log loss on the fitted and on the held-out rows, after each round it tries."""
-        model, losses = self._boost(tau)
-        return list(zip(_log_losses(model, self._vectors(tau, BOOSTED, "NOT held_out")), losses))
-
-    def _boost(self, tau: int) -> tuple[BoostedTrees, list[float]]:
-        """Enough rounds for the patience to run out, and the held-out log losses up to there.
-
-        MLlib can neither wait for a gain nor add rounds to a model. A longer fit begins with the
-        same trees, though, so a fit that ends too early is done again with more rounds.
-        """
-        settings = self.settings
-        learner = BoostingLearner(
-            stepSize=settings.learning_rate,
-            maxDepth=settings.boosted_depth,
-            maxBins=settings.boosted_bins,
-            minInstancesPerNode=settings.boosted_leaf_rows,
-            seed=settings.seed,
-        )
-        # Every level of every tree is a job, whose tasks would each unpack the vectors' plan.
-        fitted = self._vectors(tau, BOOSTED, "NOT held_out").checkpoint()
-        judged = self._vectors(tau, BOOSTED, "held_out") if self.held_out else fitted
-        needed = settings.patience
-        while True:
-            model = learner.setMaxIter(rounds_to_fit(needed, settings.max_rounds)).fit(fitted)
-            losses = within_patience(_log_losses(model, judged), settings.patience)
-            needed = min(best_round(losses) + settings.patience, settings.max_rounds)
-            if len(losses) == needed:
-                return model, losses
-
-    def _grow_forest(self, tau: int) -> Forest:
-        learner = ForestLearner(
-            numTrees=self.settings.forest_trees,
-            maxDepth=self.settings.forest_depth,
-            maxBins=self.settings.forest_bins,
-            minInstancesPerNode=self.settings.forest_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            bootstrap=False,
-            cacheNodeIds=True,
-            seed=self.settings.seed,
-        )
-        return learner.fit(self._vectors(tau, RANDOM, "true"))
-
-    def _vectors(self, tau: int, kind: str, condition: str) -> DataFrame:
-        label = F.col(f"adverse_{tau}").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = self.encoder.with_vectors(self.rows.where(condition), [tau])
-        labelled = rows.select(F.col(f"features_{tau}").alias("features"), label)
-        return labelled.coalesce(math.ceil(self.count / _TASK_ROWS[kind]))
-
-
-def rounds_to_fit(needed: int, max_rounds: int) -> int:
-    """Twice the rounds known to be needed, or all once that comes near them, to spare a refit."""
-    return max_rounds if 3 * needed > max_rounds else 2 * needed
-
-
-def best_round(losses: Sequence[float]) -> int:
-    """The first round, from 1, with the lowest loss."""
-    return 1 + losses.index(min(losses))
-
-
-def within_patience(losses: Sequence[float], patience: int) -> Sequence[float]:
-    """The losses up to where ``patience`` rounds in a row have first failed to set a record."""
-    rounds = range(1, len(losses) + 1)
-    return losses[: next((n for n in rounds if n - best_round(losses[:n]) == patience), None)]
+    return list(for_each(examples.rows.sparkSession, fit, wanted, examples.fits_at_once).values())
 
 
-def fit_classifiers(
-    train: DataFrame, encoder: Encoder, wanted: Sequence[tuple[int, str]], settings: TreeSettings
-) -> list[Classifier]:
-    """Fit one classifier per ``(tau, kind)``, side by side, on train rows with their outcomes."""
-    examples = Examples.draw(train, encoder, settings)
-    return list(for_each(train.sparkSession, lambda each: examples.fit(*each), wanted).values())
+def clustered(table: DataFrame, encoder: Encoder, id_column: str = "trade_id") -> DataFrame:
+    """A feature table prepared for scoring, with rows that take the same tree paths together."""
+    prepared = encoder.prepare(spread(table, id_column), id_column)
+    return prepared.sortWithinPartitions("client", "side")
 
 
-def predict(
-    table: DataFrame,
+def apply_to(
+    prepared: DataFrame,
     encoder: Encoder,
     classifiers: Mapping[str, Classifier],
     keep: Sequence[str | Column],
-    id_column: str = "trade_id",
 ) -> DataFrame:
-    """The ``keep`` columns of a feature table, and each classifier's probability by name."""
+    """The ``keep`` columns of prepared rows, and each classifier's probability by name."""
     horizons = sorted({classifier.tau for classifier in classifiers.values()})
-    by_client = spread(table, id_column).sortWithinPartitions("client", "side")
-    rows = encoder.with_vectors(encoder.prepare(by_client, id_column), horizons)
+    rows = encoder.with_vectors(prepared, horizons)
     rows = rows.select(*keep, *(f"features_{tau}" for tau in horizons))
     columns = rows.columns[: len(keep)]
     for name, classifier in classifiers.items():
@@ -212,6 +89,29 @@ def predict(
     return rows.select(*columns)
 
 
-def _log_losses(model: BoostedTrees, rows: DataFrame) -> list[float]:
-    """The log loss after each round. MLlib reports the deviance, which is twice that."""
-    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+def predict(
+    table: DataFrame,
+    encoder: Encoder,
+    classifiers: Mapping[str, Classifier],
+    keep: Sequence[str | Column],
+    id_column: str = "trade_id",
+) -> DataFrame:
+    """:func:`apply_to` for a feature table that is scored only once."""
+    return apply_to(clustered(table, encoder, id_column), encoder, classifiers, keep)
+
+
+def _grow_forest(examples: Examples, tau: int) -> Forest:
+    settings = examples.settings
+    learner = ForestLearner(
+        featuresCol=f"features_{tau}",
+        labelCol=f"adverse_{tau}",
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_depth,
+        maxBins=settings.forest_bins,
+        minInstancesPerNode=settings.forest_leaf_rows,
+        featureSubsetStrategy="sqrt",
+        bootstrap=False,
+        cacheNodeIds=True,
+        seed=settings.seed,
+    )
+    return learner.fit(examples.encoder.with_vectors(examples.rows, [tau]))

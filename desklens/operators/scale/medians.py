@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _BINS = 4096
 
 # The first pass knows no range, so its bins are logarithmic: 32 per doubling, ordered by sign.
-_FIRST_BIN = "nvl(signum(value) * floor(32 * (log2(abs(value)) + 1100)), 0)"
+LOGARITHMIC_BIN = "nvl(signum(value) * floor(32 * (log2(abs(value)) + 1100)), 0)"
 # Later passes divide the range evenly, or give each value its own bin once they are that few.
 _LATER_BIN = f"if(inside <= {_BINS}, value, floor((value - low) / (high - low) * {_BINS}))"
 
@@ -39,7 +39,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     An even count gives the mean of the middle two. ``rows`` is scanned once per pass.
     """
     medians = dict.fromkeys(columns)
-    searches, binning = [_Search(column) for column in columns], _FIRST_BIN
+    searches, binning = [_Search(column) for column in columns], LOGARITHMIC_BIN
     while searches:
         middle, narrowed = _middle_bins(rows, searches, binning), []
         for index, bins in groupby(middle, key=lambda row: row.search):

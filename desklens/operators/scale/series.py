@@ -16,7 +16,7 @@ from desklens.operators.scale.lookup import Lookup
 from desklens.operators.scale.numbering import number_rows
 
 SERIES_KEYS = ("instrument", "trade_day")
-SERIES_ORDER = ("seconds", "trade_id")
+SERIES_ORDER = ("ts", "trade_id")
 
 _BLOCKS_PER_SHARE = 8
 _LAYOUT = ("cut", "block", "place", "first_second", "last_second")
@@ -37,7 +37,7 @@ class Series:
     def of(cls, timed: DataFrame, *columns: Column | str) -> "Series":
         """Measure the series and cut the long ones. Naming ``columns`` drops the others."""
         if columns:
-            timed = timed.select(*SERIES_KEYS, *SERIES_ORDER, *columns)
+            timed = timed.select(*SERIES_KEYS, *SERIES_ORDER, "seconds", *columns)
         spans = (F.min("seconds").alias("first_second"), F.max("seconds").alias("last_second"))
         limit, hot = find_hot_groups(timed, SERIES_KEYS, *spans)
         if hot is None:

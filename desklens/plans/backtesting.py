@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from desklens.operators.flow.splits import CALENDAR_ORDER, TEST, DateSplit, split_name
 from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.operators.models.adversity import with_model_alpha
-from desklens.operators.models.trees import TreeSettings
+from desklens.operators.models.examples import TreeSettings
 from desklens.operators.quoting.backtest import FIGURES, compare_strategies
 from desklens.operators.scale.concurrency import together
 from desklens.plans.modelling import MODELS, alpha_model

@@ -17,7 +17,7 @@ from desklens.operators.flow.thresholds import (
 )
 from desklens.operators.models.adversity import ALPHA_HORIZON, AdversityModels, labelled_features
 from desklens.operators.models.metrics import with_horizon_means
-from desklens.operators.models.trees import TreeSettings
+from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale.concurrency import together
 from desklens.sources.filesystem import child
 from desklens.sources.reports import write_report
@@ -69,7 +69,7 @@ def train_models(
     ``untimed_trades``. The models go to ``models_dir``, by default ``models`` in the output folder.
     """
     models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings, date_order)
-    return _publish_quality(models, scores, output_dir)
+    return publish_quality(models, scores, output_dir)
 
 
 def tune_externalization(
@@ -88,7 +88,7 @@ def tune_externalization(
     scores = materialize(scores)
     _, thresholds = together(
         spark,
-        lambda: _publish_quality(models, scores, output_dir),
+        lambda: publish_quality(models, scores, output_dir),
         lambda: publish_thresholds(scores, output_dir),
     )
     return thresholds
@@ -175,7 +175,8 @@ def _train(
     return models, models.score_trades(table)
 
 
-def _publish_quality(models: AdversityModels, scores: DataFrame, output_dir: str) -> DataFrame:
+def publish_quality(models: AdversityModels, scores: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the three reports on the models' quality, and return the metrics per split."""
     spark = scores.sparkSession
     metrics = materialize(with_horizon_means(models.quality(scores), ["split"]))
     by_split, by_horizon = metrics.where("tau = 0").drop("tau"), metrics.where("tau > 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import union_all
 from desklens.operators.models.adversity import labelled_features
-from desklens.operators.models.trees import TreeSettings
+from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale.concurrency import for_each
 from desklens.plans.backtesting import backtest_strategies
 from desklens.plans.client_reports import report_adversity, report_client_pnl

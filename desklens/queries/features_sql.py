@@ -141,24 +141,26 @@ FROM tape LEFT JOIN vocabulary USING (client)
 
 _FEATURE_COLUMNS = "COLUMNS(* EXCLUDE (trade_id, tau, split, client))::DOUBLE"
 
+UNFILLED_FEATURES = f"""
+FROM (SELECT trade_id, split, client, side, {", ".join(_MARKET)} FROM ({SPLIT_TRADES}))
+JOIN ({CALENDAR_FEATURES}) USING (trade_id)
+JOIN (SELECT trade_id, tau, tau / 30 AS tau_scaled FROM ({by_horizon(CLEAN_TRADES)}))
+    USING (trade_id)
+JOIN ({PRICE_VOLUME_FEATURES}) USING (trade_id)
+JOIN ({MID_MOMENTUM}) USING (trade_id)
+JOIN ({ROLLING_VOLATILITY}) USING (trade_id)
+JOIN ({ROLLING_SIGNED_FLOW}) USING (trade_id)
+JOIN ({ROLLING_SPREAD}) USING (trade_id)
+JOIN ({HORIZON_FEATURES}) USING (trade_id, tau)
+JOIN (SELECT * EXCLUDE (split) FROM ({ADVERSE_RATE_FEATURES})) USING (trade_id, tau)
+"""
+
 IMPUTED_FEATURES = f"""
-WITH unfilled AS (
-    FROM (SELECT trade_id, split, client, side, {", ".join(_MARKET)} FROM ({SPLIT_TRADES}))
-    JOIN ({CALENDAR_FEATURES}) USING (trade_id)
-    JOIN (SELECT trade_id, tau, tau / 30 AS tau_scaled FROM ({by_horizon(CLEAN_TRADES)}))
-        USING (trade_id)
-    JOIN ({PRICE_VOLUME_FEATURES}) USING (trade_id)
-    JOIN ({MID_MOMENTUM}) USING (trade_id)
-    JOIN ({ROLLING_VOLATILITY}) USING (trade_id)
-    JOIN ({ROLLING_SIGNED_FLOW}) USING (trade_id)
-    JOIN ({ROLLING_SPREAD}) USING (trade_id)
-    JOIN ({HORIZON_FEATURES}) USING (trade_id, tau)
-    JOIN (SELECT * EXCLUDE (split) FROM ({ADVERSE_RATE_FEATURES})) USING (trade_id, tau))
 SELECT trade_id, tau, split, client,
     coalesce(
         {_FEATURE_COLUMNS},
         median(if(split = 'train', {_FEATURE_COLUMNS}, NULL)) OVER (PARTITION BY tau))
-FROM unfilled
+FROM ({UNFILLED_FEATURES})
 """
 
 COMPLETE_REQUESTS = f"""

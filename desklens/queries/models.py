@@ -1,7 +1,8 @@
 """Training the adverse-trade classifiers and scoring with them.
 
-Queries about training always train. Queries that only score use the models that this application
-has already saved for the same tape, and train them first if there are none.
+Queries about training always train, though boosting takes over the rounds that this application
+has already stored for the same tape. Queries that only score use the models that it has saved for
+that tape, and train them first if there are none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from desklens.functions.markouts import LONGEST_HORIZON
 from desklens.operators.flow.splits import TRAIN, VALIDATION, only
 from desklens.operators.models import adversity
 from desklens.operators.models.adversity import AdversityModels, labelled_features
+from desklens.operators.models.drift import feature_drift
+from desklens.operators.models.inputs import split_features
 from desklens.operators.models.metrics import decile_report
 from desklens.operators.models.trees import BOOSTED, RANDOM
 from desklens.plans import modelling
 from desklens.plans.backtesting import backtest_with_model
+from desklens.plans.boosted_models import export_boosted_models, trace_boosting
 from desklens.plans.file_scoring import score_trade_files
-from desklens.plans.model_audits import audit_date_splits, trace_boosting
+from desklens.plans.model_audits import audit_date_splits
+from desklens.plans.recovered_study import study_recovered_tape
 from desklens.plans.study import run_study
 from desklens.sources.filesystem import child
 from desklens.sources.tables import read_table
@@ -36,8 +41,14 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's boosted log losses round by round, and the round that is kept."""
-    trades = read_table(spark, data_dir, "trades")
-    return trace_boosting(spark, trades, new_folder(spark, "boosting"))
+    trades, models_dir = tape_and_models_dir(spark, data_dir)
+    return trace_boosting(spark, trades, new_folder(spark, "boosting"), models_dir)
+
+
+def boosted_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of each horizon's boosted trees, with the sums that its value follows from."""
+    trades, models_dir = tape_and_models_dir(spark, data_dir)
+    return export_boosted_models(spark, trades, new_folder(spark, "boosted-export"), models_dir)
 
 
 def random_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +119,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.load_or_train(*tape_and_models_dir(spark, data_dir)).importance(spark)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the 48 inputs has moved from its training distribution on later dates."""
+    return feature_drift(split_features(read_table(spark, data_dir, "trades")))
+
+
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's trades scored at horizon 30 by a model retrained on all earlier weeks."""
     return adversity.walk_forward_scores(read_table(spark, data_dir, "trades"), LONGEST_HORIZON)
@@ -132,6 +148,12 @@ def trade_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(spark, read_table(spark, data_dir, "trades"), new_folder(spark, "study"))
 
 
+def recovered_tape_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and quoting results per split, once loosely timed trades have rejoined the tape."""
+    trades = read_table(spark, data_dir, "trades")
+    return study_recovered_tape(spark, trades, new_folder(spark, "recovered-study"))
+
+
 def _single_model_scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     table = labelled_features(read_table(spark, data_dir, "trades"), [TRAIN])
     keep = ["trade_id", "split"]

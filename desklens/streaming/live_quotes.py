@@ -13,13 +13,14 @@ from desklens.operators.quoting.inputs import (
     with_return,
 )
 from desklens.operators.quoting.states import skewed_quotes
-from desklens.operators.scale.series import SERIES_KEYS, SERIES_ORDER
+from desklens.operators.scale.series import SERIES_KEYS
 from desklens.sources.filesystem import child
 from desklens.sources.versioned import KeyedTable
 from desklens.sources.workspace import cached
 from desklens.streaming.runner import StreamingJob
 
-_TAIL_FIELDS = (*SERIES_ORDER, "m0", "alpha")
+_ORDER = ("seconds", "trade_id")
+_TAIL_FIELDS = (*_ORDER, "m0", "alpha")
 _SCHEMA = (
     "instrument string, trade_day date, trades bigint, last_trade_id bigint, inventory double,"
     " sigma double, alpha double, delta_bid double, delta_ask double,"
@@ -69,10 +70,10 @@ class LiveQuotes(StreamingJob):
 
 def _tails(trades: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES_KEYS)
-    age = F.row_number().over(series.orderBy(*map(F.desc, SERIES_ORDER)))
+    age = F.row_number().over(series.orderBy(*map(F.desc, _ORDER)))
     latest = trades.withColumn("age", age).where(F.col("age") <= SIGMA_TRADES + 1)
     return (
-        with_return(latest, series.orderBy(*SERIES_ORDER))
+        with_return(latest, series.orderBy(*_ORDER))
         .groupBy(*SERIES_KEYS)
         .agg(
             F.min_by("trade_id", "age").alias("last_trade_id"),

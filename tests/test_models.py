@@ -20,32 +20,26 @@ from desklens.functions.markouts import HORIZONS, LATER_MIDS
 from desklens.operators.flow.features import MARKET
 from desklens.operators.flow.splits import TEXT_ORDER, TRAIN, only, split_trades
 from desklens.operators.flow.tape import timed_trades
-from desklens.operators.models import adversity, trees
+from desklens.operators.models import adversity
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.ensembles import ForestLearner
+from desklens.operators.models.examples import FIT_BYTES_SETTING, Examples, TreeSettings
 from desklens.operators.models.inputs import NUMERIC_FEATURES, Encoder
 from desklens.operators.models.metrics import decile_report, log_loss
-from desklens.operators.models.trees import (
-    BOOSTED,
-    KINDS,
-    RANDOM,
-    Examples,
-    TreeSettings,
-    best_round,
-    predict,
-    rounds_to_fit,
-    within_patience,
-)
+from desklens.operators.models.trees import KINDS, RANDOM, Classifier, predict
 from desklens.operators.quoting.backtest import compare_strategies
 from desklens.plans import modelling, study
 from desklens.plans.backtesting import backtest_strategies, backtest_with_model
+from desklens.plans.boosted_models import export_boosted_models, trace_boosting
 from desklens.plans.file_scoring import score_trade_files
-from desklens.plans.model_audits import audit_date_splits, trace_boosting
+from desklens.plans.model_audits import audit_date_splits
 from desklens.queries import features_sql
 from desklens.queries import models as queries
+from desklens.session import session_settings
 from desklens.sources.tables import read_table
 from desklens.sources.trade_files import HEADER_NAMES
 from desklens.streaming.decisions import RequestScoring
+from tests.model_support import mean_log_loss, model_inputs, replay_trees
 from tests.streaming_support import run_with_a_crash
 from tests.support import (
     Stop,
@@ -247,14 +241,16 @@ def test_walk_forward_learns_from_earlier_weeks_only(spark, awkward_tables):
 
 def test_the_feature_vector_holds_the_imputed_features(spark, awkward_tables, folder):
     table = labelled_features(read_table(spark, awkward_tables, "trades"))
-    encoder = Encoder.fit(only(table, TRAIN), folder)
+    clients = ["", "A ", "Big", 'x,"y"', "\U0001f600"]
+    encoder = Encoder.fit(only(table, TRAIN), folder).with_indicators_of(clients, folder)
     encoded = encoder.with_vectors(encoder.prepare(table), [10])
     vectors = dict(encoded.select("trade_id", "features_10").collect())
     matrix = Encoder.load(spark, folder).filler.matrix(table).where("tau = 10").collect()
     assert len(NUMERIC_FEATURES) == 47
     for row in matrix:
         expected = [row[name] or 0.0 for name in NUMERIC_FEATURES]
-        assert vectors[row.trade_id].toArray()[:47].tolist() == expected
+        expected += [row.client == client for client in clients]
+        assert vectors[row.trade_id].toArray().tolist() == expected
 
 
 def test_walk_forward_beats_the_share_of_the_earlier_weeks(spark, tables):
@@ -271,10 +267,10 @@ def test_walk_forward_beats_the_share_of_the_earlier_weeks(spark, tables):
     )
 
 
-def test_a_large_tape_gets_one_forest_with_a_column_per_client_and_a_bounded_fit(spark, folder):
+def test_twenty_thousand_clients_get_one_bounded_fit_sized_by_its_inputs(spark, folder):
     fields = {
         "trade_id": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(24_999))),
-        "client": F.expr("string(trade_id % 700)"),
+        "client": F.expr("if(trade_id % 5 = 0, 'big ' || trade_id % 3, string(trade_id))"),
         "instrument": F.expr("string(trade_id % 11)"),
         "trade_date": F.expr("concat('0', 5 + trade_id div 5000, '-01-2026')"),
         "m5": F.expr("99D + trade_id % 2 * 2"),
@@ -283,59 +279,54 @@ def test_a_large_tape_gets_one_forest_with_a_column_per_client_and_a_bounded_fit
     for name, value in fields.items():
         trades = trades.withColumn(name, value)
     table = labelled_features(trades)
-    encoder = Encoder.fit(table, folder)
-    examples = Examples.draw(table, encoder, replace(FEW_TREES, max_train_rows=23_000))
+    examples = Examples.draw(table, folder, replace(FEW_TREES, max_train_rows=23_000))
     with patch.object(ForestLearner, "fit", autospec=True, side_effect=ForestLearner.fit) as fit:
-        forest = examples.fit(5, RANDOM)
+        forest = Classifier.fit(examples, 5, RANDOM, folder)
 
     ((_, fitted), _), *other_fits = fit.call_args_list
-    assert (fitted.count(), other_fits, forest.model.numFeatures) == (23_000, [], 47 + 700)
+    assert (fitted.count(), other_fits, fitted.rdd.getNumPartitions()) == (23_000, [], 2)
+    encoder = examples.encoder
+    assert (encoder.clients.width, encoder.indicators) == (20_003, ["big 0", "big 1", "big 2"])
     per_date = examples.rows.groupBy("trade_day").count().collect()
     assert [count for _, count in per_date] == approx([4600] * 5, rel=0.02)
-    firsts = encoder.with_vectors(encoder.prepare(table.where("trade_id < 700")), [5]).collect()
-    indicators = [row.features_5.toArray()[47:].nonzero()[0].tolist() for row in firsts]
-    assert sorted(indicators) == [[place] for place in range(700)]
-    scores = predict(table, encoder, {"p": forest}, ["trade_id"]).dropna()
-    assert scores.count() == 25_000
-
-
-def test_patience_runs_out_only_after_so_many_rounds_without_a_record():
-    losses = [5, 6, 4, 4, 7, 6, 1]
-    assert within_patience(losses, 3) == losses[:6] and best_round(losses[:6]) == 3
-    assert within_patience(losses, 4) == losses
-
+    assert predict(table, encoder, {"p": forest}, ["trade_id"]).dropna().count() == 25_000
+    for fits in (0.1, 3.5):
+        per_core = int(fits * examples.fit_bytes / spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {FIT_BYTES_SETTING: str(per_core)}):
+            assert examples.fits_at_once == max(1, int(fits))
 
-def test_a_fit_that_would_come_near_the_limit_runs_to_it():
-    assert [rounds_to_fit(needed, 450) for needed in (30, 90, 210, 450)] == [60, 180, 450, 450]
 
-
-def test_boosting_keeps_the_round_that_is_best_on_the_holdout(spark, tables, folder):
-    train = only(labelled_features(read_table(spark, tables, "trades")), TRAIN)
-    examples = Examples.draw(train, Encoder.fit(train, folder), TreeSettings())
-    with patch.object(trees, "within_patience", wraps=within_patience) as judge:
-        kept = examples.fit(15, BOOSTED)
-    losses = within_patience(*judge.call_args.args)
-    best = 1 + losses.index(min(losses))
-    assert len(kept.model.treeWeights) == best == len(losses) - 30 > 1
-
-    held_out = train.join(examples.rows.where("held_out"), "trade_id", "semi")
-    label = F.col("adverse_15").alias("adverse")
-    scores = predict(held_out, examples.encoder, {"p": kept}, [label])
-    count, loss = scores.agg(F.count("*"), log_loss(F.col("p"))).first()
-    assert (count, loss) == (math.ceil(0.15 * train.count()), approx(min(losses)))
+def test_the_exported_trees_are_the_trained_candidates_and_beat_their_start(
+    spark, tables, trained, folder
+):
+    trades, models_dir = queries.tape_and_models_dir(spark, tables)
+    with patch.object(ForestLearner, "fit", side_effect=Stop):
+        nodes = export_boosted_models(spark, trades, folder, models_dir).toPandas()
+        trace = trace_boosting(spark, trades, folder, models_dir).toPandas()
+    held_out = {row.trade_id for row in spark.read.parquet(f"{folder}/held_out_trades").collect()}
+    assert len(held_out) == math.ceil(0.15 * trace.train_trades[0])
+
+    candidates = _report(trained, "model_selection")[::2]
+    for (tau, inputs), candidate in zip(model_inputs(tables).groupby("tau"), candidates):
+        own, rounds = nodes[nodes.tau == tau], trace[trace.tau == tau].set_index("round_no")
+        assert own.round_no.max() == rounds.holdout_log_loss.idxmin() == len(rounds) - 30 > 20
+        inputs = inputs.assign(p=replay_trees(own, inputs, held_out, TreeSettings()))
+        validation, test = (inputs[inputs.split == split] for split in ("validation", "test"))
+        loss = mean_log_loss(validation.adverse, validation.p)
+        assert loss == approx(float(candidate["val_log_loss"]), abs=1e-5)
+        start = 1 / (1 + math.exp(-own.base_margin.iloc[0]))
+        assert mean_log_loss(test.adverse, test.p) < mean_log_loss(test.adverse, start)
 
 
-def test_the_boosting_trace_ends_where_patience_does(spark, awkward_tables, folder):
-    settings = replace(FEW_TREES, max_rounds=9, patience=2)
-    rounds = trace_boosting(spark, read_table(spark, awkward_tables, "trades"), folder, settings)
-    for tau in HORIZONS:
-        rows = sorted(rounds.where(F.col("tau") == tau).collect())
-        (best,) = (row for row in rows if row.best)
-        assert best == min(rows, key=lambda row: row.holdout_log_loss)
-        assert [row.round_no for row in rows] == list(range(1, min(best.round_no + 2, 9) + 1))
-        assert rows[-1].fit_log_loss < rows[0].fit_log_loss
-    held_out = spark.read.parquet(f"{folder}/held_out_trades").count()
-    assert held_out == math.ceil(0.15 * best.train_trades)
+@pytest.mark.usefixtures("trained")
+def test_scoring_all_horizons_exchanges_the_tape_once(spark, tables):
+    trades, models_dir = queries.tape_and_models_dir(spark, tables)
+    models, table = AdversityModels.load(spark, models_dir), labelled_features(trades)
+    with patch.object(adversity, "materialize", wraps=adversity.materialize) as store:
+        scores = models.score_trades(table)
+    plans = [physical_plan(rows) for rows in (scores, *(c.args[0] for c in store.call_args_list))]
+    assert [plan.count(" Exchange ") for plan in plans] == [0, 1]
+    assert "Join" not in plans[0]
 
 
 def test_deciles_follow_exact_ranks_with_ties_by_trade_id(spark):
@@ -394,18 +385,30 @@ def test_a_dropped_file_is_scored_like_the_same_trades_on_the_tape(
     (tmp_path / "X").mkdir()
     for name in ("sent.csv", "resent.csv"):
         with open(tmp_path / "X" / name, "w", newline="", encoding="utf-8") as text:
-            lines = ([row[column] for column in HEADER_NAMES.values()] for row in series)
-            csv.writer(text).writerows([HEADER_NAMES, *lines])
-    decisions = score_trade_files(spark, str(tmp_path / "X"), trades, folder, models_dir).collect()
+            lines = [[row[column] for column in HEADER_NAMES.values()] for row in series]
+            newcomer = [lines[0][0], "23:59:59", "never seen", *lines[0][3:]]
+            csv.writer(text).writerows([HEADER_NAMES, *lines, newcomer])
+    for _ in range(2):
+        score_trade_files(spark, str(tmp_path / "X"), trades, folder, models_dir)
+    decisions = spark.read.parquet(f"{folder}/decisions").collect()
 
     on_tape = records(spark.read.parquet(f"{trained}/probabilities"), "trade_id", "tau")
     report = _report(trained, "client_thresholds")
     thetas = {(row["client"], int(row["tau"])): float(row["theta_star"]) for row in report}
-    assert len(decisions) == 6 * len(series)
+    validation = [row for row in on_tape.values() if row.split == "validation"]
+
+    def shared_theta(tau: int) -> float:
+        own = [(row.probability, row.pnl or 0.0) for row in validation if row.tau == tau]
+        grid = (step * 0.01 for step in range(101))
+        return max(grid, key=lambda theta: round(sum(pnl for p, pnl in own if p <= theta), 6))
+
+    shared = {tau: shared_theta(tau) for tau in HORIZONS}
+    assert len(decisions) == 6 * (len(series) + 1)
     for row in decisions:
-        assert row.probability == on_tape[series[row.line_no - 2].trade_id, row.tau].probability
+        if row.client != "never seen":
+            assert row.probability == on_tape[series[row.line_no - 2].trade_id, row.tau].probability
         assert (row.rule == "client") == ((row.client, row.tau) in thetas)
-        assert row.theta == thetas.get((row.client, row.tau), row.theta)
+        assert row.theta == thetas.get((row.client, row.tau), shared[row.tau])
         assert row.externalized == (row.probability > row.theta)
     assert len(_report(folder, "file_scoring")) == 6
 
@@ -421,7 +424,7 @@ def test_the_split_audit_trains_each_date_order_apart(spark, awkward_tables, fol
     assert rows["text", "test"][2:5] == (len(tested), sum(day in tested for day in days), overtaken)
     assert overtaken > 0 == rows["calendar", "test"].lookahead_trades
     assert rows["text", "train"].baseline_log_loss != rows["calendar", "train"].baseline_log_loss
-    assert len(list(Path(folder, "models").iterdir())) == 2
+    assert len(list(Path(folder, "models").glob("generation-*"))) == 2
     summary = records(backtest_strategies(spark, trades, folder, date_order=TEXT_ORDER), "strategy")
     assert rows["text", "test"].quote_score == approx(summary["inventory_skew"].sharpe_like_score)
 
@@ -435,7 +438,7 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, awkward_
 
     summary = records(study.run_study(spark, trades, folder, FEW_TREES), "report")
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
-    assert len(list(Path(folder, "models").iterdir())) == 1
+    assert len(list(Path(folder, "models").glob("generation-*"))) == 1
     clients, tuned = (
         rows.agg(F.count_distinct("client")).first()[0]
         for rows in (trades, split_trades(trades, "validation"))
