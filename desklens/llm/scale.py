@@ -26,6 +26,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("hash"))
 
 
+def with_fields(rows: DataFrame, struct: str, *names: str) -> DataFrame:
+    """The fields of a struct of a caller's columns, with the named columns added or in place."""
+    row = F.col(struct)
+    for name in names:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias(struct)).select(f"{struct}.*")
+
+
 def attach(facts: DataFrame, table: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
     """Left-join ``facts`` to a stored table with one row per key, without piling up a hot key.
 

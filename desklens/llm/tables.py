@@ -6,6 +6,8 @@ from desklens.sources.tables import Source, conform, table_path
 
 REQUIRED_COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string"},
+    "sourced_documents": {"text": "string", "lang": "string", "source": "string"},
+    "benchmark": {"text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "page_urls": {"page_id": "bigint", "url": "string"},
