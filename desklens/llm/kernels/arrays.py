@@ -44,3 +44,18 @@ def slices_by_size(
     starts = offsets_of(pc.binary_length(values).to_numpy() + overhead)[:-1]
     _, firsts, counts = np.unique(starts // size, return_index=True, return_counts=True)
     return map(values.slice, firsts, counts)
+
+
+def split_runs(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | bool = False
+) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The runs of bytes that are ``inside``, and each text's offset among them.
+
+    A run also ends with its text, and between any two neighbouring bytes that ``cuts`` marks.
+    """
+    begins, firsts = inside.copy(), offsets[offsets < len(data)]
+    begins[1:] &= ~inside[:-1] | cuts
+    begins[firsts] = inside[firsts]
+    kept = data[inside]
+    runs = cut_bytes(kept, np.append(np.flatnonzero(begins[inside]), len(kept)))
+    return runs, np.searchsorted(np.flatnonzero(begins), offsets)
