@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm import bpe, warc
+from desklens.llm.best_fit import DEFAULT_WORD_TOKENIZER, cut_documents, place_pieces
+from desklens.llm.divergence import DivergenceSettings, audit_sources
+from desklens.llm.importance import DrawSettings, ImportanceModel
 from desklens.llm.kernels.bags import NearDuplicateSettings
 from desklens.llm.kernels.graphs import GraphSettings
+from desklens.llm.kernels.ngrams import NgramSettings
 from desklens.llm.kernels.windows import PackingSettings
+from desklens.llm.kernels.word_tokens import PieceSettings
 from desklens.llm.line_templates import TemplateSettings, drop_recurring_lines
 from desklens.llm.near_duplicates import near_duplicate_classes
 from desklens.llm.neighbours import GraphIndex
@@ -154,11 +159,51 @@ def pack_sequences(
     vocabulary = bpe.read_tokenizer(tokenizer or bpe.tokenizer_file(bpe.DEFAULT_TOKENIZER))
     docs = open_corpus_table(spark, documents, "documents")
     pieces = pack_documents(docs, vocabulary, PackingSettings(window, end_id))
-    pieces = write_new_table(pieces, child(output_dir, "pieces"))
-    write_new_table(assemble_sequences(pieces, window), child(output_dir, "sequences"))
-    sequences, tokens = F.count_distinct("sequence_id"), F.sum("length")
-    filled = F.try_divide(tokens, window * sequences).alias("filled")
-    return pieces.agg(sequences.alias("sequences"), tokens.alias("tokens"), filled)
+    return _write_sequences(pieces, output_dir, window)
+
+
+def pack_whole_documents(
+    spark: SparkSession,
+    documents: Source,
+    output_dir: str,
+    tokenizer: str | None = None,
+    window: int = PieceSettings.window,
+    end_id: int = PieceSettings.end_id,
+) -> DataFrame:
+    """As ``pack-sequences``, in any order and cutting only the documents that exceed a window."""
+    docs, settings = open_corpus_table(spark, documents, "documents"), PieceSettings(window, end_id)
+    pieces = cut_documents(docs, tokenizer or bpe.tokenizer_file(DEFAULT_WORD_TOKENIZER), settings)
+    return _write_sequences(place_pieces(pieces, settings), output_dir, window)
+
+
+def resample_documents(
+    spark: SparkSession,
+    documents: Source,
+    target: Source,
+    output_dir: str,
+    percent: int = DrawSettings.percent,
+    longest_ngram: int = NgramSettings.longest,
+    seed: int = DrawSettings.seed,
+) -> DataFrame:
+    """Write ``drawn_documents``: a share of the documents, drawn to resemble the target texts."""
+    docs = open_corpus_table(spark, documents, "documents")
+    wanted = open_corpus_table(spark, target, "benchmark")
+    model = ImportanceModel.fit(docs, wanted, NgramSettings(longest_ngram))
+    drawn = model.resample(docs, DrawSettings(percent, seed=seed)).dropna(subset="rank")
+    return write_new_table(drawn, child(output_dir, "drawn_documents"))
+
+
+def compare_sources(
+    spark: SparkSession,
+    documents: Source,
+    output_dir: str,
+    min_documents: int = DivergenceSettings.min_documents,
+    top_terms: int = DivergenceSettings.top_terms,
+) -> DataFrame:
+    """Write ``source_divergence``: how the sources of each language differ, and in which terms."""
+    docs = open_corpus_table(spark, documents, "sourced_documents")
+    audit = audit_sources(docs, DivergenceSettings(min_documents, top_terms))
+    return write_new_table(audit, child(output_dir, "source_divergence"))
 
 
 def shard_documents(
@@ -177,6 +222,14 @@ def normalise_archives(spark: SparkSession, archives: str, output_dir: str) -> D
     return write_new_table(report, child(output_dir, "archive_report"))
 
 
+def _write_sequences(pieces: DataFrame, output_dir: str, window: int) -> DataFrame:
+    pieces = write_new_table(pieces, child(output_dir, "pieces"))
+    write_new_table(assemble_sequences(pieces, window), child(output_dir, "sequences"))
+    sequences, tokens = F.count_distinct("sequence_id"), F.sum("length")
+    filled = F.try_divide(tokens, window * sequences).alias("filled")
+    return pieces.agg(sequences.alias("sequences"), tokens.alias("tokens"), filled)
+
+
 JOBS = (
     audit_quality,
     remove_boilerplate,
@@ -188,6 +241,9 @@ JOBS = (
     measure_recall,
     tokenize,
     pack_sequences,
+    pack_whole_documents,
+    resample_documents,
+    compare_sources,
     shard_documents,
     normalise_archives,
 )

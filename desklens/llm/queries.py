@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm import bpe, warc
+from desklens.llm.best_fit import DEFAULT_WORD_TOKENIZER, cut_documents, place_pieces
+from desklens.llm.divergence import audit_sources
+from desklens.llm.importance import ImportanceModel
 from desklens.llm.line_templates import drop_recurring_lines
 from desklens.llm.near_duplicates import near_duplicate_classes
 from desklens.llm.neighbours import GraphIndex
@@ -136,3 +139,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure_bits",
         "policy_version",
     )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How like the benchmark texts each document is, and its rank in a draw of one in ten."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = ImportanceModel.fit(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return model.resample(docs, keep=[]).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies, cut only if it must be, in sequences of 4,096 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_documents(docs, bpe.tokenizer_file(DEFAULT_WORD_TOKENIZER))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and which words."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))

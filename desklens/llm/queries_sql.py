@@ -1,5 +1,7 @@
 """The corpus queries that DuckDB SQL can restate."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from desklens.llm.quality import RULE_BITS, RULES, STANDARD_POLICY
 
 WARC_ROUND_TRIP = """
@@ -60,3 +62,43 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failure_bits, {STANDARD_POLICY.version} AS policy_version
 FROM ledger
 """
+
+_LOWER_CASED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           regexp_extract_all({_LOWER_CASED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), occurrences AS (
+    SELECT row_id, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT row_id) >= 3
+), counts AS (
+    SELECT lang, source, term, count(row_id)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN occurrences USING (lang, source, term) GROUP BY ALL
+), groups AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), langs AS (
+    SELECT lang, term,
+           1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), pairs AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM groups a JOIN groups b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+    LEFT JOIN pairs USING (lang, source, item) WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM groups JOIN langs USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""

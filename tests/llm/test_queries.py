@@ -21,6 +21,7 @@ from tests.support import arrow_table, assert_same_rows, physical_plan
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
@@ -45,7 +46,9 @@ def empty_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.warc_round_trip])
+@pytest.mark.parametrize(
+    "query", [queries.quality_verdicts, queries.warc_round_trip, queries.source_divergence]
+)
 def test_a_query_equals_its_restatement_in_sql(spark, tables, query):
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -91,6 +94,12 @@ def test_built_in_operators_plan_no_python_and_accept_empty_tables(spark, empty_
         queries.nearest_neighbours,
         queries.bpe_round_trip,
         queries.warc_round_trip,
+        queries.near_duplicates,
+        queries.secret_findings,
+        queries.packed_sequences,
+        queries.importance_resampling,
+        queries.best_fit_sequences,
+        queries.source_divergence,
         corpus_pipeline.run,
     ],
 )
