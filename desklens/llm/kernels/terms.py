@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from desklens.llm.kernels.arrays import as_bytes, flat_bytes, slices_by_size, split_runs
 from desklens.llm.kernels.transducers import Transducer
 
-_SLICE_BYTES = 4 << 20
-_HELD_COUNTS = 2_000_000
+_SLICE_BYTES = 1 << 20
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # A term is a run of ASCII letters and of characters beyond ASCII.
 _IN_TERM = np.array([byte >= 0x80 or bytes([byte]).isalpha() for byte in range(256)])
@@ -22,41 +21,29 @@ _SEPARATOR = pa.scalar(b"\x00", pa.large_binary())
 
 
 def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of a task's documents that have each ``key``, as its ``count``."""
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        for _, keys, key_of, document_of in _occurrences(batches):
-            _, once_each, _ = _pairs(document_of, key_of)
-            yield pa.record_batch({"key": keys, "count": np.bincount(once_each)})
-
-    return _summed(counted(), ["key"])
+    """Per slice of documents, the ``count`` of those that have each ``key``."""
+    for _, keys, key_of, document_of in _occurrences(batches):
+        _, once_each, _ = _pairs(document_of, key_of)
+        yield pa.record_batch({"key": keys, "count": np.bincount(once_each)})
 
 
 def count_keys(starts: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``count`` of each ``key`` in each ``group``, with the ``first_ordinal`` of its shard."""
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        for rows, keys, key_of, document_of in _occurrences(batches):
-            group, key, count = _pairs(rows["group"].to_numpy()[document_of], key_of)
-            shard = _shard_of(starts, keys)[key]
-            place = {"first_ordinal": shard, "group": group, "key": keys.take(key)}
-            yield pa.record_batch({**place, "count": count}).filter(shard >= 0)
-
-    return _summed(counted(), ["first_ordinal", "group", "key"])
+    """Per slice, each ``group``'s ``count`` of each ``key``, and its shard's ``first_ordinal``."""
+    for rows, keys, key_of, document_of in _occurrences(batches):
+        group, key, count = _pairs(rows["group"].to_numpy()[document_of], key_of)
+        shard = _shard_of(starts, keys)[key]
+        counts = {"first_ordinal": shard, "group": group, "key": keys.take(key), "count": count}
+        yield pa.record_batch(counts).filter(shard >= 0)
 
 
 def count_ordinals(shards: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """As :func:`count_keys`, by ``ordinal`` and only for the terms that the shards accept."""
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        vocabulary = _Shards(shards)
-        for rows, keys, key_of, document_of in _occurrences(batches):
-            group, key, count = _pairs(rows["group"].to_numpy()[document_of], key_of)
-            ordinal = vocabulary.ordinals(keys)[key]
-            counts = pa.record_batch({"group": group, "ordinal": ordinal, "count": count})
-            yield counts.filter(ordinal >= 0)
-
-    return _summed(counted(), ["group", "ordinal"])
+    vocabulary = _Shards(shards)
+    for rows, keys, key_of, document_of in _occurrences(batches):
+        group, key, count = _pairs(rows["group"].to_numpy()[document_of], key_of)
+        ordinal = vocabulary.ordinals(keys)[key]
+        counts = pa.record_batch({"group": group, "ordinal": ordinal, "count": count})
+        yield counts.filter(ordinal >= 0)
 
 
 def translate_keys(shard: pa.Table, counts: pa.Table) -> pa.Table:
@@ -125,16 +112,3 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs of two arrays, and how often each occurs."""
     codes, counts = np.unique(_code(first, second), return_counts=True)
     return *np.divmod(codes, 1 << 32), counts
-
-
-def _summed(counts: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
-    """Add up counts before they leave the task, as far as a fixed number of them at a time."""
-    while True:
-        held = []
-        while sum(map(len, held)) < _HELD_COUNTS and (batch := next(counts, None)) is not None:
-            held.append(batch)
-        if not held:
-            return
-        groups = pa.Table.from_batches(held).group_by(by, use_threads=False)
-        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        yield from sums.select([*by, "count"]).to_batches(1 << 16)

@@ -77,7 +77,9 @@ class Transducer:
         while len(word):
             has_ended = at == offsets[word + 1]
             wanted = state.astype(np.int64) * _LABELS + np.where(has_ended, _END, labels[at])
-            arc = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            # Searching in rising order keeps the arcs in the processor's cache.
+            arc, rising = np.empty(len(word), np.int64), np.argsort(wanted)
+            arc[rising] = np.searchsorted(keys[:-1], wanted[rising])
             has_arc, total = keys[arc] == wanted, total + outputs[arc]
             found[word[has_arc & has_ended]] = total[has_arc & has_ended]
             going = has_arc & ~has_ended

@@ -4,19 +4,22 @@ Spark sorts and numbers the kept terms. Each range of them becomes a minimal acy
 a task of its own, so no step holds the whole vocabulary unless it has been measured to be small.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from desklens.llm.kernels import tallies
 from desklens.llm.kernels import terms as kernel
 from desklens.llm.scale import measured, with_offsets
+from desklens.operators.scale.balance import task_count
 from desklens.operators.scale.lookup import Lookup
 from desklens.sources.workspace import materialize
 
-_COUNT_COLUMNS = "group long, ordinal long, count long"
-_WORD_COLUMNS = "first_ordinal long, group long, key binary, count long"
+_TERM_KEYS = "group long, ordinal long"
+_WORD_KEYS = "first_ordinal long, group long, key binary"
 _WORDS_PER_PART = 1_000_000
 
 
@@ -34,10 +37,7 @@ class TermVocabulary:
     @classmethod
     def build(cls, texts: DataFrame, min_documents: int, shard_terms: int) -> "TermVocabulary":
         """Keep the terms that stand in the ``text`` of so many rows of a ``lang``."""
-        by_task = texts.select("lang", "text").mapInArrow(
-            kernel.count_documents, "key binary, count long"
-        )
-        documents = by_task.groupBy("key").agg(F.sum("count").alias("count"))
+        documents = _totals(texts.select("lang", "text"), kernel.count_documents, "key binary")
         kept = materialize(documents.where(F.col("count") >= min_documents).select("key"))
         numbered = materialize(with_offsets(kept, ["key"], {"ordinal": F.lit(1)}))
         shards = numbered.groupBy(F.expr(f"ordinal div {shard_terms}")).applyInArrow(
@@ -59,22 +59,18 @@ class TermVocabulary:
         range is then known to all.
         """
         count = self._count_in_place if self.shards.fits_broadcast else self._count_at_shards
-        by_task = count(texts.select("group", "lang", "text"))
-        return by_task.groupBy("group", "ordinal").agg(F.sum("count").alias("count"))
+        return count(texts.select("group", "lang", "text"))
 
     def _count_in_place(self, texts: DataFrame) -> DataFrame:
         ordered = self.shards.rows.toArrow().sort_by("first_ordinal")
         shards = texts.sparkSession.sparkContext.broadcast(ordered)
         count = kernel.count_ordinals
-        return texts.mapInArrow(lambda batches: count(shards.value, batches), _COUNT_COLUMNS)
+        return _totals(texts, lambda batches: count(shards.value, batches), _TERM_KEYS)
 
     def _count_at_shards(self, texts: DataFrame) -> DataFrame:
         shards = self.shards.rows
         starts = shards.drop("arcs").toArrow().sort_by("first_ordinal")
-        words = texts.mapInArrow(partial(kernel.count_keys, starts), _WORD_COLUMNS)
-        # Summed first, so that a word that every task has met reaches its shard once per group.
-        words = words.groupBy("first_ordinal", "group", "key").agg(F.sum("count").alias("count"))
-        words = materialize(words)
+        words = materialize(_totals(texts, partial(kernel.count_keys, starts), _WORD_KEYS))
 
         # A range that very many words fall in is worked on in parts, each with its transducer.
         parts = F.ceil(F.count("*") / _WORDS_PER_PART).alias("parts")
@@ -86,4 +82,19 @@ class TermVocabulary:
 
         copied = in_parts(shards, "explode(sequence(0L, parts - 1))")
         meetings = copied.cogroup(in_parts(words, "pmod(xxhash64(group, key), parts)"))
-        return meetings.applyInArrow(kernel.translate_keys, _COUNT_COLUMNS)
+        return meetings.applyInArrow(kernel.translate_keys, f"{_TERM_KEYS}, count long")
+
+
+def _totals(texts: DataFrame, count: Callable, keys: str) -> DataFrame:
+    """Sum by ``keys`` what ``count`` finds in each task's texts.
+
+    Most words are rare, so a task has nearly half as many counts as it has words. They cross the
+    shuffle as arrays and are merged as such, which leaves Spark's aggregation a fraction as rows.
+    """
+    buckets, columns, bundle = task_count(texts.sparkSession), f"{keys}, count long", tallies.bundle
+    bundles = texts.mapInArrow(
+        lambda batches: bundle(buckets, count(batches)),
+        f"bucket int, entries array<struct<{columns}>>",
+    )
+    merged = bundles.repartitionById(buckets, "bucket").mapInArrow(tallies.merge, columns)
+    return merged.groupBy(*merged.columns[:-1]).agg(F.sum("count").alias("count"))

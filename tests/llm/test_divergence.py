@@ -81,6 +81,7 @@ def test_a_transducer_is_minimal_and_maps_words_to_their_ordinals(vocabulary, ot
 @pytest.mark.parametrize("broadcast_bytes, tile_sources", [("10m", 128), ("-1", 3)])
 def test_odd_rows_equal_the_dense_tables(spark, monkeypatch, broadcast_bytes, tile_sources):
     monkeypatch.setattr(vocabulary, "_WORDS_PER_PART", 40)
+    monkeypatch.setattr(vocabulary.tallies, "_HELD_COUNTS", 30)
     rows = _odd_rows()
     docs = with_clashing_columns(frame(spark, COLUMNS, rows))
     small = DivergenceSettings(3, 3, shard_terms=25, block_terms=16, tile_sources=tile_sources)
