@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from desklens.llm.kernels.gaps import place_batches
-from desklens.llm.kernels.word_tokens import PieceSettings, cut_batches
+from desklens.llm.kernels.word_tokens import PieceSettings, cut_batches, word_end_rules
 from desklens.llm.scale import with_fields
 from desklens.operators.scale.balance import find_hot_groups
 from desklens.sources.workspace import materialize
@@ -38,7 +38,8 @@ def cut_documents(
     encoded whole, in about 15 times its size. Nothing is shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    cut = partial(cut_batches, Path(tokenizer).read_text(encoding="utf-8"), settings)
+    saved = Path(tokenizer).read_text(encoding="utf-8")
+    cut = partial(cut_batches, saved, word_end_rules(saved), settings)
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, piece int, start long, length long, token_ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

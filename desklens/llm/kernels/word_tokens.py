@@ -1,10 +1,12 @@
 """Tokenizing texts with the ``tokenizers`` library, and cutting their ids into pieces."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from desklens.llm.kernels.arrays import (
@@ -16,16 +18,19 @@ from desklens.llm.kernels.arrays import (
     slices_by_size,
     split_runs,
 )
+from desklens.llm.kernels.merges import MergeRules, merge_pieces, pair_key
 from desklens.llm.kernels.tokens import TOKEN_ID
 
 _SLICE_BYTES = 1 << 20
 _REMEMBERED_BYTES = 96 << 20
 # What Python needs to remember a word, beyond its bytes and its ids.
 _ENTRY_BYTES = 120
-_WORDS_PER_CALL = 1024
+_BYTES_PER_CALL = 1 << 13
 _IS_VISIBLE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = " It's  two\twords,\r\nI'LL say:\x0bA1 b2-c_d\x0c(naïve)... "
+# Words of Latin-1 letters alone, as UTF-8. Normalising such a word only lower-cases it.
+_PLAIN_WORD = r"^(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+_PROBE = " It's  two\twords,\r\nI'LL say:\x0bA1 b2-c_d\x0c(naïve)... Éa Straße camelCase "
 
 
 @dataclass(frozen=True)
@@ -41,19 +46,19 @@ class WordEncoder:
     """Gives the library's ids, with special tokens taken as ordinary text.
 
     A vocabulary that marks word ends and drops white space encodes each word alike wherever it
-    stands. The library then sees a word once per task, and the texts are assembled as arrays,
-    which is about ten times faster. With any other tokenizer it is given the whole texts.
+    stands. Given its ``rules``, a task encodes each word once, merges the plain ones as arrays and
+    leaves only the others to the library, which is over ten times faster. Without them, or if that
+    way fails on a probe text, the library is given the whole texts.
     """
 
-    def __init__(self, saved: str):
-        self._tokenizer = Tokenizer.from_str(saved)
+    def __init__(self, saved: str, rules: MergeRules | None):
+        self._tokenizer, self._rules = Tokenizer.from_str(saved), rules
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known, self._known_bytes = {}, 0
         probe = as_bytes(pa.array([_PROBE]))
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_ends and np.array_equal(self._words(probe)[0], self._whole(probe)[0])
+        self._by_word = bool(rules) and np.array_equal(self._words(probe)[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and each text's offset among them."""
@@ -78,27 +83,58 @@ class WordEncoder:
     def _packed_ids(self, words: np.ndarray) -> list[bytes]:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
+        unknown = pa.array([word for word in words if word not in self._known], pa.large_binary())
+        is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD)
+        self._learn(unknown.filter(is_plain), self._merge)
+        for others in slices_by_size(unknown.filter(pc.invert(is_plain)), _BYTES_PER_CALL):
+            self._learn(others, self._ask_library)
         return list(map(self._known.get, words))
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _learn(self, words: pa.LargeBinaryArray, encode: Callable) -> None:
+        packed = cut_bytes(*encode(words))
+        self._known.update(zip(*(each.to_numpy(zero_copy_only=False) for each in (words, packed))))
+        self._known_bytes += packed.nbytes + words.nbytes + _ENTRY_BYTES * len(words)
+
+    def _merge(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(as_bytes(pc.utf8_lower(words.cast(pa.large_string()))))
+        symbols = data.astype(np.int16)
+        symbols[offsets[1:] - 1] += 256
+        ids, edges = merge_pieces(symbols, offsets, self._rules)
+        return ids.astype(TOKEN_ID), edges
+
+    def _ask_library(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [word.decode(errors="replace") for word in words.to_pylist()]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed = cut_bytes(np.array(encoding.ids, TOKEN_ID), edges)
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False)))
-        self._known_bytes += packed.nbytes + sum(map(len, words)) + _ENTRY_BYTES * len(words)
+        return np.array(encoding.ids, TOKEN_ID), edges
+
+
+def word_end_rules(saved: str) -> MergeRules | None:
+    """The merges of a byte-level vocabulary with word ends; None for any other kind.
+
+    They know 512 symbols: each byte inside a word, and then each byte at the end of one.
+    """
+    model = json.loads(saved)["model"]
+    ids, suffix = model["vocab"], model.get("end_of_word_suffix")
+    # A visible Latin-1 byte is written as itself, and the others as code points from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    signs = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+    symbols = [sign + end for end in ("", suffix or "") for sign in signs]
+    if not suffix or model.get("ignore_merges") or not all(symbol in ids for symbol in symbols):
+        return None
+    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    pairs, made = np.array([(pair_key(ids[a], ids[b]), ids[a + b]) for a, b in merges]).T.copy()
+    symbol_ids = np.array([ids[symbol] for symbol in symbols], np.int32)
+    return MergeRules(symbol_ids, pairs, np.arange(len(pairs)), made)
 
 
 def cut_batches(
-    saved: str, settings: PieceSettings, batches: Iterator[pa.RecordBatch]
+    saved: str, rules: MergeRules | None, settings: PieceSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each ``id`` and ``text`` by the document's pieces."""
     encoder, window = None, settings.window
     for batch in batches:
-        encoder, done = encoder or WordEncoder(saved), 0
+        encoder, done = encoder or WordEncoder(saved, rules), 0
         for texts in slices_by_size(as_bytes(batch["text"]), _SLICE_BYTES):
             ids, offsets = encoder.encode(texts)
             ended, sizes = np.insert(ids, offsets[1:], settings.end_id), np.diff(offsets) + 1

@@ -16,7 +16,7 @@ from desklens.llm.best_fit import DEFAULT_WORD_TOKENIZER, cut_documents, place_p
 from desklens.llm.kernels import word_tokens
 from desklens.llm.kernels.arrays import as_bytes
 from desklens.llm.kernels.gaps import OpenSequences
-from desklens.llm.kernels.word_tokens import PieceSettings, WordEncoder
+from desklens.llm.kernels.word_tokens import PieceSettings, WordEncoder, word_end_rules
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame
 
@@ -51,9 +51,12 @@ def _sequences(placed: list, window: int) -> int:
 
 def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(word_tokens, "_REMEMBERED_BYTES", 20_000)
-    encoder = WordEncoder(bpe.tokenizer_file(DEFAULT_WORD_TOKENIZER).read_text())
-    ids_of = _ids(DEFAULT_WORD_TOKENIZER)
+    saved = bpe.tokenizer_file(DEFAULT_WORD_TOKENIZER).read_text()
+    encoder, ids_of = WordEncoder(saved, word_end_rules(saved)), _ids(DEFAULT_WORD_TOKENIZER)
     assert encoder._by_word
+    every_token = " ".join(Tokenizer.from_str(saved).get_vocab()).replace("</w>", "")
+    for text in (every_token, " ".join(f"{chr(n)} a{chr(n) * 5}" for n in range(0x250))):
+        assert encoder.encode(as_bytes(pa.array([text])))[0].tolist() == ids_of(text)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.text() | st.lists(st.sampled_from(EDGY)).map("".join), min_size=1))
