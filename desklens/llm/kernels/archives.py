@@ -157,8 +157,8 @@ def _deflate_record(stream: BinaryIO, level: int) -> tuple[dict[str, str], bytes
         raise ValueError("a record does not begin with a WARC version")
     head = bytearray(line)
     while line not in (b"\r\n", b"\n"):
-        head += (line := stream.readline(_CHUNK_BYTES))
-        if not line or len(head) > _CHUNK_BYTES:
+        head += (line := stream.readline())
+        if not line:
             raise ValueError("a record's headers do not end")
     fields = (field.partition(":") for field in head.decode(errors="replace").split("\n"))
     headers = {name.lower(): value.strip() for name, _, value in fields}

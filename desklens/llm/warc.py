@@ -45,7 +45,8 @@ def write_archives(
     responses, and the others are revisits that refer to it and leave the payload out.
 
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and a null id is never the smallest
-    beside another. Repeated rows get a record each. Other columns are ignored.
+    beside another. Repeated rows get a record each. Other columns are ignored, and an empty table
+    gives no archive. A task holds a few hundred pages at a time, each whole.
     """
     spark = pages.sparkSession
     require_empty(spark, folder)
@@ -75,7 +76,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
 
     Returns each ``source`` with its new ``archive``, ``records``, ``bytes`` and ``error``. Records
     keep their bytes and order. A damaged file keeps the whole records before the damage, and its
-    ``error`` says what was wrong. Null paths are ignored, and repeated ones are done once.
+    ``error`` says what was wrong. Null paths are ignored, and repeated ones are done once. Headers
+    and blocks may be of any length; a task holds one record's headers and its compressed bytes.
     """
     spark = archives.sparkSession
     home = qualified(spark, folder)
@@ -101,7 +103,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         entries = spark.createDataFrame([], _INDEX_COLUMNS)
     else:
         reader = spark.read.schema(_INDEX_COLUMNS).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
-        entries = reader.json(folder, mode="FAILFAST")
+        entries = reader.option("maxStringLen", 2**31 - 1).json(folder, mode="FAILFAST")
     archive = F.concat_ws("/", F.lit(qualified(spark, folder)), "file")
     return entries.select(archive.alias("archive"), "*").drop("file")
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from desklens.llm import warc
+from desklens.llm import queries, warc
 from tests.llm.samples import ODD_TEXTS, with_clashing_columns
 from tests.support import frame
 
@@ -82,3 +82,16 @@ def test_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path,
     assert [row[3:] for row in rows if row[0] == "revisit"] == [(original, digest, b"")] * 3
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(tmp_path / "whole"))
+
+
+def test_the_query_reads_back_revisits_and_a_very_long_url(spark, tmp_path):
+    long_url, shared, small = "http://example.org/" + "é" * 1_100_000, "é" * 50, "x" * 99
+    pages = [(7, long_url, shared), (3, None, shared), (9, "a", shared), (1, "b", small)]
+    pages += [(2, "c", small), (4, "d", None)]
+    table = frame(spark, "page_id long, url string, html string", pages)
+    table.coalesce(1).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in sorted(pages):
+        payload, kind = (html or "").encode(), ("revisit", 3) if page_id > 4 else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert sorted(queries.warc_round_trip(spark, str(tmp_path)).collect()) == expected
