@@ -41,10 +41,10 @@ class UrlRule(NamedTuple):
     @classmethod
     def parse(cls, verdict: str, prefix: str) -> "UrlRule":
         """The rule for a host and an optional path, as in ``example.org/private/``."""
-        host, _, path = prefix.partition("/")
+        host, slash, path = prefix.partition("/")
         if not host or host.endswith(":"):
             raise ValueError(f"a rule begins with a host, without a scheme: {prefix!r}")
-        return cls(verdict, host.encode().lower().decode(), f"/{path}")
+        return cls(verdict, host.encode().lower().decode(), slash + path)
 
 
 class _Step(NamedTuple):
@@ -143,7 +143,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Other URLs are blocked
     if their ``block_probability`` exceeds ``threshold``. Without a ``model``, one is fitted to the
     URLs that the rules decide. A URL that is null or lacks ``://`` has an empty host and path.
-    Repeated rows and null ids get a row each, and other columns are ignored.
+    Repeated rows and null ids get a row each, other columns are ignored, and an empty table gives
+    no rows. A URL is scored whole, at one row per character.
     """
     urls = pages.select(F.col(id_col).alias("id"), text_or_empty(url_col).alias("url"))
     host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part) for part in (1, 2))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pytest import approx
 
 from desklens.llm.queries import URL_RULES
-from desklens.llm.url_filter import UrlModel, judge_urls
+from desklens.llm.url_filter import UrlModel, UrlRule, judge_urls
 from tests.llm.samples import with_clashing_columns, words
 from tests.support import frame
 
@@ -87,3 +87,10 @@ def test_the_longest_fitting_rule_decides(spark):
         wanted = expected[-1 if row.page_id is None else row.page_id]
         assert row[1 : 1 + len(wanted)] == wanted
         assert row.rule or row.verdict == ("block" if row.block_probability > 0.5 else "allow")
+
+
+def test_a_rule_of_a_host_alone_fits_the_bare_host(spark):
+    urls = ["https://spam.example", "https://a.SPAM.example?q", "https://spam.example/x"]
+    pages = frame(spark, "page_id long, url string", list(enumerate(urls)))
+    judged = judge_urls(pages, [UrlRule.parse("block", "Spam.example")]).select("rule", "verdict")
+    assert judged.collect() == [("spam.example", "block")] * 3
