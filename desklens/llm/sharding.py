@@ -38,13 +38,15 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, gapless from 0.
 
     Rows with an equal ``group`` are never parted. Groups follow each other by their smallest
-    ``order``, and a shard is a run of groups. No other such cutting has a smaller largest shard.
-    A group too large to share a shard stands alone, and the others still get even shards. A shard
-    is empty only if there are fewer groups than shards.
+    ``order``, and a shard is a run of groups. No other such cutting has a smaller largest shard,
+    and of those within the same capacity none has a larger smallest one. A group too large to share
+    a shard stands alone, and the others still get even shards. A shard is empty only if there are
+    fewer groups than shards.
 
     Null groups are one group, null orders come first, and a size that is null or below 1 counts
-    as 1. Repeated rows get a slot each. Columns named ``shard`` or ``slot`` are replaced. All
-    columns travel through the sort, so pass a manifest rather than the texts.
+    as 1. Repeated rows get a slot each, and an empty table gives no rows. Columns named ``shard``
+    or ``slot`` are replaced. All columns travel through the sort, so pass a manifest rather than
+    the texts; their length then makes no difference.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -114,7 +116,8 @@ def _first_rows(groups: DataFrame, shards: int) -> list[int]:
 
     Stretches that have not been looked into are taken to be divisible anywhere, so the capacity
     that the search finds is a lower bound. Once every cut falls on a known edge of a group, that
-    bound is attained. Until then, the stretches that were cut are probed more finely.
+    bound is attained. Until then, the stretches that were cut are probed more finely. The greedy
+    cuts leave all slack to the last shard, so they are then evened out in the same way.
     """
     last = [_Span(*row) for row in groups.orderBy(F.desc("start")).limit(shards).collect()]
     if not last:
@@ -131,10 +134,12 @@ def _first_rows(groups: DataFrame, shards: int) -> list[int]:
             key=lambda trial: len(_greedy_starts(known, trial, shards)) <= shards,
         )
         starts = _greedy_starts(known, capacity, shards)
+        if not any(_stretches_cut(known, starts)):
+            starts = _evenest_starts(known, capacity, len(last))
         unsure = set(_stretches_cut(known, starts))
 
     edges = {g.start: g.first_row for g in known} | {g.end: g.end_row for g in known[:-1]}
-    return [edges[start] for start in _use_spare_shards(starts, sorted(edges), whole.end, shards)]
+    return [edges[start] for start in starts]
 
 
 def _probed(span: _Span, probes: int) -> str:
@@ -157,30 +162,44 @@ def _greedy_starts(known: list[_Span], capacity: int, shards: int) -> list[int]:
     starts, position = [], 0
     while position < known[-1].end and len(starts) <= shards:
         starts.append(position)
-        reach = position + capacity
-        group = known[_last_begun(known, reach)]
-        if reach >= group.end:
-            position = reach
-        else:
-            position = group.start if group.start > position else group.end
+        position = _furthest_end(known, position, capacity)
     return starts
 
 
+def _last_edge(known: list[_Span], offset: int) -> int:
+    group = known[_last_begun(known, offset)]
+    return offset if offset >= group.end else group.start
+
+
+def _furthest_end(known: list[_Span], start: int, capacity: int) -> int:
+    """Where a shard ends at the latest. It takes one group even if that exceeds the capacity."""
+    end = _last_edge(known, start + capacity)
+    return end if end > start else known[_last_begun(known, start)].end
+
+
+def _evenest_starts(known: list[_Span], capacity: int, shards: int) -> list[int]:
+    """The starts of exactly so many shards within the capacity, whose smallest is largest."""
+
+    def latest_starts(least: int) -> list[int] | None:
+        """Cuts only ever move back, and only as far as a shard beside them forces them to."""
+        cuts, before = [0, *[known[-1].end] * shards], None
+        while cuts != before:
+            before = list(cuts)
+            for at in range(shards):
+                cuts[at + 1] = min(cuts[at + 1], _furthest_end(known, cuts[at], capacity))
+            for at in reversed(range(shards)):
+                if cuts[-1] < known[-1].end or cuts[at + 1] < least:
+                    return None
+                cuts[at] = min(cuts[at], _last_edge(known, cuts[at + 1] - least))
+        return cuts[:-1]
+
+    sizes = range(1, capacity + 1)
+    return latest_starts(bisect_left(sizes, True, key=lambda least: not latest_starts(least)))
+
+
 def _stretches_cut(known: list[_Span], starts: list[int]) -> Iterable[_Span]:
     for start in starts:
         at = _last_begun(known, start)
         if start > known[at].end:
             before, after = known[at], known[at + 1]
             yield _Span(before.end, after.start, before.end_row, after.first_row)
-
-
-def _use_spare_shards(starts: list[int], edges: list[int], total: int, shards: int) -> list[int]:
-    """Coarse groups can leave shards over. Each goes to the cut with the largest smaller side."""
-    while len(starts) < min(shards, len(edges)):
-        _, best = max(
-            (min(edge - low, high - edge), edge)
-            for low, high in pairwise([*starts, total])
-            for edge in edges[bisect_right(edges, low) : bisect_left(edges, high)]
-        )
-        starts = sorted([*starts, best])
-    return starts

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from desklens.llm import sharding
+from desklens.llm import queries, sharding
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame
 
@@ -24,6 +24,20 @@ def _least_largest_shard(sizes: list[int], shards: int) -> int:
     return best(len(sizes), shards)
 
 
+def _greatest_smallest_shard(sizes: list[int], shards: int, capacity: int) -> int:
+    totals = list(accumulate(sizes, initial=0))
+
+    @cache
+    def best(count: int, parts: int) -> int:
+        if parts == 0:
+            return 0 if count else totals[-1]
+        last = {cut: totals[count] - totals[cut] for cut in range(count)}
+        allowed = (cut for cut, size in last.items() if size <= capacity or cut == count - 1)
+        return max((min(best(cut, parts - 1), last[cut]) for cut in allowed), default=0)
+
+    return best(len(sizes), shards)
+
+
 def _shard(spark, rows: list, shards: int) -> list:
     table = with_clashing_columns(frame(spark, "doc_id long, kind string, bytes long", rows))
     placed = sharding.assign_shards(table, shards, "kind", "bytes").collect()
@@ -43,7 +57,7 @@ def _totals(rows: list, key: str) -> list[int]:
 
 
 @pytest.mark.parametrize("seed, probes", [(1, 3), (2, 128)])
-def test_no_other_cutting_has_a_smaller_largest_shard(spark, seed, probes):
+def test_no_other_cutting_has_a_smaller_largest_or_then_a_larger_smallest_shard(spark, seed, probes):
     chance = random.Random(seed)
     rows = [(n, str(chance.randrange(300)), int(9 * chance.paretovariate(1.3))) for n in range(400)]
     with patch.object(sharding, "_PROBES_PER_SHARD", probes):
@@ -51,6 +65,16 @@ def test_no_other_cutting_has_a_smaller_largest_shard(spark, seed, probes):
     assert list({row.kind: 0 for row in placed}) == list({kind: 0 for _, kind, _ in rows})
     assert len(_totals(placed, "shard")) == 7
     assert max(_totals(placed, "shard")) == _least_largest_shard(_totals(placed, "kind"), 7)
+    groups = Counter(shard for shard, _ in {(row.shard, row.kind) for row in placed})
+    sizes = _totals(placed, "shard")
+    capacity = max(size for shard, size in enumerate(sizes) if groups[shard] > 1)
+    assert min(sizes) == _greatest_smallest_shard(_totals(placed, "kind"), 7, capacity)
+
+
+def test_the_sample_documents_get_shards_of_near_equal_size(spark, tables):
+    shards = queries.minimax_shards(spark, tables).groupBy("shard").sum("size").collect()
+    sizes = [size for _, size in shards]
+    assert len(sizes) == 24 and min(sizes) > 0.85 * max(sizes)
 
 
 def test_a_hot_group_stands_alone_and_the_rest_stay_even(spark):
