@@ -3,15 +3,16 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from desklens.llm.kernels.arrays import cut_bytes, offsets_of, places_in_runs
 from desklens.llm.kernels.tokens import Encoder, Vocabulary
 
-# A block that is larger than planned is packed in parts of this many tokens, to bound memory.
-_MOST_HELD_TOKENS = 1 << 24
 _PIECES_PER_BATCH = 1024
 
 
@@ -81,40 +82,52 @@ class Packer:
     opens: np.ndarray
     settings: PackingSettings
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pack one block, which arrives as ordered rows of ``block``, ``id`` and ``text``."""
-        windows, settings = 0, self.settings
-        for block, documents, ids, edges in self._streams(batches):
+    def __call__(
+        self, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Pack a task's blocks one after the other, each as a whole."""
+        encoder, settings = Encoder(self.vocabulary), self.settings
+        for block, parts in groupby(_in_blocks(batches, block_bytes), itemgetter(0)):
+            documents, ids, edges = self._stream(encoder, (rows for _, rows in parts))
             places, penalties = candidate_cuts(edges, self.sentence_ends(ids), settings)
             cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), settings.window))
-            yield from _pieces(documents, ids, edges, cuts, (block << 32) + windows)
-            windows += len(cuts) - 1
+            yield from _pieces(documents, ids, edges, cuts, block << 32)
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         last = np.flatnonzero(self.closes[ids[:-1]])
         return last[self.always_closes[ids[last]] | self.opens[ids[last + 1]]] + 1
 
-    def _streams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """The block's number, its documents, their ids end to end, and the edges between them."""
-        encoder, held = Encoder(self.vocabulary), []
-
-        def release() -> tuple:
-            blocks, documents, ids, lengths = zip(*held)
-            held.clear()
-            edges = offsets_of(np.concatenate(lengths))
-            return blocks[0], pa.concat_arrays(documents), np.concatenate(ids), edges
-
+    def _stream(self, encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> tuple:
+        """A block's documents, their ids end to end, and the edges between them."""
+        documents, ended, lengths = [], [], []
         for batch in batches:
-            done = 0
+            # A copy, since a slice would keep the batch's texts in memory.
+            documents.append(batch["id"].take(np.arange(len(batch))))
             for ids, offsets in encoder.encode(batch["text"]):
-                documents = batch["id"].take(done + np.arange(len(offsets) - 1))
-                ended = np.insert(ids, offsets[1:], self.settings.end_id)
-                held.append((batch["block"][0].as_py(), documents, ended, np.diff(offsets) + 1))
-                done += len(documents)
-                if sum(len(part[2]) for part in held) >= _MOST_HELD_TOKENS:
-                    yield release()
-        if held:
-            yield release()
+                ended.append(np.insert(ids, offsets[1:], self.settings.end_id))
+                lengths.append(np.diff(offsets) + 1)
+        edges = offsets_of(np.concatenate(lengths))
+        return pa.concat_arrays(documents), np.concatenate(ended), edges
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple]:
+    """Slices of ordered rows with their block, which follows from the byte at which each starts.
+
+    Copies of a row all reach one task. Those that start past the first copy's block get blocks of
+    their own, with even numbers, so that no block is ever shared between two tasks.
+    """
+    position = latest = home = None
+    for batch in batches:
+        position = batch["first_byte"][0].as_py() if position is None else position
+        keys = zip(batch["id"].to_pylist(), batch["hash"].to_pylist())
+        blocks = []
+        for key, size in zip(keys, pc.binary_length(batch["text"]).to_pylist()):
+            if key != latest:
+                latest, home = key, position // block_bytes
+            blocks.append(2 * (position // block_bytes) + (position // block_bytes == home))
+            position += size + 1
+        for block, first, count in zip(*np.unique(blocks, return_index=True, return_counts=True)):
+            yield int(block), batch.slice(first, count)
 
 
 def _pieces(

@@ -6,21 +6,22 @@ side by side and the result is optimal within each, at the price of one partly f
 block. Blocks follow from the data alone, so the result does not depend on how it is stored.
 """
 
-import json
 import re
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from desklens.functions.frames import constant
 from desklens.llm.kernels.tokens import Vocabulary
 from desklens.llm.kernels.windows import Packer, PackingSettings
 from desklens.llm.scale import count_below, row_key, text_or_empty, with_offsets
 from desklens.sources.workspace import materialize
 
-# Each block is a task, and the plan holds one key per block. Larger corpora get larger blocks.
-MAX_BLOCKS = 200_000
+# The plan holds one key per task. With more blocks than this, a task packs several in turn, which
+# changes no result.
+_MOST_TASKS = 50_000
 
 _PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -43,15 +44,18 @@ def pack_documents(
     with the documents' ids, with a jump between blocks.
 
     A null text is empty, null ids come first, and a repeated row is packed each time. Other
-    columns are ignored. The texts are shuffled once, and no token is.
+    columns are ignored, and an empty table gives no rows. A task holds the ids of one block, which
+    a very long text enlarges. The texts are shuffled once, and no token is.
     """
     key, text = row_key(id_col, text_col), text_or_empty(text_col)
     keyed = docs.select(key.alias("key"), text.alias("text"))
-    blocks, block = _blocks(keyed, settings.block_bytes)
-    dealt = keyed.withColumn("block", block).repartitionById(blocks, "block")
-    ordered = dealt.sortWithinPartitions("key.id", "key.hash").select("block", "key.id", "text")
+    block_bytes, first_bytes, task = _ranges(keyed, settings.block_bytes)
+    dealt = keyed.withColumn("task", task).repartitionById(len(first_bytes), "task")
+    first_byte = constant(first_bytes, "array<long>")[F.col("task")].alias("first_byte")
+    ordered = dealt.sortWithinPartitions("key.id", "key.hash").select(first_byte, "key.*", "text")
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, {_PIECE_COLUMNS}"
-    return ordered.mapInArrow(packer(vocabulary, settings), schema).withColumnRenamed("id", id_col)
+    pack = partial(packer(vocabulary, settings), block_bytes)
+    return ordered.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -79,13 +83,17 @@ def packer(vocabulary: Vocabulary, settings: PackingSettings) -> Packer:
     return Packer(vocabulary, always | like(_STOP), always, like(b"^ "), settings)
 
 
-def _blocks(keyed: DataFrame, block_bytes: int) -> tuple[int, Column]:
-    """The number of blocks, and each row's block by a binary search among their last keys."""
+def _ranges(keyed: DataFrame, most_bytes: int) -> tuple[int, list[int], Column]:
+    """The blocks' common size, the byte at which each task starts, and each row's task."""
     sizes = materialize(keyed.groupBy("key").agg(F.sum(F.octet_length("text") + 1).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    step = -(-total // min(-(-total // block_bytes), MAX_BLOCKS))
+    blocks = -(-total // most_bytes)
+    block_bytes = -(-total // blocks)
+    step = block_bytes * -(-blocks // _MOST_TASKS)
     placed = with_offsets(sizes, ["key"], {"start": F.col("size")})
     closing = placed.where(f"start % {step} + size >= {step} AND start + size < {total}")
-    keys = [row.key.asDict() for row in sorted(closing.select("start", "key").collect())]
-    last_keys = F.from_json(F.lit(json.dumps(keys)), ArrayType(keyed.schema["key"].dataType))
-    return len(keys) + 1, count_below(last_keys, len(keys), F.col("key"))
+    ends = sorted(closing.selectExpr("start + size AS end", "key").collect())
+    key_type = f"array<{keyed.schema['key'].dataType.simpleString()}>"
+    last_keys = constant([row.key.asDict() for row in ends], key_type)
+    first_bytes = [0, *(row.end for row in ends)]
+    return block_bytes, first_bytes, count_below(last_keys, len(ends), F.col("key"))

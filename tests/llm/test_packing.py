@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from desklens.llm import bpe
+from desklens.llm import bpe, packing
 from desklens.llm.kernels.windows import PackingSettings, cheapest_cuts
 from desklens.llm.packing import assemble_sequences, pack_documents
+from desklens.session import session_settings
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 
@@ -73,6 +74,19 @@ def test_every_id_lies_in_one_piece_in_order_however_the_table_is_stored(
     assert max(filled.values()) <= 512 and sum(filled.values()) > 0.93 * 512 * len(filled)
 
 
+def test_neither_tasks_nor_batch_sizes_move_a_cut(spark, vocabulary, monkeypatch):
+    chance, small = random.Random(2), PackingSettings(window=128, block_bytes=5_000)
+    rows = [(n, prose(chance, n % 9)) for n in range(120)] + [(60, prose(chance, 6))] * 70
+    docs = documents(spark, rows)
+    pieces = _in_order(pack_documents(docs, vocabulary, small))
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 60}) > 4
+
+    monkeypatch.setattr(packing, "_MOST_TASKS", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert _in_order(pack_documents(docs, vocabulary, small)) == pieces
+
+
 def test_cuts_prefer_documents_and_then_sentences(spark, vocabulary, tokenizer):
     texts = ["A cat sat. It ran.", "We go. You stay.", "Pi is 3.14 or so. That is all we know."]
     docs = documents(spark, enumerate(texts))
