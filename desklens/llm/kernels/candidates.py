@@ -19,22 +19,30 @@ FEATURES = (
     "rare_pairs", "dictionary_coverage", "is_hex", "has_vendor_prefix", "has_brackets",
 )
 
-# Each kind of candidate, in order of precedence where two overlap. Group 1 is the candidate.
+_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key|credential|auth)[\w-]{0,32}+"
+# A quoted value runs to its closing quote, and any other to the next separator.
+_VALUE = r"""(?:"((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)'|["']?([^\s"',;]{6,}))"""
+# Without its closing line, a key runs through its header fields and lines of Base64.
+_KEY_BODY = (
+    r"(?:(?:\s|\\[nr])*+"
+    r"(?:(?:Proc-Type|DEK-Info): .*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?m:(?=\r?$))))++"
+)
+
+# Each kind of candidate, in order of precedence where two overlap. The group that matches is it.
 _PATTERNS = {
     "private_key": (
         r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,8}-----"
-        r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----)"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|" + _KEY_BODY + "))"
     ),
     "url_password": r"://[^\s:/@]{0,64}:([^\s/@]{3,}+)@",
-    "assignment": (
-        r"(?i:password|passwd|pwd|secret|token|key|credential|auth)[\w-]{0,32}+[\"']?"
-        r"[ \t]{0,8}(?::=|=>|[=:])[ \t]{0,8}[\"']?([^\s\"',;]{6,})"
-    ),
+    "assignment": _SECRET_NAME + r"[\"']?[ \t]{0,8}(?::=|=>|[=:])[ \t]{0,8}" + _VALUE,
+    "option": r"--[\w-]{0,32}?" + _SECRET_NAME + r"[ \t]{1,8}+(?!--)" + _VALUE,
+    "element": r"<[\w:-]{0,32}?" + _SECRET_NAME + r">([^<\n]{6,}+)</",
     "opaque_token": r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,}){0,2}={0,2})",
 }
 # A long token is opaque only if it mixes classes of characters or has a vendor's prefix.
 _NOT_A_WORD = "|".join(["[0-9][A-Za-z]", "[A-Za-z][0-9]", "[a-z][A-Z]", *VENDOR_PREFIXES])
-_NEEDED_FOR_ANY = f"[=:]|PRIVATE KEY|{_NOT_A_WORD}"
+_NEEDED_FOR_ANY = f"[=:]|--|</|PRIVATE KEY|{_NOT_A_WORD}"
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CONTEXT_CHARACTERS = 80
 SHORTEST_WORD, _LONGEST_WORD = 4, 16
@@ -46,7 +54,7 @@ def find_candidates(text: str) -> Iterator[tuple[str, int, int]]:
     taken = bytearray(len(text))
     for kind, pattern in _PATTERNS.items():
         for match in re.finditer(pattern, text):
-            start, end = match.span(1)
+            start, end = match.span(match.lastindex)
             is_word = kind == "opaque_token" and not re.search(_NOT_A_WORD, match[1])
             if not is_word and taken.find(1, start, end) < 0:
                 taken[start:end] = b"\x01" * (end - start)

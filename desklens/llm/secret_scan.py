@@ -23,7 +23,6 @@ from desklens.sources.workspace import materialize
 MASK = "<SECRET>"
 
 _CANDIDATE_COLUMNS = "kind string, start long, end long, numbers array<double>, words array<string>"
-_CONTEXT_WORDS = 96
 
 
 def words_of_vocabulary(ranks: Mapping[bytes, int]) -> list[str]:
@@ -41,7 +40,8 @@ class SecretScanner:
     """A candidate is a secret if the forest gives it a probability of ``threshold`` or more.
 
     A null text has no candidates, and a null or absent path has no words. Repeated rows and null
-    ids are scanned like any others.
+    ids are scanned like any others, and an empty table gives no rows. A text is scanned whole, in a
+    few times its size.
     """
 
     describer: Describer
@@ -56,12 +56,14 @@ class SecretScanner:
         max_findings: int = 200_000,
         trees: int = 40,
         depth: int = 10,
+        leaf_findings: int = 3,
         seed: int = 0,
     ) -> "SecretScanner":
         """Learn from triaged findings: ``text``, ``path``, a ``start`` in it, and ``is_secret``.
 
         A finding labels the candidate that covers its ``start``. If there are more than
-        ``max_findings`` such candidates, a hash picks that many to fit on.
+        ``max_findings`` such candidates, a hash picks that many to fit on. A leaf holds at least
+        ``leaf_findings`` of them, and every word that enough of them have to fill one is an input.
         """
         describer = Describer(dictionary)
         label = F.struct("start", "is_secret")
@@ -74,14 +76,20 @@ class SecretScanner:
         if sample.select("label").distinct().count() < 2:
             raise ValueError("the findings must include both secrets and false alarms")
 
-        counts = sample.select(F.explode("words").alias("word")).groupBy("word").count()
-        common = [row.word for row in counts.orderBy(F.desc("count"), "word").take(_CONTEXT_WORDS)]
+        words = sample.select(F.explode(F.array_distinct("words")).alias("word"))
+        usable = words.groupBy("word").count().where(F.col("count") >= leaf_findings).collect()
+        # MLlib refuses an empty vocabulary.
+        vocabulary = sorted(row.word for row in usable) or [""]
         encoding = [
-            CountVectorizerModel.from_vocabulary(common, "words", "context", binary=True),
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "context", binary=True),
             VectorAssembler(inputCols=["numbers", "context"], outputCol="features"),
         ]
         learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=leaf_findings,
+            featureSubsetStrategy="onethird",
+            seed=seed,
         )
         forest = learner.fit(PipelineModel(encoding).transform(sample))
         return cls(describer, PipelineModel([*encoding, forest]))

@@ -22,7 +22,8 @@ _OTHER_NAMES = (
     "build", "cache_key", "checksum", "commit", "digest", "etag", "hash", "id", "integrity",
     "public_key", "request_id", "revision", "sha256", "trace_id",
 )
-_ASSIGNMENTS = ('{} = "@"', "{} = '@'", "{}=@", "{}: @", '"{}": "@",', "export {}=@")
+_ENCLOSED = ('{} = "@"', "{} = '@'", '"{}": "@",', '--{} "@"', "<{0}>@</{0}>")
+_ASSIGNMENTS = (*_ENCLOSED, "{}=@", "{}: @", "export {}=@", "--{} @")
 _SECRET_PATHS = (".env", "deploy/credentials", "config/secrets.yaml")
 _OTHER_PATHS = (
     "", "blog/post.html", "docs/setup.md", "forum", "package-lock.json", "src/client.py",
@@ -59,7 +60,8 @@ class _Maker:
         path = self._pick(_SECRET_PATHS + _OTHER_PATHS)
         match self._chance.randrange(12):
             case 0:
-                return "@", self._private_key(self._characters(_BASE64, 200, 900)), path
+                key = self._private_key(self._characters(_BASE64, 200, 900))
+                return "@", self._pick([key, key[: self._chance.randint(80, 230)]]), path
             case 1 | 2:
                 return self._pick(["@", self._assigned(_SECRET_NAMES)]), self._vendor_token(), path
             case 3:
@@ -70,11 +72,14 @@ class _Maker:
                 return "@", self._characters(_BASE64, 32, 64), self._pick(_SECRET_PATHS)
             case 6 | 7:
                 return self._assigned(_SECRET_NAMES), self._password(), path
+            case 8:
+                value = self._pick(" ,;").join([self._password()[:8], self._password()])
+                return self._assigned(_SECRET_NAMES, _ENCLOSED), value, path
         return self._assigned(_SECRET_NAMES), self._random_token(), path
 
     def _false_alarm(self) -> tuple[str, str, str]:
         path, number = self._pick(_OTHER_PATHS), str(self._chance.randrange(100))
-        match self._chance.randrange(12):
+        match self._chance.randrange(13):
             case 0:
                 return "@", str(uuid.UUID(int=self._chance.getrandbits(128))), path
             case 1:
@@ -90,6 +95,9 @@ class _Maker:
             case 6 | 7 | 8:
                 frame = self._assigned(_SECRET_NAMES)
                 return frame, self._placeholder(), self._pick([path, *_SECRET_PATHS])
+            case 9:
+                phrase = " ".join(self._words(2, 6)).capitalize()
+                return self._assigned(_SECRET_NAMES, _ENCLOSED), phrase, path
         frame = self._pick([self._assigned(_OTHER_NAMES), f"{self._pick(_OTHER_NAMES)} @", "@"])
         return frame, self._random_token(), path
 
@@ -99,9 +107,9 @@ class _Maker:
     def _characters(self, alphabet: str, fewest: int, most: int) -> str:
         return "".join(self._chance.choices(alphabet, k=self._chance.randint(fewest, most)))
 
-    def _assigned(self, names: Sequence[str]) -> str:
+    def _assigned(self, names: Sequence[str], frames: Sequence[str] = _ASSIGNMENTS) -> str:
         name = self._pick(names)
-        return self._pick(_ASSIGNMENTS).format(self._pick([name, name, name.upper()]))
+        return self._pick(frames).format(self._pick([name, name, name.upper()]))
 
     def _connection(self) -> str:
         scheme, user = self._pick(["https", "postgres", "redis"]), self._pick(self._dictionary)

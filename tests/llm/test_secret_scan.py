@@ -1,3 +1,4 @@
+import math
 import random
 import re
 import string
@@ -6,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from desklens.llm.kernels.candidates import Describer
 from desklens.llm.secret_scan import MASK, SecretScanner
 from desklens.llm.starter_findings import starter_findings
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import frame
 
 DICTIONARY = "account before change garden network people service simple water window".split()
@@ -44,6 +46,12 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
         "see {} here": "ghp_" + _made_up(3, 36),
         "mysql://root:{}@db.example.com/x": _made_up(4, 12),
         "{}\n": f"-----BEGIN {key_name}-----\n{_made_up(5, 400)}\n-----END {key_name}-----",
+        "{}\n[the page was cut here]": f"-----BEGIN {key_name}-----\n{_made_up(6, 64)}\nQz9",
+        'password = "{}"': "Xk3!pq9Tz;Zr8#Lm2Qw",
+        "passwd = '{}'": "Xk3!,pq9TzZr8#Lm2Qw",
+        '"secret": "{}",': "Xk3!pq9Tz Zr8#Lm2Qw",
+        "login --password {} --verbose": _made_up(7, 15),
+        "<password>{}</password>": _made_up(8, 15),
     }
     harmless = [
         *ODD_TEXTS,
@@ -52,6 +60,8 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
         "password: ${DB_PASSWORD}",
         "call AbstractWindowServiceFactory2 first",
         "key" * 100_000,
+        'password: "Please choose something longer"',
+        "use the --token option instead",
         prose(random.Random(1), 20),
     ]
     leaks = [text.format(value) for text, value in secrets.items()]
@@ -79,6 +89,27 @@ def test_a_teams_findings_teach_which_paths_and_words_are_harmless(spark):
         SecretScanner.fit(unseen.where("is_secret"), DICTIONARY)
 
 
+def test_a_rare_path_word_is_learned_among_five_hundred_commoner_ones(spark):
+    chance = random.Random(9)
+    paths = [*words(chance, 500) * 9, *["fixtures"] * 8]
+    rows = [(f"token={_made_up(n, 30)}", at, 6, at != "fixtures") for n, at in enumerate(paths)]
+    schema = "text string, path string, start long, is_secret boolean"
+    scanner = SecretScanner.fit(frame(spark, schema, rows), DICTIONARY)
+    unseen = [(f"token={_made_up(9000, 30)}", path, 6, None) for path in ("fixtures", paths[0])]
+    judged = scanner.scan(frame(spark, schema, unseen), "path", path_col="path")
+    assert dict(judged.select("path", "is_secret").collect()) == {"fixtures": False, paths[0]: True}
+
+
+def test_a_candidates_span_and_features_are_those_worked_by_hand():
+    text = 'é old apiKey = "water12AB;" is set now'
+    (found,) = Describer(["water"]).describe(text, "src/MainApp.py")
+    assert (found["kind"], text[found["start"] : found["end"]]) == ("assignment", "water12AB;")
+    near = [f"near:{word}" for word in ("old", "api", "key", "is", "set")]
+    assert found["words"] == ["last:key", *near, "path:src", "path:main", "path:app", "path:py"]
+    shares = [0.2, 0.2, 0.1, 3 / 9, 2 / 9, 5 / 9, 0.5]
+    assert found["numbers"] == pytest.approx([2, 10, math.log2(10), *shares, 0, 0, 0])
+
+
 def test_exactly_the_tokens_in_the_sample_documents_are_found(spark, tables, scanner):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assigned = re.compile(r'token = "([0-9a-fA-F]{40})"')
