@@ -72,7 +72,9 @@ def encode(
 ) -> DataFrame:
     """Every row, with its text replaced by ``ids_col``. A null text has no ids, like the empty one.
 
-    Nothing is shuffled. Other columns pass through, except one named ``ids_col``.
+    Nothing is shuffled. Other columns pass through, except one named ``ids_col``. Repeated rows are
+    encoded each, and an empty table gives no rows. A text is encoded whole, in some tens of times
+    its size.
     """
     return _replace_column(rows, text_col, ids_col, partial(encode_batches, vocabulary))
 

@@ -45,7 +45,8 @@ def drop_recurring_lines(
 
     Lines end at line feeds and tokens at ASCII white space. Blank lines and all kept lines stay
     exactly as they were, and a null text stays null. Rows with the same id and text count as one
-    document and are treated alike. Other columns pass through, whatever their names.
+    document and are treated alike. Other columns pass through, whatever their names. An empty table
+    gives no rows. A text is split whole, in a few times its size.
     """
     lines = recurring_lines(docs, settings, id_col, text_col)
     if settings.keep_first:

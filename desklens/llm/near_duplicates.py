@@ -41,7 +41,8 @@ def near_duplicate_classes(
     Words are parted by ASCII white space and compared exactly. A text with too few words for a
     shingle matches only texts with the same words, so null, empty and blank texts form one class.
     Repeated rows are copies like any others, and rows that share an id are judged by their own
-    texts. A null id names a class only if it has no other. Other columns are ignored.
+    texts. A null id names a class only if it has no other. Other columns are ignored, and an empty
+    table gives no rows. A text is shingled whole, in some tens of times its size.
     """
     return _classify(docs, settings, id_col, text_col).select(
         F.col("key.id").alias(id_col), F.col("first.id").alias("class_id"), "class_size"

@@ -66,7 +66,11 @@ STRICT_POLICY = Policy(3, (*STANDARD_POLICY.rules, "unfinished_lines", "too_long
 
 
 def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the measurements and ``failure_bits``, in place of any columns of the same names."""
+    """Add the measurements and ``failure_bits``, in place of any columns of the same names.
+
+    Each row is measured on its own, also a repeated one, and an empty table gives no rows. A null
+    text is empty. A text is measured whole, in some tens of times its size.
+    """
     text = text_or_empty(text_col)
     words = F.array_remove(F.split(text, r"\s+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

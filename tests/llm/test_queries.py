@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from desklens.llm import bpe, queries, queries_sql
 from desklens.llm.secret_scan import MASK
-from tests.llm.samples import prose
-from tests.support import arrow_table, assert_same_rows, physical_plan
+from tests.llm.samples import prose, with_clashing_columns
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -123,3 +123,22 @@ def test_every_stage_of_the_pipeline_leaves_its_mark(spark, tmp_path, tokenizer)
     stream = np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist()
     expected = [texts[0], *bodies[1:3], f'api_key = "{MASK}" {bodies[3]}', *bodies[4:]]
     assert stream == [id_ for text in expected for id_ in [*tokenizer.encode(text).ids, 1]]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_clashing_columns_nulls_and_a_very_long_text(spark, name, stage):
+    chance = random.Random(2)
+    texts = [f"{prose(chance, 12)}\nViewed {number} times today." for number in range(8)]
+    # A credential made up for the test.
+    texts += [f'{prose(chance, 15_000)} api_key = "{chance.randbytes(20).hex()}".', None]
+    rows = [(n, text, None, None, text and len(text)) for n, text in enumerate(texts)]
+    rows += [(None, "", None, None, 0)]
+    docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], rows))
+    result = stage(spark, docs, "unused")
+    kept = result.collect()
+    assert {row.doc_id for row in kept} >= set(range(9))
+    if name != "packing":
+        assert result.dtypes == docs.dtypes and {row.key for row in kept} == {"extra"}
+        assert all(row.n_chars == len(row.text) for row in kept if row.text is not None)
+        is_edited = any(row.text not in texts for row in kept)
+        assert is_edited == (name in ("line_dedup", "secret_scan"))
