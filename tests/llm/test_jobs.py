@@ -67,9 +67,9 @@ def test_url_rules_come_from_the_command_line(stored, folder):
     rules = "--allow", "Example.org", "both.net", "--block", "example.org/private/", "both.net"
     _run("filter-urls", "--pages", pages, "--output-dir", folder, *rules)
     assert _written(folder, "url_verdicts", "page_id", "rule", "verdict") == [
-        (0, "example.org/", "allow"),
+        (0, "example.org", "allow"),
         (1, "example.org/private/", "block"),
-        (2, "both.net/", "block"),
+        (2, "both.net", "block"),
     ]
     with pytest.raises(ValueError, match="without a scheme"):
         _run("filter-urls", "--pages", pages, "--output-dir", folder, "--block", "http://both.net")

@@ -57,7 +57,7 @@ def _totals(rows: list, key: str) -> list[int]:
 
 
 @pytest.mark.parametrize("seed, probes", [(1, 3), (2, 128)])
-def test_no_other_cutting_has_a_smaller_largest_or_then_a_larger_smallest_shard(spark, seed, probes):
+def test_no_other_cutting_has_a_smaller_largest_or_a_larger_smallest_shard(spark, seed, probes):
     chance = random.Random(seed)
     rows = [(n, str(chance.randrange(300)), int(9 * chance.paretovariate(1.3))) for n in range(400)]
     with patch.object(sharding, "_PROBES_PER_SHARD", probes):
