@@ -32,7 +32,8 @@ class Bins:
         rising = Window.partitionBy("input").orderBy("value")
         whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far, total = F.sum("count").over(rising), F.sum("count").over(whole)
-        ends_bin = F.floor(most * so_far / total) > F.floor(most * (so_far - F.col("count")) / total)
+        before = so_far - F.col("count")
+        ends_bin = F.floor(most * so_far / total) > F.floor(most * before / total)
         gaps = counts.count().select(
             "input",
             (F.col("value") / 2 + F.lead("value").over(rising) / 2).alias("cut"),

@@ -77,7 +77,8 @@ def settle_tree(shape: Shape, by_leaf: Mapping[int, Sums], settings: TreeSetting
         inner.append(Node(best, *sums[best], *shape.splits[best], gains[best]))
         leaves = [path for path in leaves if path != best] + [best + "L", best + "R"]
     rate = settings.learning_rate
-    return sorted(inner + [Node(path, *sums[path], leaf_value=rate * step(path)) for path in leaves])
+    valued = [Node(path, *sums[path], leaf_value=rate * step(path)) for path in leaves]
+    return sorted(inner + valued)
 
 
 def values_by_leaf(shape: Shape, nodes: Sequence[Node]) -> list[float]:

@@ -179,7 +179,8 @@ def _merged_once_per_date(condition: str) -> str:
     WHERE change_kind <> 'cancel' AND trade_day = view_day AND has_time
     """
     profits = by_horizon(cleaned(standing, NUMBERS))
-    return f"SELECT trade_day, [client] AS named, tau, trade_id, ifnull(pnl, 0) pnl FROM ({profits})"
+    keys = "trade_day, [client] AS named, tau, trade_id"
+    return f"SELECT {keys}, ifnull(pnl, 0) AS pnl FROM ({profits})"
 
 
 PNL_RESTATEMENT_REPORT = f"""

@@ -70,7 +70,7 @@ def test_bins_are_even_lie_between_values_and_ignore_rounding_error(spark):
     assert values.select(bins.of(asked)).first()[0] == [1, 2, 0, 1]
 
 
-def test_the_exported_trees_and_the_trace_follow_from_the_tape(spark, awkward_tables, table, folder):
+def test_exported_trees_and_the_trace_follow_from_the_tape(spark, awkward_tables, table, folder):
     trades, settings = read_table(spark, awkward_tables, "trades"), replace(SMALL, patience=2)
     nodes = export_boosted_models(spark, trades, folder, settings=settings).toPandas()
     with patch.object(ForestLearner, "fit", side_effect=Stop):

@@ -51,7 +51,8 @@ def test_a_restatement_explains_each_difference_from_the_midnight_view(spark, fo
     assert rows[None][3:] == (0, 0, 40, 0, 0, 1, 40)
 
     restated = spark.read.parquet(f"{folder}/restated_trades").where("tau = 5")
-    assert sorted(restated.select("trade_id", "restatement", "first_pnl", "final_pnl").collect()) == [
+    listed = restated.select("trade_id", "restatement", "first_pnl", "final_pnl")
+    assert sorted(listed.collect()) == [
         (2, "amended", 20, 22.5),
         (3, "removed", 30, None),
         (4, "added", None, 40),
