@@ -10,6 +10,8 @@ ever a row, and no bucket is capped:
    near copies of any size in linear time.
 3. A bucket is still *open* if it spans tiles and its nodes have not all been joined. There, tiles
    with stray nodes meet the bucket's other tiles, two at a time.
+4. In a *crowded* bucket, such as one of pages from a template, that would take quadratic work. Its
+   nodes meet by their rarest shingles instead, wherever that is cheaper.
 """
 
 from functools import partial
@@ -18,17 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.llm.components import connected_components
-from desklens.llm.kernels.bags import (
-    TEXT_OVERHEAD,
-    NearDuplicateSettings,
-    link_tile,
-    shingle_batches,
-    sign_batches,
-)
+from desklens.llm.kernels.bags import TEXT_OVERHEAD, NearDuplicateSettings, link_tile, sign_batches
+from desklens.llm.prefix_filter import route_by_prefixes
 from desklens.llm.scale import attach, measured, text_digest, text_or_empty
 from desklens.operators.scale.balance import spread
 from desklens.sources.workspace import materialize
 
+# A bucket is crowded if it has more nodes than any tile, or reaches past this many tiles of a hub.
+_FEW_TILES = 4
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -55,12 +55,20 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class, one with its smallest id, with the columns it came with."""
-    firsts = _classify(docs, settings, id_col, text_col).where("key = first").select("key")
+    """Exactly one row of each class, one with its smallest id, with the columns it came with.
+
+    While the keys of the rows that go measure small, the rows that stay are not shuffled.
+    """
+    shared = _classify(docs, settings, id_col, text_col).where("class_size > 1")
+    keys = shared.groupBy("key", F.expr("key = first AS stays")).count()
+    surplus = materialize(keys.where("NOT stays OR count > 1"))
     rows = docs.select(F.struct("*").alias("row"), _key(id_col, text_col).alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    single = rows.withColumn("copy", copy).where("copy = 1")
-    return single.join(materialize(firsts), "key", "left_semi").select("row.*")
+    kept = rows.join(measured(surplus.select("key")), "key", "left_anti")
+    repeated = surplus.where("stays").select("key")
+    if not repeated.isEmpty():
+        once = rows.join(measured(repeated), "key", "left_semi").dropDuplicates(["key"])
+        kept = kept.unionByName(once)
+    return kept.select("row.*")
 
 
 def _key(id_col: str, text_col: str) -> Column:
@@ -182,21 +190,44 @@ def _verify_open_buckets(
     buckets = placed.groupBy("bucket").agg(
         ((F.min("label") < F.max("label")) & (F.min("tile") < F.max("tile"))).alias("open"),
         F.count("*").alias("count"),
+        F.max("tile.part").alias("last_part"),
     )
     buckets = materialize(buckets.where("open"))
     if buckets.isEmpty():
         return labelled.select("label", F.col("label").alias("root")).limit(0)
     members = attach(members, buckets, "bucket", "count", "node").where("open")
     crowded = F.col("count") > settings.tile_bytes // TEXT_OVERHEAD
-    if not buckets.where(crowded).isEmpty():
-        members = _without_loners(materialize(members), crowded, contents, settings)
+    crowded |= F.col("last_part") >= _FEW_TILES
+    if buckets.where(crowded).isEmpty():
+        visits = _tile_visits(members, labelled, settings)
+    else:
+        members = materialize(members)
+        routes = route_by_prefixes(_crowd(members.where(crowded), labelled), contents, settings)
+        rest = members.join(routes.nodes, "node", "left").where(~crowded | F.isnull("routed"))
+        visits = _tile_visits(rest, labelled, settings).union(routes.visits)
+    return _verify(visits.withColumn("anchor", F.lit(False)), contents, settings)
+
+
+def _crowd(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The nodes of these buckets, each with the most ``tiles`` that one of its buckets spans."""
+    nodes = labelled.select("node", "label", "cost", "tile")
+    placed = members.select("bucket", "node").join(nodes, "node")
+    spans = placed.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.count_distinct("tile").alias("tiles")
+    )
+    seen = attach(placed, materialize(spans), "bucket", "count", "node")
+    return materialize(seen.groupBy("node", "label", "cost").agg(F.max("tiles").alias("tiles")))
+
 
+def _tile_visits(
+    members: DataFrame, labelled: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Each ``meeting`` of two tiles that a ``node`` must attend, under its ``label``."""
     settled = (F.col("label") == F.col("hub")).alias("settled")
     dealt = _deal(labelled, F.struct("hub", settled), settings).select("node", "label", "tile")
-    members = materialize(members.join(dealt, "node"))
+    members = materialize(members.select("bucket", "node", "rank").join(dealt, "node"))
     visits = members.join(_meetings(members), ["bucket", "tile"])
-    visits = visits.select("meeting", "node", "label", F.lit(False).alias("anchor")).distinct()
-    return _verify(visits, contents, settings)
+    return visits.select("meeting", "node", "label").distinct()
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -211,23 +242,3 @@ def _meetings(members: DataFrame) -> DataFrame:
     unsure = tiles.join(strays, "bucket").where("(`only` = guest_only) IS NOT TRUE")
     both = F.sort_array(F.array("tile", "guest"))
     return unsure.select("bucket", F.xxhash64(both).alias("meeting"), F.explode(both).alias("tile"))
-
-
-def _without_loners(
-    members: DataFrame, crowded: Column, contents: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
-    """Take from crowded buckets the nodes with too many shingles of their own to match any there.
-
-    A passage that many different documents quote crowds buckets in this way. Counting shingles
-    once proves most of them apart, so that they need not meet.
-    """
-    crowd = contents.join(members.where(crowded), "node", "left_semi").select("node", "text")
-    bags = crowd.mapInArrow(partial(shingle_batches, settings), "node long, shingles array<long>")
-    shingles = bags.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
-    holders = shingles.groupBy("col").agg(
-        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
-    )
-    own = holders.where("holders = 1").groupBy("node", "size").count()
-    loners = own.where((F.col("size") - F.col("count")) / F.col("size") < settings.threshold)
-    marked = members.join(loners.select("node", F.lit(True).alias("loner")), "node", "left")
-    return marked.where(~crowded | F.isnull("loner")).drop("loner")
