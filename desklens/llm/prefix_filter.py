@@ -48,35 +48,34 @@ def route_by_prefixes(
 def _prefixes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The shingles of each node's prefix that another node has too, and the node's ``size``.
 
-    A shingle is ``early`` if it can be the first in common with a text that is no shorter.
+    A shingle is ``early`` if it can be the first in common with a text that is no shorter. A rare
+    word gives several shingles with the same holders, and those are returned as one.
     """
     shingler = partial(shingle_batches, settings)
     bags = materialize(texts.mapInArrow(shingler, "node long, shingles array<long>"))
     shingles = bags.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    holders = shingles.groupBy("shingle").count().where("count > 1")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("count"), _roster(0).alias("kin"))
+    holders = holders.where("count > 1")
     shared = attach_to_texts(shingles, holders, "shingle", "count", "node").where("count > 1")
 
     # An overlap that begins at a shingle holds at most that one and the commoner ones.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "kin", "shingle")
     ranked = shared.withColumn("overlap", F.row_number().over(commonest_first))
     overlap, size = F.col("overlap"), F.col("size").cast("long")
     early = overlap / (2 * size - overlap) >= settings.threshold
     in_prefix = ranked.where(overlap / size >= settings.threshold)
-    return in_prefix.select("shingle", "node", "size", early.alias("early"))
+    merged = in_prefix.groupBy("node", "size", "kin").agg(F.bool_or(early).alias("early"))
+    return merged.withColumnRenamed("kin", "shingle")
 
 
 def _groups(prefixes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The groups that could hold a new link, with a ``price``: the copies they make per label.
-
-    A rare word gives several shingles with the same holders, and one stands for them all.
-    """
-    roster = F.struct(*(F.bit_xor(F.xxhash64("node", F.lit(seed))) for seed in range(2)))
+    """The distinct groups that could hold a new link. ``price`` is their copies per label."""
     groups = prefixes.groupBy("shingle").agg(
         F.count("*").alias("nodes"),
         F.count_distinct("label").alias("labels"),
         F.bool_or("early").alias("early"),
         _parts(F.col("cost"), settings).alias("parts"),
-        roster.alias("roster"),
+        F.struct(_roster(0), _roster(1)).alias("roster"),
     )
     distinct = groups.where("labels > 1 AND early").dropDuplicates(["roster"])
     return distinct.selectExpr("shingle", "nodes", "parts * nodes / labels AS price")
@@ -108,5 +107,10 @@ def _visits(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return visits.select(meeting.alias("meeting"), "node", "label")
 
 
+def _roster(seed: int) -> Column:
+    """Aggregate: 64 bits that stand for a set of nodes."""
+    return F.bit_xor(F.xxhash64("node", F.lit(seed)))
+
+
 def _parts(cost: Column, settings: NearDuplicateSettings) -> Column:
     return F.ceil(F.zeroifnull(F.sum(cost)) / settings.tile_bytes)

@@ -1,30 +1,52 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from desklens.llm import near_duplicates
 from desklens.llm.kernels.bags import NearDuplicateSettings, bag_min_hash
 from desklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from desklens.llm.prefix_filter import route_by_prefixes
+from desklens.session import session_settings
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns, words
+from tests.support import frame, physical_plan
 
 
-def _classes_of_all_pairs(texts: list, threshold: float) -> list[int]:
-    bags = []
+def _similar_pairs(texts: list, threshold: float) -> list[tuple[int, int]]:
+    bags, pairs = [], []
     for text in texts:
         split = (text or "").encode().split()
         bags.append(Counter(tuple(split[at : at + 5]) for at in range(max(1, len(split) - 4))))
-    classes = list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(bags), 2):
         overlap = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
         if overlap / (a.total() + b.total() - overlap) >= threshold:
-            low, high = sorted((classes[one], classes[other]))
-            classes = [low if name == high else name for name in classes]
+            pairs.append((one, other))
+    return pairs
+
+
+def _classes_of_all_pairs(texts: list, threshold: float) -> list[int]:
+    classes = list(range(len(texts)))
+    for one, other in _similar_pairs(texts, threshold):
+        low, high = sorted((classes[one], classes[other]))
+        classes = [low if name == high else name for name in classes]
     return classes
 
 
+def _templated_pages(count: int, values_per_field: int) -> list[str]:
+    """Pages that differ in four fields. Their similarity is 0.64 if no field is the same."""
+    chance = random.Random(4)
+    template = words(chance, 95)
+    fields = {at: words(chance, values_per_field) for at in (10, 30, 50, 70)}
+    return [
+        " ".join(chance.choice(fields.get(at, [word])) for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
 def _awkward_corpus() -> list:
     chance = random.Random(1)
 
@@ -91,3 +113,44 @@ def test_exactly_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(stay)
+
+
+def test_the_rows_that_stay_are_not_shuffled(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        kept = drop_near_duplicates(documents(spark, [(1, "a"), (2, "b"), (3, "a")]))
+        assert "hashpartitioning" not in physical_plan(kept)
+        assert sorted(kept.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_a_routed_text_meets_every_text_that_is_similar_enough(spark, as_if_large):
+    texts = [text or "" for text in _awkward_corpus()] + _templated_pages(150, 6)
+    # A third of the nodes have no tile to meet, so routing is never cheaper for them.
+    rows = [(node, node, 1000, node % 3 * 10**6, text) for node, text in enumerate(texts)]
+    nodes = frame(spark, "node long, label long, cost long, tiles long, text string", rows)
+    settings = NearDuplicateSettings(tile_bytes=8000)
+    routes = route_by_prefixes(nodes.drop("text"), nodes.select("node", "text"), settings)
+    routed = {row.node for row in routes.nodes.collect()}
+    assert routed == {node for node in range(len(texts)) if node % 3}
+
+    meetings = defaultdict(set)
+    for visit in routes.visits.collect():
+        meetings[visit.node].add(visit.meeting)
+    due = [pair for pair in _similar_pairs(texts, 0.8) if routed.intersection(pair)]
+    assert len(due) > 500 and all(meetings[one] & meetings[other] for one, other in due)
+
+
+def test_templated_pages_are_copied_per_field_and_not_per_tile(spark):
+    texts = _templated_pages(4000, 200)
+    pages = documents(spark, enumerate(texts))
+    with patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
+        # The pages fill about forty tiles.
+        found = near_duplicate_classes(pages, NearDuplicateSettings(tile_bytes=160_000))
+    assert verify.call_args.args[0].count() < 5 * 4000
+
+    # A field is in five of the 91 shingles, so pages are linked if two of their fields agree.
+    classes, first_with = np.arange(len(texts)), {}
+    for page, text in enumerate(texts):
+        for fields in combinations(enumerate(text.split()[10:71:20]), 2):
+            low, high = sorted(classes[[page, first_with.setdefault(fields, page)]])
+            classes[classes == high] = low
+    assert sorted(row[:2] for row in found.collect()) == list(enumerate(classes))
