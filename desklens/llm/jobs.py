@@ -25,7 +25,8 @@ from desklens.llm.quality import apply_policy, quality_ledger, rule_ablations
 from desklens.llm.secret_scan import SecretScanner, default_dictionary
 from desklens.llm.sharding import write_shards
 from desklens.llm.tables import open_corpus_table, write_new_table
-from desklens.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
+from desklens.llm.url_filter import UrlModel, UrlRule, judge_urls
+from desklens.llm.url_rules import ALLOW, BLOCK, RuleTable
 from desklens.sources.filesystem import child
 from desklens.sources.tables import Source
 
@@ -84,14 +85,20 @@ def filter_urls(
     allow: Sequence[str] = (),
     block: Sequence[str] = (),
     labelled_urls: str | None = None,
+    rule_table: str | None = None,
 ) -> DataFrame:
     """Write ``url_verdicts``, by rules such as ``example.org/private/`` and else by the models.
 
     Those learn from ``labelled_urls``, or else from the URLs that the rules decide. What is both
-    allowed and blocked is blocked.
+    allowed and blocked is blocked. ``rule_table`` adds any number of ``verdict, prefix`` rows.
     """
     lists = {BLOCK: block, ALLOW: allow}
     rules = [UrlRule.parse(verdict, prefix) for verdict in lists for prefix in lists[verdict]]
+    if rule_table is not None:
+        stored = open_corpus_table(spark, rule_table, "url_rules").select("verdict", "prefix")
+        listed = [[rule.verdict, rule.host + rule.path] for rule in rules]
+        pairs = spark.range(1).select(F.explode(F.lit(listed).cast("array<array<string>>")))
+        rules = RuleTable.of(stored.union(pairs.selectExpr("col[0]", "col[1]")))
     model = None
     if labelled_urls is not None:
         model = UrlModel.fit(open_corpus_table(spark, labelled_urls, "labelled_urls"))

@@ -11,6 +11,7 @@ REQUIRED_COLUMNS = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "page_urls": {"page_id": "bigint", "url": "string"},
+    "url_rules": {"verdict": "string", "prefix": "string"},
     "labelled_urls": {"url": "string", "rejected": "boolean"},
     "findings": {"text": "string", "path": "string", "start": "bigint", "is_secret": "boolean"},
 }

@@ -6,7 +6,6 @@ back on shorter ones. A URL's score is the difference of its log-likelihoods per
 isotonic regression on held-out URLs turns into a probability of rejection.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -16,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.llm.scale import attach, count_below, text_or_empty
+from desklens.llm.url_rules import ALLOW, BLOCK, RuleTable, with_host_and_path
 from desklens.operators.scale.balance import spread
 from desklens.sources.workspace import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
@@ -132,7 +130,7 @@ class UrlModel:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | RuleTable,
     model: UrlModel | None = None,
     threshold: float = 0.5,
     id_col: str = "page_id",
@@ -145,11 +143,11 @@ def judge_urls(
     URLs that the rules decide. A URL that is null or lacks ``://`` has an empty host and path.
     Repeated rows and null ids get a row each, other columns are ignored, and an empty table gives
     no rows. A URL is scored whole, at one row per character.
+
+    A list of rules becomes part of the plan. Give more than a few dozen as a :class:`RuleTable`.
     """
     urls = pages.select(F.col(id_col).alias("id"), text_or_empty(url_col).alias("url"))
-    host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    ruled = urls.withColumns({"host": host, "path": path}).withColumn("rule", _best_rule(rules))
+    ruled = _with_rule(with_host_and_path(urls), rules)
     if model is None:
         model = UrlModel.fit(ruled.withColumn("rejected", F.col("rule.verdict") == BLOCK))
 
@@ -165,6 +163,12 @@ def judge_urls(
     )
 
 
+def _with_rule(urls: DataFrame, rules: Sequence[UrlRule] | RuleTable) -> DataFrame:
+    if isinstance(rules, RuleTable):
+        return attach(urls, materialize(rules.match(urls)), "url", "rows", "id").drop("rows")
+    return urls.withColumn("rule", _best_rule(rules))
+
+
 def _best_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(

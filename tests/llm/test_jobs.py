@@ -75,6 +75,15 @@ def test_url_rules_come_from_the_command_line(stored, folder):
         _run("filter-urls", "--pages", pages, "--output-dir", folder, "--block", "http://both.net")
 
 
+def test_a_stored_blocklist_is_applied_beside_listed_rules(stored, folder):
+    urls = ["http://a.spam.example", "http://spam.example/help/1"]
+    pages = stored("pages", "page_id long, url string", enumerate(urls))
+    blocklist = stored("blocklist", "verdict string, prefix string", [("block", "spam.example")])
+    rules = "--rule-table", blocklist, "--allow", "spam.example/help/"
+    _run("filter-urls", "--pages", pages, "--output-dir", folder, *rules)
+    assert _written(folder, "url_verdicts", "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
 def test_a_stored_index_is_searched_and_measured_later(stored, folder, capsys):
     angles = np.radians([0, 10, 30, 70])
     points = enumerate(np.column_stack([np.cos(angles), np.sin(angles)]))
