@@ -7,6 +7,7 @@ That takes counts instead of Drain's line-by-line updates, so no result depends
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,25 @@ def drop_recurring_lines(
     return joined.select(row.alias("row")).select("row.*")
 
 
+def drop_boilerplate(
+    docs: DataFrame,
+    settings: TemplateSettings = TemplateSettings(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int = 50,
+) -> DataFrame:
+    """:func:`drop_recurring_lines`, without the rows that it cuts to fewer than ``min_words``.
+
+    Such a remnant is often the one edited line of a copy, which no longer resembles its original
+    enough to be found as a duplicate. A row that loses no line stays if it has any word at all.
+    """
+    lost = f"lost_lines_{uuid4().hex}"
+    cleaned, text = drop_recurring_lines(docs, settings, id_col, text_col, lost), F.col(text_col)
+    is_long_enough = text.rlike(rf"\A(?:\s*+\S++){{{min_words}}}+")
+    stays = F.when(F.col(lost) > 0, is_long_enough).otherwise(text.rlike(r"\S"))
+    return cleaned.where(stays).drop(lost)
+
+
 def recurring_lines(
     docs: DataFrame,
     settings: TemplateSettings = TemplateSettings(),

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from desklens.llm import bpe, queries, queries_sql
 from desklens.llm.secret_scan import MASK
-from tests.llm.samples import prose, with_clashing_columns
+from tests.llm.samples import documents, prose, with_clashing_columns, words
 from tests.support import arrow_table, assert_same_rows, frame, physical_plan
 
 SCHEMAS = {
@@ -142,3 +142,12 @@ def test_a_stage_takes_clashing_columns_nulls_and_a_very_long_text(spark, name,
         assert all(row.n_chars == len(row.text) for row in kept if row.text is not None)
         is_edited = any(row.text not in texts for row in kept)
         assert is_edited == (name in ("line_dedup", "secret_scan"))
+
+
+def test_what_line_removal_leaves_of_a_copy_goes_too(spark):
+    chance = random.Random(3)
+    article, own = "\n".join(prose(chance, 4) for _ in range(6)), " ".join(words(chance, 50))
+    endings = ["", "", "\nEdited by a reader.", "\n" + own.partition(" ")[2], "\n" + own]
+    texts = [*(article + ending for ending in endings), "Short but whole.", " ", None]
+    kept = corpus_pipeline.remove_boilerplate(spark, documents(spark, enumerate(texts)), "unused")
+    assert sorted(kept.collect()) == [(0, article), (4, own), (5, "Short but whole.")]
