@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from desklens.cli import main
 from desklens.llm.bpe import DEFAULT_TOKENIZER, read_tokenizer, tokenizer_file
-from desklens.llm.line_templates import drop_recurring_lines
+from desklens.llm.line_templates import drop_boilerplate
 from desklens.llm.near_duplicates import drop_near_duplicates
 from desklens.llm.packing import pack_documents
 from desklens.llm.quality import keep_good_documents
@@ -26,8 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates, and then the documents that have no word left."""
-    return _recounted(drop_recurring_lines(docs).where(F.col("text").rlike(r"\S")))
+    """Drop recurring template lines, then blank documents and those cut to under 50 words."""
+    return _recounted(drop_boilerplate(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
