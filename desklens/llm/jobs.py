@@ -22,6 +22,7 @@ from desklens.llm.near_duplicates import near_duplicate_classes
 from desklens.llm.neighbours import GraphIndex
 from desklens.llm.packing import assemble_sequences, pack_documents
 from desklens.llm.quality import apply_policy, quality_ledger, rule_ablations
+from desklens.llm.routing import RoutingSettings
 from desklens.llm.secret_scan import SecretScanner, default_dictionary
 from desklens.llm.sharding import write_shards
 from desklens.llm.tables import open_corpus_table, write_new_table
@@ -111,10 +112,12 @@ def index_embeddings(
     embeddings: Source,
     output_dir: str,
     shard_rows: int = GraphSettings.shard_rows,
+    sample_rows: int = RoutingSettings.sample_rows,
 ) -> DataFrame:
     """Write ``graph_index`` for later searches, and show the nodes of each shard."""
     vectors = open_corpus_table(spark, embeddings, "embeddings")
-    index = GraphIndex.build(vectors, GraphSettings(shard_rows=shard_rows))
+    routing = RoutingSettings(sample_rows=sample_rows)
+    index = GraphIndex.build(vectors, GraphSettings(shard_rows=shard_rows), routing=routing)
     return write_new_table(index.nodes, child(output_dir, "graph_index")).groupBy("shard").count()
 
 
@@ -125,9 +128,13 @@ def search_embeddings(
     output_dir: str,
     neighbours: int = 5,
     beam: int = GraphSettings.search_beam,
+    probes: int = RoutingSettings.probes,
 ) -> DataFrame:
-    """Write ``neighbours``: the nearest embeddings of a stored index to each query."""
-    graphs = GraphIndex(spark.read.parquet(index), GraphSettings(search_beam=beam))
+    """Write ``neighbours``: the nearest embeddings of a stored index to each query.
+
+    A query visits its ``probes`` nearest cells; by default, as many as a trial shows to be needed.
+    """
+    graphs = _open_index(spark, index, beam, probes)
     found = graphs.search(open_corpus_table(spark, queries, "embeddings"), neighbours)
     return write_new_table(found, child(output_dir, "neighbours"))
 
@@ -138,12 +145,18 @@ def measure_recall(
     queries: Source,
     neighbours: int = 5,
     beam: int = GraphSettings.search_beam,
+    probes: int = RoutingSettings.probes,
 ) -> DataFrame:
     """Show what share of the true nearest embeddings a stored index finds with a given beam."""
-    graphs = GraphIndex(spark.read.parquet(index), GraphSettings(search_beam=beam))
+    graphs = _open_index(spark, index, beam, probes)
     return graphs.recall(open_corpus_table(spark, queries, "embeddings"), neighbours)
 
 
+def _open_index(spark: SparkSession, path: str, beam: int, probes: int) -> GraphIndex:
+    settings, routing = GraphSettings(search_beam=beam), RoutingSettings(probes=probes)
+    return GraphIndex(spark.read.parquet(path), settings, routing)
+
+
 def tokenize(
     spark: SparkSession, documents: Source, output_dir: str, ranks: str | None = None
 ) -> DataFrame:

@@ -113,19 +113,20 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray
 def index_shard(settings: GraphSettings, rows: pa.Table) -> pa.Table:
     """One row per node. Equal vectors share a node, which lists their ids in order."""
     ids = rows["id"].to_numpy()
-    vectors, node_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+    vectors, node_of = np.unique(as_matrix(rows["vector"]), axis=0, return_inverse=True)
     node_of, ids = np.unique(np.column_stack([node_of, ids]), axis=0).T
-    edges, is_entry = build_graph(_points(vectors), settings)
+    edges, is_entry = build_graph(unit_points(vectors), settings)
     count, used = len(vectors), edges != len(vectors)
     return pa.table(
         {
             "shard": rows["shard"][:count],
             "dimension": rows["dimension"][:count],
+            "cell": rows["cell"][:count],
             "node": np.arange(count),
             "is_entry": is_entry,
-            "ids": _lists(ids, np.bincount(node_of)),
-            "vector": _lists(vectors.ravel(), np.full(count, vectors.shape[1])),
-            "edges": _lists(edges[used].astype(np.int32), used.sum(axis=1)),
+            "ids": as_lists(ids, np.bincount(node_of)),
+            "vector": as_lists(vectors.ravel(), np.full(count, vectors.shape[1])),
+            "edges": as_lists(edges[used].astype(np.int32), used.sum(axis=1)),
         }
     )
 
@@ -133,7 +134,7 @@ def index_shard(settings: GraphSettings, rows: pa.Table) -> pa.Table:
 def search_shard(
     settings: GraphSettings, k: int, exhaustive: bool, index: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    """Each query's ``k`` nearest ids but its own, scored in double precision.
+    """Each query's ``k`` nearest ids, scored in double precision, with the query's ``place``.
 
     An ``exhaustive`` search ignores the graph and compares each query with every node.
     """
@@ -142,14 +143,17 @@ def search_shard(
         shard = _Shard(index.sort_by("node"))
         for first in range(0, len(queries), _BATCH):
             batch = queries.slice(first, _BATCH)
-            found.append(shard.nearest(batch, k, max(settings.search_beam, k + 1), exhaustive))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "score"])
+            query, *best = shard.nearest(batch, k, max(settings.search_beam, k), exhaustive)
+            found.append((first + query, *best))
+    query, ids, score = map(np.concatenate, zip(*found))
+    asked = queries.select(["id", "place"]).take(query)
+    return pa.table([*asked.columns, ids, score], ["query_id", "place", "id", "score"])
 
 
 class _Shard:
     def __init__(self, index: pa.Table):
-        self.vectors = _rescaled(_matrix(index["vector"]))
-        self.points = _points(self.vectors)
+        self.vectors = _rescaled(as_matrix(index["vector"]))
+        self.points = unit_points(self.vectors)
         self.entries = np.flatnonzero(index["is_entry"].to_numpy())
         self.ids = pc.list_flatten(index["ids"]).to_numpy()
         self.id_offsets = offsets_of(pc.list_value_length(index["ids"]).to_numpy())
@@ -161,7 +165,7 @@ class _Shard:
     def nearest(
         self, queries: pa.Table, k: int, width: int, exhaustive: bool
     ) -> tuple[np.ndarray, ...]:
-        asked, query_ids = _rescaled(_matrix(queries["vector"])), queries["id"].to_numpy()
+        asked = _rescaled(as_matrix(queries["vector"]))
         beams = self._scan(asked, width) if exhaustive else self._walk(asked, width)
         query, place = np.nonzero(beams != len(self.vectors))
         node = beams[query, place]
@@ -169,19 +173,18 @@ class _Shard:
         norms = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
         score = (left * right).sum(axis=1) / norms
 
-        # Ties go to smaller ids, so a node's first k + 1 include all that can make the list.
-        taken = np.minimum(np.diff(self.id_offsets)[node], k + 1)
+        # Ties go to smaller ids, so a node's first k include all that can make the list.
+        taken = np.minimum(np.diff(self.id_offsets)[node], k)
         ids = self.ids[np.repeat(self.id_offsets[node], taken) + places_in_runs(taken)]
         query, score = np.repeat(query, taken), np.repeat(score, taken)
         order = np.lexsort((ids, -score, query))
-        order = order[ids[order] != query_ids[query[order]]]
         _, first_of_id = np.unique(np.column_stack([query, ids])[order], axis=0, return_index=True)
         order = order[np.sort(first_of_id)]
         best = order[places_in_runs(np.bincount(query[order])) < k]
-        return query_ids[query[best]], ids[best], score[best]
+        return query[best], ids[best], score[best]
 
     def _walk(self, asked: np.ndarray, width: int) -> np.ndarray:
-        return beam_search(self.points, self.edges, self.entries, _points(asked)[:-1], width)[0]
+        return beam_search(self.points, self.edges, self.entries, unit_points(asked)[:-1], width)[0]
 
     def _scan(self, asked: np.ndarray, width: int) -> np.ndarray:
         closeness = asked @ self.vectors.T / np.linalg.norm(self.vectors, axis=1)
@@ -219,7 +222,7 @@ def _nodes(packed: np.ndarray, none: int) -> np.ndarray:
     return np.minimum(packed >> 1 & _NODE_BITS, none)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
@@ -228,11 +231,12 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _points(vectors: np.ndarray) -> np.ndarray:
+def unit_points(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one in single precision, and a last row of zeros."""
     scaled = _rescaled(vectors)
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
     return np.pad(units, ((0, 1), (0, 0))).astype(np.float32)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths), np.ascontiguousarray(values))

@@ -1,22 +1,28 @@
 """Approximate nearest neighbours by cosine, on robustly pruned graphs.
 
-Vectors are dealt into shards by a hash of their ids, so that a much repeated vector is spread like
-any other. Each shard gets a Vamana graph (Subramanya et al., "DiskANN", 2019): greedy searches
-propose a point's neighbours, and relaxed pruning keeps those that point in different directions.
-Blocks of queries run a beam search in every shard, and the best of those answers are kept.
+Vectors are divided into cells by direction. A cell too large for one shard, such as that of a much
+repeated vector, is dealt into several by a hash of the ids. Each shard gets a Vamana graph
+(Subramanya et al., "DiskANN", 2019): greedy searches propose a point's neighbours, and relaxed
+pruning keeps those that point in different directions. Each distinct query runs a beam search in
+the shards of its nearest cells, and the best of those answers are kept.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.llm.kernels.graphs import GraphSettings, index_shard, search_shard
+from desklens.llm.routing import EVERY_CELL, RoutingSettings, fit_cells, with_cells
+from desklens.llm.scale import attach, measured, text_digest
+from desklens.operators.scale.balance import spread
 from desklens.sources.workspace import materialize
 
+_CELL = ["dimension", "cell"]
 _NODE_COLUMNS = (
-    "shard int, dimension int, node long, is_entry boolean, ids array<long>, "
+    "shard int, dimension int, cell int, node long, is_entry boolean, ids array<long>, "
     "vector array<double>, edges array<int>"
 )
 # Cosines this close are equal but for rounding.
@@ -30,11 +36,13 @@ class GraphIndex:
     Rows with a null id, and vectors that are null, zero, or hold a null or non-finite component,
     take no part, as candidates or as queries. Vectors meet only those of their own length. Rows
     that share an id are one candidate, with their best score, and one query, with the vector that
-    sorts first. Other columns are ignored.
+    sorts first. Other columns are ignored, and an empty table gives no nodes and no neighbours.
+    The first node of each shard carries its cell's ``centre``.
     """
 
     nodes: DataFrame
     settings: GraphSettings = GraphSettings()
+    routing: RoutingSettings = RoutingSettings()
 
     @classmethod
     def build(
@@ -43,14 +51,15 @@ class GraphIndex:
         settings: GraphSettings = GraphSettings(),
         id_col: str = "vec_id",
         vector_col: str = "embedding",
+        routing: RoutingSettings = RoutingSettings(),
     ) -> "GraphIndex":
         """Index every usable row."""
         vectors = _usable(rows, id_col, vector_col)
-        shards = _parts(vectors, settings.shard_rows)
-        dealt = vectors.withColumn("shard", _dealt(shards)).repartitionById(shards, "shard")
-        grouped = dealt.groupBy("shard", "dimension")
-        nodes = grouped.applyInArrow(lambda shard: index_shard(settings, shard), _NODE_COLUMNS)
-        return cls(materialize(nodes), settings)
+        centres = fit_cells(vectors, settings.shard_rows, routing)
+        shards = _deal_shards(with_cells(vectors, centres, 1), settings.shard_rows).groupBy("shard")
+        nodes = shards.applyInArrow(lambda shard: index_shard(settings, shard), _NODE_COLUMNS)
+        firsts = F.broadcast(centres.withColumn("node", F.lit(0)))
+        return cls(materialize(nodes.join(firsts, [*_CELL, "node"], "left")), settings, routing)
 
     def search(
         self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -60,8 +69,14 @@ class GraphIndex:
         A query never finds its own id, and ties go to the smaller id. The score is the cosine of
         the original vectors in double precision.
         """
-        found = self._nearest(_usable(queries, id_col, vector_col), k, exhaustive=False)
-        return found.withColumnRenamed("id", id_col)
+        asked = _Queries.of(queries, id_col, vector_col)
+        return self._nearest(asked, k, self._probes(asked, k)).withColumnRenamed("id", id_col)
+
+    def probes(
+        self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
+    ) -> int:
+        """How many cells :meth:`search` sends each of these queries to, at most."""
+        return self._probes(_Queries.of(queries, id_col, vector_col), k)
 
     def recall(
         self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -71,33 +86,87 @@ class GraphIndex:
         The truth comes from comparing each block of queries with every node. A neighbour that ties
         with the last true one is as good as it. Without any neighbours, the recall is null.
         """
-        asked = materialize(_usable(queries, id_col, vector_col))
-        truth = self._nearest(asked, k, exhaustive=True).groupBy("query_id")
+        asked = _Queries.of(queries, id_col, vector_col)
+        truth = self._nearest(asked, k, EVERY_CELL, exhaustive=True).groupBy("query_id")
         truth = truth.agg(F.count("*").alias("neighbours"), F.min("score").alias("least"))
-        judged = truth.join(self._nearest(asked, k, exhaustive=False), "query_id", "left")
+        judged = truth.join(self._nearest(asked, k, self._probes(asked, k)), "query_id", "left")
         hits = F.count_if(F.col("score") >= F.col("least") - _ROUNDING).alias("found")
         per_query = judged.groupBy("query_id", "neighbours").agg(hits)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("neighbours", "found"))
         totals = per_query.agg(F.count("*").alias("queries"), *sums)
         return totals.withColumn("recall", F.try_divide("found", "neighbours"))
 
-    def _nearest(self, queries: DataFrame, k: int, exhaustive: bool) -> DataFrame:
-        settings, asked = self.settings, queries.groupBy("id")
-        asked = asked.agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
-        blocks = _parts(asked, settings.block_queries)
-        shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
-        asked = asked.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(shards))
-        nodes = self.nodes.withColumn("block", _each_of(blocks))
-
-        keys = ("shard", "dimension", "block")
-        found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys))
+    @cached_property
+    def _cells(self) -> DataFrame:
+        """Each cell's ``centre``, and the ``first`` and ``last`` of its shards."""
+        ends = F.min("shard").alias("first"), F.max("shard").alias("last")
+        cells = self.nodes.where("node = 0").groupBy(_CELL)
+        return materialize(cells.agg(F.first("centre").alias("centre"), *ends))
+
+    def _probes(self, asked: "_Queries", k: int) -> int:
+        if self.routing.probes:
+            return self.routing.probes
+        trial = asked.distinct.orderBy(F.xxhash64("id")).limit(self.routing.trial_queries)
+        truth = self._best(spread(trial, "id"), k + 1, EVERY_CELL, exhaustive=True)
+        reach = F.expr(f"percentile_disc({self.routing.coverage}) WITHIN GROUP (ORDER BY place)")
+        return 1 + int(truth.where("id != query_id").agg(reach).first()[0] or 0)
+
+    def _nearest(
+        self, asked: "_Queries", k: int, probes: int, exhaustive: bool = False
+    ) -> DataFrame:
+        """Equal queries share one list, with a spare entry since each leaves out its own id."""
+        best = self._best(asked.distinct, k + 1, probes, exhaustive)
+        listed = F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("found")
+        names = asked.distinct.select(F.col("id").alias("query_id"), "digest", "copies")
+        lists = best.groupBy("query_id").agg(listed).join(names, "query_id").drop("query_id")
+        answered = attach(asked.ids, materialize(lists), "digest", "copies", "query_id")
+        others = F.slice(F.filter("found", lambda each: each.id != F.col("query_id")), 1, k)
+        ranked = answered.select("query_id", F.posexplode(others).alias("place", "near"))
+        return ranked.selectExpr("query_id", "place + 1 AS rank", "near.id", "near.score")
+
+    def _best(self, queries: DataFrame, k: int, probes: int, exhaustive: bool) -> DataFrame:
+        """Each query's ``k`` best ids, with the ``place`` among its cells where each was found.
+
+        A shard is copied once per block of the queries that visit it, so not at all if none does.
+        """
+        settings, centres = self.settings, self._cells.where("centre IS NOT NULL")
+        visits = with_cells(queries.select("id", "vector", "dimension"), centres, probes)
+        loads = visits.groupBy(_CELL).agg(_parts(settings.block_queries).alias("blocks"))
+        loads = measured(loads.join(self._cells.drop("centre"), _CELL))
+        shard = F.explode(F.sequence("first", "last")).alias("shard")
+        asked = visits.join(loads, _CELL).select("*", _dealt("blocks").alias("block"), shard)
+        block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        nodes = self.nodes.drop("centre").join(loads, _CELL).select("*", block)
+
+        found = nodes.groupBy("shard", "block").cogroup(
+            asked.select("shard", "block", "id", "place", "vector").groupBy("shard", "block")
+        )
         found = found.applyInArrow(
-            lambda shard, block: search_shard(settings, k, exhaustive, shard, block),
-            "query_id long, id long, score double",
+            lambda graph, visitors: search_shard(settings, k, exhaustive, graph, visitors),
+            "query_id long, place int, id long, score double",
         )
+        by_id = found.repartition("query_id").groupBy("query_id", "id")
+        best = by_id.agg(F.max("score").alias("score"), F.max_by("place", "score").alias("place"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = found.select("query_id", rank.alias("rank"), "id", "score")
-        return ranked.where(F.col("rank") <= k)
+        return best.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class _Queries:
+    """The ``digest`` of each ``query_id``'s vector, and each distinct vector under its first id."""
+
+    ids: DataFrame
+    distinct: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_col: str, vector_col: str) -> "_Queries":
+        asked = _usable(rows, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+        asked = materialize(asked.withColumn("digest", text_digest(F.col("vector").cast("string"))))
+        distinct = asked.groupBy("digest").agg(
+            F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies")
+        )
+        distinct = materialize(distinct.withColumn("dimension", F.size("vector")))
+        return cls(asked.select(F.col("id").alias("query_id"), "digest"), distinct)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -108,13 +177,19 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where(finite & nonzero).withColumn("dimension", F.size("vector"))
 
 
-def _parts(rows: DataFrame, size: int) -> int:
-    return max(1, math.ceil(rows.count() / size))
+def _deal_shards(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Add ``shard``, with a partition for each. The shards of a cell have consecutive numbers."""
+    cells = vectors.groupBy(_CELL).agg(_parts(shard_rows).alias("shards"))
+    first = F.sum("shards").over(Window.orderBy(*_CELL)) - F.col("shards")
+    cells = measured(cells.withColumn("first", first.cast("int")))
+    dealt = vectors.join(cells, _CELL).withColumn("shard", F.col("first") + _dealt("shards"))
+    shards = cells.agg(F.sum("shards")).first()[0] or 1
+    return dealt.select("shard", *_CELL, "id", "vector").repartitionById(shards, "shard")
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _parts(size: int) -> Column:
+    return F.ceil(F.count("*") / size).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), parts).cast("int")

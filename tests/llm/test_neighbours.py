@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pytest import approx
 
 from desklens.llm.kernels.graphs import GraphSettings, build_graph, robust_prune
 from desklens.llm.neighbours import GraphIndex
+from desklens.llm.routing import EVERY_CELL, RoutingSettings
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame
 
@@ -68,6 +70,65 @@ def test_measured_recall_is_that_of_brute_force_also_for_a_poor_graph(spark):
     assert index.recall(queries.limit(0), 5).first() == (0, 0, 0, None)
 
 
+def _recall(index: GraphIndex, rows, vectors: np.ndarray) -> float:
+    nearest = np.argsort(-_units(vectors[::50]) @ _units(vectors).T)[:, 1:6]
+    found = index.search(rows.where("vec_id % 50 = 0"), 5).collect()
+    return sum(row.vec_id in nearest[row.query_id // 50] for row in found) / nearest.size
+
+
+@pytest.mark.parametrize("count", [2000, 16_000])
+def test_a_query_visits_few_cells_however_many_topics_the_table_has(spark, count):
+    chance = np.random.default_rng(4)
+    topics = chance.normal(size=(count // 100, 32))
+    vectors = chance.choice(topics, count) + 0.2 * chance.normal(size=(count, 32))
+    rows = frame(spark, VECTORS, list(enumerate(vectors)))
+    routing = RoutingSettings(sample_rows=4000, trial_queries=30)
+    index = GraphIndex.build(rows, GraphSettings(shard_rows=500), routing=routing)
+
+    cells, shards, nodes = index.nodes.selectExpr(
+        "count(DISTINCT cell)", "count(DISTINCT shard)", "count(*)"
+    ).first()
+    assert count / 500 <= cells <= shards < 2 * cells and nodes == count
+    assert index.probes(rows.where("vec_id % 50 = 0"), 5) <= 2
+    assert _recall(index, rows, vectors) >= 0.95
+
+
+def test_scattered_vectors_get_more_visits_instead_of_less_recall(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32))
+    rows = frame(spark, VECTORS, list(enumerate(vectors)))
+    index = GraphIndex.build(rows, GraphSettings(shard_rows=400))
+
+    def recall(**routing) -> float:
+        return _recall(replace(index, routing=RoutingSettings(**routing)), rows, vectors)
+
+    assert recall(probes=1) < 0.7
+    assert 0.9 <= recall(trial_queries=20) <= recall(probes=EVERY_CELL)
+
+
+def test_a_hot_cell_is_split_and_an_id_in_two_cells_is_one_candidate(spark):
+    scattered = np.random.default_rng(6).normal(size=(600, 3))
+    copies = [(id_, [1.0, 0.0, 0.0]) for id_ in range(1000, 1600)]
+    twice = [(2000, [0.0, 1.0, 0.0]), (2000, [0.0, -1.0, 0.0])]
+    rows = frame(spark, VECTORS, [*enumerate(scattered), *copies, *twice])
+    routing = RoutingSettings(probes=EVERY_CELL)
+    index = GraphIndex.build(rows, GraphSettings(shard_rows=200), routing=routing)
+    sizes = index.nodes.selectExpr("shard", "size(ids)").groupBy("shard").sum("size(ids)")
+    assert max(size for _, size in sizes.collect()) < 260
+
+    found = sorted(index.search(rows.where("vec_id = 1001"), 1300).collect())
+    assert [row.vec_id for row in found[:599]] == [1000, *range(1002, 1600)]
+    assert sorted(row.vec_id for row in found[599:]) == [*range(600), 2000]
+
+
+def test_a_length_that_the_sample_missed_is_indexed_and_an_empty_table_gives_nothing(spark):
+    common = enumerate(np.random.default_rng(7).normal(size=(500, 4)))
+    rows = frame(spark, VECTORS, [*common, (900, [1.0, 0.0]), (901, [1.0, 1.0])])
+    index = GraphIndex.build(rows, routing=RoutingSettings(sample_rows=10))
+    assert index.nodes.where("dimension = 2 AND centre IS NULL").count() == 2
+    assert index.search(rows.where("vec_id = 900"), 5).collect() == [(900, 1, 901, approx(0.5**0.5))]
+    assert GraphIndex.build(rows.limit(0)).search(rows.limit(3), 5).collect() == []
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     copies = [(id_, [3.0, 4.0]) for id_ in range(10, 400)]
