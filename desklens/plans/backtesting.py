@@ -11,8 +11,9 @@ from desklens.operators.quoting.backtest import FIGURES, compare_strategies
 from desklens.operators.scale.concurrency import together
 from desklens.plans.modelling import MODELS, alpha_model
 from desklens.sources.filesystem import child
+from desklens.sources.publication import publishing
 from desklens.sources.reports import write_report
-from desklens.sources.tables import Source, publish_table
+from desklens.sources.tables import Source, write_table
 from desklens.sources.tape import open_tape
 from desklens.sources.workspace import materialize
 
@@ -29,7 +30,9 @@ def backtest_strategies(
     An unknown or empty split is an error. Trades without a readable time go to ``untimed_trades``.
     """
     trades, split = open_tape(spark, tape), split_name(split)
-    return _publish(trades, _trades_of(trades, split, date_order), split, output_dir)
+    replayed = _trades_of(trades, split, date_order)
+    with publishing(spark, output_dir) as draft:
+        return _compare(trades, replayed, split, draft)
 
 
 def backtest_with_model(
@@ -49,8 +52,9 @@ def backtest_with_model(
     trades, split = open_tape(spark, tape), split_name(split)
     replayed = _trades_of(trades, split, date_order)
     model = alpha_model(trades, models_dir or child(output_dir, MODELS), settings, date_order)
-    scored = publish_table(with_model_alpha(replayed, model), output_dir, "alphas")
-    return _publish(trades, scored, split, output_dir)
+    with publishing(spark, output_dir) as draft:
+        scored = write_table(with_model_alpha(replayed, model), draft, "alphas")
+        return _compare(trades, scored, split, draft)
 
 
 def _trades_of(trades: DataFrame, split: str, date_order: str) -> DataFrame:
@@ -58,12 +62,12 @@ def _trades_of(trades: DataFrame, split: str, date_order: str) -> DataFrame:
     return timed.where(DateSplit.of(timed, date_order).require(split).holds(split))
 
 
-def _publish(trades: DataFrame, replayed: DataFrame, split: str, output_dir: str) -> DataFrame:
+def _compare(trades: DataFrame, replayed: DataFrame, split: str, draft: str) -> DataFrame:
     figures, _ = together(
         trades.sparkSession,
         lambda: materialize(compare_strategies(replayed)),
-        lambda: publish_table(untimed_trades(trades), output_dir, "untimed_trades"),
+        lambda: write_table(untimed_trades(trades), draft, "untimed_trades"),
     )
     summary = figures.select("strategy", F.lit(split).alias("split"), *FIGURES)
-    write_report(summary, output_dir, "strategy_summary", "strategy")
+    write_report(summary, draft, "strategy_summary", "strategy")
     return summary

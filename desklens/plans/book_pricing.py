@@ -19,9 +19,9 @@ from desklens.operators.rates.swaps import (
 )
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.publication import publishing
+from desklens.sources.publication import publish_tables, publishing, read_published
 from desklens.sources.reports import write_report
-from desklens.sources.tables import Source, open_table, publish_table
+from desklens.sources.tables import Source, open_table, write_table
 from desklens.sources.workspace import materialize
 
 STANDARD_SHIFTS_BP = (-100, -25, 25, 100)
@@ -31,10 +31,10 @@ def check_swaps(spark: SparkSession, swaps: Source, quotes: Source, output_dir:
     """Publish and return ``swap_terms`` with their status; bad ones go to ``rejected_swaps``."""
     terms, curves = _open(spark, swaps, quotes)
     checked = on_curves(terms, curve_spans(curves)).select("swap_id", *TERMS, "status")
-    checked = publish_table(checked, output_dir, "swap_terms")
-    rejected = checked.where("status <> 'ok'").withColumnRenamed("status", "reason")
-    publish_table(rejected, output_dir, "rejected_swaps")
-    return checked
+    with publishing(spark, output_dir) as draft:
+        rejected = write_table(checked, draft, "swap_terms").where("status <> 'ok'")
+        write_table(rejected.withColumnRenamed("status", "reason"), draft, "rejected_swaps")
+    return read_published(spark, output_dir, "swap_terms", checked.schema)
 
 
 def value_swaps(spark: SparkSession, swaps: Source, quotes: Source, output_dir: str) -> DataFrame:
@@ -44,12 +44,8 @@ def value_swaps(spark: SparkSession, swaps: Source, quotes: Source, output_dir:
     """
     terms, curves = _open(spark, swaps, quotes)
     solved = pricing_curves(curves)
-    values, _ = together(
-        spark,
-        lambda: publish_table(valuations(priceable(terms, solved)), output_dir, "valuations"),
-        lambda: publish_table(unpriced(on_curves(terms, solved)), output_dir, "unpriced_swaps"),
-    )
-    return values
+    values, left_out = valuations(priceable(terms, solved)), unpriced(on_curves(terms, solved))
+    return publish_tables(output_dir, valuations=values, unpriced_swaps=left_out)
 
 
 def project_cash_flows(
@@ -68,8 +64,8 @@ def project_cash_flows(
     with publishing(spark, output_dir) as draft:
         payments, _ = together(
             spark,
-            lambda: publish_table(projected_payments(terms, solved), draft, "payments"),
-            lambda: publish_table(unprojected(terms, solved), draft, "unprojected_swaps"),
+            lambda: write_table(projected_payments(terms, solved), draft, "payments"),
+            lambda: write_table(unprojected(terms, solved), draft, "unprojected_swaps"),
         )
         monthly = materialize(monthly_cash_flows(payments))
         write_report(monthly, draft, "book_cash_flows", "book", "variant", "month_no")
@@ -106,12 +102,7 @@ def shock_books(
         F.col("estimate").alias("predicted_change"),
     )
     broken = broken_by_moves(solved.rows, moves).withColumn("shift_bp", shift_bp).drop("move")
-    published, _ = together(
-        spark,
-        lambda: publish_table(books, output_dir, "shocked_books"),
-        lambda: publish_table(broken, output_dir, "broken_curves"),
-    )
-    return published
+    return publish_tables(output_dir, shocked_books=books, broken_curves=broken)
 
 
 def _open(spark: SparkSession, swaps: Source, quotes: Source) -> tuple[DataFrame, DataFrame]:

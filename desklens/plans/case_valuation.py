@@ -20,8 +20,9 @@ from desklens.operators.rates.swaps import (
 )
 from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
+from desklens.sources.publication import publishing, read_published
 from desklens.sources.rate_files import SWAP_TERMS, open_rate_files, read_cases
-from desklens.sources.tables import Source, publish_table
+from desklens.sources.tables import Source, write_table
 from desklens.sources.text_files import is_table, write_text_files
 from desklens.sources.workspace import materialize
 
@@ -38,7 +39,8 @@ def value_cases(spark: SparkSession, files: Source, output_dir: str) -> DataFram
     gives one CSV file each under ``reports/file_name=<name>``, and a table gives the table
     ``reports`` with each one's text as ``body``.
 
-    A file that can't be read or priced goes to ``failed_files``, and affects no other.
+    A file that can't be read or priced goes to ``failed_files``, and affects no other. A rerun
+    replaces reports and failures together, so no file is ever in both or in neither.
     """
     cases = materialize(read_cases(open_rate_files(spark, files)))
     solved = pricing_curves(_case_curves(cases), jacobian=True, keep=_CASE_COLUMNS)
@@ -46,17 +48,16 @@ def value_cases(spark: SparkSession, files: Source, output_dir: str) -> DataFram
     judged = solved.rows.withColumnRenamed("curve_id", "file_id").withColumn("reason", _obstacle())
     verdicts = union_all(rows.select("file_id", "file_name", "reason") for rows in (cases, judged))
     good = judged.where("reason IS NULL")
-    lines, _ = together(
-        spark,
-        lambda: publish_table(_report_lines(good, curves), output_dir, "report_lines"),
-        lambda: publish_table(verdicts.where("reason IS NOT NULL"), output_dir, "failed_files"),
-    )
-    reports = good.select("file_id", "file_name").join(_report_texts(lines), "file_id")
-    if is_table(spark, files):
-        publish_table(reports, output_dir, "reports")
-    else:
-        write_text_files(reports, output_dir, "reports")
-    return lines
+    with publishing(spark, output_dir) as draft:
+        lines, _ = together(
+            spark,
+            lambda: write_table(_report_lines(good, curves), draft, "report_lines"),
+            lambda: write_table(verdicts.where("reason IS NOT NULL"), draft, "failed_files"),
+        )
+        reports = good.select("file_id", "file_name").join(_report_texts(lines), "file_id")
+        write_reports = write_table if is_table(spark, files) else write_text_files
+        write_reports(reports, draft, "reports")
+    return read_published(spark, output_dir, "report_lines", lines.schema)
 
 
 def _case_curves(cases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from desklens.operators.flow.tape import timed_trades, untimed_trades
 from desklens.plans.client_reports import publish_client_reports
 from desklens.plans.tape_changes import merged_tape, unknown_changes
 from desklens.sources.publication import publishing, read_published
-from desklens.sources.tables import TRADE_FIELDS, Source, open_table, publish_table, publish_tables
+from desklens.sources.tables import TRADE_FIELDS, Source, open_table, write_table, write_tables
 from desklens.sources.tape import open_tape
 from desklens.sources.trade_files import TradeFiles
 
@@ -41,8 +41,8 @@ def consolidate_tape(
     first = "if(first.filed, 'file', 'tape') AS source", "first.source_id", "first.line_no"
     combined = groups.selectExpr(*first, *_CONTENT, "copies", "trade_day")
     with publishing(spark, output_dir) as draft:
-        publish_client_reports(publish_table(combined, draft, "combined_tape", "trade_day"), draft)
-        publish_tables(
+        publish_client_reports(write_table(combined, draft, "combined_tape", "trade_day"), draft)
+        write_tables(
             draft,
             untimed_trades=untimed_trades(merged),
             unknown_changes=unknown_changes(changes).withColumn("reason", F.lit("unknown_kind")),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from desklens.operators.rates.bootstrap import bootstrap, refit_nodes, swap_failures, swap_nodes
 from desklens.operators.rates.curves import assemble_curves, curve_statuses
-from desklens.operators.scale.concurrency import together
 from desklens.operators.scale.lookup import Lookup
-from desklens.sources.tables import Source, open_table, publish_table
+from desklens.sources.publication import publish_tables, publishing, read_published
+from desklens.sources.tables import Source, open_table, write_table
 from desklens.sources.workspace import materialize
 
 
@@ -17,7 +17,7 @@ def check_curves(spark: SparkSession, quotes: Source, output_dir: str) -> DataFr
     statuses = Lookup.store(curve_statuses(assemble_curves(quotes)))
     reasons = statuses.where("status <> 'ok'").select("curve_id", F.col("status").alias("reason"))
     rejected = reasons.attach(quotes.distinct(), ["curve_id"], "pillar", "inner")
-    publish_table(rejected, output_dir, "rejected_quotes")
+    publish_tables(output_dir, rejected_quotes=rejected)
     return statuses.rows
 
 
@@ -27,18 +27,14 @@ def build_swap_curves(spark: SparkSession, quotes: Source, output_dir: str) -> D
     Each curve and method without a solution goes to ``failed_curves``, with the pillar and reason.
     """
     solved = materialize(bootstrap(assemble_curves(open_table(spark, quotes, "curve_quotes"))))
-    nodes, _ = together(
-        spark,
-        lambda: publish_table(swap_nodes(solved), output_dir, "swap_curves"),
-        lambda: publish_table(swap_failures(solved), output_dir, "failed_curves"),
-    )
-    return nodes
+    nodes, failures = swap_nodes(solved), swap_failures(solved)
+    return publish_tables(output_dir, swap_curves=nodes, failed_curves=failures)
 
 
 def refit_swap_curves(spark: SparkSession, quotes: Source, output_dir: str) -> DataFrame:
     """Publish and return ``refitted_curves``; those that fail go to ``unconverged_curves``."""
-    curves = assemble_curves(open_table(spark, quotes, "curve_quotes"))
-    nodes = publish_table(refit_nodes(curves), output_dir, "refitted_curves")
-    unconverged = nodes.where("df IS NULL").select("curve_id").distinct()
-    publish_table(unconverged, output_dir, "unconverged_curves")
-    return nodes
+    nodes = refit_nodes(assemble_curves(open_table(spark, quotes, "curve_quotes")))
+    with publishing(spark, output_dir) as draft:
+        unconverged = write_table(nodes, draft, "refitted_curves").where("df IS NULL")
+        write_table(unconverged.select("curve_id").distinct(), draft, "unconverged_curves")
+    return read_published(spark, output_dir, "refitted_curves", nodes.schema)

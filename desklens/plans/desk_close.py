@@ -15,14 +15,15 @@ from desklens.operators.rates.ticks import QUOTE_KEYS, apply_ticks, distinct_tic
 from desklens.operators.scale.lookup import Lookup
 from desklens.plans.stages import StageLog
 from desklens.sources.filesystem import child
+from desklens.sources.publication import publish_tables, publishing
 from desklens.sources.reports import write_report
 from desklens.sources.tables import (
     SCHEMAS,
     Source,
     content_digest,
     open_table,
-    publish_table,
-    publish_tables,
+    write_table,
+    write_tables,
 )
 
 _STAGES = ("quotes", "curves", "swaps", "books")
@@ -70,8 +71,9 @@ def _close_quotes(quotes: DataFrame, ticks: DataFrame, folder: str) -> None:
 
 def _build_curves(spark: SparkSession, folder: str) -> None:
     curves = assemble_curves(spark.read.parquet(child(folder, "closing_quotes")))
-    solved = publish_table(bootstrap(curves, jacobian=True), folder, "solved_curves")
-    publish_tables(folder, curves=variant_nodes(solved), failed_curves=curve_failures(solved))
+    with publishing(spark, folder) as draft:
+        solved = write_table(bootstrap(curves, jacobian=True), draft, "solved_curves")
+        write_tables(draft, curves=variant_nodes(solved), failed_curves=curve_failures(solved))
 
 
 def _price_swaps(swaps: DataFrame, folder: str) -> None:
@@ -88,4 +90,5 @@ def _price_swaps(swaps: DataFrame, folder: str) -> None:
 def _total_books(spark: SparkSession, folder: str) -> None:
     names = ("valuations", "quote_risks", "unpriced_swaps")
     totals = book_totals(*(spark.read.parquet(child(folder, name)) for name in names))
-    write_report(publish_table(totals, folder, "books"), folder, "book_totals", "book", "variant")
+    with publishing(spark, folder) as draft:
+        write_report(write_table(totals, draft, "books"), draft, "book_totals", "book", "variant")

@@ -14,9 +14,9 @@ from desklens.operators.flow.tape import (
 from desklens.operators.scale.concurrency import for_each, together
 from desklens.operators.scale.series import Series
 from desklens.sources.filesystem import child, exists, list_names
-from desklens.sources.publication import published_path, publishing, read_published
+from desklens.sources.publication import publish_tables, published_path, publishing, read_published
 from desklens.sources.rate_files import SWAP_TERMS, case_quotes, open_rate_files, read_cases
-from desklens.sources.tables import Source, publish_table, publish_tables
+from desklens.sources.tables import Source, write_table
 from desklens.sources.tape import TAPE_COLUMNS, open_tape
 from desklens.sources.trade_files import TradeFiles
 from desklens.sources.versioned import by_id_range
@@ -55,7 +55,7 @@ def load_tape(
 
     def write_untimed(draft: str) -> None:
         rows, touched = _reloaded(output_dir, UNTIMED, "shelf", untimed, stamped)
-        publish_table(rows, draft, UNTIMED, "shelf")
+        write_table(rows, draft, UNTIMED, "shelf")
         _keep_emptied(rows, child(draft, UNTIMED), "shelf", touched)
 
     with publishing(spark, output_dir, by_partition=(TAPE, UNTIMED)) as draft:
@@ -77,8 +77,7 @@ def recover_trades(spark: SparkSession, tape: Source, output_dir: str) -> DataFr
     unreadable = tried.where("ts IS NULL").withColumnRenamed("status", "reason").drop("ts")
     recovered = tried.where("ts IS NOT NULL").drop("status")
     recovered = recovered.withColumn("trade_day", F.to_date("ts"))
-    with publishing(spark, output_dir) as draft:
-        publish_tables(draft, recovered_trades=recovered, unrecovered_trades=unreadable)
+    publish_tables(output_dir, recovered_trades=recovered, unrecovered_trades=unreadable)
     return tried
 
 
@@ -92,9 +91,9 @@ def ingest_trade_files(spark: SparkSession, files: Source, output_dir: str) -> D
     with publishing(spark, output_dir) as draft:
         together(
             spark,
-            lambda: publish_table(accepted, draft, "trades", "trade_day"),
-            lambda: publish_table(checked.rejected_lines(), draft, "rejected_lines"),
-            lambda: publish_table(checked.rejected_files(), draft, "rejected_files"),
+            lambda: write_table(accepted, draft, "trades", "trade_day"),
+            lambda: write_table(checked.rejected_lines(), draft, "rejected_lines"),
+            lambda: write_table(checked.rejected_files(), draft, "rejected_files"),
         )
     return read_published(spark, output_dir, "trades", accepted.schema)
 
@@ -108,14 +107,13 @@ def ingest_rate_files(spark: SparkSession, files: Source, output_dir: str) -> Da
     cases = materialize(read_cases(open_rate_files(spark, files)))
     accepted, rejected = cases.where("reason IS NULL"), cases.where("reason IS NOT NULL")
     quotes = case_quotes(cases)
-    with publishing(spark, output_dir) as draft:
-        publish_tables(
-            draft,
-            quotes=quotes.drop("query_days", *SWAP_TERMS),
-            query_times=accepted.select("file_id", "file_name", "query_days"),
-            swaps=accepted.select("file_id", *SWAP_TERMS),
-            rejected_files=rejected.select("file_id", "file_name", "reason"),
-        )
+    publish_tables(
+        output_dir,
+        quotes=quotes.drop("query_days", *SWAP_TERMS),
+        query_times=accepted.select("file_id", "file_name", "query_days"),
+        swaps=accepted.select("file_id", *SWAP_TERMS),
+        rejected_files=rejected.select("file_id", "file_name", "reason"),
+    )
     return quotes
 
 
@@ -141,7 +139,7 @@ def _keep_emptied(rows: DataFrame, table: str, partition: str, touched: set[str]
     """Give each touched partition that got no rows an empty file, to replace its old rows."""
     spark, nothing = rows.sparkSession, rows.drop(partition).limit(0)
     emptied = {f"{partition}={value}" for value in touched} - set(list_names(spark, table))
-    for_each(spark, lambda name: publish_table(nothing, table, name), emptied)
+    for_each(spark, lambda name: write_table(nothing, table, name), emptied)
 
 
 def _values(rows: DataFrame, partition: str) -> set[str]:

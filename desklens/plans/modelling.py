@@ -16,12 +16,13 @@ from desklens.operators.flow.thresholds import (
     validation_curve,
 )
 from desklens.operators.models.adversity import ALPHA_HORIZON, AdversityModels, labelled_features
-from desklens.operators.models.metrics import with_horizon_means
 from desklens.operators.models.examples import TreeSettings
+from desklens.operators.models.metrics import with_horizon_means
 from desklens.operators.scale.concurrency import together
 from desklens.sources.filesystem import child
+from desklens.sources.publication import publishing, read_published
 from desklens.sources.reports import write_report
-from desklens.sources.tables import Source, open_table, publish_table
+from desklens.sources.tables import Source, open_table, write_table
 from desklens.sources.tape import open_tape
 from desklens.sources.workspace import materialize
 
@@ -68,8 +69,10 @@ def train_models(
     Publishes ``split_metrics``, ``horizon_metrics`` and ``model_selection``, and sets aside
     ``untimed_trades``. The models go to ``models_dir``, by default ``models`` in the output folder.
     """
-    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings, date_order)
-    return publish_quality(models, scores, output_dir)
+    trades, models_dir = open_tape(spark, tape), models_dir or child(output_dir, MODELS)
+    with publishing(spark, output_dir) as draft:
+        models, scores = _train(trades, draft, models_dir, settings, date_order)
+        return publish_quality(models, scores, draft)
 
 
 def tune_externalization(
@@ -84,13 +87,15 @@ def tune_externalization(
 
     Publishes the reports of both :func:`train_models` and :func:`publish_thresholds`.
     """
-    models, scores = _train(open_tape(spark, tape), output_dir, models_dir, settings, date_order)
-    scores = materialize(scores)
-    _, thresholds = together(
-        spark,
-        lambda: publish_quality(models, scores, output_dir),
-        lambda: publish_thresholds(scores, output_dir),
-    )
+    trades, models_dir = open_tape(spark, tape), models_dir or child(output_dir, MODELS)
+    with publishing(spark, output_dir) as draft:
+        models, scores = _train(trades, draft, models_dir, settings, date_order)
+        scores = materialize(scores)
+        _, thresholds = together(
+            spark,
+            lambda: publish_quality(models, scores, draft),
+            lambda: publish_thresholds(scores, draft),
+        )
     return thresholds
 
 
@@ -100,18 +105,19 @@ def publish_thresholds(scores: DataFrame, output_dir: str) -> DataFrame:
     Publishes the ``probabilities`` used, and from them the reports ``client_thresholds``,
     ``threshold_curve`` and ``threshold_summary``.
     """
-    used = publish_table(scores.where(F.col("split") != TRAIN), output_dir, "probabilities")
-    buckets = Buckets.of_scores(used, ["client"]).stored()
-    tuned = materialize(client_thresholds(buckets))
-    report = tuned.select("client", "tau", "theta_star", "final_pnl")
-    curve = validation_curve(buckets).select("tau", "theta", "validation_pnl")
-    summary = summarize_thresholds(tuned)
-    together(
-        scores.sparkSession,
-        lambda: write_report(report, output_dir, "client_thresholds", "client", "tau"),
-        lambda: write_report(curve, output_dir, "threshold_curve", "tau", "theta"),
-        lambda: write_report(summary, output_dir, "threshold_summary", "scope", "client", "tau"),
-    )
+    with publishing(scores.sparkSession, output_dir) as draft:
+        used = write_table(scores.where(F.col("split") != TRAIN), draft, "probabilities")
+        buckets = Buckets.of_scores(used, ["client"]).stored()
+        tuned = materialize(client_thresholds(buckets))
+        report = tuned.select("client", "tau", "theta_star", "final_pnl")
+        curve = validation_curve(buckets).select("tau", "theta", "validation_pnl")
+        summary = summarize_thresholds(tuned)
+        together(
+            scores.sparkSession,
+            lambda: write_report(report, draft, "client_thresholds", "client", "tau"),
+            lambda: write_report(curve, draft, "threshold_curve", "tau", "theta"),
+            lambda: write_report(summary, draft, "threshold_summary", "scope", "client", "tau"),
+        )
     return tuned.select(*report.columns, "keep_all_pnl")
 
 
@@ -130,9 +136,10 @@ def tune_shared_threshold(
     trades = open_tape(spark, tape)
     held_out = labelled_features(trades).where(F.col("split") != TRAIN)
     models = load_or_train(trades, models_dir or child(output_dir, MODELS), settings=settings)
-    used = publish_table(models.score_trades(held_out), output_dir, "probabilities")
-    tuned = materialize(shared_thresholds(Buckets.of_scores(used)))
-    write_report(tuned, output_dir, "shared_thresholds", "tau")
+    with publishing(spark, output_dir) as draft:
+        used = write_table(models.score_trades(held_out), draft, "probabilities")
+        tuned = materialize(shared_thresholds(Buckets.of_scores(used)))
+        write_report(tuned, draft, "shared_thresholds", "tau")
     return tuned
 
 
@@ -152,25 +159,21 @@ def score_requests(
     requests = open_table(spark, requests, "score_requests")
     models_dir = models_dir or child(output_dir, MODELS)
     models = load_or_train(open_tape(spark, tape), models_dir, settings=settings)
-    answers = publish_table(models.score_requests(requests), output_dir, "answers")
-    rejected = answers.where("status <> 'ok'").drop("probability")
-    publish_table(rejected, output_dir, "rejected_requests")
-    return answers
+    answers = models.score_requests(requests)
+    with publishing(spark, output_dir) as draft:
+        rejected = write_table(answers, draft, "answers").where("status <> 'ok'")
+        write_table(rejected.drop("probability"), draft, "rejected_requests")
+    return read_published(spark, output_dir, "answers", answers.schema)
 
 
 def _train(
-    trades: DataFrame,
-    output_dir: str,
-    models_dir: str | None,
-    settings: TreeSettings,
-    date_order: str,
+    trades: DataFrame, draft: str, models_dir: str, settings: TreeSettings, date_order: str
 ) -> tuple[AdversityModels, DataFrame]:
     table, _ = together(
         trades.sparkSession,
         lambda: labelled_features(trades, SPLITS, date_order),
-        lambda: publish_table(untimed_trades(trades), output_dir, "untimed_trades"),
+        lambda: write_table(untimed_trades(trades), draft, "untimed_trades"),
     )
-    models_dir = models_dir or child(output_dir, MODELS)
     models = AdversityModels.train(table, models_dir, HORIZONS, settings, date_order)
     return models, models.score_trades(table)
 

@@ -8,7 +8,7 @@ from desklens.operators.flow.tape import untimed_trades
 from desklens.plans.tape_changes import known_changes, merged_tape, unknown_changes
 from desklens.sources.publication import publishing
 from desklens.sources.reports import write_report
-from desklens.sources.tables import Source, open_table, publish_tables
+from desklens.sources.tables import Source, open_table, write_tables
 from desklens.sources.tape import open_tape
 from desklens.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def report_restatements(
     views = trade_views(trades, known_changes(changes))
     report = materialize(reconcile(views))
     with publishing(spark, output_dir) as draft:
-        publish_tables(
+        write_tables(
             draft,
             restated_trades=restated_trades(views),
             untimed_trades=untimed_trades(merged_tape(trades, changes)),

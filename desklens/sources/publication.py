@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from desklens.functions.frames import union_all
 from desklens.sources import filesystem
 from desklens.sources.filesystem import child, exists, list_names
+from desklens.sources.tables import write_tables
 
 _HISTORY = "_publications"
 
@@ -54,6 +55,14 @@ def publishing(spark: SparkSession, folder: str, by_partition: Sequence[str] = (
     filesystem.remove_folder(spark, draft)
 
 
+def publish_tables(folder: str, **tables: DataFrame) -> DataFrame:
+    """Replace tables in one commit, each under its keyword, and read the first of them back."""
+    name, first = next(iter(tables.items()))
+    with publishing(first.sparkSession, folder) as draft:
+        write_tables(draft, **tables)
+    return read_published(first.sparkSession, folder, name, first.schema)
+
+
 def published_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the current files of an output lie, or some of them if it is published by partition."""
     for commit in _unfinished(spark, folder, name):

@@ -135,20 +135,19 @@ def stream_table(
     return reader.parquet(path)
 
 
-def publish_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write a job's table ``name`` in place of its earlier run's, and read it back."""
+def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Write the table ``name``, usually into a draft, and read it back. It must not exist yet."""
     path = child(folder, name)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_tables(folder: str, **tables: DataFrame) -> None:
-    """:func:`publish_table` for several tables side by side, each under its keyword."""
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """:func:`write_table` for several tables side by side, each under its keyword."""
     spark = next(iter(tables.values())).sparkSession
-    for_each(spark, lambda name: publish_table(tables[name], folder, name), tables)
+    for_each(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
 def content_digest(rows: DataFrame, columns: Iterable[str]) -> str:

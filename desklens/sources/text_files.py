@@ -171,9 +171,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_text_files(files: DataFrame, folder: str, name: str) -> None:
-    """Write each ``body`` to its own ``<name>/file_name=...``, in place of an earlier run's."""
-    writer = files.select("file_name", "body").write.partitionBy("file_name").mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").text(child(folder, name))
+    """Write each ``body`` to its own ``file_name=...`` in the new folder ``name``."""
+    files.select("file_name", "body").write.partitionBy("file_name").text(child(folder, name))
 
 
 def _scanned_path() -> Column:

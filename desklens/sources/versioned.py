@@ -1,6 +1,7 @@
 """Parquet tables that jobs update in numbered steps, such as a stream's micro-batches.
 
-Each step writes its own subfolder, so repeating a step after a failure doubles nothing.
+Each step writes its own subfolder, so repeating a step after a failure doubles nothing. What the
+failed attempt left there is set aside under ``_superseded``.
 """
 
 from bisect import bisect_left
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from desklens.functions.frames import lacking_in
 from desklens.operators.scale.lookup import Lookup
+from desklens.sources import filesystem
 from desklens.sources.filesystem import child, exists, list_names, read_json, write_json
-from desklens.sources.tables import publish_table
+from desklens.sources.tables import write_table
 
 # For each partition's folder name, the versions that hold its rows, oldest first.
 _Layers = dict[str, list[str]]
@@ -39,7 +41,7 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write one batch, in place of any earlier attempt at it, and return it as written."""
-        return publish_table(rows, self.folder, f"batch={batch}", *self.partition_by)
+        return _write_step(rows, self.folder, f"batch={batch}", *self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` a given one."""
@@ -139,7 +141,7 @@ class KeyedTable:
         """Write rows by partition, and return the folder names of the partitions that got any."""
         casts = (f"cast({column} AS {kind}) AS {column}" for column, kind in self._scan([]).dtypes)
         typed = rows.selectExpr(*casts).withColumn("part", self._part())
-        publish_table(typed, self.folder, name, "part")
+        _write_step(typed, self.folder, name, "part")
         written = list_names(self.spark, child(self.folder, name))
         return [entry for entry in written if entry.startswith("part=")]
 
@@ -154,6 +156,13 @@ class KeyedTable:
         return reader.parquet(*(child(self.folder, folder) for folder in folders))
 
 
+def _write_step(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    spark, path = rows.sparkSession, child(folder, name)
+    if exists(spark, path):
+        filesystem.move(spark, path, child(folder, "_superseded", filesystem.unique_name("step")))
+    return write_table(rows, folder, name, *partition_by)
+
+
 def _name(kind: str, version: int) -> str:
     """Zero-padded, so that paths sort by version."""
     return f"{kind}-{version:012d}"

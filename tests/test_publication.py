@@ -1,5 +1,6 @@
 """Outputs that change together, whenever a job stops."""
 
+import json
 from contextlib import contextmanager, suppress
 from itertools import count
 from pathlib import Path
@@ -8,11 +9,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
+from desklens.operators.models.examples import TreeSettings
+from desklens.plans import backtesting, book_pricing, curve_building, modelling
+from desklens.plans.case_valuation import value_cases
+from desklens.plans.file_scoring import score_trade_files
 from desklens.plans.loading import load_tape
 from desklens.sources import filesystem
-from desklens.sources.publication import publishing, read_published
+from desklens.sources.publication import publish_tables, publishing, read_published
 from desklens.sources.reports import read_report, write_report
+from desklens.sources.tables import read_table
 from desklens.sources.tape import open_tape
+from desklens.sources.versioned import AppendTable
 from tests.support import Stop, frame, report_lines, trade
 
 
@@ -47,6 +54,75 @@ def _stored(spark, folder: str) -> list[tuple]:
     return sorted(map(tuple, timed.union(untimed).collect()))
 
 
+def _commits(folder: Path | str) -> list[list[str]]:
+    """The outputs of each commit. Between them they must account for all that the folder shows."""
+    records = sorted(Path(folder).glob("_publications/*/published.json"))
+    commits = [json.loads(record.read_text())["entries"] for record in records]
+    assert {path.name for path in Path(folder).glob("[!_]*")} == set().union(*commits)
+    return commits
+
+
+def test_one_failing_table_keeps_all_earlier_ones_and_a_stopped_commit_shows_all_new(spark, folder):
+    def sizes() -> list[int]:
+        return [read_published(spark, folder, name).count() for name in ("priced", "unpriced")]
+
+    assert publish_tables(folder, priced=spark.range(2), unpriced=spark.range(1)).count() == 2
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('broken')) AS id")
+    with pytest.raises(PySparkException, match="broken"):
+        publish_tables(folder, priced=spark.range(9), unpriced=failing)
+    assert sizes() == [2, 1]
+
+    with _stop_at(3), pytest.raises(Stop):
+        publish_tables(folder, priced=spark.range(3), unpriced=spark.range(0))
+    assert sizes() == [3, 0]
+
+
+def test_a_repeated_step_sets_its_earlier_attempt_aside(spark, folder):
+    table = AppendTable(spark, folder, "id bigint")
+    table.append(0, spark.range(3))
+    table.append(0, spark.range(7, 8))
+    assert table.read().collect() == [(7,)]
+    (earlier,) = Path(folder, "_superseded").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
+@pytest.mark.parametrize(
+    "job, inputs, outputs",
+    [
+        (curve_building.build_swap_curves, "curve_quotes", "failed_curves swap_curves"),
+        (curve_building.refit_swap_curves, "curve_quotes", "refitted_curves unconverged_curves"),
+        (book_pricing.check_swaps, "swaps curve_quotes", "rejected_swaps swap_terms"),
+        (book_pricing.value_swaps, "swaps curve_quotes", "unpriced_swaps valuations"),
+        (book_pricing.shock_books, "swaps curve_quotes", "broken_curves shocked_books"),
+        (value_cases, "rate_files", "failed_files report_lines reports"),
+        (backtesting.backtest_strategies, "trades", "strategy_summary untimed_trades"),
+    ],
+)
+def test_results_and_rejects_change_in_one_commit(
+    spark, awkward_tables, folder, job, inputs, outputs
+):
+    tables = (read_table(spark, awkward_tables, name) for name in inputs.split())
+    assert job(spark, *tables, folder).collect()
+    assert _commits(folder) == [outputs.split()]
+
+
+def test_each_job_on_the_classifiers_makes_one_commit(spark, awkward_tables, tmp_path):
+    settings = TreeSettings(max_rounds=1, boosted_depth=1, forest_trees=1, forest_depth=1)
+
+    def outputs(job, *inputs: str) -> list[str]:
+        tables = (read_table(spark, awkward_tables, name) for name in (*inputs, "trades"))
+        folder, models_dir = str(tmp_path / job.__name__), str(tmp_path / "models")
+        assert job(spark, *tables, folder, models_dir=models_dir, settings=settings).collect()
+        (only,) = _commits(folder)
+        return only
+
+    assert len(outputs(modelling.tune_externalization)) == 8
+    assert outputs(modelling.tune_shared_threshold) == ["probabilities", "shared_thresholds"]
+    assert outputs(modelling.score_requests, "score_requests") == ["answers", "rejected_requests"]
+    assert outputs(score_trade_files, "trade_files")[:2] == ["decisions", "file_scoring"]
+    assert outputs(backtesting.backtest_with_model)[:2] == ["alphas", "strategy_summary"]
+
+
 def test_a_report_that_fails_leaves_the_earlier_one_readable(spark, folder):
     write_report(spark.range(2), folder, "totals", "id")
     failing = spark.range(5).selectExpr("id", "if(id < 4, id, raise_error('broken')) AS total")

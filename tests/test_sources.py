@@ -231,7 +231,7 @@ def test_consolidation_keeps_the_first_of_each_group_of_copies(spark, folder):
         assert [name for (name,) in _listed(spark, folder, "combined_tape", "client")] == reported
         return reported
 
-    stop = patch("desklens.plans.consolidation.publish_tables", side_effect=Stop)
+    stop = patch("desklens.plans.consolidation.write_tables", side_effect=Stop)
     with stop, pytest.raises(Stop):
         rerun()
     assert clients() == ["A", "B", "C"]
