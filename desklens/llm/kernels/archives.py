@@ -57,7 +57,7 @@ def normalise(source: str, target: str, level: int) -> dict:
     """Inflate ``source`` once, and write each record to ``target`` as its own gzip member."""
     records = offset = 0
     with _published(target + INDEX_SUFFIX) as index, _published(target) as output:
-        store, path = _locate(source)
+        store, path = locate(source)
         with store.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as raw:
             stream = io.BufferedReader(gzip.GzipFile(fileobj=raw, mode="rb"), 1 << 16)
             while True:
@@ -86,7 +86,7 @@ def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     entries = (entry for batch in batches for entry in _rows(batch))
     for archive, members in groupby(entries, itemgetter(0)):
-        store, path = _locate(archive)
+        store, path = locate(archive)
         with io.BufferedReader(_Seekable(store.open_input_file(path)), _CHUNK_BYTES) as stream:
             for _, offset, length in members:
                 stream.seek(offset)
@@ -198,15 +198,21 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield from zip(*batch.slice(first, 256).to_pydict().values())
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
     """The store and path of a location as Hadoop writes it."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+    try:
+        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(
+            f"archives are streamed through Arrow, without Hadoop's connectors and credentials,"
+            f" and Arrow cannot open {uri}: {error}"
+        ) from error
 
 
 @contextmanager
 def _published(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and then rename, so that a lost task shows no half file."""
-    store, path = _locate(uri)
+    store, path = locate(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     store.create_dir(folder)

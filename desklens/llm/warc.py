@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklens.llm.kernels.archives import INDEX_SUFFIX, normalise, read_batches, write_batches
+from desklens.llm.kernels.archives import (
+    INDEX_SUFFIX,
+    locate,
+    normalise,
+    read_batches,
+    write_batches,
+)
 from desklens.llm.scale import attach_to_texts, text_digest, text_or_empty
 from desklens.operators.scale.balance import spread, task_count
 from desklens.sources.filesystem import exists, list_names, qualified
@@ -49,6 +55,7 @@ def write_archives(
     gives no archive. A task holds a few hundred pages at a time, each whole.
     """
     spark = pages.sparkSession
+    home = _reachable(spark, folder)
     require_empty(spark, folder)
     rows = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", text_digest(F.col("payload")))
@@ -56,7 +63,7 @@ def write_archives(
     shared = large.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
     marked = attach_to_texts(rows, shared.where("copies > 1"), "digest", "copies", "page_id")
     records = marked.select("page_id", "url", "payload", F.isnotnull("copies"), "first_id")
-    write = partial(write_batches, qualified(spark, folder), captured_at, level)
+    write = partial(write_batches, home, captured_at, level)
     return materialize(records.mapInArrow(write, "archive string, records long"))
 
 
@@ -80,7 +87,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     and blocks may be of any length; a task holds one record's headers and its compressed bytes.
     """
     spark = archives.sparkSession
-    home = qualified(spark, folder)
+    home = _reachable(spark, folder)
     kinds = pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()
     report = pa.schema(zip(("source", "archive", "records", "bytes", "error"), kinds))
 
@@ -104,7 +111,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     else:
         reader = spark.read.schema(_INDEX_COLUMNS).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
         entries = reader.option("maxStringLen", 2**31 - 1).json(folder, mode="FAILFAST")
-    archive = F.concat_ws("/", F.lit(qualified(spark, folder)), "file")
+    archive = F.concat_ws("/", F.lit(_reachable(spark, folder)), "file")
     return entries.select(archive.alias("archive"), "*").drop("file")
 
 
@@ -123,3 +130,10 @@ def header(headers: Column | str, name: str) -> Column:
     """The value of a field in a block of WARC or HTTP headers; null if it is absent or empty."""
     value = F.regexp_extract(headers, rf"\n(?i:\Q{name}\E):[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
+
+
+def _reachable(spark: SparkSession, folder: str) -> str:
+    """The folder's full path. A store that Arrow cannot open fails here, before any task runs."""
+    path = qualified(spark, folder)
+    locate(path)
+    return path

@@ -3,6 +3,7 @@ import hashlib
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_the_query_reads_back_revisits_and_a_very_long_url(spark, tmp_path):
         payload, kind = (html or "").encode(), ("revisit", 3) if page_id > 4 else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     assert sorted(queries.warc_round_trip(spark, str(tmp_path)).collect()) == expected
+
+
+@pytest.mark.parametrize("job", [warc.write_archives, warc.normalise_archives])
+def test_a_store_that_arrow_cannot_open_fails_before_any_row_is_read(spark, folder, job):
+    unreadable = spark.range(1).selectExpr("raise_error('read') AS archive")
+    with patch.object(warc, "qualified", return_value="hadooponly://bucket/crawl"):
+        with pytest.raises(OSError, match="Arrow cannot open hadooponly://bucket/crawl"):
+            job(unreadable, folder)
