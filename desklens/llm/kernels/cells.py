@@ -36,7 +36,7 @@ def fit_centres(per_cell: float, sample: pa.Table) -> pa.Table:
 def rank_cells(
     centres: pa.Table, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``count`` nearest ``cells``. A dimension without centres has only cell 0."""
+    """Add each vector's ``count`` nearest ``cells``. A dimension without centres has cell 0."""
     for batch in batches:
         for dimension in pc.unique(batch["dimension"]):
             rows = batch.filter(pc.equal(batch["dimension"], dimension))

@@ -23,9 +23,9 @@ class RoutingSettings:
     with more rows than a shard holds has several shards.
 
     A query visits its ``probes`` nearest cells, which may be ``EVERY_CELL``. If that is 0, each
-    search measures it: ``trial_queries`` of its queries are compared with every vector, and it takes
-    the fewest cells that hold a ``coverage`` share of their true neighbours. Vectors that cluster
-    then cost few visits, and those that don't cost many instead of losing recall.
+    search measures it: ``trial_queries`` of its queries are compared with every vector, and it
+    takes the fewest cells that hold a ``coverage`` share of their true neighbours. Vectors that
+    cluster then cost few visits, and those that don't cost many instead of losing recall.
     """
 
     sample_rows: int = 32_768

@@ -125,7 +125,8 @@ def test_a_length_that_the_sample_missed_is_indexed_and_an_empty_table_gives_not
     rows = frame(spark, VECTORS, [*common, (900, [1.0, 0.0]), (901, [1.0, 1.0])])
     index = GraphIndex.build(rows, routing=RoutingSettings(sample_rows=10))
     assert index.nodes.where("dimension = 2 AND centre IS NULL").count() == 2
-    assert index.search(rows.where("vec_id = 900"), 5).collect() == [(900, 1, 901, approx(0.5**0.5))]
+    found = index.search(rows.where("vec_id = 900"), 5)
+    assert found.collect() == [(900, 1, 901, approx(0.5**0.5))]
     assert GraphIndex.build(rows.limit(0)).search(rows.limit(3), 5).collect() == []
 
 

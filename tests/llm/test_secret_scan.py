@@ -4,10 +4,11 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from desklens.llm.kernels.candidates import Describer
+from desklens.llm.kernels.candidates import FEATURES, Describer
 from desklens.llm.secret_scan import MASK, SecretScanner
 from desklens.llm.starter_findings import starter_findings
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -110,6 +111,47 @@ def test_a_candidates_span_and_features_are_those_worked_by_hand():
     assert found["numbers"] == pytest.approx([2, 10, math.log2(10), *shares, 0, 0, 0])
 
 
+def _plain_features(value: str, dictionary: list[str]) -> dict[str, float]:
+    """The measurements of an ASCII value, by patterns and arrays instead of loops."""
+    shape = value
+    for pattern, mark in (("[^0-9A-Za-z]", "#"), ("[0-9]", "9"), ("[A-Z]", "A"), ("[a-z]", "a")):
+        shape = re.sub(pattern, mark, shape)
+    size, lower = len(value), value.lower()
+    shares = np.unique(list(value), return_counts=True)[1] / size
+    longest_first = "|".join(sorted(dictionary, key=len, reverse=True))
+    is_rare = [all(lower[n : n + 2] not in word for word in dictionary) for n in range(size - 1)]
+    return {
+        "length": size,
+        "entropy": -shares @ np.log2(shares),
+        "digits": shape.count("9") / size,
+        "capitals": shape.count("A") / size,
+        "symbols": shape.count("#") / size,
+        "class_changes": (len(re.findall(r"(.)\1*", shape)) - 1) / (size - 1),
+        "stepwise": np.isin(np.diff(list(lower.encode())), (0, 1)).mean(),
+        "rare_pairs": np.mean(is_rare),
+        "dictionary_coverage": len("".join(re.findall(longest_first, lower))) / size,
+        "is_hex": set(value) <= set(string.hexdigits),
+        "has_vendor_prefix": value[:4] == "ghp_",
+        "has_brackets": bool(set(value) & set("<({[")),
+    }
+
+
+def test_spans_and_features_of_planted_values_equal_a_plain_computation():
+    chance, describer = random.Random(5), Describer(DICTIONARY)
+    pieces = [*DICTIONARY, "Window", "ghp_", "abc", "123", "fF", "00", "Zq", "(x", "; ", ",!"]
+    forms = {'password = "{}"': "assignment", "--token '{}'": "option", "<key>{}</key>": "element"}
+    for _ in range(500):
+        # The values are random pieces, made up for the test.
+        value = "".join(chance.choices(pieces, k=chance.randint(3, 9)))
+        form, kind = chance.choice(list(forms.items()))
+        before = "é " * chance.randrange(5)
+        (found,) = describer.describe(f"{before}{form.format(value)} then", "")
+        start = len(before) + form.index("{")
+        assert (found["kind"], found["start"], found["end"]) == (kind, start, start + len(value))
+        plain = _plain_features(value, DICTIONARY)
+        assert found["numbers"][1:] == pytest.approx([float(plain[name]) for name in FEATURES[1:]])
+
+
 def test_exactly_the_tokens_in_the_sample_documents_are_found(spark, tables, scanner):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assigned = re.compile(r'token = "([0-9a-fA-F]{40})"')
