@@ -144,3 +144,15 @@ def test_trades_that_all_have_one_label_give_a_finite_model(examples, folder):
     )
     boosted = Boosting.run(harmless, 5, folder)
     assert -30 < boosted.base_margin < -10 and [len(each.nodes) for each in boosted.kept] == [1]
+
+
+def test_a_small_pass_needs_no_job_per_round_and_gives_the_same_rounds(examples, tmp_path):
+    with patch.object(boosting._Tally, "of", side_effect=Stop):
+        at_once = Boosting.run(examples, 15, tmp_path / "small")
+    with (
+        patch.object(Examples, "tasks_for", return_value=2),
+        patch.object(boosting._Tally, "of", wraps=boosting._Tally.of) as job,
+    ):
+        round_by_round = Boosting.run(examples, 15, tmp_path / "large")
+    assert job.call_count > len(at_once.rounds) == SMALL.max_rounds
+    assert _flat(at_once.rounds) == approx(_flat(round_by_round.rounds), abs=1e-10)
