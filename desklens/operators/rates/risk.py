@@ -13,7 +13,7 @@ from desklens.functions.frames import one_row_each
 from desklens.functions.interpolation import with_nodes
 from desklens.functions.text import DAYS_PER_YEAR
 from desklens.operators.rates.bootstrap import VARIANTS, jacobian_entry
-from desklens.operators.rates.swaps import cash_flow, discount_payments, priceable
+from desklens.operators.rates.swaps import cash_flow, discount_payments, priceable, swap_keys
 from desklens.operators.scale.lookup import Lookup
 
 
@@ -43,7 +43,8 @@ def quote_risks(terms: DataFrame, curves: Lookup, keep: Sequence[str] = ()) -> D
         slope = cash_slope if log_df == "cash_log_df" else swap_slope
         risks.append(F.expr(f"sum({name} * {slope}) / 100 AS {name}"))
     pillar = F.expr("pillar_ids[quote] AS pillar")
-    return quotes.groupBy("swap_id", *keep, pillar, "t_days").agg(*risks)
+    sums = quotes.groupBy(*swap_keys(quotes, *keep), pillar, "t_days").agg(*risks)
+    return sums.select("swap_id", *keep, "pillar", "t_days", *VARIANTS)
 
 
 def by_variant(rows: DataFrame, value: str) -> DataFrame:
@@ -59,6 +60,5 @@ def _exposures(terms: DataFrame, curves: Lookup, keep: Sequence[str]) -> DataFra
     nodes = with_nodes(discount_payments(priceable(terms, curves)).withColumns(values))
     sums = (F.expr(f"sum({name} * {method}) AS {name}") for name, (_, method) in VARIANTS.items())
     is_final = F.expr("any(t = maturity_days AND node = segment + ceil(u)) AS is_final")
-    keys = dict.fromkeys(["swap_id", "curve_id", *keep, "node"])
-    exposures = nodes.groupBy(*keys).agg(*sums, is_final)
+    exposures = nodes.groupBy(*swap_keys(nodes, *keep, "node")).agg(*sums, is_final)
     return curves.attach(exposures, ["curve_id"], "swap_id", "inner")

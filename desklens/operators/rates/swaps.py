@@ -5,6 +5,7 @@ its frequency. A swap meets its curve once and is then expanded into payments in
 payments are never shuffled.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,8 @@ from desklens.functions.text import DAYS_PER_YEAR, frequency_days, tenor_days
 from desklens.operators.rates.bootstrap import VARIANTS
 from desklens.operators.rates.discounting import coverage_status, variant_discount_factors
 from desklens.operators.rates.par_equations import PERIOD_DAYS
-from desklens.operators.scale.balance import spread
-from desklens.operators.scale.lookup import Lookup
+from desklens.operators.scale.balance import task_count
+from desklens.operators.scale.lookup import Lookup, placement
 
 DEFAULT_NOTIONAL = 100.0
 TERMS = ("notional", "fixed_rate", "maturity_days", "fixed_days", "float_days")
@@ -34,6 +35,9 @@ PAYMENT_SPAN = ("least(fixed_days, maturity_days)", "maturity_days")
 # A repriced quote is off when it misses by more than this many percentage points.
 REPRICING_TOLERANCE_PCT = 1e-4
 
+# A task holds sums for each of its swaps and their pillars. Those of so many fit in memory.
+_TASK_SWAPS = 10_000
+
 _HAS_TERMS = " AND ".join(f"{name} IS NOT NULL" for name in TERMS)
 _PAYMENT_COUNT = "int((maturity_days - 1) div fixed_days) + 1"
 
@@ -59,9 +63,21 @@ def on_curves(terms: DataFrame, curves: Lookup) -> DataFrame:
     return curves.attach(terms, ["curve_id"], "swap_id").withColumn("status", status)
 
 
+def pricing_tasks(terms: DataFrame) -> int:
+    """The tasks that price these swaps: at least a full-width stage, and more as the swaps grow."""
+    return max(task_count(terms.sparkSession), math.ceil(terms.count() / _TASK_SWAPS))
+
+
 def priceable(terms: DataFrame, curves: Lookup) -> DataFrame:
-    """The swaps that their curves can price, spread by id so that sums per swap need no shuffle."""
-    return on_curves(spread(terms, "swap_id"), curves).where("status = 'ok'")
+    """The swaps that their curves can price, dealt so that sums by :func:`swap_keys` stay put."""
+    curves = curves.balanced_for(terms, ["curve_id"])
+    dealt = curves.deal(terms, ["curve_id"], "swap_id", pricing_tasks(terms))
+    return on_curves(dealt, curves).where("status = 'ok'")
+
+
+def swap_keys(rows: DataFrame, *others: str) -> list[str]:
+    """The columns by which rows of :func:`priceable` swaps are summed without a shuffle."""
+    return list(dict.fromkeys(["swap_id", *placement(rows, ["curve_id"]), *others]))
 
 
 def payment_schedules(terms: DataFrame) -> DataFrame:
@@ -118,7 +134,7 @@ def par_rate_pct(name: str) -> Column:
 
 def variant_legs(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`sum_legs` of :func:`priceable` swaps on all four variants, side by side."""
-    return sum_legs(swaps, ["swap_id", "notional", "fixed_rate", *keep])
+    return sum_legs(swaps, swap_keys(swaps, "notional", "fixed_rate", *keep))
 
 
 def valuations(swaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
