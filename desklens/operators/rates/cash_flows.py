@@ -5,16 +5,22 @@ A floating payment is the notional's growth between two discount factors. Both l
 holds both legs of such a day, and counting rows counts swaps.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.functions.frames import one_row_each
-from desklens.functions.interpolation import outside_curve
+from desklens.functions.interpolation import outside_curve, segment_of, with_shape, with_values
 from desklens.functions.numbers import sum_or_zero
 from desklens.functions.text import DAYS_PER_YEAR, TENOR_UNIT_DAYS
 from desklens.operators.rates.bootstrap import VARIANTS
-from desklens.operators.rates.swaps import discount_payments, on_curves, unpriced
-from desklens.operators.scale.balance import spread
+from desklens.operators.rates.discounting import variant_discount_factors
+from desklens.operators.rates.swaps import (
+    on_curves,
+    paying_segments,
+    pricing_tasks,
+    segment_payments,
+    unpriced,
+)
 from desklens.operators.scale.lookup import Lookup
 
 _MONTH_DAYS = TENOR_UNIT_DAYS["M"]
@@ -27,29 +33,36 @@ _COMMON_PERIOD = (
 
 
 def projected_payments(terms: DataFrame, curves: Lookup) -> DataFrame:
-    """One row per swap, variant and payment day. The amount of a leg that doesn't pay is null."""
-    swaps = _on_curves(spread(terms, "swap_id"), curves).where("status = 'ok'")
+    """One row per swap, variant and payment day. The amount of a leg that doesn't pay is null.
+
+    Each payment finds the factor of its previous reset on the curve, so payments are neither
+    shuffled nor sorted. They come out book by book, which leaves sums per book little to shuffle.
+    """
+    order = ("book", "curve_id", "fixed_days", "float_days", "swap_id")
+    swaps = _on_curves(terms, curves).where("status = 'ok'").drop("pillar_ids")
+    swaps = swaps.repartitionByRange(pricing_tasks(terms), *order).sortWithinPartitions(*order)
     periods = {"fixed_period": F.col("fixed_days"), "fixed_days": F.expr(_COMMON_PERIOD)}
+    segments = _with_opening_reset(paying_segments(swaps.withColumns(periods)))
+
+    days = segment_payments(segments, VARIANTS).withColumns(variant_discount_factors())
     accrual = f"((t - 1) % fixed_period + 1) / {DAYS_PER_YEAR}"
-    days = discount_payments(swaps.withColumns(periods)).selectExpr(
-        *("swap_id", "book", "notional", "t AS t_days", *VARIANTS),
-        f"if({_pays('fixed_period')}, notional * fixed_rate * ({accrual}), null) AS fixed_amount",
-        f"{_pays('float_days')} AS floats",
+    fixed = f"if({_pays('fixed_period')}, notional * fixed_rate * ({accrual}), null)"
+    paying = (
+        days.withColumns({"fixed_amount": F.expr(fixed), "floats": F.expr(_pays("float_days"))})
+        .where("floats OR fixed_amount IS NOT NULL")
+        .withColumnsRenamed({"t": "t_days", **{name: f"{name}_factor" for name in VARIANTS}})
+        .drop("u", "w_before", "w_after")
     )
+    resets = with_values(paying.withColumn("t", _last_reset("t_days - 1")), VARIANTS)
 
-    earlier = Window.partitionBy("swap_id").orderBy("t_days")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    floating = {}
-    for name in VARIANTS:
-        last_reset = F.last(F.when(F.col("floats"), F.col(name)), ignorenulls=True).over(earlier)
-        growth = F.try_divide(F.coalesce(last_reset, F.lit(1.0)), name) - 1
-        floating[f"{name}_amount"] = F.when(F.col("floats"), F.col("notional") * growth)
-    variants = one_row_each(
-        {"variant": name, "float_amount": F.col(f"{name}_amount"), "discount_factor": F.col(name)}
-        for name in VARIANTS
-    )
-    paying = days.where("floats OR fixed_amount IS NOT NULL").withColumns(floating)
-    payments = paying.select("swap_id", "book", "t_days", "fixed_amount", variants)
+    def variant(name: str) -> dict:
+        at_reset = f"if(t > opening_reset, exp({name}), {name}_opening)"
+        amount = f"if(floats, notional * (try_divide({at_reset}, {name}_factor) - 1), null)"
+        factor = F.col(f"{name}_factor")
+        return {"variant": name, "float_amount": F.expr(amount), "discount_factor": factor}
+
+    variants = one_row_each(map(variant, VARIANTS))
+    payments = resets.select("swap_id", "book", "t_days", "fixed_amount", variants)
     return payments.where("discount_factor IS NOT NULL")
 
 
@@ -77,5 +90,24 @@ def _on_curves(terms: DataFrame, curves: Lookup) -> DataFrame:
     return on_curves(terms, curves).withColumn("status", refined)
 
 
+def _with_opening_reset(segments: DataFrame) -> DataFrame:
+    """Add the last reset before each segment, and its factors. Later resets lie in the segment."""
+    resets = (
+        segments.withColumn("t", _last_reset("if(segment = 0, 0, days[segment])"))
+        .withColumnRenamed("segment", "own_segment")
+        .withColumn("segment", segment_of("t"))
+    )
+    return with_values(with_shape(resets, VARIANTS), VARIANTS).selectExpr(
+        *segments.drop("segment").columns,
+        "own_segment AS segment",
+        "t AS opening_reset",
+        *(f"if(t = 0, 1D, exp({name})) AS {name}_opening" for name in VARIANTS),
+    )
+
+
+def _last_reset(day: str) -> Column:
+    return F.expr(f"({day}) div float_days * float_days")
+
+
 def _pays(period: str) -> str:
     return f"(t % {period} = 0 OR t = maturity_days)"

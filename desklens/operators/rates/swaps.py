@@ -40,6 +40,11 @@ _TASK_SWAPS = 10_000
 
 _HAS_TERMS = " AND ".join(f"{name} IS NOT NULL" for name in TERMS)
 _PAYMENT_COUNT = "int((maturity_days - 1) div fixed_days) + 1"
+# SQL for the numbers of a segment's first and last payments.
+_SEGMENT_PAYMENTS = (
+    "if(segment = 0, 1, int(days[segment] div fixed_days) + 1)",
+    f"if(segment = last_segment, {_PAYMENT_COUNT}, int(days[segment + 1] div fixed_days))",
+)
 
 
 def swap_terms(swaps: DataFrame) -> DataFrame:
@@ -92,14 +97,21 @@ def interpolate_payments(swaps: DataFrame, interpolants: Interpolants) -> DataFr
 
     The payments of each segment follow from its ends by division, so no payment is searched for.
     """
-    first = "if(segment = 0, 1, int(days[segment] div fixed_days) + 1)"
-    last = f"if(segment = last_segment, {_PAYMENT_COUNT}, int(days[segment + 1] div fixed_days))"
-    segments = (
+    return segment_payments(paying_segments(swaps), interpolants)
+
+
+def paying_segments(swaps: DataFrame) -> DataFrame:
+    """One row per swap that carries its curve, and ``segment`` of that curve in which it pays."""
+    return (
         swaps.withColumn("last_segment", segment_of("maturity_days"))
         .selectExpr("*", "explode(sequence(0, last_segment)) AS segment")
-        .where(f"{first} <= {last}")
+        .where(" <= ".join(_SEGMENT_PAYMENTS))
     )
-    payments = _with_payments(with_shape(segments, interpolants), first, last)
+
+
+def segment_payments(segments: DataFrame, interpolants: Interpolants) -> DataFrame:
+    """One row per payment of :func:`paying_segments`, with the interpolants' values there."""
+    payments = _with_payments(with_shape(segments, interpolants), *_SEGMENT_PAYMENTS)
     return with_values(payments, interpolants)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from desklens.operators.rates.cash_flows import projected_payments
 from desklens.operators.rates.curves import assemble_curves
 from desklens.operators.rates.discounting import pricing_curves
 from desklens.operators.rates.risk import quote_risks
@@ -38,3 +39,9 @@ def _plan_after_expansion(spark, build, hot_rows: int) -> str:
 def test_values_and_risks_are_summed_where_the_swaps_met_their_curves(spark, book, hot_rows):
     for build in (lambda: valuations(priceable(*book)), lambda: quote_risks(*book, ["book"])):
         assert "Exchange" not in _plan_after_expansion(spark, build, hot_rows)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_projected_payments_are_neither_shuffled_nor_sorted(spark, book, hot_rows):
+    plan = _plan_after_expansion(spark, lambda: projected_payments(*book), hot_rows)
+    assert "Exchange" not in plan and "Sort" not in plan
