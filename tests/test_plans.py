@@ -69,3 +69,9 @@ def test_rates_of_too_many_clients_to_broadcast_cost_the_tape_one_shuffle(spark,
         keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", physical_plan(shuffled))
         assert keys == ["client", "client"] and physical_plan(shuffled).count(" Exchange ") == 2
         assert_same_rows(shuffled, broadcast, 0, 0)
+
+
+def test_a_symmetric_replay_sorts_each_trade_once_and_not_once_per_run(spark, small_tables):
+    plan = physical_plan(quoting.baseline_replay(spark, small_tables))
+    assert plan.count("Sort [") == 1
+    assert "scenario_id" not in plan[plan.index("Window [") :]
