@@ -3,10 +3,13 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
+from desklens.operators.models import metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
+from desklens.operators.scale import numbering
 from desklens.plans import recovered_study
 from desklens.sources.tables import read_table
 
@@ -45,3 +48,11 @@ def test_the_recovered_study_reports_from_the_one_stored_copy_of_the_scores(tabl
     scores = publish.call_args.args[0]
     assert scores.count() == len(HORIZONS) * table.count()
     assert table.sparkSession.read.parquet(*scores.inputFiles()).count() == table.count()
+
+
+def test_deciles_are_ranked_from_the_stored_scores_without_another_copy(models, table):
+    scores = models.score_trades(table)
+    with patch.object(numbering, "materialize", wraps=numbering.materialize) as store:
+        report = metrics.decile_report(scores)
+    assert set(store.call_args.args[0].inputFiles()) == set(scores.inputFiles())
+    assert report.agg(F.sum("trades")).first()[0] == scores.count()
