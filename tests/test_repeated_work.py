@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
-from desklens.operators.models import metrics
+from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
 from desklens.plans import recovered_study
+from desklens.queries import models as queries
 from desklens.sources.tables import read_table
+from tests.support import assert_same_rows
 
 TINY = TreeSettings(max_rounds=1, boosted_depth=2, forest_trees=2, forest_leaf_rows=20)
 
@@ -56,3 +58,19 @@ def test_deciles_are_ranked_from_the_stored_scores_without_another_copy(models,
         report = metrics.decile_report(scores)
     assert set(store.call_args.args[0].inputFiles()) == set(scores.inputFiles())
     assert report.agg(F.sum("trades")).first()[0] == scores.count()
+
+
+@pytest.fixture
+def histories(training):
+    """Records each feature table that is computed and stored."""
+    with patch.object(inputs, "materialize", wraps=inputs.materialize) as store:
+        yield store
+
+
+def test_training_and_scoring_share_one_feature_table(
+    spark, trades, table, models, training, histories, folder
+):
+    with patch.object(queries, "tape_and_models_dir", return_value=(trades, folder)):
+        scores = queries.score_trades(spark, folder)
+    assert (training.call_count, histories.call_count) == (1, 1)
+    assert_same_rows(scores, models.score_trades(table), 0, 0)
