@@ -10,10 +10,10 @@ from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
-from desklens.plans import recovered_study
+from desklens.plans import model_audits, recovered_study
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import Stop, assert_same_rows
 
 TINY = TreeSettings(max_rounds=1, boosted_depth=2, forest_trees=2, forest_leaf_rows=20)
 
@@ -74,3 +74,13 @@ def test_training_and_scoring_share_one_feature_table(
         scores = queries.score_trades(spark, folder)
     assert (training.call_count, histories.call_count) == (1, 1)
     assert_same_rows(scores, models.score_trades(table), 0, 0)
+
+
+def test_both_date_orders_share_one_feature_table(spark, trades, training, histories, folder):
+    with patch.object(model_audits, "figures_by_split", side_effect=Stop), pytest.raises(Stop):
+        model_audits.audit_date_splits(spark, trades, folder)
+    assert (training.call_count, histories.call_count) == (2, 1)
+    for call in training.call_args_list:
+        used, order = call.args[0], call.args[-1]
+        alone = labelled_features(trades, date_order=order)
+        assert_same_rows(used.select(alone.columns), alone, 0, 0)
