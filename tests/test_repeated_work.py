@@ -13,7 +13,7 @@ from desklens.operators.scale import numbering
 from desklens.plans import model_audits, recovered_study
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
-from tests.support import Stop, assert_same_rows
+from tests.support import Stop, assert_same_rows, frame
 
 TINY = TreeSettings(max_rounds=1, boosted_depth=2, forest_trees=2, forest_leaf_rows=20)
 
@@ -84,3 +84,10 @@ def test_both_date_orders_share_one_feature_table(spark, trades, training, histo
         used, order = call.args[0], call.args[-1]
         alone = labelled_features(trades, date_order=order)
         assert_same_rows(used.select(alone.columns), alone, 0, 0)
+
+
+def test_a_few_requests_take_one_task_per_horizon(spark, models):
+    asked = [{"request_id": n, "tau": HORIZONS[n % 5]} for n in range(50)]
+    answers = models.score_requests(frame(spark, "score_requests", asked))
+    scored = answers.dropna().select("tau", F.spark_partition_id()).collect()
+    assert len(scored) == 50 and len(set(scored)) == 5
