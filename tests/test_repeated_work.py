@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
+from desklens.operators.flow.splits import TRAIN
 from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
-from desklens.plans import model_audits, recovered_study
+from desklens.plans import model_audits, recovered_study, study
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
 from tests.support import Stop, assert_same_rows, frame
@@ -91,3 +92,13 @@ def test_a_few_requests_take_one_task_per_horizon(spark, models):
     answers = models.score_requests(frame(spark, "score_requests", asked))
     scored = answers.dropna().select("tau", F.spark_partition_id()).collect()
     assert len(scored) == 50 and len(set(scored)) == 5
+
+
+def test_the_study_builds_its_features_once_and_tunes_on_held_out_scores(
+    spark, trades, table, histories, folder
+):
+    with patch.object(study, "publish_thresholds", side_effect=Stop) as tune, pytest.raises(Stop):
+        study.run_study(spark, trades, folder)
+    assert histories.call_count == 1
+    held_out = table.where(F.col("split") != TRAIN).count()
+    assert tune.call_args.args[0].count() == len(HORIZONS) * held_out
