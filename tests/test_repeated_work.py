@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
-from desklens.operators.flow.splits import TRAIN
+from desklens.operators.flow.splits import DATE_ORDERS, TRAIN, DateSplit
+from desklens.operators.flow.tape import timed_trades
 from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
@@ -102,3 +103,13 @@ def test_the_study_builds_its_features_once_and_tunes_on_held_out_scores(
     assert histories.call_count == 1
     held_out = table.where(F.col("split") != TRAIN).count()
     assert tune.call_args.args[0].count() == len(HORIZONS) * held_out
+
+
+@pytest.mark.parametrize("order", DATE_ORDERS)
+def test_splits_come_from_the_stored_dates_instead_of_parsing_the_tape_again(trades, order):
+    with patch.object(DateSplit, "of", wraps=DateSplit.of) as cut:
+        split = labelled_features(trades, date_order=order)
+    assert set(cut.call_args.args[0].inputFiles()) == set(split.inputFiles())
+    timed = timed_trades(trades)
+    expected = DateSplit.of(timed, order).assign(timed).select("trade_id", "split")
+    assert_same_rows(split.select(expected.columns), expected, 0, 0)
