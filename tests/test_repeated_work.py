@@ -12,7 +12,7 @@ from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
-from desklens.plans import model_audits, modelling, recovered_study, study
+from desklens.plans import file_scoring, model_audits, modelling, recovered_study, study
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
 from tests.support import Stop, assert_same_rows, frame
@@ -118,3 +118,11 @@ def test_splits_come_from_the_stored_dates_instead_of_parsing_the_tape_again(tra
 def test_the_shared_threshold_builds_its_features_once(spark, trades, training, histories, folder):
     tuned = modelling.tune_shared_threshold(spark, trades, folder)
     assert (training.call_count, histories.call_count, tuned.count()) == (1, 1, len(HORIZONS))
+
+
+def test_models_and_thresholds_for_files_share_one_feature_table(
+    spark, trades, training, histories, folder
+):
+    with patch.object(file_scoring.TradeFiles, "open", side_effect=Stop), pytest.raises(Stop):
+        file_scoring.score_trade_files(spark, folder, trades, folder)
+    assert (training.call_count, histories.call_count) == (1, 1)
