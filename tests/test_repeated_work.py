@@ -12,7 +12,14 @@ from desklens.operators.models import inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
-from desklens.plans import file_scoring, model_audits, modelling, recovered_study, study
+from desklens.plans import (
+    backtesting,
+    file_scoring,
+    model_audits,
+    modelling,
+    recovered_study,
+    study,
+)
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
 from tests.support import Stop, assert_same_rows, frame
@@ -126,3 +133,10 @@ def test_models_and_thresholds_for_files_share_one_feature_table(
     with patch.object(file_scoring.TradeFiles, "open", side_effect=Stop), pytest.raises(Stop):
         file_scoring.score_trade_files(spark, folder, trades, folder)
     assert (training.call_count, histories.call_count) == (1, 1)
+
+
+def test_the_model_backtest_parses_the_tape_for_its_dates_once(spark, trades, training, folder):
+    training.side_effect = Stop
+    with patch.object(DateSplit, "of", wraps=DateSplit.of) as cut, pytest.raises(Stop):
+        backtesting.backtest_with_model(spark, trades, folder)
+    assert sum("trade_date" in call.args[0].columns for call in cut.call_args_list) == 1
