@@ -2,10 +2,12 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
+from desklens.operators.flow import features
 from desklens.operators.flow.splits import DATE_ORDERS, TRAIN, DateSplit
 from desklens.operators.flow.tape import timed_trades
 from desklens.operators.models import inputs, metrics
@@ -140,3 +142,11 @@ def test_the_model_backtest_parses_the_tape_for_its_dates_once(spark, trades, tr
     with patch.object(DateSplit, "of", wraps=DateSplit.of) as cut, pytest.raises(Stop):
         backtesting.backtest_with_model(spark, trades, folder)
     assert sum("trade_date" in call.args[0].columns for call in cut.call_args_list) == 1
+
+
+def test_the_stored_history_has_no_derived_columns_and_no_dictionaries_of_numbers(table):
+    group = pq.read_metadata(table.inputFiles()[0].removeprefix("file://")).row_group(0)
+    stored = {each.path_in_schema: each for each in map(group.column, range(group.num_columns))}
+    assert set(features.HISTORY) <= set(table.columns)
+    assert not {"side_m0_change_10", "side_signed_flow_20", "spread_ratio_50"} & set(stored)
+    assert stored["client"].has_dictionary_page and not stored["spread"].has_dictionary_page
