@@ -10,7 +10,7 @@ from desklens.functions.markouts import HORIZONS
 from desklens.operators.flow import features
 from desklens.operators.flow.splits import DATE_ORDERS, TRAIN, DateSplit
 from desklens.operators.flow.tape import timed_trades
-from desklens.operators.models import inputs, metrics
+from desklens.operators.models import adversity, inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
@@ -24,7 +24,7 @@ from desklens.plans import (
 )
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
-from tests.support import Stop, assert_same_rows, frame
+from tests.support import Stop, assert_same_rows, frame, physical_plan
 
 TINY = TreeSettings(max_rounds=1, boosted_depth=2, forest_trees=2, forest_leaf_rows=20)
 
@@ -150,3 +150,11 @@ def test_the_stored_history_has_no_derived_columns_and_no_dictionaries_of_number
     assert set(features.HISTORY) <= set(table.columns)
     assert not {"side_m0_change_10", "side_signed_flow_20", "spread_ratio_50"} & set(stored)
     assert stored["client"].has_dictionary_page and not stored["spread"].has_dictionary_page
+
+
+def test_each_weekly_fit_and_scoring_reads_its_own_weeks_only(trades):
+    with patch.object(adversity, "fit_and_score", side_effect=Stop) as fit, pytest.raises(Stop):
+        adversity.walk_forward_scores(trades, 30)
+    assert fit.called
+    for rows in (rows for call in fit.call_args_list for rows in call.args[:2]):
+        assert "PartitionFilters: [isnotnull(week_start" in physical_plan(rows)
