@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from desklens.functions.markouts import HORIZONS
 from desklens.operators.flow import features
-from desklens.operators.flow.splits import DATE_ORDERS, TRAIN, DateSplit
+from desklens.operators.flow.splits import DATE_ORDERS, TRAIN, DateSplit, only
 from desklens.operators.flow.tape import timed_trades
-from desklens.operators.models import adversity, inputs, metrics
+from desklens.operators.models import adversity, examples, inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
 from desklens.operators.scale import numbering
@@ -158,3 +158,13 @@ def test_each_weekly_fit_and_scoring_reads_its_own_weeks_only(trades):
     assert fit.called
     for rows in (rows for call in fit.call_args_list for rows in call.args[:2]):
         assert "PartitionFilters: [isnotnull(week_start" in physical_plan(rows)
+
+
+def test_examples_are_picked_out_of_the_train_rows_before_they_are_ranked(table):
+    train, settings = only(table, TRAIN), TreeSettings(max_train_rows=40)
+    with patch.object(examples, "number_rows", wraps=examples.number_rows) as rank:
+        chosen = examples._sample(train, settings)[0]
+    assert set(rank.call_args.args[0].inputFiles()).isdisjoint(train.inputFiles())
+    draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**53))
+    lowest = train.orderBy(draw).limit(40).select("trade_id")
+    assert_same_rows(chosen.select("trade_id"), lowest, 0, 0)
