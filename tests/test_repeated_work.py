@@ -13,6 +13,7 @@ from desklens.operators.flow.tape import timed_trades
 from desklens.operators.models import adversity, examples, inputs, metrics
 from desklens.operators.models.adversity import AdversityModels, labelled_features
 from desklens.operators.models.examples import TreeSettings
+from desklens.operators.models.trees import predict
 from desklens.operators.scale import numbering
 from desklens.plans import (
     backtesting,
@@ -24,6 +25,7 @@ from desklens.plans import (
 )
 from desklens.queries import models as queries
 from desklens.sources.tables import read_table
+from desklens.sources.workspace import materialize
 from tests.support import Stop, assert_same_rows, frame, physical_plan
 
 TINY = TreeSettings(max_rounds=1, boosted_depth=2, forest_trees=2, forest_leaf_rows=20)
@@ -168,3 +170,13 @@ def test_examples_are_picked_out_of_the_train_rows_before_they_are_ranked(table)
     draw = F.pmod(F.xxhash64("trade_id", F.lit(settings.seed)), F.lit(2**53))
     lowest = train.orderBy(draw).limit(40).select("trade_id")
     assert_same_rows(chosen.select("trade_id"), lowest, 0, 0)
+
+
+def test_a_table_stored_in_a_file_per_core_is_scored_where_it_lies(spark, table, models):
+    wide = materialize(table.repartition(spark.sparkContext.defaultParallelism + 1))
+    in_place, shuffled = (
+        predict(rows, models.encoder, {"p": models.classifiers[30]}, ["trade_id"])
+        for rows in (wide, table)
+    )
+    assert [physical_plan(rows).count(" Exchange ") for rows in (in_place, shuffled)] == [0, 1]
+    assert_same_rows(in_place, shuffled, 0, 0)
